@@ -1,0 +1,73 @@
+"""Books whose reviews use the same words, and words that are used in the same company."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelflens.functions.aggregates import total
+from shelflens.functions.text import plain_words
+from shelflens.operators import tfidf
+from shelflens.operators.cosine_join import similar_pairs
+from shelflens.operators.joins import lookup
+from shelflens.operators.ranking import top_k_per_group
+from shelflens.workspace import materialize, materialize_and_measure
+
+# The log-likelihood ratio that a count of neighbours must reach not to be put down to chance (p < 0.001).
+_SIGNIFICANT = 10.83
+
+
+def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
+    """The pairs of books whose TF-IDF vectors have at least the given cosine. No pair is missed."""
+    scores = tfidf.score_texts(reviews).select("asin", "word", "tfidf", "doc_freq")
+    return similar_pairs(scores.toDF("item", "feature", "weight", "n_items"), min_cosine).toDF("asin_a", "asin_b", "cosine")
+
+
+def _both_orders(pairs: DataFrame, first: str, second: str, *names: str) -> DataFrame:
+    mirrored = F.stack(F.lit(2), first, second, second, first).alias(*names)
+    return pairs.select(mirrored, *[name for name in pairs.columns if name not in (first, second)])
+
+
+def word_contexts(reviews: DataFrame, reach: int, min_count: int) -> DataFrame:
+    """Each word (``item``) with the words (``feature``) that lie within ``reach`` of it far more often than by chance.
+
+    The ``weight`` is the pointwise mutual information times the root of the count, so that a context which is
+    both typical and well attested counts most.
+    """
+    run, count = F.col("run"), F.col("count")
+    together = materialize(
+        reviews.select(plain_words("review_text").alias("run"))
+        .select("run", F.posexplode_outer(run).alias("position", "word"))
+        .select("word", F.explode(F.slice(run, F.col("position") + 2, reach)).alias("next"))
+        .where(F.col("word") != F.col("next"))
+        .groupBy(F.least("word", "next").alias("low"), F.greatest("word", "next").alias("high"))
+        .count()
+    )
+    counts = _both_orders(together, "low", "high", "item", "feature")
+    margins, everything = materialize_and_measure(counts.groupBy("item").agg(F.sum(count).alias("n")), total("n"))
+    attested = counts.where(count >= min_count)
+    for side in ("item", "feature"):
+        attested = lookup(attested, margins.toDF(side, f"n_{side}"), side)
+    expected = F.col("n_item") / max(everything, 1) * F.col("n_feature")
+    information = F.ln(count / expected)
+    contexts = materialize(
+        attested.where((count > expected) & (2 * (count * information - count + expected) >= _SIGNIFICANT)).select(
+            "item", "feature", (information * F.sqrt(count)).alias("weight")
+        )
+    )
+    return lookup(contexts, contexts.groupBy("feature").agg(F.count("*").alias("n_items")), "feature")
+
+
+def related_words(
+    reviews: DataFrame, k: int = 10, reach: int = 3, min_count: int = 4, min_cosine: float = 0.4, min_contexts: int = 3
+) -> DataFrame:
+    """Each word's ``k`` nearest neighbours by the cosine of their contexts, for widening searches.
+
+    A word with fewer than ``min_contexts`` telling contexts is too little known to be compared.
+    """
+    contexts = word_contexts(reviews, reach, min_count)
+    known = contexts.groupBy("item").count().where(F.col("count") >= min_contexts)
+    pairs = similar_pairs(lookup(contexts, known, "item", "left_semi"), min_cosine)
+    neighbours = _both_orders(pairs, "item_a", "item_b", "word", "related_word")
+    nearest = top_k_per_group(neighbours, "word", [F.rint(F.col("cosine") * 1e12).desc(), "related_word"], k)
+    return nearest.select("word", "place", "related_word", "cosine")
