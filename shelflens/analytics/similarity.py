@@ -39,13 +39,12 @@ def word_contexts(reviews: DataFrame, reach: int, min_count: int) -> DataFrame:
         reviews.select(plain_words("review_text").alias("run"))
         .select("run", F.posexplode_outer(run).alias("position", "word"))
         .select("word", F.explode(F.slice(run, F.col("position") + 2, reach)).alias("next"))
-        .where(F.col("word") != F.col("next"))
         .groupBy(F.least("word", "next").alias("low"), F.greatest("word", "next").alias("high"))
         .count()
     )
     counts = _both_orders(together, "low", "high", "item", "feature")
     margins, everything = materialize_and_measure(counts.groupBy("item").agg(F.sum(count).alias("n")), total("n"))
-    attested = counts.where(count >= min_count)
+    attested = counts.where((count >= min_count) & (F.col("item") != F.col("feature")))
     for side in ("item", "feature"):
         attested = lookup(attested, margins.toDF(side, f"n_{side}"), side)
     expected = F.col("n_item") / max(everything, 1) * F.col("n_feature")
@@ -59,7 +58,7 @@ def word_contexts(reviews: DataFrame, reach: int, min_count: int) -> DataFrame:
 
 
 def related_words(
-    reviews: DataFrame, k: int = 10, reach: int = 3, min_count: int = 4, min_cosine: float = 0.4, min_contexts: int = 3
+    reviews: DataFrame, k: int = 10, reach: int = 5, min_count: int = 4, min_cosine: float = 0.25, min_contexts: int = 3
 ) -> DataFrame:
     """Each word's ``k`` nearest neighbours by the cosine of their contexts, for widening searches.
 

@@ -7,38 +7,45 @@ from pyspark.sql import functions as F
 
 from shelflens.jobs.tables import INITIAL
 from shelflens.operators import tfidf
-from shelflens.operators.joins import matching
+from shelflens.operators.joins import matching, not_matching, stored_keys
 from shelflens.operators.ranking import first_per_key
 from shelflens.sources.store import Store, TableSpec
 from shelflens.workspace import materialize
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("asin", "word").agg(F.sum("word_count").alias("word_count"))
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id", "asin", "word").agg(F.sum("word_count").alias("word_count"))
 
 
 class TermIndex:
-    """Word counts per book, together with the ids of the reviews that they include."""
+    """Word counts per book, together with the ids of the reviews that they include.
+
+    Both share one table, ids in rows without a word, so that a batch's counts and ids are stored at once or not
+    at all.
+    """
 
     def __init__(self, store: Store, name: str = "term_index") -> None:
-        self.counts = store.table(TableSpec(f"{name}/counts", "asin string, word string, word_count bigint", _add_up))
-        self.included = store.table(TableSpec(f"{name}/included", "id bigint"))
+        self.table = store.table(TableSpec(name, "id bigint, asin string, word string, word_count bigint", _add_up))
 
     def build(self, reviews: DataFrame) -> None:
         """Fill the empty index from the review table."""
-        self.included.append(reviews, INITIAL)
-        self.counts.append(tfidf.term_counts(reviews), INITIAL)
+        self._store(reviews, INITIAL)
 
-    def add(self, reviews: DataFrame, batch: str) -> None:
-        """Count in those of the reviews, one per id, that aren't included yet."""
-        new_ids = self.included.append_new(reviews, "id", batch)
-        self.counts.append(tfidf.term_counts(matching(reviews, new_ids, "id")), batch)
+    def add(self, reviews: DataFrame, batch: str) -> DataFrame:
+        """Count in those of the reviews, one per id, that aren't included yet, and return their ids."""
+        offered = materialize(reviews.select("id", "asin", "review_text"))
+        self._store(not_matching(offered, stored_keys(offered, self.table.read_unmerged(), "id"), "id"), batch)
+        return self.table.read_batch(batch).select("id").dropna()
 
-    def add_submissions(self, submissions: DataFrame, books: DataFrame, batch: str) -> None:
-        """Count in the first submission of each new review id whose book is known."""
+    def add_submissions(self, submissions: DataFrame, books: DataFrame, batch: str) -> DataFrame:
+        """Count in the first submission of each new review id whose book is known, and return their ids."""
         acceptable = matching(submissions.dropna(subset="id"), books, "asin")
-        self.add(first_per_key(acceptable, "id", ["submission_id"]), batch)
+        return self.add(first_per_key(acceptable, "id", ["submission_id"]), batch)
 
     def scores(self) -> DataFrame:
         """``(asin, word, word_count, tfidf)``, equal to scoring all included reviews afresh."""
-        return tfidf.score_terms(materialize(self.counts.read())).select("asin", "word", "word_count", "tfidf")
+        counts = materialize(self.table.read().where(F.col("word").isNotNull()).drop("id"))
+        return tfidf.score_terms(counts).select("asin", "word", "word_count", "tfidf")
+
+    def _store(self, reviews: DataFrame, batch: str) -> None:
+        self.table.append(tfidf.term_counts(reviews).unionByName(reviews.select("id"), allowMissingColumns=True), batch)

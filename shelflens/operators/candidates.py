@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.hashing import bucket
+from shelflens.operators.joins import shuffle_tasks
 
 TILE_ITEMS = 512
 
@@ -21,7 +22,7 @@ def meetings(signed: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     n_tiles = F.ceil(F.col("n_items") / tile_items)
     venue = ["signature", "tile_a", "tile_b"]
     # The join multiplies rows, so its tasks must not be merged on account of their small input.
-    tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(signed)
 
     def side(own: str, other: str) -> DataFrame:
         return signed.select(

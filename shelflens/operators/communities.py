@@ -11,7 +11,8 @@ from shelflens.operators.graph import relabel, send
 from shelflens.operators.joins import lookup
 from shelflens.workspace import materialize_and_measure
 
-# If all nodes moved at once, neighbours would swap labels for ever.
+# If all nodes moved freely at once, neighbours would swap labels for ever. In the first round a node may only
+# join a larger one, and later only this share of the nodes may move.
 _MOVING_SHARE = 0.75
 # Gains within half an edge count as equal and the larger community wins, which halves the number of rounds.
 _GAIN_STEP = 0.5
@@ -34,11 +35,11 @@ def _move(edges: DataFrame, members: DataFrame, volume: int, round_number: int)
     gain = F.rint((F.col("links") - share * others) / _GAIN_STEP)
     best = F.max(F.struct(gain, "volume", "label"))["label"]
     fit = F.sum(F.when(stays, F.col("links") - share * F.col("volume"))) / volume
-    return (
-        options.where(stays | (uniform(F.lit(round_number), "node") < _MOVING_SHARE))
-        .groupBy("node", "degree")
-        .agg(best.alias("label"), fit.alias("fit"))
-    )
+    if round_number == 0:
+        may_move = (F.col("volume") > F.col("degree")) | (F.col("volume") == F.col("degree")) & (F.col("label") > F.col("own"))
+    else:
+        may_move = uniform(F.lit(round_number), "node") < _MOVING_SHARE
+    return options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("label"), fit.alias("fit"))
 
 
 def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.02, max_rounds: int = 30) -> DataFrame:

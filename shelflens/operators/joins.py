@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflens.functions.names import quoted
+
 _ROUTE = "_route"
 
 
@@ -15,6 +17,11 @@ def key_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for a shuffle whose tasks must not be merged afterwards."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that stays parallel when one key holds much of ``rows``.
 
@@ -26,8 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = key_list(on)
     route = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [_ROUTE, *keys], how)
-    own = rows.columns
-    return joined.select(*own, *[name for name in joined.columns if name not in (_ROUTE, *own)])
+    return joined.select(*[quoted(name) for name in dict.fromkeys(rows.columns + joined.columns) if name != _ROUTE])
 
 
 def matching(rows: DataFrame, known: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -4,3 +4,36 @@ Queries that store tables or deliver files do so in scratch space. To keep their
 them with a store or folder of your own. Each ``<area>_sql`` module restates its area's results in DuckDB's SQL,
 as an independent definition that the tests compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "words",
+    "correlation",
+    "ingest",
+    "upkeep",
+    "catalog",
+    "readers",
+    "related",
+    "traffic",
+    "streams",
+    "estimates",
+    "models",
+)
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of all areas, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -21,7 +21,7 @@ def listed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The books that have both an asin and a price."""
+    """The books that have both an asin and a price; NaN counts as missing."""
     return listed_prices(spark, data_dir).dropna(subset=["asin", "price"])
 
 

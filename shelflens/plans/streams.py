@@ -5,53 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.sources.store import scratch_store
-from shelflens.sources.tables import read_table, read_tables, stream_table
 from shelflens.streaming.reviews import BookRatings, PriceLengthCorrelation
-from shelflens.streaming.runner import StreamJob, wait_for
+from shelflens.streaming.runner import follow
 from shelflens.streaming.submissions import EarlyReviews, LiveScores, NewReviews, ReviewerSessions
 from shelflens.streaming.traffic import RequestHealth, TrendingBooks
 
 
-def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
-    wait_for(job.start(*[stream_table(job.store.spark, data_dir, name) for name in job.streams]))
-    return job.current()
-
-
 def stream_add_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new reviews in the stream of submissions, each stored once."""
-    return _catch_up(NewReviews(scratch_store(spark), *read_tables(spark, data_dir, "reviews", "books")), data_dir)
+    return follow(NewReviews, scratch_store(spark), data_dir).current()
 
 
 def stream_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's review count and mean rating, kept current as reviews arrive."""
-    return _catch_up(BookRatings(scratch_store(spark)), data_dir)
+    return follow(BookRatings, scratch_store(spark), data_dir).current()
 
 
 def stream_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF from word counts that are kept current as submissions arrive."""
-    return _catch_up(LiveScores(scratch_store(spark)), data_dir)
+    return follow(LiveScores, scratch_store(spark), data_dir).current()
 
 
 def stream_price_length_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of price and review length, kept current as reviews arrive."""
-    return _catch_up(PriceLengthCorrelation(scratch_store(spark), read_table(spark, data_dir, "books")), data_dir)
+    return follow(PriceLengthCorrelation, scratch_store(spark), data_dir).current()
 
 
 def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request volume and error share in five-minute windows of the log stream."""
-    return _catch_up(RequestHealth(scratch_store(spark)), data_dir)
+    return follow(RequestHealth, scratch_store(spark), data_dir).current()
 
 
 def stream_trending_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed books of the past hour, every quarter of an hour."""
-    return _catch_up(TrendingBooks(scratch_store(spark)), data_dir)
+    return follow(TrendingBooks, scratch_store(spark), data_dir).current()
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's submissions grouped into sittings."""
-    return _catch_up(ReviewerSessions(scratch_store(spark)), data_dir)
+    return follow(ReviewerSessions, scratch_store(spark), data_dir).current()
 
 
 def stream_new_book_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that each submitted book gets on its first day."""
-    return _catch_up(EarlyReviews(scratch_store(spark)), data_dir)
+    return follow(EarlyReviews, scratch_store(spark), data_dir).current()

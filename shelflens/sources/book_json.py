@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
+from shelflens.functions.names import quoted
 from shelflens.functions.relaxed_json import RELAXED, parse_whole, text_fields
 from shelflens.functions.text import matches
 from shelflens.schemas import BOOKS
@@ -57,7 +58,7 @@ def read_books(spark: SparkSession, path: str, infer_schema: bool = False) -> Da
     texts = dict.fromkeys(_DOCUMENT.fieldNames(), F.lit(None).cast("string"))
     others = []
     for found in documents.schema:
-        value = F.col("`" + found.name.replace("`", "``") + "`")
+        value = F.col(quoted(found.name))
         if found.name in texts:
             texts[found.name] = value.cast("string") if isinstance(found.dataType, AtomicType) else F.to_json(value)
         elif found.name not in BOOKS.fieldNames():

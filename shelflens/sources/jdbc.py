@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-
+from shelflens.functions.names import quoted
 
-def _quoted(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
 def _first_integer_column(table: DataFrame, name: str) -> str:
@@ -24,7 +22,7 @@ def _first_integer_column(table: DataFrame, name: str) -> str:
 
 
 def _read_in_ranges(spark: SparkSession, table: str, column: str, connections: int) -> DataFrame:
-    low, high = spark.table(table).agg(F.min(_quoted(column)), F.max(_quoted(column))).first()
+    low, high = spark.table(table).agg(F.min(quoted(column)), F.max(quoted(column))).first()
     if low is None:
         return spark.table(table)
     ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": connections}
@@ -52,8 +50,8 @@ def read_database(
 
     chosen = split_columns or {}
     tables = {}
-    for (name,) in spark.sql(f"SHOW TABLES IN {_quoted(catalog, namespace)}").select("tableName").collect():
-        table = _quoted(catalog, namespace, name)
+    for (name,) in spark.sql(f"SHOW TABLES IN {quoted(catalog, namespace)}").select("tableName").collect():
+        table = quoted(catalog, namespace, name)
         column = chosen[name] if name in chosen else _first_integer_column(spark.table(table), name)
         tables[name] = _read_in_ranges(spark, table, column, connections) if column else spark.table(table)
     return tables

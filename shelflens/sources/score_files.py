@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.schemas import SCORES
 from shelflens.sources import folders
 
-# Standard quoting, with quotes doubled and white space left alone.
+# Standard quoting, with quotes doubled and white space left alone. Every field is quoted, because readers drop
+# a bare U+FEFF at the start of a file as a byte order mark.
 _DIALECT = {
+    "quoteAll": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -64,6 +64,10 @@ class StoredTable:
         """The table now, or as it was before a batch, which lets a retried batch reach the same decisions."""
         return self._scan(self._live(before))
 
+    def read_unmerged(self) -> DataFrame:
+        """All rows of all commits, for questions that the merge rule has no bearing on."""
+        return self._scan(self._live(), merge=False)
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         commit = self._commit_of(batch)
@@ -114,13 +118,13 @@ class StoredTable:
                     break
         return live
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], merge: bool = True) -> DataFrame:
         if not commits:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(StructType([*self.schema, StructField(_COMMIT, StringType())]))
         rows = reader.option("basePath", self.path).parquet(*[commit.path for commit in commits])
-        if self.spec.merge and len(commits) > 1:
+        if merge and self.spec.merge and len(commits) > 1:
             rows = self.spec.merge(rows)
         return rows.select(*self.schema.fieldNames())
 

@@ -1,8 +1,8 @@
 r"""Headerless tab-separated files, in two dialects.
 
-The *escaped* dialect is what this library writes. Backslash, tab, line feed and carriage return become ``\\``,
-``\t``, ``\n`` and ``\r``, and null is ``\N``. Nothing is lost, and since a record is always one line, Spark can
-split a file of any size between tasks, which quoting would prevent.
+The *escaped* dialect is what this library writes. Backslash, tab, line feed, carriage return and the byte order
+mark become ``\\``, ``\t``, ``\n``, ``\r`` and ``\z``, and null is ``\N``. Nothing is lost, and since a record is
+always one line, Spark can split a file of any size between tasks, which quoting would prevent.
 
 The *plain* dialect is what bulk export tools write by default: no quotes, no escapes and the text ``null``.
 A tab or line break inside a value breaks its record, so reading it flags such lines.
@@ -22,9 +22,9 @@ from shelflens.sources.raw_files import read_lines
 ESCAPED_NULL = r"\N"
 PLAIN_NULL = "null"
 
-_ESCAPE = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_ESCAPE = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r", "﻿": r"\z"}
 # An escaped backslash is parked as \s, which is never written, so that it can't pair with the next letter.
-_UNESCAPE = {r"\\": r"\s", r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\s": "\\"}
+_UNESCAPE = {r"\\": r"\s", r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\z": "﻿", r"\s": "\\"}
 
 
 def _encode(value: Column, field: StructField) -> Column:

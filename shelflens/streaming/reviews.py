@@ -45,6 +45,7 @@ class PriceLengthCorrelation(runner.StreamJob):
     """The correlation of price and average review length, against a static catalogue."""
 
     streams = ("reviews",)
+    static = ("books",)
 
     def __init__(self, store: Store, books: DataFrame) -> None:
         super().__init__(store)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.sources.store import Store, StoredTable
+from shelflens.sources.tables import read_tables, stream_table
 
 # A table that a stream feeds is compacted once reading it takes more commits than this.
 MAX_COMMITS = 32
@@ -23,9 +24,13 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 class StreamJob(ABC):
-    """A job that keeps tables of a store current from the tables named in ``streams``."""
+    """A job that keeps tables of a store current.
+
+    ``streams`` names the tables that :meth:`start` takes, and ``static`` those that the constructor takes.
+    """
 
     streams: tuple[str, ...]
+    static: tuple[str, ...] = ()
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -74,3 +79,13 @@ def wait_for(queries: list[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def follow(
+    kind: type[StreamJob], store: Store, data_dir: str, interval: str | None = None, files_per_batch: int | None = None
+) -> StreamJob:
+    """Run a job on the tables of a folder until it ends, and return it."""
+    job = kind(store, *read_tables(store.spark, data_dir, *kind.static))
+    streams = [stream_table(store.spark, data_dir, name, files_per_batch) for name in kind.streams]
+    wait_for(job.start(*streams, interval=interval))
+    return job

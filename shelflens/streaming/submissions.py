@@ -43,6 +43,7 @@ class NewReviews(runner.StreamJob):
     """The reviews that submissions add to a static review table. Per id the lowest submission wins, even if late."""
 
     streams = ("review_submissions",)
+    static = ("reviews", "books")
 
     def __init__(self, store: Store, reviews: DataFrame, books: DataFrame) -> None:
         super().__init__(store)
@@ -85,8 +86,7 @@ class LiveScores(runner.StreamJob):
 
     def _take(self, texts: DataFrame, batch: str) -> None:
         self.index.add(texts.dropDuplicates(["id"]), batch)
-        for table in (self.index.included, self.index.counts):
-            table.compact(runner.MAX_COMMITS)
+        self.index.table.compact(runner.MAX_COMMITS)
 
 
 class ReviewerSessions(runner.StreamJob):
