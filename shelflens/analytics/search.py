@@ -85,7 +85,8 @@ def rank_books(queries: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame
     counts = materialize(matching(tfidf.term_counts(reviews), asked, "word"))
     lengths = materialize(tfidf.text_lengths(reviews))
     idf = tfidf.with_idf(tfidf.document_frequencies(counts), lengths.agg(F.count("*")))
-    postings = tfidf.weigh(tfidf.term_frequencies(counts, lengths), idf)
+    frequencies = tfidf.with_term_frequency(lookup(counts, lengths, "asin"))
+    postings = lookup(frequencies, idf, "word").withColumn("tfidf", F.col("term_frequency") * F.col("idf"))
 
     n_shards = F.ceil(F.col("doc_freq") / POSTINGS_PER_SHARD)
     rarest = (

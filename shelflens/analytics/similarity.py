@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.aggregates import total
 from shelflens.functions.text import plain_words
 from shelflens.operators import tfidf
+from shelflens.operators.candidates import meetings
 from shelflens.operators.cosine_join import similar_pairs
 from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import top_k_per_group
@@ -15,11 +16,13 @@ from shelflens.workspace import materialize, materialize_and_measure
 
 # The log-likelihood ratio that a count of neighbours must reach not to be put down to chance (p < 0.001).
 _SIGNIFICANT = 10.83
+_MIN_CONTEXTS = 3
+WORDS_PER_CONTEXT = 64
 
 
 def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
     """The pairs of books whose TF-IDF vectors have at least the given cosine. No pair is missed."""
-    scores = tfidf.score_texts(reviews).select("asin", "word", "tfidf", "doc_freq")
+    scores = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "tfidf", "doc_freq")
     return similar_pairs(scores.toDF("item", "feature", "weight", "n_items"), min_cosine).toDF("asin_a", "asin_b", "cosine")
 
 
@@ -49,24 +52,34 @@ def word_contexts(reviews: DataFrame, reach: int, min_count: int) -> DataFrame:
         attested = lookup(attested, margins.toDF(side, f"n_{side}"), side)
     expected = F.col("n_item") / max(everything, 1) * F.col("n_feature")
     information = F.ln(count / expected)
-    contexts = materialize(
-        attested.where((count > expected) & (2 * (count * information - count + expected) >= _SIGNIFICANT)).select(
-            "item", "feature", (information * F.sqrt(count)).alias("weight")
-        )
-    )
-    return lookup(contexts, contexts.groupBy("feature").agg(F.count("*").alias("n_items")), "feature")
+    significant = (count > expected) & (2 * (count * information - count + expected) >= _SIGNIFICANT)
+    return attested.where(significant).select("item", "feature", (information * F.sqrt(count)).alias("weight"))
 
 
-def related_words(
-    reviews: DataFrame, k: int = 10, reach: int = 5, min_count: int = 4, min_cosine: float = 0.25, min_contexts: int = 3
-) -> DataFrame:
-    """Each word's ``k`` nearest neighbours by the cosine of their contexts, for widening searches.
+def word_profiles(contexts: DataFrame) -> DataFrame:
+    """Sparse unit vectors, in which a context describes only the words that it is most typical of.
 
-    A word with fewer than ``min_contexts`` telling contexts is too little known to be compared.
+    A context that fits thousands of words equally tells little about any one of them, and a word left with few
+    contexts is too little known to be compared.
     """
-    contexts = word_contexts(reviews, reach, min_count)
-    known = contexts.groupBy("item").count().where(F.col("count") >= min_contexts)
-    pairs = similar_pairs(lookup(contexts, known, "item", "left_semi"), min_cosine)
+    order = [F.rint(F.col("weight") * 1e9).desc(), "item"]
+    typical = materialize(top_k_per_group(contexts, "feature", order, WORDS_PER_CONTEXT))
+    norms = typical.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("size"))
+    known = lookup(typical, norms.where(F.col("size") >= _MIN_CONTEXTS), "item")
+    return known.select("item", "feature", (F.col("weight") / F.col("norm")).alias("weight"))
+
+
+def related_words(
+    reviews: DataFrame, k: int = 10, reach: int = 5, min_count: int = 4, min_cosine: float = 0.25
+) -> DataFrame:
+    """Each word's ``k`` nearest neighbours by the exact cosine of their profiles, for widening searches."""
+    profiles = word_profiles(word_contexts(reviews, reach, min_count))
+    pairs = (
+        meetings(profiles.withColumnRenamed("feature", "signature").withColumn("n_items", F.lit(WORDS_PER_CONTEXT)))
+        .groupBy("item_a", "item_b")
+        .agg(F.least(F.sum(F.col("weight_a") * F.col("weight_b")), F.lit(1.0)).alias("cosine"))
+        .where(F.col("cosine") >= min_cosine)
+    )
     neighbours = _both_orders(pairs, "item_a", "item_b", "word", "related_word")
     nearest = top_k_per_group(neighbours, "word", [F.rint(F.col("cosine") * 1e12).desc(), "related_word"], k)
     return nearest.select("word", "place", "related_word", "cosine")

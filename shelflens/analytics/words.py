@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import genres_by_asin
-from shelflens.functions.text import words
+from shelflens.functions.text import word_pairs, words
 from shelflens.operators import tfidf
 from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import top_k, top_k_per_group
@@ -34,33 +34,30 @@ def word_counts(reviews: DataFrame) -> DataFrame:
 
 def book_scores(reviews: DataFrame) -> DataFrame:
     """The TF-IDF of every word for every book, with all reviews of a book pooled into one document."""
-    return tfidf.score_texts(reviews).select(*SCORES.fieldNames())
+    return tfidf.score_terms(tfidf.sized_counts(reviews)).select(*SCORES.fieldNames())
 
 
 def review_scores(reviews: DataFrame) -> DataFrame:
     """The TF-IDF of every word within each single review."""
-    return tfidf.score_each_row(reviews).select("id", "word", "term_frequency", "idf", "tfidf")
+    counts = tfidf.count_within_rows(reviews, "id", words("review_text"))
+    return tfidf.score_terms(counts, "id").select("id", "word", "term_frequency", "idf", "tfidf")
 
 
 def vocabulary(reviews: DataFrame) -> DataFrame:
     """Every word with the number of books that have it and its IDF."""
-    present = tfidf.tokens(reviews).distinct()
-    with_text = reviews.where(F.col("review_text").isNotNull())
-    return tfidf.with_idf(tfidf.document_frequencies(present), tfidf.corpus_size(with_text))
+    frequencies = tfidf.document_frequencies(tfidf.sized_counts(reviews))
+    return tfidf.with_idf(frequencies, tfidf.corpus_size(reviews.dropna(subset="review_text")))
 
 
 def top_term_counts(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` pairs of book and word with the most occurrences."""
-    top = top_k(tfidf.term_counts(reviews), [F.desc("word_count"), F.asc_nulls_last("asin"), "word"], k)
-    lengths = tfidf.text_lengths(reviews).withColumnRenamed("asin", "document")
-    return lengths.join(F.broadcast(top), F.col("asin").eqNullSafe(F.col("document"))).select(
-        *top.columns, "document_count", (F.col("word_count") / F.col("document_count")).alias("term_frequency")
-    )
+    order = [F.desc("word_count"), F.asc_nulls_last("asin"), "word"]
+    return tfidf.with_term_frequency(top_k(tfidf.sized_counts(reviews), order, k))
 
 
 def top_idf(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` pairs of word and book whose word is rarest."""
-    present = materialize(tfidf.tokens(reviews).distinct())
+    present = materialize(tfidf.sized_counts(reviews).select("asin", "word"))
     # A word whose best pair isn't among the first k has no pair there, which leaves k words to look up.
     first_book = F.min("asin").alias("asin")
     order = ["doc_freq", F.asc_nulls_last("asin"), "word"]
@@ -84,7 +81,7 @@ def book_keywords(scores: DataFrame, k: int = 10) -> DataFrame:
 def genre_keywords(books: DataFrame, reviews: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` words that most set each genre's reviews apart, with the genre as the document."""
     texts = lookup(reviews.select("asin", "review_text"), genres_by_asin(books), "asin")
-    scores = tfidf.score_texts(texts, document="genre")
+    scores = tfidf.score_terms(tfidf.term_counts(texts, "genre"), "genre")
     return _keywords(scores, "genre", k).select("genre", "place", "word", "word_count", "tfidf")
 
 
@@ -107,17 +104,12 @@ def rating_word_contrast(reviews: DataFrame, min_reviews: int = 20) -> DataFrame
 
 def phrases(reviews: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Two-word phrases, with their lift: how much more often they occur than their words would by chance."""
-    run = F.col("run")
-    neighbours = (
-        reviews.select("asin", F.array_remove(words("review_text"), "").alias("run"))
-        .select("asin", "run", F.posexplode_outer(run).alias("position", "second_word"))
-        .where(F.col("position") > 0)
-        .select("asin", F.get(run, F.col("position") - 1).alias("first_word"), "second_word")
-    )
+    halves = [F.substring_index("word", " ", 1).alias("first_word"), F.substring_index("word", " ", -1).alias("second_word")]
     pairs = materialize(
-        neighbours.groupBy("first_word", "second_word").agg(
-            F.count("*").alias("n_pairs"), F.count_distinct("asin").alias("n_books")
-        )
+        tfidf.sized_counts(reviews, split=word_pairs)
+        .groupBy("word")
+        .agg(F.sum("word_count").alias("n_pairs"), F.count("asin").alias("n_books"))
+        .select(*halves, "n_pairs", "n_books")
     )
     common = pairs.where(F.col("n_pairs") >= min_pairs)
     for word in ("first_word", "second_word"):

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Space and U+0009 to U+000D. A no-break space is part of a word.
-WHITE_SPACE = r"[ \t-\r]+"
+WHITE_SPACE = r"\s+"
 
 # A review without text is measured as if its text were one space.
 MISSING_TEXT = " "
@@ -17,6 +17,15 @@ def words(text: Column | str) -> Column:
     return F.split(text, WHITE_SPACE)
 
 
+def word_pairs(text: Column | str) -> Column:
+    """Every two neighbouring non-empty words, joined by a space."""
+
+    def neighbours(run: Column) -> Column:
+        return F.transform(F.slice(run, 2, F.size(run)), lambda word, at: F.concat(F.get(run, at), F.lit(" "), word))
+
+    return F.flatten(F.transform(F.array(F.array_remove(words(text), "")), neighbours))
+
+
 def plain_words(text: Column | str) -> Column:
     """Lower-cased runs of letters, digits and apostrophes: the word forms that models learn from."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}']*"), 0)

@@ -44,8 +44,10 @@ class TermIndex:
 
     def scores(self) -> DataFrame:
         """``(asin, word, word_count, tfidf)``, equal to scoring all included reviews afresh."""
-        counts = materialize(self.table.read().where(F.col("word").isNotNull()).drop("id"))
+        counts = self.table.read().where(F.col("word").isNotNull()).drop("id")
         return tfidf.score_terms(counts).select("asin", "word", "word_count", "tfidf")
 
     def _store(self, reviews: DataFrame, batch: str) -> None:
-        self.table.append(tfidf.term_counts(reviews).unionByName(reviews.select("id"), allowMissingColumns=True), batch)
+        if not self.table.has(batch):
+            counts = tfidf.sized_counts(reviews)
+            self.table.append(counts.unionByName(reviews.select("id"), allowMissingColumns=True), batch)

@@ -47,11 +47,13 @@ def _band_profiles(entries: DataFrame, threshold: float) -> DataFrame:
 
 def _promising_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     """Pairs with their ``product`` up to ``last_band``, ordered so that ``probe`` is the item with fewer features."""
-    signed = lookup(entries.where(F.col("n_items") > 1), _band_profiles(entries, threshold), ["item", "band"])
+    profiles = materialize(_band_profiles(entries, threshold))
+    signed = lookup(entries.where(F.col("n_items") > 1), profiles, ["item", "band"])
     a_ends_first = F.col("last_band_a") <= F.col("last_band_b")
     unseen = F.when(a_ends_first, F.col("tail_a") * F.col("beyond_b")).otherwise(F.col("tail_b") * F.col("beyond_a"))
     a_is_smaller = F.col("size_a") <= F.col("size_b")
-    return (
+    may_qualify = F.col("product") / F.col("norms") + F.col("unseen") >= threshold - _SLACK
+    pairs = (
         meetings(materialize(signed.withColumnRenamed("feature", "signature")))
         .groupBy(
             F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b")).alias("probe"),
@@ -63,9 +65,17 @@ def _promising_pairs(entries: DataFrame, threshold: float) -> DataFrame:
             F.min(F.least("last_band_a", "last_band_b")).alias("last_band"),
             F.min(unseen).alias("unseen"),
         )
-        .where(F.col("product") / F.col("norms") + F.col("unseen") >= threshold - _SLACK)
+        .where(may_qualify)
     )
 
+    # For the pairs that are left it pays to fetch both norms beyond the last band, which bound the rest tighter.
+    steps = profiles.groupBy("item").agg(F.collect_list(F.struct("band", "beyond")).alias("steps"))
+    remaining = F.array_min(F.filter("steps", lambda step: step["band"] <= F.col("last_band"))["beyond"])
+    for side in ("probe", "item"):
+        pairs = lookup(pairs, steps.toDF(side, "steps"), side).withColumn(f"{side}_rest", remaining).drop("steps")
+    pairs = pairs.withColumn("unseen", F.col("probe_rest") * F.col("item_rest"))
+    return pairs.where(may_qualify).select("probe", "item", "product", "norms", "last_band")
+
 
 def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """``(item_a, item_b, cosine)`` for all pairs whose cosine is at least ``threshold``, which is above zero.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.names import quoted
+from shelflens.workspace import materialize_and_measure
 
 _ROUTE = "_route"
 
@@ -36,6 +37,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.select(*[quoted(name) for name in dict.fromkeys(rows.columns + joined.columns) if name != _ROUTE])
 
 
+def lookup_hot_and_cold(rows: DataFrame, table: DataFrame, key: str, is_hot: Column) -> DataFrame:
+    """An inner join that shuffles only the rows with cold keys; ``rows`` is scanned twice for it.
+
+    The rows of ``table`` for which ``is_hot`` holds are broadcast, so the condition must bound their size.
+    """
+    stored, n_cold = materialize_and_measure(table, F.count_if(~is_hot))
+    hot = F.broadcast(stored.where(is_hot))
+    joined = rows.join(hot, key).select(*dict.fromkeys(rows.columns + table.columns))
+    if not n_cold:
+        return joined
+    return joined.unionByName(lookup(rows.join(hot, key, "left_anti"), stored.where(~is_hot), key))
+
+
 def matching(rows: DataFrame, known: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``known``, however often it does."""
     return lookup(rows, known.select(*key_list(on)).distinct(), on, "left_semi")

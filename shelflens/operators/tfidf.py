@@ -2,6 +2,9 @@
 
 ``tfidf = occurrences / words in the document * ln(documents / documents with the word)``, without smoothing.
 Rows whose document is null form one more document, which weighs in the IDF but gets no scores.
+
+A table of word counts is several times larger than its text, so these operators avoid shuffling it: texts are
+brought together before they are split, and the IDF of common words is broadcast.
 """
 
 from __future__ import annotations
@@ -12,21 +15,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.text import words
-from shelflens.operators.joins import lookup
-from shelflens.workspace import materialize
+from shelflens.operators.joins import lookup, lookup_hot_and_cold
+from shelflens.workspace import materialize, materialize_and_measure
+
+Tokenizer = Callable[[Column], Column]
+
+# The most text that is ever gathered into one row.
+POOLED_BYTES = 4 * 1024 * 1024
+# Bounds on the number and the length of the words whose IDF is broadcast.
+BROADCAST_WORDS = 1_000_000
+BROADCAST_WORD_BYTES = 64
+
+_ROW_OVERHEAD_BYTES = 16
+_DOCUMENT = "_document"
+
 
-Tokenizer = Callable[[str], Column]
+def _by_document(rows: DataFrame, table: DataFrame, document: str, how: str) -> DataFrame:
+    """A lookup in which the null document matches itself."""
+    rows, table = (side.withColumn(_DOCUMENT, F.struct(document)) for side in (rows, table))
+    return lookup(rows, table.drop(document), _DOCUMENT, how).drop(_DOCUMENT)
 
 
 def tokens(rows: DataFrame, document: str = "asin", text: str = "review_text", split: Tokenizer = words) -> DataFrame:
     """One ``(document, word)`` row per occurrence of a word."""
-    return rows.select(document, F.explode(split(text)).alias("word"))
+    return rows.select(document, F.explode(split(F.col(text))).alias("word"))
 
 
 def term_counts(
     rows: DataFrame, document: str = "asin", text: str = "review_text", split: Tokenizer = words
 ) -> DataFrame:
-    """``(document, word, word_count)``, pooling all rows of a document."""
+    """``(document, word, word_count)`` by aggregation, which spreads a document of any size over all tasks."""
     return tokens(rows, document, text, split).groupBy(document, "word").agg(F.count("*").alias("word_count"))
 
 
@@ -35,15 +53,57 @@ def document_lengths(counts: DataFrame, document: str = "asin") -> DataFrame:
     return counts.groupBy(document).agg(F.sum("word_count").alias("document_count"))
 
 
+def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> DataFrame:
+    """Term counts with ``document_count`` for documents that are one row each, as runs in their sorted words."""
+    ordered, start = F.col("ordered"), F.col("start")
+    positions = F.transform(ordered, lambda _, position: position)
+    run_starts = F.filter(positions, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+    run_end = F.coalesce(F.get("starts", F.col("run") + 1), F.size(ordered))
+    return (
+        rows.select(document, F.sort_array(all_words).alias("ordered"))
+        .withColumn("starts", run_starts)
+        # An inner explode would make Spark add a filter that splits and sorts every text again.
+        .select("*", F.posexplode_outer("starts").alias("run", "start"))
+        .where(start.isNotNull())
+        .select(
+            document,
+            F.get(ordered, start).alias("word"),
+            (run_end - start).cast("bigint").alias("word_count"),
+            F.size(ordered).cast("bigint").alias("document_count"),
+        )
+    )
+
+
+def sized_counts(
+    rows: DataFrame, document: str = "asin", text: str = "review_text", split: Tokenizer = words
+) -> DataFrame:
+    """``(document, word, word_count, document_count)``, pooling all rows of a document.
+
+    A document of up to :data:`POOLED_BYTES` is gathered into one row and counted there, so only its raw text is
+    shuffled. Larger documents, such as a bestseller's reviews, are never gathered and go through aggregation.
+    """
+    texts = rows.select(document, text).where(F.col(text).isNotNull())
+    sizes = texts.groupBy(document).agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES).alias("bytes"))
+    large, n_large = materialize_and_measure(sizes.where(F.col("bytes") > POOLED_BYTES), F.count("*"))
+
+    small = _by_document(texts, large, document, "left_anti") if n_large else texts
+    pooled = small.repartition(document).groupBy(document).agg(F.collect_list(text).alias("texts"))
+    counts = count_within_rows(pooled, document, F.flatten(F.transform("texts", split)))
+    if not n_large:
+        return counts
+    rest = materialize(term_counts(_by_document(texts, large, document, "left_semi"), document, text, split))
+    return counts.unionByName(_by_document(rest, document_lengths(rest, document), document, "inner"))
+
+
 def text_lengths(rows: DataFrame, document: str = "asin", text: str = "review_text") -> DataFrame:
     """The same as :func:`document_lengths`, straight from the texts, for jobs that don't count every word."""
     with_text = rows.where(F.col(text).isNotNull())
     return with_text.groupBy(document).agg(F.sum(F.size(words(text))).alias("document_count"))
 
 
-def corpus_size(counts: DataFrame, document: str = "asin") -> DataFrame:
-    """One row with ``n_documents``, the number of documents that have a word."""
-    return counts.select(document).distinct().agg(F.count("*").alias("n_documents"))
+def corpus_size(rows: DataFrame, document: str = "asin") -> DataFrame:
+    """One row with ``n_documents``, the number of distinct documents."""
+    return rows.select(document).distinct().agg(F.count("*").alias("n_documents"))
 
 
 def document_frequencies(counts: DataFrame) -> DataFrame:
@@ -51,61 +111,24 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.count("*").alias("doc_freq"))
 
 
+def with_term_frequency(counts: DataFrame) -> DataFrame:
+    """Add ``term_frequency`` to counts that have ``document_count``."""
+    return counts.withColumn("term_frequency", F.col("word_count") / F.col("document_count"))
+
+
 def with_idf(frequencies: DataFrame, size: DataFrame) -> DataFrame:
-    """Add ``n_documents``, from the one-row ``size``, and ``idf`` to document frequencies."""
+    """Add ``n_documents``, from the one-row ``size``, and ``idf`` to rows that have ``doc_freq``."""
     sized = frequencies.withColumn("n_documents", size.scalar())
     return sized.withColumn("idf", F.ln(F.col("n_documents") / F.col("doc_freq")))
 
 
-def inverse_document_frequencies(counts: DataFrame, document: str = "asin") -> DataFrame:
-    """``(word, doc_freq, n_documents, idf)`` for the whole vocabulary."""
-    return with_idf(document_frequencies(counts), corpus_size(counts, document))
-
-
-def term_frequencies(counts: DataFrame, lengths: DataFrame, document: str = "asin") -> DataFrame:
-    """The counts of non-null documents, with ``document_count`` and ``term_frequency``."""
-    sized = lookup(counts, lengths, document)
-    return sized.withColumn("term_frequency", F.col("word_count") / F.col("document_count"))
-
-
-def weigh(frequencies: DataFrame, idf: DataFrame) -> DataFrame:
-    """Join term frequencies to the IDF of their word and add ``tfidf``."""
-    return lookup(frequencies, idf, "word").withColumn("tfidf", F.col("term_frequency") * F.col("idf"))
-
-
 def score_terms(counts: DataFrame, document: str = "asin") -> DataFrame:
-    """Score stored term counts, keeping every intermediate figure as a column."""
-    frequencies = term_frequencies(counts, document_lengths(counts, document), document)
-    return weigh(frequencies, inverse_document_frequencies(counts, document))
-
-
-def score_texts(
-    rows: DataFrame, document: str = "asin", text: str = "review_text", split: Tokenizer = words
-) -> DataFrame:
-    """Score texts. They are read and split once; totals and frequencies come from single columns of the counts."""
-    return score_terms(materialize(term_counts(rows, document, text, split)), document)
-
-
-def score_each_row(rows: DataFrame, key: str = "id", text: str = "review_text") -> DataFrame:
-    """Score texts where every row is a document of its own.
-
-    Words are counted inside the row, as runs in its sorted words, so that only the vocabulary is aggregated.
-    """
-    texts = rows.where(F.col(text).isNotNull())
-    distinct_words = texts.select(F.explode(F.array_distinct(words(text))).alias("word"))
-    idf = with_idf(document_frequencies(distinct_words), texts.agg(F.count("*")))
-
-    ordered, starts, run = F.col("ordered"), F.col("starts"), F.col("run")
-    run_starts = F.filter(
-        F.sequence(F.lit(0), F.size(ordered) - 1), lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
-    )
-    run_length = F.coalesce(F.get(starts, run + 1), F.size(ordered)) - F.col("start")
-    frequencies = (
-        texts.select(key, F.sort_array(words(text)).alias("ordered"))
-        .withColumn("starts", run_starts)
-        .select("*", F.posexplode_outer(starts).alias("run", "start"))
-        .select(
-            key, F.get(ordered, F.col("start")).alias("word"), (run_length / F.size(ordered)).alias("term_frequency")
-        )
-    )
-    return weigh(frequencies, idf)
+    """Score term counts, sized or not, keeping every intermediate figure as a column."""
+    stored, n_rows = materialize_and_measure(counts, F.count("*"))
+    # The frequencies add up to n_rows, so at most BROADCAST_WORDS of them can reach this.
+    is_common = (F.col("doc_freq") >= n_rows / BROADCAST_WORDS) & (F.octet_length("word") <= BROADCAST_WORD_BYTES)
+    scored = lookup_hot_and_cold(stored.dropna(subset=document), document_frequencies(stored), "word", is_common)
+    if "document_count" not in counts.columns:
+        scored = lookup(scored, materialize(document_lengths(stored, document)), document)
+    scored = with_idf(with_term_frequency(scored), corpus_size(stored, document))
+    return scored.withColumn("tfidf", F.col("term_frequency") * F.col("idf"))

@@ -11,37 +11,32 @@ from shelflens.jobs.term_index import TermIndex
 from shelflens.operators import tfidf
 from shelflens.sources.store import scratch_store
 from shelflens.sources.tables import read_spread, read_table, read_tables
-from shelflens.workspace import materialize, scratch_path
-
-
-def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "reviews")
+from shelflens.workspace import scratch_path
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's words as an array."""
-    return _reviews(spark, data_dir).select("id", text.words("review_text").alias("words"))
+    return read_spread(spark, data_dir, "reviews").select("id", text.words("review_text").alias("words"))
 
 
 def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per occurrence of a word, with its book."""
-    return tfidf.tokens(_reviews(spark, data_dir))
+    return tfidf.tokens(read_spread(spark, data_dir, "reviews"))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in all reviews."""
-    return words.word_counts(_reviews(spark, data_dir))
+    return words.word_counts(read_spread(spark, data_dir, "reviews"))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in each book's reviews."""
-    return tfidf.term_counts(_reviews(spark, data_dir))
+    return tfidf.term_counts(read_spread(spark, data_dir, "reviews"))
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's share of its book's words."""
-    counts = materialize(term_counts(spark, data_dir))
-    return tfidf.term_frequencies(counts, tfidf.document_lengths(counts))
+    return tfidf.with_term_frequency(tfidf.sized_counts(read_table(spark, data_dir, "reviews")))
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,50 +51,50 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary with document frequencies, the number of books and the IDF."""
-    return words.vocabulary(_reviews(spark, data_dir))
+    return words.vocabulary(read_table(spark, data_dir, "reviews"))
 
 
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequencies joined to the IDF, with every figure that goes into a score."""
-    return tfidf.score_texts(_reviews(spark, data_dir))
+    return tfidf.score_terms(tfidf.sized_counts(read_table(spark, data_dir, "reviews")))
 
 
 def book_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF of every word for every book, without writing it out."""
-    return words.book_scores(_reviews(spark, data_dir))
+    return words.book_scores(read_table(spark, data_dir, "reviews"))
 
 
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF of every word for every book, as delivered in comma-separated files."""
-    return deliver_scores(_reviews(spark, data_dir), scratch_path(spark, "scores"))
+    return deliver_scores(read_table(spark, data_dir, "reviews"), scratch_path(spark, "scores"))
 
 
 def compressed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF of every word for every book, as delivered in gzip files."""
-    return deliver_scores(_reviews(spark, data_dir), scratch_path(spark, "scores"), "gzip")
+    return deliver_scores(read_table(spark, data_dir, "reviews"), scratch_path(spark, "scores"), "gzip")
 
 
 def tfidf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores after merging the submitted reviews into stored word counts."""
     index = TermIndex(scratch_store(spark))
-    index.build(_reviews(spark, data_dir))
+    index.build(read_table(spark, data_dir, "reviews"))
     index.add_submissions(*read_tables(spark, data_dir, "review_submissions", "books"), batch="submissions")
     return index.scores()
 
 
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF with each review as its own document."""
-    return words.review_scores(_reviews(spark, data_dir))
+    return words.review_scores(read_spread(spark, data_dir, "reviews"))
 
 
 def top_term_counts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The pairs of book and word with the most occurrences."""
-    return words.top_term_counts(_reviews(spark, data_dir), k)
+    return words.top_term_counts(read_table(spark, data_dir, "reviews"), k)
 
 
 def top_idf(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The pairs of word and book with the highest IDF."""
-    return words.top_idf(_reviews(spark, data_dir), k)
+    return words.top_idf(read_table(spark, data_dir, "reviews"), k)
 
 
 def lowest_tfidf(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -114,14 +109,14 @@ def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def genre_keywords(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The words that set each genre's reviews apart."""
-    return words.genre_keywords(read_table(spark, data_dir, "books"), _reviews(spark, data_dir), k)
+    return words.genre_keywords(read_table(spark, data_dir, "books"), read_spread(spark, data_dir, "reviews"), k)
 
 
 def rating_word_contrast(spark: SparkSession, data_dir: str, min_reviews: int = 20) -> DataFrame:
     """The words that separate good reviews from bad ones."""
-    return words.rating_word_contrast(_reviews(spark, data_dir), min_reviews)
+    return words.rating_word_contrast(read_spread(spark, data_dir, "reviews"), min_reviews)
 
 
 def review_phrases(spark: SparkSession, data_dir: str, min_pairs: int = 10) -> DataFrame:
     """Two-word phrases, with how much more often they occur than by chance."""
-    return words.phrases(_reviews(spark, data_dir), min_pairs)
+    return words.phrases(read_table(spark, data_dir, "reviews"), min_pairs)

@@ -12,7 +12,7 @@ TERM_COUNTS_SQL = f"WITH {TERM_COUNTS} SELECT * FROM counts"
 
 TERM_FREQUENCY_SQL = f"""
 WITH {BOOK_SCORES}
-SELECT asin, word, word_count, document_count, term_frequency FROM scored WHERE asin IS NOT NULL"""
+SELECT asin, word, word_count, document_count, term_frequency FROM scored"""
 
 CORPUS_SIZE_SQL = f"WITH {TERM_COUNTS} SELECT count(*) AS n_documents FROM (SELECT DISTINCT asin FROM tokens)"
 
@@ -22,7 +22,7 @@ WORD_IDF_SQL = f"WITH {BOOK_SCORES} SELECT DISTINCT word, doc_freq, n_documents,
 
 SCORE_BREAKDOWN_SQL = f"""
 WITH {BOOK_SCORES}
-SELECT asin, word, word_count, document_count, term_frequency, doc_freq, n_documents, idf, tfidf
+SELECT asin, word, word_count, document_count, doc_freq, term_frequency, n_documents, idf, tfidf
 FROM scored WHERE asin IS NOT NULL"""
 
 BOOK_SCORES_SQL = f"""

@@ -43,7 +43,7 @@ def deliver(tmp_path, awkward_dir):
     [
         pytest.param(NewReviews, 2, streams_sql.STREAM_ADD_REVIEWS_SQL, id="new_reviews"),
         pytest.param(BookRatings, 1, streams_sql.STREAM_BOOK_RATINGS_SQL, id="book_ratings"),
-        pytest.param(LiveScores, 2, streams_sql.STREAM_TFIDF_SQL, id="scores"),
+        pytest.param(LiveScores, 1, streams_sql.STREAM_TFIDF_SQL, id="scores"),
         pytest.param(PriceLengthCorrelation, 2, streams_sql.STREAM_PRICE_LENGTH_CORRELATION_SQL, id="correlation"),
         pytest.param(RequestHealth, 2, streams_sql.STREAM_REQUEST_HEALTH_SQL, id="request_health"),
         pytest.param(TrendingBooks, 1, streams_sql.STREAM_TRENDING_BOOKS_SQL, id="trending_books"),
