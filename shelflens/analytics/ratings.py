@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.reviews import review_day, votes
-from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import top_k_per_group
+from shelflens.operators.resident import resident_join
 from shelflens.workspace import materialize, materialize_and_measure
 
 MIN_STARS = 1
@@ -112,9 +112,10 @@ def debiased_ratings(reviews: DataFrame, rounds: int = 10, shrinkage: float = 5.
         residual = F.col("rating_sum") - F.col("n_ratings") * (overall_mean + F.col("offset"))
         return against.groupBy(side).agg(*extra, (F.sum(residual) / (F.sum("n_ratings") + shrinkage)).alias("offset"))
 
-    with_reviewers = ratings.withColumn("offset", F.lit(0.0))
-    for _ in range(rounds - 1):
-        with_books = lookup(ratings, offsets("asin", with_reviewers), "asin")
-        with_reviewers = lookup(ratings, materialize(offsets("reviewer_id", with_books)), "reviewer_id")
-    books = offsets("asin", with_reviewers, F.sum("n_ratings").alias("n_ratings"), mean_rating())
+    with resident_join(ratings, "asin") as by_book, resident_join(ratings, "reviewer_id") as by_reviewer:
+        with_reviewers = ratings.withColumn("offset", F.lit(0.0))
+        for _ in range(rounds - 1):
+            with_books = by_book(offsets("asin", with_reviewers))
+            with_reviewers = by_reviewer(materialize(offsets("reviewer_id", with_books)))
+        books = materialize(offsets("asin", with_reviewers, F.sum("n_ratings").alias("n_ratings"), mean_rating()))
     return books.withColumn("fair_rating", overall_mean + F.col("offset")).drop("offset")

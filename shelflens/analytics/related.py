@@ -70,7 +70,7 @@ def bought_together_groups(books: DataFrame) -> DataFrame:
 def hops_to(books: DataFrame, goal: str | None) -> DataFrame:
     """The fewest clicks on related books from each book to ``goal``, and the book to click next."""
     nodes = _nodes(books)
-    routes = graph.routes_to(_edges(books, LINK_TYPES), nodes.where(F.col("node") == F.lit(goal)))
+    routes = graph.routes_to(_edges(books, LINK_TYPES).distinct(), nodes.where(F.col("node") == F.lit(goal)))
     return nodes.join(routes, "node", "left").toDF("asin", "hops", "next_asin")
 
 

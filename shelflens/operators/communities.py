@@ -9,19 +9,20 @@ from shelflens.functions.aggregates import total
 from shelflens.functions.hashing import uniform
 from shelflens.operators.graph import relabel, send
 from shelflens.operators.joins import lookup
+from shelflens.operators.resident import Join, resident_join
 from shelflens.workspace import materialize_and_measure
 
-# If all nodes moved freely at once, neighbours would swap labels for ever. In the first round a node may only
+# If all nodes moved freely at once, neighbours would swap labels for ever. In the first sweep a node may only
 # join a larger one, and later only this share of the nodes may move.
 _MOVING_SHARE = 0.75
-# Gains within half an edge count as equal and the larger community wins, which halves the number of rounds.
+# Gains within half an edge count as equal and the larger community wins, which halves the number of sweeps.
 _GAIN_STEP = 0.5
 
 
-def _move(edges: DataFrame, members: DataFrame, volume: int, round_number: int) -> DataFrame:
+def _move(along_edges: Join, members: DataFrame, volume: int, sweep: int) -> DataFrame:
     """The next ``(node, degree, label)``, with ``fit``: each node's part of the modularity before the move."""
     options = (
-        send(edges, members.select("node", "label"))
+        send(along_edges, members.select("node", "label"))
         .select("node", "label", F.lit(1).alias("links"))
         .union(members.select("node", "label", F.lit(0)))
         .groupBy("node", "label")
@@ -35,27 +36,28 @@ def _move(edges: DataFrame, members: DataFrame, volume: int, round_number: int)
     gain = F.rint((F.col("links") - share * others) / _GAIN_STEP)
     best = F.max(F.struct(gain, "volume", "label"))["label"]
     fit = F.sum(F.when(stays, F.col("links") - share * F.col("volume"))) / volume
-    if round_number == 0:
-        may_move = (F.col("volume") > F.col("degree")) | (F.col("volume") == F.col("degree")) & (F.col("label") > F.col("own"))
+    if sweep == 0:
+        may_move = F.struct("volume", "label") > F.struct(F.col("degree").alias("volume"), F.col("own").alias("label"))
     else:
-        may_move = uniform(F.lit(round_number), "node") < _MOVING_SHARE
+        may_move = uniform(F.lit(sweep), "node") < _MOVING_SHARE
     return options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("label"), fit.alias("fit"))
 
 
-def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.02, max_rounds: int = 30) -> DataFrame:
+def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.02, max_sweeps: int = 30) -> DataFrame:
     """``(node, label)`` from stored edges that run both ways. A node without edges stands alone.
 
-    Rounds go on until one raises the modularity by less than the fraction ``tolerance``.
+    Sweeps go on until one raises the modularity by less than the fraction ``tolerance``.
     """
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
     members, volume = materialize_and_measure(degrees.withColumn("label", F.col("node")), total("degree"))
     best, best_modularity = members, -1.0
-    for round_number in range(max_rounds if volume else 0):
-        moved, modularity = materialize_and_measure(_move(edges, members, volume, round_number), F.sum("fit"))
-        progress = modularity - best_modularity
-        if progress > 0:
-            best, best_modularity = members, modularity
-        if modularity >= 0 and progress <= tolerance * modularity:
-            break
-        members = moved
+    with resident_join(edges, "source") as along_edges:
+        for sweep in range(max_sweeps if volume else 0):
+            moved, modularity = materialize_and_measure(_move(along_edges, members, volume, sweep), F.sum("fit"))
+            progress = modularity - best_modularity
+            if progress > 0:
+                best, best_modularity = members, modularity
+            if modularity >= 0 and progress <= tolerance * modularity:
+                break
+            members = moved
     return relabel(nodes.select("node", F.col("node").alias("label")), best)

@@ -7,13 +7,13 @@ task. Every round is written to shared storage, which keeps plans short and surv
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.aggregates import total
 from shelflens.operators.joins import lookup
+from shelflens.operators.resident import Join, resident_join
 from shelflens.workspace import materialize, materialize_and_measure
 
 
@@ -24,9 +24,9 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(F.inline(F.array(forward, backward))).distinct()
 
 
-def send(edges: DataFrame, values: DataFrame) -> DataFrame:
+def send(along_edges: Join, values: DataFrame) -> DataFrame:
     """Carry each node's row of ``values`` along its edges; ``node`` is then the receiver and ``source`` the sender."""
-    return lookup(edges, values.withColumnRenamed("node", "source"), "source").withColumnRenamed("target", "node")
+    return along_edges(values.withColumnRenamed("node", "source")).withColumnRenamed("target", "node")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
@@ -44,15 +44,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) ->
     )
     n_nodes = max(n_nodes, 1)
     scores, stranded = degrees.withColumn("score", F.lit(1 / n_nodes)), n_dead_ends / n_nodes
-    for _ in range(rounds):
-        shares = send(edges, scores.select("node", F.try_divide("score", "out_links").alias("share")))
-        score = (1 - damping + damping * stranded) / n_nodes + damping * total("share")
-        scores, stranded = materialize_and_measure(
-            degrees.unionByName(shares, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*degree_sums, score.alias("score")),
-            total(F.when(is_dead_end, F.col("score"))),
-        )
+    with resident_join(edges, "source") as along_edges:
+        for _ in range(rounds):
+            shares = send(along_edges, scores.select("node", F.try_divide("score", "out_links").alias("share")))
+            received = degrees.unionByName(shares, allowMissingColumns=True).groupBy("node")
+            score = (1 - damping + damping * stranded) / n_nodes + damping * total("share")
+            scores, stranded = materialize_and_measure(
+                received.agg(*degree_sums, score.alias("score")), total(F.when(is_dead_end, F.col("score")))
+            )
     return scores.drop("out_links")
 
 
@@ -96,19 +95,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _spread(edges: DataFrame, seeds: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Grow ``(node, value)`` seeds wave by wave. A node keeps the lowest ``(rank, value)`` of its first offers."""
-    edges = materialize(edges)
     reached = materialize(seeds.select("node", F.lit(0).alias("wave"), F.lit(0).cast("bigint").alias("rank"), "value"))
-    for wave in count(1):
-        arrivals = send(edges, reached.where(F.col("wave") == wave - 1).select("node", "value"))
-        settled = (
-            reached.unionByName(offers(arrivals).withColumn("wave", F.lit(wave)))
-            .groupBy("node")
-            .agg(F.min(F.struct("wave", "rank", "value")).alias("best"))
-            .select("node", "best.*")
-        )
-        reached, n_new = materialize_and_measure(settled, F.count_if(F.col("wave") == wave))
-        if not n_new:
-            break
+    wave, n_new = 0, 1
+    with resident_join(materialize(edges), "source") as along_edges:
+        while n_new:
+            arrivals = send(along_edges, reached.where(F.col("wave") == wave).select("node", "value"))
+            wave += 1
+            settled = (
+                reached.unionByName(offers(arrivals).withColumn("wave", F.lit(wave)))
+                .groupBy("node")
+                .agg(F.min(F.struct("wave", "rank", "value")).alias("best"))
+                .select("node", "best.*")
+            )
+            reached, n_new = materialize_and_measure(settled, F.count_if(F.col("wave") == wave))
     return reached.drop("rank")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.joins import lookup, matching
+from shelflens.operators.joins import lookup, matching, shuffle_tasks
 
 
 def _power_of_two_within(length: Column) -> Column:
@@ -27,8 +27,10 @@ def contained_terms(texts: DataFrame, terms: DataFrame, scope: str) -> DataFrame
         F.collect_set(F.length("term")).alias("lengths")
     )
     width, start = F.col("width"), F.col("start")
+    # A text turns into a hundred rows or so, so its tasks must not be merged on account of their small input.
     positions = (
-        texts.withColumn("widths", sized.agg(F.collect_set("width")).scalar())
+        texts.repartition(shuffle_tasks(texts), *texts.columns)
+        .withColumn("widths", sized.agg(F.collect_set("width")).scalar())
         .withColumn("width", F.explode("widths"))
         .where(width <= F.length("text"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") - width + 1)))
