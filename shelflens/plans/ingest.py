@@ -12,6 +12,7 @@ from shelflens.sources import book_json, tsv
 from shelflens.sources.review_csv import split_records
 from shelflens.sources.store import scratch_store
 from shelflens.sources.tables import read_spread, read_table, read_uploads
+from shelflens.sources.tsv_repair import repair_reviews
 from shelflens.workspace import scratch_path
 
 _DUMP = "dump"
@@ -34,6 +35,11 @@ def scan_reviews_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("file_name", "is_corrupt", *REVIEWS.fieldNames())
 
 
+def repair_reviews_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of an unquoted export, with those that tabs or line breaks tore apart put together again."""
+    return repair_reviews(read_table(spark, data_dir, "review_tsv"))
+
+
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a load: the reviews of the dump that could join the review table."""
     judged = loading.clean_reviews(_records(spark, data_dir), read_table(spark, data_dir, "reviews"))

@@ -12,7 +12,7 @@ from shelflens import schemas
 from shelflens.analytics import correlation
 from shelflens.functions.delimited import csv_fields
 from shelflens.jobs import analysis
-from shelflens.sources import book_json, inputs, jdbc, raw_files, review_csv, score_files, tsv
+from shelflens.sources import book_json, inputs, jdbc, raw_files, review_csv, score_files, tsv, tsv_repair
 from shelflens.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Stopped, stop_at_write
@@ -105,6 +105,28 @@ def test_plain_export_is_read_whole_without_marker_files(spark, tmp_path):
     assert tuples_of(corrupt, "file_name", "raw_text") == [("part-m-00013", half) for half in halves]
 
 
+def _export_lines(spark, content):
+    lines = [{"line_id": 3 * n, "file_name": "part", "raw_text": line} for n, line in enumerate(content.split("\n"))]
+    return table_of(spark, "review_tsv", *lines)
+
+
+@few_examples
+@given(reviews=st.lists(st.tuples(*2 * [st.text('ab "\t\n', min_size=1, max_size=12)]), min_size=40))
+def test_repair_undoes_a_plain_export(spark, reviews):
+    records = [f"{n}\tB1\th\t5\t{text}\t01 2, 2020\tR1\tn\t{summary}\t17\n" for n, (text, summary) in enumerate(reviews)]
+    repaired = tsv_repair.repair_reviews(_export_lines(spark, "\n".join(records)))
+    expected = [(n, *review, 17) for n, review in enumerate(reviews)]
+    assert tuples_of(repaired, "id", "review_text", "summary", "unix_review_time") == sorted(expected, key=repr)
+
+
+def test_repair_reports_what_it_cannot_mend(spark, monkeypatch):
+    monkeypatch.setattr(tsv_repair, "MAX_RECORD_BYTES", 100)
+    parts = ["orphan\n", _plain_line(1, "B1", "x"), "orphan\n", _plain_line(2, "B1", "a\nb"), "3\tB1\th\t5\tcut\n"]
+    repaired = tsv_repair.repair_reviews(_export_lines(spark, "".join(parts) + _plain_line(4, "B1", "huge\n" * 30)))
+    outcomes = [(status, number) for _, status, number in sorted(tuples_of(repaired, "line_id", "status", "id"))]
+    assert outcomes == [("lost", None), ("intact", 1), ("lost", None), ("repaired", 2), ("lost", None), ("lost", None)]
+
+
 def test_exported_books_are_strict_json_with_document_names(spark, tmp_path, awkward_dir):
     book_json.write_books(read_table(spark, awkward_dir, "books"), f"{tmp_path}/books")
     lines = [line for part in tmp_path.glob("books/*.json") for line in part.read_bytes().splitlines()]
