@@ -1,71 +1,84 @@
-"""Estimates from sketches of a fixed size, which merge before the shuffle and so move almost no data."""
+"""Figures from small summaries that each task builds of its own rows, so that almost no data is shuffled."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import genres_by_asin
+from shelflens.functions.aggregates import total
 from shelflens.functions.text import review_length, words
 from shelflens.operators.joins import lookup
 from shelflens.operators.tfidf import tokens
+from shelflens.workspace import materialize_and_measure
 
 ALL_GENRES = "all"
 
+_MERGE_LANES = 512
 
-def genre_reach(books: DataFrame, reviews: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Distinct reviewers and words per genre and overall, by HyperLogLog; 14 bits give a standard error of 0.8%."""
 
-    def estimate(value):
-        # Hashed first, because the sketch would skip the empty word.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
-
-    def reach(texts: DataFrame, *keys: str) -> DataFrame:
-        once_per_review = F.zeroifnull("position") == 0
-        return (
-            texts.select(*keys, "reviewer_id", F.posexplode_outer(words("review_text")).alias("position", "word"))
-            .groupBy(*keys)
-            .agg(
-                F.count_if(once_per_review).alias("n_reviews"),
-                estimate(F.when(once_per_review, F.col("reviewer_id"))).alias("approx_reviewers"),
-                estimate(F.col("word")).alias("approx_words"),
-            )
-        )
-
-    per_genre = reach(lookup(reviews, genres_by_asin(books), "asin"), "genre")
-    overall = reach(reviews).select(F.lit(True), F.lit(ALL_GENRES), "*")
-    return per_genre.select(F.lit(False).alias("is_total"), "*").union(overall)
+def _lane() -> Column:
+    """Sketches are merged within lanes first, so that no task receives a sketch from every other task."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
-def length_quantiles(
-    reviews: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Quantiles of review length per star rating, each off by at most ``rank_error`` of the group in rank."""
-    quantiles = F.percentile_approx(review_length("review_text"), [p / 100 for p in percents], round(1 / rank_error))
+def _reach(texts: DataFrame, keys: list[str], precision_bits: int) -> DataFrame:
+    once_per_review = F.zeroifnull("position") == 0
+    counted = {"approx_reviewers": F.when(once_per_review, F.col("reviewer_id")), "approx_words": F.col("word")}
+    # Values are hashed first, because the sketch would skip the empty word.
+    sketches = [
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision_bits).alias(name)
+        for name, value in counted.items()
+    ]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (
-        reviews.dropna(subset="overall")
-        .groupBy("overall")
-        .agg(F.count("*").alias("n_reviews"), quantiles.alias("quantiles"))
-        .select("overall", "n_reviews", *[F.get("quantiles", at).alias(f"p{p}") for at, p in enumerate(percents)])
+        texts.select(*keys, "reviewer_id", F.posexplode_outer(words("review_text")).alias("position", "word"))
+        .groupBy(*keys, _lane())
+        .agg(F.count_if(once_per_review).alias("n_reviews"), *sketches)
+        .groupBy(*keys)
+        .agg(total("n_reviews").alias("n_reviews"), *estimates)
     )
 
 
+def genre_reach(books: DataFrame, reviews: DataFrame, precision_bits: int = 14) -> DataFrame:
+    """Distinct reviewers and words per genre and overall, by HyperLogLog; 14 bits give a standard error of 0.8%."""
+    per_genre = _reach(lookup(reviews, genres_by_asin(books), "asin"), ["genre"], precision_bits)
+    overall = _reach(reviews, [], precision_bits).select(F.lit(True), F.lit(ALL_GENRES), "*")
+    return per_genre.select(F.lit(False).alias("is_total"), "*").union(overall)
+
+
+def length_quantiles(reviews: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Quantiles of review length per star rating.
+
+    Lengths are small whole numbers, so their histogram is smaller than a quantile sketch and has no error.
+    """
+    lengths = reviews.dropna(subset="overall").select("overall", review_length("review_text").alias("length"))
+    of_rating = Window.partitionBy("overall")
+    reached = 100 * F.sum("count").over(of_rating.orderBy("length")) / F.sum("count").over(of_rating)
+    quantiles = [F.min(F.when(F.col("reached") >= p, F.col("length"))).alias(f"p{p}") for p in percents]
+    histogram = lengths.groupBy("overall", "length").count().withColumn("reached", reached)
+    return histogram.groupBy("overall").agg(F.sum("count").alias("n_reviews"), *quantiles)
+
+
 def frequent_words(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every word with at least ``min_share`` of all occurrences and none with less than half that, in one pass.
 
-    A frequent-items sketch that tracks ``16 / min_share`` words errs by less than a quarter of ``min_share``, so
-    cutting its estimates at three quarters keeps both promises.
+    Each lane tracks ``16 / min_share`` words in a frequent-items sketch and reports the top half of them. What it
+    miscounts or leaves out stays below a quarter of ``min_share`` of its words, and so does the sum over lanes.
+    Cutting the sums at three quarters therefore keeps both promises.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
+    reported = math.ceil(8 / min_share)
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(2 * reported))
+    lanes, n_words = materialize_and_measure(
+        tokens(reviews).groupBy(_lane()).agg(top.alias("top"), F.count("*").alias("n_words")), total("n_words")
     )
     return (
-        tokens(reviews)
-        .agg(sketch.alias("top"), F.count("*").alias("total_words"))
-        .select(F.inline("top").alias("word", "approx_count"), "total_words")
-        .where(F.col("approx_count") >= 0.75 * min_share * F.col("total_words"))
+        lanes.select(F.inline("top").alias("word", "count"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("approx_count"))
+        .where(F.col("approx_count") >= 0.75 * min_share * n_words)
+        .withColumn("total_words", F.lit(n_words).cast("bigint"))
     )

@@ -16,7 +16,11 @@ MAX_STARS = 5
 
 def rating_sums() -> list[Column]:
     """``n_reviews``, ``n_ratings`` and ``rating_sum``: aggregates of reviews that can be added up again."""
-    return [F.count("*").alias("n_reviews"), F.count("overall").alias("n_ratings"), F.sum("overall").alias("rating_sum")]
+    return [
+        F.count("*").alias("n_reviews"),
+        F.count("overall").alias("n_ratings"),
+        F.sum("overall").alias("rating_sum"),
+    ]
 
 
 def mean_rating() -> Column:
@@ -26,7 +30,8 @@ def mean_rating() -> Column:
 
 def rating_totals(reviews: DataFrame) -> DataFrame:
     """:func:`rating_sums` and ``mean_rating`` per asin."""
-    return reviews.groupBy("asin").agg(*rating_sums()).withColumn("mean_rating", F.try_divide("rating_sum", "n_ratings"))
+    sums = reviews.groupBy("asin").agg(*rating_sums())
+    return sums.withColumn("mean_rating", F.try_divide("rating_sum", "n_ratings"))
 
 
 def rating_summary(reviews: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ WORDS_PER_CONTEXT = 64
 def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
     """The pairs of books whose TF-IDF vectors have at least the given cosine. No pair is missed."""
     scores = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "tfidf", "doc_freq")
-    return similar_pairs(scores.toDF("item", "feature", "weight", "n_items"), min_cosine).toDF("asin_a", "asin_b", "cosine")
+    vectors = scores.toDF("item", "feature", "weight", "n_items")
+    return similar_pairs(vectors, min_cosine).toDF("asin_a", "asin_b", "cosine")
 
 
 def _both_orders(pairs: DataFrame, first: str, second: str, *names: str) -> DataFrame:

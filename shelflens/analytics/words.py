@@ -104,12 +104,12 @@ def rating_word_contrast(reviews: DataFrame, min_reviews: int = 20) -> DataFrame
 
 def phrases(reviews: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Two-word phrases, with their lift: how much more often they occur than their words would by chance."""
-    halves = [F.substring_index("word", " ", 1).alias("first_word"), F.substring_index("word", " ", -1).alias("second_word")]
+    first, second = (F.substring_index("word", " ", side) for side in (1, -1))
     pairs = materialize(
         tfidf.sized_counts(reviews, split=word_pairs)
         .groupBy("word")
         .agg(F.sum("word_count").alias("n_pairs"), F.count("asin").alias("n_books"))
-        .select(*halves, "n_pairs", "n_books")
+        .select(first.alias("first_word"), second.alias("second_word"), "n_pairs", "n_books")
     )
     common = pairs.where(F.col("n_pairs") >= min_pairs)
     for word in ("first_word", "second_word"):

@@ -63,7 +63,8 @@ def _summary(function: Callable) -> str:
 
 
 def _query_parameters(query: Callable, settings: Sequence[str]) -> dict[str, object]:
-    defaults = {name: it.default for name, it in inspect.signature(query).parameters.items() if it.default is not it.empty}
+    declared = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}
     parameters = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
@@ -84,7 +85,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _tfidf(spark: SparkSession, args: Arguments) -> None:
     """Write the TF-IDF of every word for every book as comma-separated files."""
-    analysis.deliver_scores(inputs.read_reviews(spark, args.reviews, args.reviews_format), args.output, args.compression)
+    texts = inputs.read_reviews(spark, args.reviews, args.reviews_format)
+    analysis.deliver_scores(texts, args.output, args.compression)
 
 
 def _correlation(spark: SparkSession, args: Arguments) -> None:

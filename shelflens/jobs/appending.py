@@ -45,7 +45,7 @@ def add_books(store: Store, submissions: DataFrame, batch: str) -> DataFrame:
 
 
 def judge_reviews(submissions: DataFrame, reviews: DataFrame, books: DataFrame) -> DataFrame:
-    """Each submission once, with a ``status`` of ``no_id``, ``unknown_book``, ``known_id``, ``duplicate`` or ``added``."""
+    """Each submission once, with a ``status`` of no_id, unknown_book, known_id, duplicate or added."""
     defect = F.when(F.col("id").isNull(), "no_id").when(~F.col("book_known"), "unknown_book")
     screened = mark_matching(submissions.dropDuplicates(["submission_id"]), books, "asin", "book_known")
     screened = screened.withColumn("status", defect).drop("book_known")

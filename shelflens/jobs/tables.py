@@ -19,7 +19,9 @@ REQUEST_LOGS = TableSpec("request_logs", schemas.REQUEST_LOGS)
 
 # One row per book, kept up to date by upserts.
 CURRENT_BOOKS = TableSpec("current_books", schemas.BOOKS, newest_per("asin"))
-CURRENT_DETAILS = TableSpec("current_details", "asin string, book_title string, author_names string", newest_per("asin"))
+CURRENT_DETAILS = TableSpec(
+    "current_details", "asin string, book_title string, author_names string", newest_per("asin")
+)
 
 SERVED_CATALOG = TableSpec(
     "served_catalog",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflens.functions.aggregates import total
 from shelflens.functions.hashing import bucket
 from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import number_rows, top_k_per_group
@@ -20,20 +21,26 @@ STRAND_BOOKS = 10_000
 _POPULARITY_WEIGHT = 0.5
 
 
-def _companions(history: DataFrame, reach: int, n_companions: int, shrinkage: float) -> DataFrame:
-    """``(asin, companion, score)``: the chance that a book near ``asin`` in someone's history is ``companion``."""
+def _nearby_counts(history: DataFrame, reach: int) -> DataFrame:
+    """``(asin, companion, count)``: how often two books lie at most ``reach`` apart in someone's history."""
     strand = bucket(F.ceil(F.col("n_read") / STRAND_BOOKS), "asin")
     in_order = Window.partitionBy("reviewer_id", strand).orderBy("read_at", "asin")
     following = F.array(*[F.lead("asin", step + 1).over(in_order) for step in range(reach)])
-    nearby = materialize(
+    return (
         history.select(F.col("asin").alias("first"), following.alias("following"))
         .select("first", F.explode(F.array_compact("following")).alias("second"))
         .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("asin", "companion"))
         .groupBy("asin", "companion")
         .count()
     )
-    scored = lookup(nearby, nearby.groupBy("asin").agg(F.sum("count").alias("all")), "asin")
-    return scored.withColumn("score", F.col("count") / (F.col("all") + shrinkage))
+
+
+def _strongest_companions(nearby: DataFrame, popular: DataFrame, n_companions: int, shrinkage: float) -> DataFrame:
+    """Each book's commonest companions, with ``chance``: their shrunken share of all books found near it."""
+    ranked = lookup(nearby, popular.withColumnRenamed("asin", "companion"), "companion")
+    strongest = top_k_per_group(ranked, "asin", [F.desc("count"), "place"], n_companions, place="strength")
+    shares = lookup(strongest, nearby.groupBy("asin").agg(F.sum("count").alias("all")), "asin")
+    return shares.withColumn("chance", F.col("count") / (F.col("all") + shrinkage))
 
 
 def _popular_places(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:
@@ -62,17 +69,18 @@ def recommend(
     )
     popularity = (F.count("*") * _POPULARITY_WEIGHT / max(n_readings, 1)).alias("popularity")
     popular = number_rows(history.groupBy("asin").agg(popularity), [F.desc("popularity"), "asin"])
+    companions = _strongest_companions(materialize(_nearby_counts(history, reach)), popular, n_companions, shrinkage)
 
-    companions = lookup(_companions(history, reach, n_companions, shrinkage), popular.toDF("companion", "popularity", "rank"), "companion")
-    strongest = top_k_per_group(companions, "asin", [F.desc("count"), "rank"], n_companions)
-    suggested = lookup(history, strongest, "asin").select("reviewer_id", F.col("companion").alias("asin"), "score", "popularity")
-    fallback = lookup(_popular_places(history, popular, k), popular, "place").drop("place")
+    suggested = lookup(history, companions, "asin").select("reviewer_id", "companion", "chance", "popularity")
+    fallback = lookup(_popular_places(history, popular, k), popular, "place")
+    score = F.rint((total("chance") + F.max("popularity")) * 1e12) / 1e12
     candidates = (
-        suggested.unionByName(fallback, allowMissingColumns=True)
-        .unionByName(history.select("reviewer_id", "asin", "n_read"), allowMissingColumns=True)
+        suggested.withColumnRenamed("companion", "asin")
+        .unionByName(fallback, allowMissingColumns=True)
+        .unionByName(history, allowMissingColumns=True)
         .groupBy("reviewer_id", "asin")
-        .agg(F.round(F.zeroifnull(F.sum("score")) + F.max("popularity"), 12).alias("score"), F.count("n_read").alias("read"))
-        .where(F.col("read") == 0)
+        .agg(score.alias("score"), (F.count("n_read") == 0).alias("unread"))
+        .where("unread")
     )
     best = top_k_per_group(candidates, "reviewer_id", [F.desc("score"), "asin"], k)
     return best.select("reviewer_id", "place", "asin", "score")

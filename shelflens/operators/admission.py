@@ -24,10 +24,11 @@ def admit_first(
     """
     batch = materialize(rows)
     claims = batch.where(F.col("status").isNull()).select(key, F.struct(*arrival).alias("_first")).dropna(subset=key)
+    taken = stored_keys(claims, stored, key).withColumn("_known", F.lit(True))
     clashes = (
-        claims.unionByName(stored_keys(claims, stored, key), allowMissingColumns=True)
+        claims.unionByName(taken, allowMissingColumns=True)
         .groupBy(key)
-        .agg(F.count("*").alias("_claims"), F.min("_first").alias("_first"), F.bool_or(F.isnull("_first")).alias("_known"))
+        .agg(F.count("*").alias("_claims"), F.min("_first").alias("_first"), F.bool_or("_known").alias("_known"))
         .where(F.col("_claims") > 1)
     )
     verdict = F.when(F.col("_known"), known).when(F.struct(*arrival) > F.col("_first"), DUPLICATE).otherwise(accepted)

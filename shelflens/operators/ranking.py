@@ -48,7 +48,8 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame
     tell each slice where its numbers start.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}))
+    position = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(position))
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min(_SERIAL), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)
     for (index, first_serial, _), start in zip(slices, accumulate((size for _, _, size in slices), initial=1)):

@@ -41,7 +41,8 @@ WHERE oid IN (SELECT oid FROM (SELECT oid, unnest(categories, recursive := true)
 
 FILTER_BY_RATING_SQL = f"""
 WITH {BOOK_RATINGS}
-SELECT oid, asin, title, n_ratings, mean_rating FROM books JOIN ratings USING (asin) WHERE mean_rating BETWEEN 4 AND 5"""
+SELECT oid, asin, title, n_ratings, mean_rating
+FROM books JOIN ratings USING (asin) WHERE mean_rating BETWEEN 4 AND 5"""
 
 SORT_BY_REVIEWS_SQL = f"""
 WITH {BOOK_RATINGS}

@@ -56,7 +56,8 @@ updates AS (
     SELECT asin, any_value(book_title ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS book_title,
            any_value(author_names ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS author_names
     FROM extracted WHERE asin IS NOT NULL AND coalesce(book_title, author_names) IS NOT NULL GROUP BY asin)
-SELECT asin, coalesce(u.book_title, t.book_title) AS book_title, coalesce(u.author_names, t.author_names) AS author_names,
+SELECT asin, coalesce(u.book_title, t.book_title) AS book_title,
+       coalesce(u.author_names, t.author_names) AS author_names,
        CASE WHEN t.asin IS NULL THEN 'inserted'
             WHEN coalesce(u.book_title, t.book_title) IS DISTINCT FROM t.book_title
               OR coalesce(u.author_names, t.author_names) IS DISTINCT FROM t.author_names THEN 'updated'

@@ -22,9 +22,9 @@ from shelflens.sources.raw_files import read_lines
 ESCAPED_NULL = r"\N"
 PLAIN_NULL = "null"
 
-_ESCAPE = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r", "﻿": r"\z"}
+_ESCAPE = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": r"\z"}
 # An escaped backslash is parked as \s, which is never written, so that it can't pair with the next letter.
-_UNESCAPE = {r"\\": r"\s", r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\z": "﻿", r"\s": "\\"}
+_UNESCAPE = {r"\\": r"\s", r"\t": "\t", r"\n": "\n", r"\r": "\r", r"\z": "\ufeff", r"\s": "\\"}
 
 
 def _encode(value: Column, field: StructField) -> Column:

@@ -15,25 +15,19 @@ START = datetime(2024, 2, 28, 22, tzinfo=timezone.utc)
 
 ODD_ASINS = [None, "", " ", "b01", " B01 ", "0000000042", 'A"1,\\', "A\r\n\t1", "\uff21", "\U0001f4da", "\\N", "null"]
 ASINS = [f"B{number:02d}" for number in range(14)] + ODD_ASINS
-WORDS = "the a night Night good bad, \"quoted\" it's null \\ \\n \\N , \" #1 cafe\u0301 caf\xe9 \uff21 \U0001f4da".split(" ")
-ODD_TEXTS = [None, "", " ", "null", "\t", " lead", "trail \r\n", "no\xa0break", "a\x0bb\x0cc\x85d\u2028e", "\ufeffx \0y"]
-TITLES = [None, "", "  ", "\xa0", "Night", " MIDNIGHT  sun", "midnight sun", "50% o_f .*", "Caf\xc9 night", "aaaaaaaaab"]
+WORDS = "the a night Night good bad, \"quoted\" it's null \\ \\n \\N , \" #1".split()
+WORDS += "cafe\u0301 caf\xe9 \uff21 \U0001f4da".split()
+ODD_TEXTS = [None, "", " ", "null", "\t", " lead", "trail \r\n"]
+ODD_TEXTS += ["no\xa0break", "a\x0bb\x0cc\x85d\u2028e", "\ufeffx \0y"]
+TITLES = [None, "", "  ", "\xa0", "Night", " MIDNIGHT  sun", "midnight sun"]
+TITLES += ["50% o_f .*", "Caf\xc9 night", "aaaaaaaaab"]
 AUTHORS = [None, "", " , ", "Ann Vel", "ANN  VEL", "ann vel, Bo Ek,", "Bo Ek , Bo Ek", "\xc9mile Marvel", "Cy, Ann Vel"]
 PRICES = [None, 0.0, -1.0, math.nan, math.inf, 0.99, 0.99, 2.5, 9.99, 9.990000001, 12.0, 1e7, 1e-7]
-PATHS = [None, [], [None], ["Books"], ["Books", "Mystery"], ["Books", "mystery"], ["Books", None, "Poetry"]] + [
-    ["Books", "Mystery", None],
-    ["Shop", "Mystery Tours"],
-    ["a > b", "c"],
-    ["a", "b > c"],
-    ["Books", ""],
-]
+PATHS = [None, [], [None], ["Books"], ["Books", "Mystery"], ["Books", "mystery"], ["Books", None, "Poetry"]]
+PATHS += [["Books", "Mystery", None], ["Shop", "Mystery Tours"], ["a > b", "c"], ["a", "b > c"], ["Books", ""]]
 VOTES = [None, "", "[0, 0]", "[1, 2]", "[2, 4]", "[3, 3]", "[3, 2]", "[1,2]", "[1, 2]\n", "[1, 1000000000]", "[07, 9]"]
-BAD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-02-28 24:00:00", "2024-02-28 23:59:60", "2024-2-28 22:00:00"] + [
-    "2024-02-28T22:00:00",
-    "2024-02-28 22:00:00\n",
-    "2024-02-28",
-    "0000-00-00 00:00:00",
-]
+BAD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-02-28 24:00:00", "2024-02-28 23:59:60", "2024-2-28 22:00:00"]
+BAD_TIMES += ["2024-02-28T22:00:00", "2024-02-28 22:00:00\n", "2024-02-28", "0000-00-00 00:00:00"]
 REQUESTS = [None, "", "GET", "get /book/B01", "GET  /x", "GET /", "HEAD /?a/b", "GET /book/", "POST /review/B01"]
 TERMS = ["", " ", "n", "NIGHT ", "night", "the night", "the  the", "good Night a", "%", "_", ".*", "caf\xe9", "vel"] + [
     "aaaaaaab",
@@ -55,7 +49,7 @@ CSV_RECORDS = [
     "id,asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,summary,unixReviewTime",
     '1001,B01,"[0, 0]",5,"said ""so"",\r\nthen\\",t,R1, padded ,null,17',
     "1001,B02,h,4,same id,t,R2,n,s,18",
-    '1002,,h,4,no asin,t,R2,n,s,18',
+    "1002,,h,4,no asin,t,R2,n,s,18",
     '1002,B02,"",+4,good  book,,R2,n,"",2147483648',
     '"-7",B03,h, 4,mid"quote,t,R3,n,"""",-0',
     "9223372036854775808,B03,h,4,too big,t,R3,n,s,1",
@@ -105,9 +99,11 @@ BROKEN_FILES = ["", " ", "{}", "null", "[null]", "[1]", "[{}, 'x']", "[[{}]]", "
 LOG_FILES = [
     "[]",
     "[{}]",
-    "[{id: 1, timestamp: 't', request: 'known id', response: 200}, {id: 500, timestamp: '', request: 'r', response: 1}]",
+    "[{id: 1, timestamp: 't', request: 'known id', response: 200},"
+    " {id: 500, timestamp: '', request: 'r', response: 1}]",
     "[\n {'id': 500, 'timestamp': 't', 'request': 'GET /\\u00e9', 'response': 404, 'more': [1]},\n {id: 501}\n]",
-    "[{id: 500, timestamp: 't', request: 'again', response: '200'}, {id: '502', timestamp: 't', request: 'r', response: 1},"
+    "[{id: 500, timestamp: 't', request: 'again', response: '200'},"
+    " {id: '502', timestamp: 't', request: 'r', response: 1},"
     " {id: 503.0, request: 'float'}, {id: 99999999999999999999, request: 'huge'}, {id: {a: 1}, request: 'object'},"
     " {id: -4, timestamp: ' ', request: ' ', response: 'timeout'}]",
 ]

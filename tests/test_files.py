@@ -99,7 +99,8 @@ def test_plain_export_is_read_whole_without_marker_files(spark, tmp_path):
     (tmp_path / "_SUCCESS").write_text(_plain_line(99, "B1", "marker"))
 
     reviews = inputs.read_reviews(spark, str(tmp_path), "plain-tsv")
-    assert set(tuples_of(reviews, "id", "review_text", "review_time")) == {(n, '"unclosed quote', None) for n in range(13)}
+    expected = {(n, '"unclosed quote', None) for n in range(13)}
+    assert set(tuples_of(reviews, "id", "review_text", "review_time")) == expected
     corrupt = tsv.read_plain_tsv(spark, str(tmp_path), schemas.REVIEWS).where("is_corrupt")
     halves = _plain_line(13, "B1", "line\nbreak").splitlines()
     assert tuples_of(corrupt, "file_name", "raw_text") == [("part-m-00013", half) for half in halves]
@@ -113,7 +114,7 @@ def _export_lines(spark, content):
 @few_examples
 @given(reviews=st.lists(st.tuples(*2 * [st.text('ab "\t\n', min_size=1, max_size=12)]), min_size=40))
 def test_repair_undoes_a_plain_export(spark, reviews):
-    records = [f"{n}\tB1\th\t5\t{text}\t01 2, 2020\tR1\tn\t{summary}\t17\n" for n, (text, summary) in enumerate(reviews)]
+    records = [f"{n}\tB1\th\t5\t{text}\t01 2, 2020\tR1\tn\t{title}\t17\n" for n, (text, title) in enumerate(reviews)]
     repaired = tsv_repair.repair_reviews(_export_lines(spark, "\n".join(records)))
     expected = [(n, *review, 17) for n, review in enumerate(reviews)]
     assert tuples_of(repaired, "id", "review_text", "summary", "unix_review_time") == sorted(expected, key=repr)

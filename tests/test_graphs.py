@@ -94,7 +94,8 @@ def test_genre_propagation(spark, data_dir):
     for wave in count():
         held |= {asin: {"genre": genre, "filled_round": wave} for asin, genre in filled.items()}
         votes = {a: Counter(held[b]["genre"] for b in links[a] if b in held) for a in links.keys() - held.keys()}
-        if not (filled := {a: min((-n, genre) for genre, n in tally.items())[1] for a, tally in votes.items() if tally}):
+        filled = {a: min((-n, genre) for genre, n in tally.items())[1] for a, tally in votes.items() if tally}
+        if not filled:
             break
     expected = [{"asin": asin, "genre": None, "filled_round": None, **held.get(asin, {})} for asin in links]
     assert_same_rows(related.genre_propagation(spark, data_dir), expected)
@@ -125,7 +126,8 @@ def test_debiased_ratings(spark, data_dir):
     mean = sum(stars) / max(len(stars), 1)
 
     def offsets(groups, others):
-        return {key: sum(n - mean - others[other] for other, n in rows) / (len(rows) + 5) for key, rows in groups.items()}
+        residuals = {key: [n - mean - others[other] for other, n in rows] for key, rows in groups.items()}
+        return {key: sum(values) / (len(values) + 5) for key, values in residuals.items()}
 
     reviewer_offsets = Counter()
     for _ in range(10):

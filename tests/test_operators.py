@@ -46,7 +46,8 @@ def test_rows_are_numbered_across_slices(spark, random):
 def test_running_totals_carry_a_hot_key_across_slices(spark, random):
     amounts = {key: [random.randint(-3, 9) for _ in range(n)] for key, n in [("a", 3), ("hot", 400), ("z", 60)]}
     rows = [(key, at, amount) for key, values in amounts.items() for at, amount in enumerate(values)]
-    totals = ranking.running_totals(frame(spark, "key string, at int, amount int", rows), "key", "at", {"sum": "amount"})
+    table = frame(spark, "key string, at int, amount int", rows)
+    totals = ranking.running_totals(table, "key", "at", {"sum": "amount"})
     expected = {(key, at, total) for key, values in amounts.items() for at, total in enumerate(accumulate(values))}
     assert set(tuples_of(totals, "key", "at", "sum")) == expected
 
