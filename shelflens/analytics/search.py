@@ -12,7 +12,7 @@ from shelflens.functions.requests import SEARCH, search_text
 from shelflens.functions.text import contains_ignoring_case
 from shelflens.operators import tfidf
 from shelflens.operators.joins import lookup, matching
-from shelflens.operators.ranking import top_k_per_group
+from shelflens.operators.ranking import comparable, top_k_per_group
 from shelflens.operators.substring_join import contained_terms
 from shelflens.workspace import materialize
 
@@ -105,5 +105,5 @@ def rank_books(queries: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame
         .agg(F.count("*").alias("n_found"), F.sum("tfidf").alias("score"))
         .where(F.col("n_found") == F.col("n_words"))
     )
-    best = top_k_per_group(matches, "query_text", [F.rint(F.col("score") * 1e9).desc(), "asin"], k)
+    best = top_k_per_group(matches, "query_text", [comparable("score", 9).desc(), "asin"], k)
     return best.select("query_text", "place", "asin", "score")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import genres_by_asin
 from shelflens.functions.text import word_pairs, words
 from shelflens.operators import tfidf
+from shelflens.operators.cosine_join import similar_pairs
 from shelflens.operators.joins import lookup
-from shelflens.operators.ranking import top_k, top_k_per_group
+from shelflens.operators.ranking import comparable, top_k, top_k_per_group
 from shelflens.schemas import SCORES
 from shelflens.workspace import materialize
 
@@ -17,14 +18,9 @@ GOOD_RATINGS = (4, 5)
 BAD_RATINGS = (1, 2)
 
 
-def _comparable_score() -> Column:
-    """Scores are compared at 12 decimals, so that rounding noise doesn't decide between equal ones."""
-    return F.rint(F.col("tfidf") * 1e12)
-
-
 def _keywords(scores: DataFrame, document: str, k: int) -> DataFrame:
     telling = scores.where((F.col("word") != "") & (F.col("tfidf") > 0))
-    return top_k_per_group(telling, document, [_comparable_score().desc(), "word"], k)
+    return top_k_per_group(telling, document, [comparable("tfidf").desc(), "word"], k)
 
 
 def word_counts(reviews: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def top_idf(reviews: DataFrame, k: int = 20) -> DataFrame:
 
 def rank_scores(scores: DataFrame, k: int = 20, ascending: bool = True) -> DataFrame:
     """The ``k`` lowest, or highest, of all book scores."""
-    score = _comparable_score()
+    score = comparable("tfidf")
     order = [score.asc() if ascending else score.desc(), "asin", "word"]
     return top_k(scores.select("asin", "word", "tfidf"), order, k)
 
@@ -85,6 +81,13 @@ def genre_keywords(books: DataFrame, reviews: DataFrame, k: int = 25) -> DataFra
     return _keywords(scores, "genre", k).select("genre", "place", "word", "word_count", "tfidf")
 
 
+def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
+    """The pairs of books whose TF-IDF vectors have at least the given cosine. No pair is missed."""
+    scores = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "tfidf", "doc_freq")
+    vectors = scores.toDF("item", "feature", "weight", "n_items")
+    return similar_pairs(vectors, min_cosine).toDF("asin_a", "asin_b", "cosine")
+
+
 def rating_word_contrast(reviews: DataFrame, min_reviews: int = 20) -> DataFrame:
     """How much likelier each word is in a good review than in a bad one, with add-one smoothing."""
     rated = reviews.where(F.col("review_text").isNotNull() & F.col("overall").isin(*GOOD_RATINGS, *BAD_RATINGS))

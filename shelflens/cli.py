@@ -16,7 +16,8 @@ from shelflens.analytics import correlation
 from shelflens.jobs import analysis, catalog_upkeep, daily_report, from_files, tables
 from shelflens.plans import named_queries
 from shelflens.session import build_session
-from shelflens.sources import book_json, inputs, jdbc
+from shelflens.sources import book_json, inputs
+from shelflens.sources.jdbc import Database
 from shelflens.sources.raw_files import read_numbered_lines
 from shelflens.sources.review_csv import read_records
 from shelflens.sources.store import Store
@@ -53,7 +54,8 @@ _OPTIONS = {
     "interval": {"help": "keep running with this time between batches, such as '1 minute'"},
     "files-per-batch": {"type": int, "help": "the most new files to take into one batch"},
     "url": {"required": True, "help": "JDBC URL"},
-    "namespace": {"required": True, "help": "the schema or database whose tables are copied"},
+    "namespace": {"required": True, "help": "the schema or database that holds the tables"},
+    "table": {"default": "reviews", "help": "name of the relational table; it is created if missing"},
     "options-file": {"type": Path, "help": "JSON object of JDBC options, such as user and password"},
 }
 
@@ -69,7 +71,7 @@ def _query_parameters(query: Callable, settings: Sequence[str]) -> dict[str, obj
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
             raise SystemExit(f"{query.__name__} has no parameter {name!r}; it takes: {', '.join(defaults) or 'none'}")
-        parameters[name] = text if defaults[name] is None else type(defaults[name])(text)
+        parameters[name] = json.loads(text) if isinstance(defaults[name], (int, float)) else text
     return parameters
 
 
@@ -117,10 +119,19 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     book_json.write_books(store.table(tables.BOOKS).read(), f"{args.output}/books")
 
 
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    options = json.loads(args.options_file.read_text()) if args.options_file else {}
+    return Database(spark, args.url, args.namespace, options)
+
+
 def _export_database(spark: SparkSession, args: Arguments) -> None:
     """Copy every table of a relational database to tab-separated files."""
-    options = json.loads(args.options_file.read_text()) if args.options_file else {}
-    analysis.export_tables(jdbc.read_database(spark, args.url, args.namespace, options), args.output)
+    analysis.export_tables(_database(spark, args).read_all(), args.output)
+
+
+def _load_database(spark: SparkSession, args: Arguments) -> None:
+    """Copy the stored reviews that a relational table lacks into it."""
+    _database(spark, args).append_new(args.table, Store(spark, args.store).table(tables.REVIEWS).read(), "id")
 
 
 def _publish_catalog(spark: SparkSession, args: Arguments) -> None:
@@ -172,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish-catalog", _publish_catalog, "store")
     command("export", _export, "store", "output")
     command("export-database", _export_database, "url", "namespace", "options-file", "output")
+    command("load-database", _load_database, "url", "namespace", "options-file", "table", "store")
     command("daily-report", _daily_report, "data", "store", "batch", "day")
     command("stream", _stream, "data", "store", "interval", "files-per-batch").add_argument("job", choices=STREAM_JOBS)
     return parser

@@ -14,6 +14,7 @@ from shelflens.jobs.term_index import TermIndex
 from shelflens.sources.raw_files import read_numbered_lines, read_whole_files
 from shelflens.sources.review_csv import read_records
 from shelflens.sources.store import Store
+from shelflens.sources.tsv_repair import repair_records
 
 
 def _parquet(store: Store, path: str, table: str) -> DataFrame:
@@ -25,6 +26,12 @@ def load_reviews(store: Store, path: str, batch: str) -> DataFrame:
     return loading.load_reviews(store, read_records(store.spark, path), batch)
 
 
+def load_review_export(store: Store, path: str, batch: str) -> DataFrame:
+    """Bulk-load an unquoted tab-separated review export, mending its broken records."""
+    records = repair_records(read_numbered_lines(store.spark, path))
+    return loading.load_reviews(store, records.select(F.col("line_id").alias("record_id"), "raw_text", "fields"), batch)
+
+
 def load_books(store: Store, path: str, batch: str) -> DataFrame:
     """Bulk-load catalogue dumps in relaxed JSON lines."""
     return loading.load_books(store, read_numbered_lines(store.spark, path), batch)
@@ -86,6 +93,7 @@ def index_reviews(store: Store, path: str, batch: str) -> DataFrame:
 
 JOBS = (
     load_reviews,
+    load_review_export,
     load_books,
     load_request_logs,
     load_book_details,

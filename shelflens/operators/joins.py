@@ -67,5 +67,5 @@ def mark_matching(rows: DataFrame, known: DataFrame, on: str | Sequence[str], fl
 
 
 def stored_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The keys of a batch that a much larger table holds already. The table is only scanned if the batch is small."""
+    """The keys of a batch that a much larger table holds already. A small batch spares that table a shuffle."""
     return matching(stored.select(key), batch, key)

@@ -19,6 +19,11 @@ _SERIAL = "_serial"
 _PLACE = "_place"
 
 
+def comparable(score: str, decimals: int = 12) -> Column:
+    """A sort key for a computed score, coarse enough that rounding noise doesn't decide between equal scores."""
+    return F.rint(F.col(score) * 10.0**decimals)
+
+
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows by ``order``, led by their ``place``. Only those ``k`` rows are numbered."""
     return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

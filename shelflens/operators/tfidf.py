@@ -21,7 +21,7 @@ from shelflens.workspace import materialize, materialize_and_measure
 Tokenizer = Callable[[Column], Column]
 
 # The most text that is ever gathered into one row.
-POOLED_BYTES = 4 * 1024 * 1024
+POOLED_BYTES = 2 * 1024 * 1024
 # Bounds on the number and the length of the words whose IDF is broadcast.
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 64
@@ -55,22 +55,18 @@ def document_lengths(counts: DataFrame, document: str = "asin") -> DataFrame:
 
 def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> DataFrame:
     """Term counts with ``document_count`` for documents that are one row each, as runs in their sorted words."""
-    ordered, start = F.col("ordered"), F.col("start")
+    ordered = F.col("ordered")
     positions = F.transform(ordered, lambda _, position: position)
     run_starts = F.filter(positions, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
-    run_end = F.coalesce(F.get("starts", F.col("run") + 1), F.size(ordered))
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size(ordered))
+        return F.struct(F.get(ordered, start).alias("word"), (end - start).cast("bigint").alias("word_count"))
+
     return (
         rows.select(document, F.sort_array(all_words).alias("ordered"))
-        .withColumn("starts", run_starts)
-        # An inner explode would make Spark add a filter that splits and sorts every text again.
-        .select("*", F.posexplode_outer("starts").alias("run", "start"))
-        .where(start.isNotNull())
-        .select(
-            document,
-            F.get(ordered, start).alias("word"),
-            (run_end - start).cast("bigint").alias("word_count"),
-            F.size(ordered).cast("bigint").alias("document_count"),
-        )
+        .withColumns({"starts": run_starts, "document_count": F.size(ordered).cast("bigint")})
+        .select(document, F.inline(F.transform("starts", run)), "document_count")
     )
 
 

@@ -22,13 +22,6 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_records(read_spread(spark, data_dir, "review_csv"))
 
 
-def _books_through_json(spark: SparkSession, data_dir: str, infer_schema: bool) -> DataFrame:
-    folder = scratch_path(spark, "books")
-    book_json.write_books(read_table(spark, data_dir, "books"), folder)
-    books = book_json.read_books(spark, folder, infer_schema)
-    return books.select("oid", *BOOK_LISTING.fieldNames(), "related.*", best_rank("sales_rank").alias("best_rank"))
-
-
 def scan_reviews_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of an unquoted tab-separated export as reviews, with broken lines flagged."""
     parsed = tsv.parse_plain_lines(read_table(spark, data_dir, "review_tsv"), REVIEWS)
@@ -85,21 +78,18 @@ def export_reviews_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsv.read_tsv(spark, exported["reviews"], REVIEWS)
 
 
-def export_books_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the book documents as JSON lines and read them back with the declared schema."""
-    return _books_through_json(spark, data_dir, infer_schema=False)
-
-
-def scan_books_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the book documents as JSON lines and read them back with an inferred schema."""
-    return _books_through_json(spark, data_dir, infer_schema=True)
+def export_books_jsonl(spark: SparkSession, data_dir: str, infer_schema: bool = False) -> DataFrame:
+    """Export the book documents as JSON lines and read them back."""
+    folder = scratch_path(spark, "books")
+    book_json.write_books(read_table(spark, data_dir, "books"), folder)
+    books = book_json.read_books(spark, folder, infer_schema)
+    return books.select("oid", *BOOK_LISTING.fieldNames(), "related.*", best_rank("sales_rank").alias("best_rank"))
 
 
 def book_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed fields of each book under the names that the document store uses."""
-    return read_table(spark, data_dir, "books").select("oid", *BOOK_LISTING.fieldNames()).withColumnsRenamed(
-        book_json.FIELD_NAMES
-    )
+    listed = read_table(spark, data_dir, "books").select("oid", *BOOK_LISTING.fieldNames())
+    return listed.withColumnsRenamed(book_json.FIELD_NAMES)
 
 
 def run_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ SELECT oid, asin, title, description, price, im_url, brand, categories, related.
        related.bought_together, related.buy_after_viewing, list_min(map_values(sales_rank)) AS best_rank
 FROM books"""
 
-SCAN_BOOKS_JSON_SQL = EXPORT_BOOKS_JSONL_SQL
-
 BOOK_DOCUMENTS_SQL = """
 SELECT oid AS _id, asin, title, description, price, im_url AS "imUrl", brand, categories FROM books"""
 

@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from shelflens.schemas import BOOKS, REVIEWS
 from shelflens.sources import book_json, tsv
+from shelflens.sources.raw_files import read_numbered_lines
+from shelflens.sources.tsv_repair import repair_reviews
 
-REVIEW_FORMATS = ("parquet", "tsv", "plain-tsv")
+REVIEW_FORMATS = ("parquet", "tsv", "plain-tsv", "torn-tsv")
 BOOK_FORMATS = ("parquet", "json")
 
 
 def read_reviews(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The ten review columns. Broken lines of a plain export are left out."""
+    """The ten review columns.
+
+    ``tsv`` is this library's own export. An unquoted export is read either as ``plain-tsv``, in a single pass that
+    leaves out broken lines, or as ``torn-tsv``, which puts broken records together again.
+    """
     if file_format == "parquet":
         return spark.read.schema(REVIEWS).parquet(path)
     if file_format == "tsv":
         return tsv.read_tsv(spark, path, REVIEWS)
     if file_format == "plain-tsv":
         return tsv.read_plain_tsv(spark, path, REVIEWS).where(~F.col("is_corrupt")).select(*REVIEWS.fieldNames())
+    if file_format == "torn-tsv":
+        repaired = repair_reviews(read_numbered_lines(spark, path))
+        return repaired.where(F.col("status") != "lost").select(*REVIEWS.fieldNames())
     raise ValueError(f"Reviews come as one of {REVIEW_FORMATS}, not {file_format!r}")
 
 

@@ -1,4 +1,4 @@
-"""The tables of a relational database, read in parallel over JDBC."""
+"""The tables of a relational database, read and written in parallel over JDBC."""
 
 from __future__ import annotations
 
@@ -10,48 +10,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelflens.functions.names import quoted
+from shelflens.operators.joins import not_matching
+from shelflens.workspace import materialize
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
-def _first_integer_column(table: DataFrame, name: str) -> str:
-    for field in table.schema:
-        if isinstance(field.dataType, IntegralType):
-            return field.name
-    raise ValueError(f"Table {name} has no integer column to split by: name one, or None, in split_columns")
+class Database:
+    """One schema of a database, used over at most ``connections`` connections at a time.
 
+    ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+    """
 
-def _read_in_ranges(spark: SparkSession, table: str, column: str, connections: int) -> DataFrame:
-    low, high = spark.table(table).agg(F.min(quoted(column)), F.max(quoted(column))).first()
-    if low is None:
-        return spark.table(table)
-    ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": connections}
-    return spark.read.options(**ranges).table(table)
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        namespace: str,
+        options: Mapping[str, str] | None = None,
+        connections: int = 16,
+    ) -> None:
+        self.spark = spark
+        self.connections = connections
+        catalog = f"jdbc_{uuid.uuid4().hex}"
+        self._namespace = quoted(catalog, namespace)
+        spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)
+        for key, value in {"url": url, "fetchsize": "10000", **(options or {})}.items():
+            spark.conf.set(f"spark.sql.catalog.{catalog}.{key}", value)
 
+    def table_names(self) -> list[str]:
+        """The names of all tables."""
+        return [row["tableName"] for row in self.spark.sql(f"SHOW TABLES IN {self._namespace}").collect()]
 
-def read_database(
-    spark: SparkSession,
-    url: str,
-    namespace: str,
-    options: Mapping[str, str] | None = None,
-    split_columns: Mapping[str, str | None] | None = None,
-    connections: int = 16,
-) -> dict[str, DataFrame]:
-    """Every table of one schema of a database, by name.
+    def read(self, name: str, split_column: str | None) -> DataFrame:
+        """A table, read in ranges of a numeric or time column, or over one connection without such a column."""
+        table = self.spark.table(self._identifier(name))
+        if split_column is None:
+            return table
+        low, high = table.agg(F.min(quoted(split_column)), F.max(quoted(split_column))).first()
+        if low is None:
+            return table
+        ranges = {"partitionColumn": split_column, "lowerBound": low, "upperBound": high}
+        return self.spark.read.options(**ranges, numPartitions=self.connections).table(self._identifier(name))
 
-    A table is read over ``connections`` connections, each taking a range of its first integer column.
-    ``split_columns`` names another numeric or time column per table, or ``None`` for a table small enough for
-    one connection. ``options`` are Spark's JDBC options, such as ``driver``, ``user`` and ``password``.
-    """
-    catalog = f"jdbc_{uuid.uuid4().hex}"
-    spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)
-    for key, value in {"url": url, "fetchsize": "10000", **(options or {})}.items():
-        spark.conf.set(f"spark.sql.catalog.{catalog}.{key}", value)
-
-    chosen = split_columns or {}
-    tables = {}
-    for (name,) in spark.sql(f"SHOW TABLES IN {quoted(catalog, namespace)}").select("tableName").collect():
-        table = quoted(catalog, namespace, name)
-        column = chosen[name] if name in chosen else _first_integer_column(spark.table(table), name)
-        tables[name] = _read_in_ranges(spark, table, column, connections) if column else spark.table(table)
-    return tables
+    def read_all(self, split_columns: Mapping[str, str | None] | None = None) -> dict[str, DataFrame]:
+        """Every table by name, each split by its first integer column unless ``split_columns`` says otherwise."""
+        chosen = split_columns or {}
+        return {
+            name: self.read(name, chosen[name] if name in chosen else self._first_integer_column(name))
+            for name in self.table_names()
+        }
+
+    def append_new(self, name: str, rows: DataFrame, key: str) -> None:
+        """Insert the rows whose integer ``key`` the table lacks, so that a stopped load can simply be repeated."""
+        if name not in self.table_names():
+            rows.limit(0).writeTo(self._identifier(name)).create()
+        missing = materialize(not_matching(rows, self.read(name, key), key))
+        missing.coalesce(self.connections).writeTo(self._identifier(name)).append()
+
+    def _identifier(self, name: str) -> str:
+        return f"{self._namespace}.{quoted(name)}"
+
+    def _first_integer_column(self, name: str) -> str:
+        for field in self.spark.table(self._identifier(name)).schema:
+            if isinstance(field.dataType, IntegralType):
+                return field.name
+        raise ValueError(f"Table {name} has no integer column to split by: name one, or None, in split_columns")

@@ -24,8 +24,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, raw_text)`` for every line."""
-    return in_file_order(spark.read.text(path), "line_id").withColumnRenamed("value", "raw_text")
+    """``(line_id, file_name, raw_text)`` for every line."""
+    return in_file_order(read_lines(spark, path), "line_id")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

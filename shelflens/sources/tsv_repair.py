@@ -48,18 +48,22 @@ def _rejoin_broken(lines: DataFrame) -> DataFrame:
     )
 
 
-def repair_reviews(lines: DataFrame) -> DataFrame:
-    """One row per record in ``(line_id, file_name, raw_text)`` lines, under the ``line_id`` where it begins.
+def repair_records(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_id, raw_text, fields, status)`` per record, under the ``line_id`` where it begins.
 
-    A line that doesn't begin like a record continues the broken line before it. The ``status`` is ``intact``,
-    ``repaired``, or ``lost`` with null in the review columns. Every line break comes back as a line feed.
+    A line that doesn't begin like a record continues the broken line before it. The status is ``intact``,
+    ``repaired``, or ``lost`` with null fields. Every line break comes back as a line feed.
     """
-    text = F.col("raw_text")
+    lines, text = lines.select("file_name", "line_id", "raw_text"), F.col("raw_text")
     around_date = F.array(*[F.regexp_extract(text, _AROUND_DATE, group + 1) for group in range(len(REVIEWS))])
     fields = F.when(_is_intact(text), F.split(text, "\t")).when(text.rlike(_AROUND_DATE), around_date)
     rejoined = _rejoin_broken(lines).withColumn("fields", fields)
     rejoined = rejoined.withColumn("status", F.when(F.col("fields").isNull(), "lost").otherwise("repaired"))
     intact = lines.where(_is_intact(text)).withColumns({"fields": F.split(text, "\t"), "status": F.lit("intact")})
-    return intact.unionByName(rejoined).select(
-        "file_name", "line_id", "status", *typed_fields(F.col("fields"), REVIEWS, ("", PLAIN_NULL))
-    )
+    without_markers = F.transform("fields", lambda field: F.when(field != PLAIN_NULL, field))
+    return intact.unionByName(rejoined).withColumn("fields", without_markers)
+
+
+def repair_reviews(lines: DataFrame) -> DataFrame:
+    """The records of :func:`repair_records` with the typed review columns."""
+    return repair_records(lines).select("file_name", "line_id", "status", *typed_fields(F.col("fields"), REVIEWS, [""]))

@@ -28,6 +28,7 @@ PATHS += [["Books", "Mystery", None], ["Shop", "Mystery Tours"], ["a > b", "c"],
 VOTES = [None, "", "[0, 0]", "[1, 2]", "[2, 4]", "[3, 3]", "[3, 2]", "[1,2]", "[1, 2]\n", "[1, 1000000000]", "[07, 9]"]
 BAD_TIMES = [None, "", "2024-02-30 10:00:00", "2024-02-28 24:00:00", "2024-02-28 23:59:60", "2024-2-28 22:00:00"]
 BAD_TIMES += ["2024-02-28T22:00:00", "2024-02-28 22:00:00\n", "2024-02-28", "0000-00-00 00:00:00"]
+EARLY_TIMES = ["1969-12-31 23:59:59", "1500-03-01 00:10:00"]
 REQUESTS = [None, "", "GET", "get /book/B01", "GET  /x", "GET /", "HEAD /?a/b", "GET /book/", "POST /review/B01"]
 TERMS = ["", " ", "n", "NIGHT ", "night", "the night", "the  the", "good Night a", "%", "_", ".*", "caf\xe9", "vel"] + [
     "aaaaaaab",
@@ -162,7 +163,7 @@ def _log(random: Random, number: int) -> dict:
     search = f"GET /search?{random.choice(['title', 'title', 'author', 'isbn'])}={random.choice(TERMS)}"
     return {
         "id": number,
-        "logged_at": random.choice([*BAD_TIMES, "1969-12-31 23:59:59", *50 * [f"{time:%Y-%m-%d %H:%M:%S}"]]),
+        "logged_at": random.choice([*BAD_TIMES, *EARLY_TIMES, *50 * [f"{time:%Y-%m-%d %H:%M:%S}"]]),
         "request": random.choice([random.choice(REQUESTS), search, search, f"GET /book/{_skewed(random, ASINS)}"]),
         "response": random.choice([None, "", "timeout", "200", "200", "304", "404", "500", "503", "5000", "500\n"]),
     }

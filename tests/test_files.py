@@ -165,7 +165,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, spark_s
     (tmp_path / "b.json").write_text("".join(f"{n}\n" for n in range(20, 300)))
     spark_settings({"spark.sql.files.maxPartitionBytes": "100"})
     lines = raw_files.read_numbered_lines(spark, str(tmp_path))
-    assert set(tuples_of(lines)) == {(n, str(n)) for n in range(1, 300)}
+    assert set(tuples_of(lines)) == {(n, "a.json" if n < 20 else "b.json", str(n)) for n in range(1, 300)}
 
 
 def test_every_table_of_a_database_is_exported(spark, tmp_path):
@@ -178,10 +178,11 @@ def test_every_table_of_a_database_is_exported(spark, tmp_path):
     }
     for name, table in source.items():
         table.write.jdbc(url, name)
+    database = jdbc.Database(spark, url, "APP", connections=4)
     with pytest.raises(ValueError, match="NOTES has no integer column"):
-        jdbc.read_database(spark, url, "APP")
+        database.read_all()
 
-    relational = jdbc.read_database(spark, url, "APP", split_columns={"NOTES": None}, connections=4)
+    relational = database.read_all({"NOTES": None})
     assert relational["REVIEWS"].rdd.getNumPartitions() == 4
     exported = analysis.export_tables(relational, str(tmp_path))
     assert exported.keys() == source.keys()

@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelflens.analytics import similarity
-from shelflens.models import predictions, recommendations, themes
+from shelflens.models import predictions, recommendations, themes, thesaurus
 from shelflens.models.holdout import held_out_book, held_out_review
 from shelflens.plans import models
 from shelflens.sources.tables import read_table, read_tables
@@ -152,7 +151,7 @@ def test_topics_recover_planted_themes(spark):
 
 def test_related_words_recover_planted_themes(spark):
     neighbours = defaultdict(set)
-    for word, related_word in tuples_of(similarity.related_words(_themed_reviews(spark)), "word", "related_word"):
+    for word, related_word in tuples_of(thesaurus.related_words(_themed_reviews(spark)), "word", "related_word"):
         neighbours[word].add(related_word)
     assert neighbours == {word: set(theme) - {word} for theme in THEMES for word in theme}
 
