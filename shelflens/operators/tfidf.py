@@ -55,18 +55,16 @@ def document_lengths(counts: DataFrame, document: str = "asin") -> DataFrame:
 
 def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> DataFrame:
     """Term counts with ``document_count`` for documents that are one row each, as runs in their sorted words."""
-    ordered = F.col("ordered")
-    positions = F.transform(ordered, lambda _, position: position)
-    run_starts = F.filter(positions, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
-
-    def run(start: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("starts", number + 1), F.size(ordered))
-        return F.struct(F.get(ordered, start).alias("word"), (end - start).cast("bigint").alias("word_count"))
-
+    ordered, starts = F.col("ordered"), F.col("starts")
+    marks = F.transform(ordered, lambda word, at: F.when(word == F.get(ordered, at - 1), -1).otherwise(at))
+    ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(ordered))
+    runs = F.arrays_zip(F.array_distinct(ordered), starts, ends)
     return (
         rows.select(document, F.sort_array(all_words).alias("ordered"))
-        .withColumns({"starts": run_starts, "document_count": F.size(ordered).cast("bigint")})
-        .select(document, F.inline(F.transform("starts", run)), "document_count")
+        .withColumns({"starts": F.array_remove(marks, -1), "document_count": F.size(ordered).cast("bigint")})
+        .select(document, "document_count", F.inline(runs).alias("word", "start", "end"))
+        .where(F.col("word").isNotNull())
+        .select(document, "word", (F.col("end") - F.col("start")).cast("bigint").alias("word_count"), "document_count")
     )
 
 
