@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import DETAIL_FIELDS
@@ -42,7 +42,7 @@ def freshest_details(extracted: DataFrame) -> DataFrame:
 def fetch_worklist(books: DataFrame, details: DataFrame, pages: DataFrame, reviews: DataFrame) -> DataFrame:
     """The books that still lack a title or authors, with earlier fetch attempts and their number of reviews."""
 
-    def filled(column: str, flag: str):
+    def filled(column: str, flag: str) -> Column:
         return non_blank(F.col(column)).isNotNull().alias(flag)
 
     evidence = books.select("asin", F.lit(True).alias("listed"), filled("title", "has_title"))

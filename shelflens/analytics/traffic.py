@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelflens.functions import requests
@@ -89,7 +89,7 @@ def daily_activity(
 ) -> DataFrame:
     """Traffic and submissions per UTC day, for all days or only the given ones."""
 
-    def per_day(rows: DataFrame, time: str):
+    def per_day(rows: DataFrame, time: str) -> GroupedData:
         day = utc_date(time)
         return rows.where(day.isNotNull() if days is None else day.isin(*days)).groupBy(day.alias("activity_day"))
 

@@ -82,9 +82,12 @@ def genre_keywords(books: DataFrame, reviews: DataFrame, k: int = 25) -> DataFra
 
 
 def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
-    """The pairs of books whose TF-IDF vectors have at least the given cosine. No pair is missed."""
+    """The pairs of books whose TF-IDF vectors have at least the given cosine.
+
+    All pairs are found unless the corpus is too large for an exact search; then a few may be missed.
+    """
     scores = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "tfidf", "doc_freq")
-    vectors = scores.toDF("item", "feature", "weight", "n_items")
+    vectors = scores.toDF("item", "feature", "weight", "doc_freq")
     return similar_pairs(vectors, min_cosine).toDF("asin_a", "asin_b", "cosine")
 
 

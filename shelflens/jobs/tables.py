@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,7 +37,7 @@ def quarantine_of(source: str) -> TableSpec:
 def quarantine(store: Store, source: str, refused: DataFrame, source_id: str, batch: str) -> None:
     """Set rows aside with their ``status`` as the reason. A row without ``raw_text`` is kept as JSON."""
 
-    def optional(name: str):
+    def optional(name: str) -> Column:
         return F.col(name) if name in refused.columns else F.lit(None)
 
     content = [name for name in refused.columns if name not in (source_id, "element_no", "status", "raw_text")]

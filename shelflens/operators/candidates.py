@@ -6,31 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.hashing import bucket
-from shelflens.operators.joins import shuffle_tasks
+from shelflens.operators.joins import lookup, shuffle_tasks
 
 TILE_ITEMS = 512
 
 
-def meetings(signed: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """Of distinct ``(signature, item)`` rows, those whose signature several items have, with their ``n_items``."""
+    sizes = signed.groupBy("signature").agg(F.count("*").alias("n_items"))
+    return lookup(signed, sizes.where(F.col("n_items") > 1), "signature")
+
+
+def meetings(shared: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """One row for each signature that two items share, with ``item_a`` before ``item_b``.
 
-    ``signed`` has distinct ``(signature, item)`` rows and ``n_items``, at least the number of items with that
-    signature. Its other columns come back twice, suffixed ``_a`` and ``_b``. The items of a common signature are
-    cut into tiles that meet in separate tasks, so no signature is too large and none has to be left out.
+    Takes the rows of :func:`shared_signatures`, whose other columns come back twice, suffixed ``_a`` and ``_b``.
+    The items of a common signature are cut into tiles that meet in separate tasks, so no signature is too large
+    and none has to be left out.
     """
-    carried = [name for name in signed.columns if name not in ("signature", "n_items")]
+    carried = [name for name in shared.columns if name not in ("signature", "n_items")]
     n_tiles = F.ceil(F.col("n_items") / tile_items)
     venue = ["signature", "tile_a", "tile_b"]
-    # The join multiplies rows, so its tasks must not be merged on account of their small input.
-    tasks = shuffle_tasks(signed)
 
     def side(own: str, other: str) -> DataFrame:
-        return signed.select(
+        tiled = shared.select(
             "signature",
             bucket(n_tiles, "item").alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),
             *[F.col(name).alias(f"{name}_{own}") for name in carried],
-        ).repartition(tasks, *venue)
+        )
+        # The join multiplies rows, so its tasks must not be merged on account of their small input.
+        return tiled.repartition(shuffle_tasks(shared), *venue)
 
     met = side("a", "b").join(side("b", "a").hint("merge"), venue)
     return met.where(F.col("item_a") < F.col("item_b")).drop(*venue)

@@ -4,6 +4,9 @@ Features are put in *bands* from rare to common. An item's *tail* is its commone
 the threshold in norm: two items that share only tail features can't reach the threshold, so tails, which hold
 the features that nearly everyone has, never bring items together. The rest of the product of two items that do
 meet is bounded by their remaining norms, and only computed for the few pairs that the bound lets through.
+
+This finds every pair, but on a very large corpus even rare features are shared by many items. The number of
+meetings is therefore measured first, and beyond a budget the candidates come from MinHash instead.
 """
 
 from __future__ import annotations
@@ -11,9 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflens.operators.candidates import meetings
+from shelflens.functions.aggregates import total
+from shelflens.operators.candidates import meetings, shared_signatures
 from shelflens.operators.joins import lookup
-from shelflens.workspace import materialize
+from shelflens.operators.minhash import likely_pairs
+from shelflens.workspace import materialize, materialize_and_measure
+
+# The budget of the exact search: this many meetings per entry of the vectors, and never fewer than the minimum.
+MEETINGS_PER_ENTRY = 8
+MIN_MEETINGS = 10_000_000
 
 _BANDS_PER_DOUBLING = 4
 # Keeps rounding noise from pruning a pair that lies exactly on the threshold.
@@ -45,55 +54,75 @@ def _band_profiles(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _promising_pairs(entries: DataFrame, threshold: float) -> DataFrame:
-    """Pairs with their ``product`` up to ``last_band``, ordered so that ``probe`` is the item with fewer features."""
-    profiles = materialize(_band_profiles(entries, threshold))
-    signed = lookup(entries.where(F.col("n_items") > 1), profiles, ["item", "band"])
+def _bounded_pairs(shared: DataFrame, threshold: float) -> DataFrame:
+    """The items that meet and might qualify, with the part of their cosine that is ``seen`` up to ``last_band``."""
     a_ends_first = F.col("last_band_a") <= F.col("last_band_b")
     unseen = F.when(a_ends_first, F.col("tail_a") * F.col("beyond_b")).otherwise(F.col("tail_b") * F.col("beyond_a"))
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    may_qualify = F.col("product") / F.col("norms") + F.col("unseen") >= threshold - _SLACK
-    pairs = (
-        meetings(materialize(signed.withColumnRenamed("feature", "signature")))
-        .groupBy(
-            F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b")).alias("probe"),
-            F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        )
+    return (
+        meetings(shared)
+        .groupBy("item_a", "item_b")
         .agg(
-            F.sum(F.col("weight_a") * F.col("weight_b")).alias("product"),
-            F.min(F.col("norm_a") * F.col("norm_b")).alias("norms"),
+            F.sum(F.col("weight_a") * F.col("weight_b")).alias("seen"),
             F.min(F.least("last_band_a", "last_band_b")).alias("last_band"),
             F.min(unseen).alias("unseen"),
         )
-        .where(may_qualify)
+        .where(F.col("seen") + F.col("unseen") >= threshold - _SLACK)
     )
 
-    # For the pairs that are left it pays to fetch both norms beyond the last band, which bound the rest tighter.
-    steps = profiles.groupBy("item").agg(F.collect_list(F.struct("band", "beyond")).alias("steps"))
-    remaining = F.array_min(F.filter("steps", lambda step: step["band"] <= F.col("last_band"))["beyond"])
-    for side in ("probe", "item"):
-        pairs = lookup(pairs, steps.toDF(side, "steps"), side).withColumn(f"{side}_rest", remaining).drop("steps")
-    pairs = pairs.withColumn("unseen", F.col("probe_rest") * F.col("item_rest"))
-    return pairs.where(may_qualify).select("probe", "item", "product", "norms", "last_band")
-
 
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``(item_a, item_b, cosine)`` for all pairs whose cosine is at least ``threshold``, which is above zero.
+def _worth_finishing(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """Bound the unseen part by both norms beyond the last band, and make the item with fewer features the ``probe``."""
+    figures = profiles.groupBy("item").agg(F.max("size"), F.max("norm"), F.collect_list(F.struct("band", "beyond")))
+    remaining = F.array_min(F.filter("steps", lambda step: step["band"] <= F.col("last_band"))["beyond"])
+    for side in ("a", "b"):
+        pairs = lookup(pairs, figures.toDF(f"item_{side}", f"size_{side}", f"norm_{side}", "steps"), f"item_{side}")
+        pairs = pairs.withColumn(f"rest_{side}", F.coalesce(remaining, F.lit(1.0))).drop("steps")
+    a_is_smaller = F.col("size_a") <= F.col("size_b")
+    return pairs.where(F.col("seen") + F.col("rest_a") * F.col("rest_b") >= threshold - _SLACK).select(
+        F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b")).alias("probe"),
+        F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
+        (F.col("norm_a") * F.col("norm_b")).alias("norms"),
+        "seen",
+        "last_band",
+    )
 
-    ``vectors`` has one row per ``(item, feature)`` with its ``weight`` and ``n_items``, a figure per feature that
-    is at least the number of items that have it.
-    """
-    band = F.floor(F.log2("n_items") * _BANDS_PER_DOUBLING).alias("band")
-    entries = materialize(vectors.where(F.col("weight") != 0).select("item", "feature", "weight", "n_items", band))
-    pairs = materialize(_promising_pairs(entries, threshold))
 
-    probes = entries.select(F.col("item").alias("probe"), "feature", "band", F.col("weight").alias("probe_weight"))
+def _finish(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The true cosines, by looking up the probe's unseen features in the other item."""
+    probes = entries.withColumnsRenamed({"item": "probe", "weight": "probe_weight"})
     pending = lookup(probes, pairs, "probe").where(F.col("band") > F.col("last_band"))
-    rest = lookup(pending, entries.select("item", "feature", "weight"), ["item", "feature"])
+    rest = lookup(pending, entries.drop("band"), ["item", "feature"])
     return (
         rest.select("probe", "item", (F.col("probe_weight") * F.col("weight") / F.col("norms")).alias("part"))
-        .union(pairs.select("probe", "item", F.col("product") / F.col("norms")))
+        .union(pairs.select("probe", "item", "seen"))
         .groupBy(F.least("probe", "item").alias("item_a"), F.greatest("probe", "item").alias("item_b"))
         .agg(F.least(F.sum("part"), F.lit(1.0)).alias("cosine"))
-        .where(F.col("cosine") >= threshold)
     )
+
+
+def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``(item_a, item_b, cosine)`` for the pairs whose true cosine is at least ``threshold``, which is above zero.
+
+    ``vectors`` has one row per ``(item, feature)`` with its ``weight`` and the feature's ``doc_freq``.
+    """
+    band = F.floor(F.log2("doc_freq") * _BANDS_PER_DOUBLING).alias("band")
+    entries, n_entries = materialize_and_measure(
+        vectors.where(F.col("weight") != 0).select("item", "feature", "weight", band), F.count("*")
+    )
+    profiles = materialize(_band_profiles(entries, threshold))
+    signed = lookup(entries.where(F.col("band") > 0), profiles, ["item", "band"]).select(
+        F.col("feature").alias("signature"),
+        "item",
+        (F.col("weight") / F.col("norm")).alias("weight"),
+        "beyond",
+        "last_band",
+        "tail",
+    )
+    shared = shared_signatures(materialize(signed))
+    shared, n_meetings = materialize_and_measure(shared, total((F.col("n_items") - 1) / 2))
+    if n_meetings <= max(MEETINGS_PER_ENTRY * n_entries, MIN_MEETINGS):
+        pairs = _bounded_pairs(shared, threshold)
+    else:
+        pairs = likely_pairs(entries, threshold).withColumns({"seen": F.lit(0.0), "last_band": F.lit(-1)})
+    cosines = _finish(materialize(_worth_finishing(pairs, profiles, threshold)), entries)
+    return cosines.where(F.col("cosine") >= threshold)

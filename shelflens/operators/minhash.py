@@ -1,0 +1,70 @@
+"""Pairs of sparse vectors that are likely to be similar, in time that grows little faster than their number.
+
+Each item is sketched by weighted MinHash (Moulton and Jiang, 2018). Items that agree on a sample form a group,
+and a crowded group is split by further samples for as long as that saves comparisons (Christiani et al., 2018).
+A group that stays large therefore consists of items that really are alike.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelflens.functions.hashing import bucket, uniform
+from shelflens.operators.candidates import meetings, shared_signatures
+from shelflens.operators.joins import matching, not_matching
+from shelflens.workspace import materialize, materialize_and_measure
+
+N_SAMPLES = 64
+# The number of samples that each start a grouping of all items.
+_ROOTS = 32
+# A group of more items than this is split, in this many independent ways.
+CROWDED_ITEMS = 24
+_BRANCHES = 4
+
+
+def _sketches(vectors: DataFrame) -> DataFrame:
+    """``(item, samples)``: each sample picks a feature with the chance of its squared weight, alike for all items."""
+    hashed = vectors.select("item", F.xxhash64("feature").alias("id"), (F.col("weight") ** 2).alias("mass"))
+    picks = [F.min_by("id", -F.ln(uniform("id", F.lit(n))) / F.col("mass")) for n in range(N_SAMPLES)]
+    samples = F.array(*[F.hash(pick, F.lit(n)) for n, pick in enumerate(picks)])
+    return hashed.groupBy("item").agg(samples.alias("samples"))
+
+
+def _subgroups(crowded: DataFrame) -> DataFrame:
+    """Regroup each group, the ``parent``, by samples that its signature chooses."""
+    sample = F.get("samples", bucket(N_SAMPLES, "parent", "branch").cast("int"))
+    return shared_signatures(
+        crowded.withColumnsRenamed({"signature": "parent", "n_items": "n_before"})
+        .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES))))
+        .withColumn("signature", F.xxhash64("parent", "branch", sample))
+    )
+
+
+def _unsplittable(subgroups: DataFrame) -> DataFrame:
+    """The parents whose subgroups would need more than half their comparisons."""
+    costs = subgroups.groupBy("parent", "n_before").agg(F.sum(F.col("n_items") / F.col("n_before")).alias("n_after"))
+    return costs.where(2 * F.col("n_after") > F.col("n_before")).select("parent")
+
+
+def likely_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Distinct ``(item_a, item_b)`` that include nearly all pairs with a cosine of at least ``threshold``."""
+    sketches = materialize(_sketches(vectors))
+    roots = F.slice("samples", 1, _ROOTS).cast("array<bigint>")
+    groups = shared_signatures(sketches.withColumn("signature", F.explode(roots)))
+    is_crowded, columns, settled = F.col("n_items") > CROWDED_ITEMS, groups.columns, []
+    while True:
+        groups, n_crowded = materialize_and_measure(groups.select(*columns), F.count_if(is_crowded))
+        if not n_crowded:
+            break
+        subgroups = materialize(_subgroups(groups.where(is_crowded)))
+        whole = materialize(_unsplittable(subgroups))
+        settled += [groups.where(~is_crowded), matching(groups, whole.toDF("signature"), "signature")]
+        groups = not_matching(subgroups, whole, "parent")
+
+    # Vectors of cosine c usually agree on c squared of their samples or more; the rest is room for chance.
+    agreement = F.size(F.array_intersect("samples_a", "samples_b")) / N_SAMPLES
+    met = meetings(reduce(DataFrame.union, settled, groups))
+    return met.where(agreement >= 0.4 * threshold**2).select("item_a", "item_b").distinct()

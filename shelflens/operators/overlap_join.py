@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.operators.candidates import meetings
+from shelflens.operators.candidates import meetings, shared_signatures
 from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import top_k_per_group
 from shelflens.workspace import materialize
@@ -29,7 +29,7 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
         .agg(F.collect_list("member").alias("held"), F.min(F.struct("n_items", "member")).alias("cut"))
     )
     signed = lookup(shared, held_back, "item").where(F.struct("n_items", "member") < F.col("cut"))
-    met = meetings(signed.select(F.col("member").alias("signature"), "item", "n_items"))
+    met = meetings(materialize(shared_signatures(signed.select(F.col("member").alias("signature"), "item"))))
     pairs = met.groupBy("item_a", "item_b").agg(F.count("*").alias("n_shared"))
 
     for side in ("a", "b"):

@@ -15,7 +15,8 @@ from shelflens.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+# The folders that this process made, by application and shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,21 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's scratch folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _own_folders:
-        folder = f"{shared_folder(spark)}/shelflens-{uuid.uuid4().hex}"
-        system, location = folders.locate(spark, folder)
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = f"{shared}/shelflens-{uuid.uuid4().hex}"
+        system, location = folders.locate(spark, _own_folders[owner])
         system.mkdirs(location)
         system.deleteOnExit(location)
-        _own_folders[application] = folder
-    return f"{_own_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch folder early. Results built before the call become unreadable."""
-    folder = _own_folders.pop(spark.sparkContext.applicationId, None)
-    if folder:
-        system, location = folders.locate(spark, folder)
+    own_folder = _own_folders.pop((spark.sparkContext.applicationId, shared_folder(spark)), None)
+    if own_folder:
+        system, location = folders.locate(spark, own_folder)
         system.delete(location, True)
 
 

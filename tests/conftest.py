@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.log.level": "ERROR",
         # No result may depend on the session's time zone, so the tests use an unhelpful one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

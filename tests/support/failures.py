@@ -1,7 +1,8 @@
-"""Stopping a job in the middle of a write."""
+"""Stopping a job in the middle of a write, and losing its executors."""
 
 from __future__ import annotations
 
+import threading
 from contextlib import contextmanager
 from itertools import count
 from unittest import mock
@@ -37,3 +38,22 @@ def stop_at_write(nth: int):
 
     with mock.patch.object(folders, "new_folder_writer", new_folder_writer):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, every_seconds: float = 0.3, times: int = 10):
+    """Make Spark forget all shuffle output again and again, as it does when it loses the executor that held it."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if not done.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

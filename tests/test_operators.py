@@ -10,12 +10,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.analytics import search
-from shelflens.operators import candidates, ranking, resident, tfidf
+from shelflens.operators import candidates, cosine_join, minhash, ranking, resident, tfidf
 from shelflens.operators.cosine_join import similar_pairs
 from shelflens.operators.overlap_join import overlapping_pairs
 from shelflens.operators.substring_join import contained_terms
-from shelflens.plans import catalog, catalog_sql, streams, streams_sql, traffic, traffic_sql, words, words_sql
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from shelflens.plans import (
+    catalog,
+    catalog_sql,
+    models,
+    models_sql,
+    streams,
+    streams_sql,
+    traffic,
+    traffic_sql,
+    words,
+    words_sql,
+)
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.failures import losing_shuffle_output
 from tests.support.tables import frame, tuples_of
 
 
@@ -110,10 +122,32 @@ def test_no_similar_pair_is_missed(spark, random, threshold):
         return sum(a[f] * b.get(f, 0) for f in a) / math.hypot(*a.values()) / math.hypot(*b.values())
 
     pairs = [{"item_a": a, "item_b": b, "cosine": cosine(vectors[a], vectors[b])} for a, b in combinations(vectors, 2)]
-    entries = frame(spark, "item int, feature bigint, weight double, n_items int", [*rows, (99, 1, 0.0, holders[1])])
+    entries = frame(spark, "item int, feature bigint, weight double, doc_freq int", [*rows, (99, 1, 0.0, holders[1])])
     assert_same_rows(similar_pairs(entries, threshold), [pair for pair in pairs if pair["cosine"] >= threshold])
 
 
+@pytest.mark.parametrize("crowded_items", [minhash.CROWDED_ITEMS, 8])
+def test_sampled_search_finds_nearly_all_similar_books(spark, sample_dir, monkeypatch, crowded_items):
+    monkeypatch.setattr(cosine_join, "MEETINGS_PER_ENTRY", 0)
+    monkeypatch.setattr(cosine_join, "MIN_MEETINGS", 0)
+    monkeypatch.setattr(minhash, "CROWDED_ITEMS", crowded_items)
+    found = {(a, b): cosine for a, b, cosine in tuples_of(models.approx_similar_books(spark, sample_dir))}
+    rows = run_sql(models_sql.APPROX_SIMILAR_BOOKS_SQL, sample_dir).to_pylist()
+    true = {(row["asin_a"], row["asin_b"]): row["cosine"] for row in rows}
+    assert found == pytest.approx({pair: true[pair] for pair in found})
+    assert len(found) >= 0.95 * len(true)
+
+
+def test_sampled_search_splits_a_common_feature_but_keeps_copies_together(spark):
+    # All items share one feature. The first 200 are copies of each other, and the others come in twos.
+    family = F.when(F.col("id") >= 200, F.floor(F.col("id") / 2)).otherwise(0)
+    feature = F.when(F.col("n") > 0, family * 100 + F.col("n")).otherwise(-1)
+    vectors = spark.range(3000).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(29))))
+    vectors = vectors.select(F.col("id").alias("item"), feature.alias("feature"), F.lit(1.0).alias("weight"))
+    pairs = set(tuples_of(minhash.likely_pairs(vectors, 0.8)))
+    assert pairs == {*combinations(range(200), 2), *[(n, n + 1) for n in range(200, 3000, 2)]}
+
+
 def test_resident_join_spreads_a_hot_key_and_shuffles_one_side(spark, monkeypatch):
     monkeypatch.setattr(resident, "MIN_RESIDENT_ROWS", 0)
     rows = spark.range(30_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 999).alias("key"), "id")
@@ -151,3 +185,16 @@ def test_large_documents_and_rare_words_score_the_same(spark, awkward_dir, monke
 def test_results_hold_when_a_hot_key_is_cut_up(spark, awkward_dir, monkeypatch, query, sql):
     monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 3)
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(words.tfidf_scores, words_sql.TFIDF_SCORES_SQL, id="scores"),
+        pytest.param(catalog.sort_by_reviews, catalog_sql.SORT_BY_REVIEWS_SQL, id="row_numbers"),
+        pytest.param(traffic.rating_at_view, traffic_sql.RATING_AT_VIEW_SQL, id="running_totals"),
+    ],
+)
+def test_results_hold_when_executors_are_lost(spark, awkward_dir, query, sql):
+    with losing_shuffle_output(spark):
+        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
