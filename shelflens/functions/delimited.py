@@ -10,8 +10,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from shelflens.functions.text import matches
 
-# One field and the comma after it: either in quotes, with inner quotes doubled, or not starting with a quote.
-_CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+# One field: either in quotes, with inner quotes doubled, or not starting with a quote.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -24,7 +24,7 @@ def csv_fields(record: Column) -> Column:
 
     ``from_csv`` can't be used to validate a record, because it closes an open quote silently.
     """
-    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({CSV_FIELD}),"), 1)
     whole = F.filter(F.array(pieces), lambda fields: F.array_join(fields, ",") == record)
     return F.transform(F.get(whole, 0), _unquote)
 

@@ -1,0 +1,33 @@
+"""Putting the lines of multi-line records together, after their files were read in parallel splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelflens.operators.joins import lookup
+from shelflens.workspace import materialize
+
+# A longer run of lines is a damaged file and not one record.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
+
+
+def stitch_lines(lines: DataFrame) -> DataFrame:
+    """Join the ``(file_name, line_id, raw_text)`` lines of each ``record`` by line feeds, under the first line's id.
+
+    Empty lines around a record aren't part of it. The lines of an oversized record stay apart.
+    """
+    stored, record, text = materialize(lines), ["file_name", "record"], F.col("raw_text")
+    filled = F.when(text != "", F.col("line_id"))
+    extents = stored.groupBy(*record).agg(
+        F.min(filled).alias("first"), F.max(filled).alias("last"), F.sum(F.octet_length(text) + 1).alias("bytes")
+    )
+    beginning = F.when(F.col("bytes") <= MAX_RECORD_BYTES, F.col("first")).otherwise(F.col("line_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "raw_text")))["raw_text"]
+    return (
+        lookup(stored, extents, record)
+        .where(F.col("line_id").between(F.col("first"), F.col("last")))
+        .groupBy("file_name", beginning.alias("beginning"))
+        .agg(F.array_join(in_order, "\n").alias("raw_text"))
+        .withColumnRenamed("beginning", "line_id")
+    )

@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 from shelflens.operators.ranking import number_rows
 
 
-def in_file_order(scan: DataFrame, name: str) -> DataFrame:
+def _in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file path and then by position in the file."""
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return number_rows(scan.withColumn("_position", position), ["_position"], name).select(name, *scan.columns)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, raw_text)`` for every line."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("raw_text"))
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``(file_name, raw_text)`` for every line. By default a line ends at a line feed, a carriage return or both."""
+    return spark.read.text(path, lineSep=line_end).select("_metadata.file_name", F.col("value").alias("raw_text"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``(line_id, file_name, raw_text)`` for every line."""
-    return in_file_order(read_lines(spark, path), "line_id")
+    return _in_file_order(read_lines(spark, path, line_end), "line_id")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, raw_text)`` for every file. Each file becomes one value, so this suits many small files."""
-    return in_file_order(spark.read.text(path, wholetext=True), "file_id").withColumnRenamed("value", "raw_text")
+    return _in_file_order(spark.read.text(path, wholetext=True), "file_id").withColumnRenamed("value", "raw_text")

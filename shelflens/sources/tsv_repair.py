@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.delimited import typed_fields
-from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import running_totals
+from shelflens.operators.stitching import stitch_lines
 from shelflens.schemas import REVIEWS
 from shelflens.sources.tsv import PLAIN_NULL
-from shelflens.workspace import materialize
-
-# A longer stretch without a record start is a damaged file and not one review.
-MAX_RECORD_BYTES = 16 * 1024 * 1024
 
 _FIELD = r"([^\t\n]*)"
 _NUMBER = rf"(-?\d+|{PLAIN_NULL})"
@@ -34,18 +30,7 @@ def _rejoin_broken(lines: DataFrame) -> DataFrame:
     marks = lines.withColumn("intact", _is_intact(text)).select(
         "file_name", "line_id", text.rlike(_START).cast("int").alias("opens"), F.when(~intact, text).alias("raw_text")
     )
-    broken = materialize(running_totals(marks, "file_name", "line_id", {"record": "opens"}).dropna(subset="raw_text"))
-    filled = F.when(text != "", F.col("line_id"))
-    extents = broken.groupBy("file_name", "record").agg(
-        F.min(filled).alias("first"), F.max(filled).alias("last"), F.sum(F.octet_length(text) + 1).alias("bytes")
-    )
-    line = F.when(F.col("bytes") <= MAX_RECORD_BYTES, F.struct("line_id", "raw_text"))
-    return (
-        lookup(broken, extents, ["file_name", "record"])
-        .where(F.col("line_id").between(F.col("first"), F.col("last")))
-        .groupBy("file_name", F.col("first").alias("line_id"))
-        .agg(F.array_join(F.sort_array(F.collect_list(line))["raw_text"], "\n").alias("raw_text"))
-    )
+    return stitch_lines(running_totals(marks, "file_name", "line_id", {"record": "opens"}).dropna(subset="raw_text"))
 
 
 def repair_records(lines: DataFrame) -> DataFrame:

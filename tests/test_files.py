@@ -12,11 +12,12 @@ from shelflens import schemas
 from shelflens.analytics import correlation
 from shelflens.functions.delimited import csv_fields
 from shelflens.jobs import analysis
+from shelflens.operators import stitching
 from shelflens.sources import book_json, inputs, jdbc, raw_files, review_csv, score_files, tsv, tsv_repair
 from shelflens.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Stopped, stop_at_write
-from tests.support.tables import frame, rows_of, table_of, tuples_of
+from tests.support.tables import frame, load_rows, rows_of, table_of, tuples_of
 
 TROUBLE = st.text(st.sampled_from("\\\\nNtrs\t\n\r\",# \0\ufeff\U0001f4da") | st.characters(codec="utf-8"), max_size=8)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -121,11 +122,11 @@ def test_repair_undoes_a_plain_export(spark, reviews):
 
 
 def test_repair_reports_what_it_cannot_mend(spark, monkeypatch):
-    monkeypatch.setattr(tsv_repair, "MAX_RECORD_BYTES", 100)
+    monkeypatch.setattr(stitching, "MAX_RECORD_BYTES", 100)
     parts = ["orphan\n", _plain_line(1, "B1", "x"), "orphan\n", _plain_line(2, "B1", "a\nb"), "3\tB1\th\t5\tcut\n"]
     repaired = tsv_repair.repair_reviews(_export_lines(spark, "".join(parts) + _plain_line(4, "B1", "huge\n" * 30)))
     outcomes = [(status, number) for _, status, number in sorted(tuples_of(repaired, "line_id", "status", "id"))]
-    assert outcomes == [("lost", None), ("intact", 1), ("lost", None), ("repaired", 2), ("lost", None), ("lost", None)]
+    assert outcomes == [("lost", None), ("intact", 1), ("lost", None), ("repaired", 2)] + (1 + 31) * [("lost", None)]
 
 
 def test_exported_books_are_strict_json_with_document_names(spark, tmp_path, awkward_dir):
@@ -153,11 +154,23 @@ def test_unexpected_fields_and_unreadable_prices_do_no_harm(spark, tmp_path, inf
 
 def test_dump_files_become_numbered_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text('1,B1,"[0, 0]",5,"two\nlines, ""quoted""",t,R1, n ,s,17\n2,too few\n')
-    (tmp_path / "b.csv").write_text("3,B2,h,4," + "long " * 99 + ",t,R1,n,,18\n4,B2,h,4,too,many,t,R1,n,s,18\n")
+    (tmp_path / "b.csv").write_text('3,"unclosed\n4,B2,h,4,x,t,R1,n,,18\n5,B2,h,4,"a\nb",t,R1,n,s,18\n' + "6," * 10)
     records = {row["record_id"]: row for row in rows_of(review_csv.read_records(spark, str(tmp_path)))}
     assert records[1]["fields"] == ["1", "B1", "[0, 0]", "5", 'two\nlines, "quoted"', "t", "R1", " n ", "s", "17"]
-    assert (records[2]["fields"], records[2]["raw_text"]) == (None, "2,too few")
-    assert (records[3]["fields"][0], records[4]["fields"]) == ("3", None)
+    assert records[3]["raw_text"] == "2,too few"
+    ids = {number: row["fields"] and row["fields"][0] for number, row in records.items()}
+    assert ids == {1: "1", 3: None, 4: None, 5: "4", 6: "5", 8: None}
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_one_dump_file_is_read_in_many_splits(spark, tmp_path, awkward_dir, spark_settings, quoting):
+    reviews = [[str(value) for value in review.values()] for review in load_rows(awkward_dir, "reviews")]
+    with open(tmp_path / "dump.csv", "w", newline="", encoding="utf-8") as dump:
+        csv.writer(dump, quoting=quoting).writerows(reviews)
+    spark_settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = sorted(tuples_of(review_csv.read_records(spark, str(tmp_path)), "record_id", "fields"))
+    assert [fields for _, fields in records] == reviews
 
 
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, spark_settings):
