@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.aggregates import total
 from shelflens.operators.joins import lookup
 from shelflens.operators.resident import Join, resident_join
-from shelflens.workspace import materialize, materialize_and_measure
+from shelflens.workspace import IterationState, materialize, materialize_and_measure
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -44,12 +44,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) ->
     )
     n_nodes = max(n_nodes, 1)
     scores, stranded = degrees.withColumn("score", F.lit(1 / n_nodes)), n_dead_ends / n_nodes
+    state = IterationState()
     with resident_join(edges, "source") as along_edges:
         for _ in range(rounds):
             shares = send(along_edges, scores.select("node", F.try_divide("score", "out_links").alias("share")))
             received = degrees.unionByName(shares, allowMissingColumns=True).groupBy("node")
             score = (1 - damping + damping * stranded) / n_nodes + damping * total("share")
-            scores, stranded = materialize_and_measure(
+            scores, stranded = state.advance(
                 received.agg(*degree_sums, score.alias("score")), total(F.when(is_dead_end, F.col("score")))
             )
     return scores.drop("out_links")
@@ -74,7 +75,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     constant factor per round, so even one long chain takes only a logarithmic number of ever cheaper rounds.
     """
     levels = [nodes.select("node", F.col("node").alias("label"))]
-    edges, n_edges = materialize_and_measure(both_ways(edges), F.count("*"))
+    state = IterationState()
+    edges, n_edges = state.advance(both_ways(edges), F.count("*"))
     while n_edges:
         ends = [
             F.struct(F.xxhash64(F.lit(len(levels)), end).alias("draw"), F.col(end).alias("label"))
@@ -85,7 +87,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             edges = lookup(edges, levels[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         contracted = edges.where(F.col("source") != F.col("target")).distinct()
-        edges, n_edges = materialize_and_measure(contracted, F.count("*"))
+        edges, n_edges = state.advance(contracted, F.count("*"))
 
     labels = levels.pop()
     while levels:
@@ -96,7 +98,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _spread(edges: DataFrame, seeds: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Grow ``(node, value)`` seeds wave by wave. A node keeps the lowest ``(rank, value)`` of its first offers."""
     reached = materialize(seeds.select("node", F.lit(0).alias("wave"), F.lit(0).cast("bigint").alias("rank"), "value"))
-    wave, n_new = 0, 1
+    state, wave, n_new = IterationState(), 0, 1
     with resident_join(materialize(edges), "source") as along_edges:
         while n_new:
             arrivals = send(along_edges, reached.where(F.col("wave") == wave).select("node", "value"))
@@ -107,7 +109,7 @@ def _spread(edges: DataFrame, seeds: DataFrame, offers: Callable[[DataFrame], Da
                 .agg(F.min(F.struct("wave", "rank", "value")).alias("best"))
                 .select("node", "best.*")
             )
-            reached, n_new = materialize_and_measure(settled, F.count_if(F.col("wave") == wave))
+            reached, n_new = state.advance(settled, F.count_if(F.col("wave") == wave))
     return reached.drop("rank")
 
 
@@ -133,13 +135,14 @@ def spread_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def bipartite_core(pairs: DataFrame, k: int) -> DataFrame:
     """The largest subset of distinct two-column ``pairs`` in which every value occurs at least ``k`` times."""
-    core, size = materialize_and_measure(pairs, F.count("*"))
+    state = IterationState()
+    core, size = state.advance(pairs, F.count("*"))
     while True:
         kept = core
         for side in pairs.columns:
             weak = core.groupBy(side).count().where(F.col("count") < k).select(side)
             kept = lookup(kept, weak, side, "left_anti")
-        core, new_size = materialize_and_measure(kept, F.count("*"))
+        core, new_size = state.advance(kept, F.count("*"))
         if new_size in (size, 0):
             return core
         size = new_size

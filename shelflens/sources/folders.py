@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -28,12 +28,15 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob pattern, from last to first; none if the folder is missing.
+
+    Names are fetched from the JVM only as they are asked for, so looking at the last few of many is cheap.
+    """
+    system, location = locate(spark, f"{folder}/{pattern}")
+    entries = system.globStatus(location) or []
+    for position in reversed(range(len(entries))):
+        yield entries[position].getPath().getName()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

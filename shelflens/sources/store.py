@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from shelflens.workspace import scratch_path
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMMIT = "commit"
-_BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _FOLDER_NAME = re.compile(rf"{_COMMIT}=(\d+)_[0-9a-f]+_(.*)")
 # A commit without a batch name holds the whole table, so that readers need none of the earlier ones.
 _WHOLE_TABLE = ""
@@ -79,8 +79,6 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Write the table's columns of ``rows``, which are merged among themselves, unless the batch is in."""
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"A batch name consists of letters, digits, '_', '.' and '-', unlike {batch!r}")
         if not self.has(batch):
             self._write(rows, batch)
 
@@ -100,18 +98,22 @@ class StoredTable:
         if len(live) > max_commits:
             self.replace(self._scan(live))
 
-    def _attempts(self) -> list[_Commit]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.path)))
-        return [_Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names]
+    def _attempts(self, batch_pattern: str = "*") -> Iterator[_Commit]:
+        """Finished and unfinished commits, newest first."""
+        for name in folders.children(self.spark, self.path, f"{_COMMIT}=*_{batch_pattern}"):
+            if parts := _FOLDER_NAME.fullmatch(name):
+                yield _Commit(int(parts[1]), parts[2], f"{self.path}/{name}")
 
     def _commit_of(self, batch: str) -> _Commit | None:
-        attempts = (attempt for attempt in self._attempts() if attempt.batch == batch)
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"A batch name consists of letters, digits, '_', '.' and '-', unlike {batch!r}")
+        attempts = (attempt for attempt in self._attempts(batch) if attempt.batch == batch)
         return next((attempt for attempt in attempts if folders.is_complete(self.spark, attempt.path)), None)
 
     def _live(self, before: str | None = None) -> list[_Commit]:
         end = self._commit_of(before) if before else None
         live = []
-        for attempt in reversed(self._attempts()):
+        for attempt in self._attempts():
             if (end is None or attempt.number < end.number) and folders.is_complete(self.spark, attempt.path):
                 live.append(attempt)
                 if attempt.batch == _WHOLE_TABLE:
@@ -129,7 +131,7 @@ class StoredTable:
         return rows.select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        number = next((attempt.number for attempt in self._attempts()), 0) + 1
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         path = f"{self.path}/{_COMMIT}={number:010d}_{uuid.uuid4().hex[:8]}_{batch}"
         folders.new_folder_writer(typed).parquet(path, partitionBy=list(self.spec.partition_by) or None)

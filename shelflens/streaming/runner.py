@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.sources.store import Store, StoredTable
 from shelflens.sources.tables import read_tables, stream_table
+from shelflens.workspace import temporary_scratch
 
 # A table that a stream feeds is compacted once reading it takes more commits than this.
 MAX_COMMITS = 32
@@ -46,11 +47,16 @@ class StreamJob(ABC):
 
 def start(stream: DataFrame, store: Store, name: str, handle: BatchHandler, interval: str | None) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for every micro-batch. An aggregated stream hands over its changed rows."""
+
+    def take(rows: DataFrame, number: int) -> None:
+        with temporary_scratch(store.spark):
+            handle(rows, f"{name}-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.checkpoint(name))
-        .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        .foreachBatch(take)
         .trigger(**trigger)
         .start()
     )

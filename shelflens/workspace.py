@@ -1,12 +1,16 @@
 """Scratch space on shared storage, for results that are used twice or must outlive an executor.
 
-Each application makes one folder of its own inside ``spark.checkpoint.dir`` and removes it when it ends.
+Each application makes one folder of its own inside ``spark.checkpoint.dir`` and removes it when it ends. This is
+the only module that removes anything, and it removes only paths that it made up itself.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +21,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # The folders that this process made, by application and shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's scratch folder."""
+def _own_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = spark.sparkContext.applicationId, shared
     if owner not in _own_folders:
@@ -38,15 +42,42 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         system, location = folders.locate(spark, _own_folders[owner])
         system.mkdirs(location)
         system.deleteOnExit(location)
-    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return _own_folders[owner]
+
+
+def _remove_own(spark: SparkSession, own_path: str) -> None:
+    system, location = folders.locate(spark, own_path)
+    system.delete(location, True)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this application's scratch folder."""
+    return f"{_temporary_folder.get() or _own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the scratch space that this thread takes within the block back at its end.
+
+    Results built in the block must be used up in it. This keeps a long-lived application from piling them up.
+    """
+    own_path = scratch_path(spark, "block")
+    outer = _temporary_folder.set(own_path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        _remove_own(spark, own_path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch folder early. Results built before the call become unreadable."""
-    own_folder = _own_folders.pop((spark.sparkContext.applicationId, shared_folder(spark)), None)
-    if own_folder:
-        system, location = folders.locate(spark, own_folder)
-        system.delete(location, True)
+def _write_and_measure(rows: DataFrame, measure: Column, path: str) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    return _write_and_read(rows.observe(observation, measure.alias("measure")), path), observation.get["measure"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,14 +85,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and gives the optimizer true sizes to plan with.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and also return one aggregate that is gathered during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    return _write_and_measure(rows, measure, scratch_path(rows.sparkSession, "rows"))
+
+
+class IterationState:
+    """The changing table of an iteration, of which only the latest version takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._own_path: str | None = None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like :func:`materialize_and_measure`; the version before becomes unreadable."""
+        superseded, self._own_path = self._own_path, scratch_path(rows.sparkSession, "state")
+        result = _write_and_measure(rows, measure, self._own_path)
+        if superseded:
+            _remove_own(rows.sparkSession, superseded)
+        return result
