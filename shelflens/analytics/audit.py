@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from shelflens.analytics.ratings import MAX_STARS, MIN_STARS
 from shelflens.functions.aggregates import total
 from shelflens.functions.books import known_price
+from shelflens.operators.joins import lookup, not_matching
 from shelflens.operators.ranking import top_k
+from shelflens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,3 +60,27 @@ def audit_stores(reviews: DataFrame, books: DataFrame, details: DataFrame) -> Da
         for name, (checked, failed) in checks.items()
     ]
     return _tallies_per_asin(reviews, books, details).agg(F.array(*results).alias("all")).select(F.inline("all"))
+
+
+def double_posts(reviews: DataFrame) -> DataFrame:
+    """The reviews that repeat an earlier one's reviewer, book and text, with that ``original_id``.
+
+    Texts are compared by their SHA-256, so they are read once and never shuffled.
+    """
+    same = ["reviewer_id", "asin", "digest"]
+    posts = materialize(reviews.withColumn("digest", F.sha2("review_text", 256)).select("id", *same).dropna())
+    repeated = posts.groupBy(*same).agg(F.min("id").alias("original_id"), F.count("*").alias("n_posts"))
+    copies = lookup(posts, repeated.where(F.col("n_posts") > 1), same)
+    return copies.where(F.col("id") > F.col("original_id")).select("id", "reviewer_id", "asin", "original_id")
+
+
+def misfiled_reviews(books: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The unknown asins of reviews that differ from exactly one catalogued asin only in case or padding.
+
+    Such reviews are missing from their book's ratings, scores and length until they are refiled.
+    """
+    tidied = F.upper(F.trim("asin")).alias("tidied")
+    listed = books.groupBy(tidied).agg(F.min("asin").alias("catalog_asin"), F.max("asin").alias("rival"))
+    unknown = not_matching(reviews.groupBy("asin").agg(F.count("*").alias("n_reviews")), books, "asin")
+    matched = lookup(unknown.select("*", tidied), listed.where(F.col("catalog_asin") == F.col("rival")), "tidied")
+    return matched.select("asin", "catalog_asin", "n_reviews")

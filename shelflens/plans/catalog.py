@@ -78,6 +78,16 @@ def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_stores(*read_tables(spark, data_dir, "reviews", "books", "book_details"))
 
 
+def double_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that were posted again under a new id, and so count twice in every report."""
+    return audit.double_posts(read_table(spark, data_dir, "reviews"))
+
+
+def misfiled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped asins that cut reviews off from their book, with the catalogue's spelling."""
+    return audit.misfiled_reviews(*read_tables(spark, data_dir, "books", "reviews"))
+
+
 def preview_reviews(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The schema and first rows of the review table."""
     return audit.preview(read_table(spark, data_dir, "reviews"), "id", k)

@@ -116,4 +116,13 @@ UNION ALL SELECT 'book_no_price', count(*), count(*) FILTER ((isfinite(price) AN
 UNION ALL SELECT 'book_unreviewed', count(*), count(*) FILTER (NOT reviewed) FROM b
 UNION ALL SELECT 'detail_unknown_book', count(*), count(*) FILTER (NOT listed) FROM d"""
 
+DOUBLE_POSTS_SQL = """
+SELECT a.id, reviewer_id, asin, min(b.id) AS original_id
+FROM reviews a JOIN reviews b USING (reviewer_id, asin, review_text) WHERE b.id < a.id GROUP BY ALL"""
+
+MISFILED_REVIEWS_SQL = """
+SELECT r.asin, min(b.asin) AS catalog_asin, count(DISTINCT id) AS n_reviews
+FROM reviews r JOIN books b ON upper(trim(r.asin, ' ')) = upper(trim(b.asin, ' '))
+GROUP BY r.asin HAVING count(DISTINCT b.asin) = 1 AND catalog_asin <> r.asin"""
+
 PREVIEW_REVIEWS_SQL = "SELECT row_number() OVER (ORDER BY id)::INT AS place, * FROM reviews QUALIFY place <= 20"

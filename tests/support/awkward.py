@@ -124,11 +124,11 @@ def _some(random: Random, values: list, most: int) -> list | None:
 
 
 def _review(random: Random, number: int | None) -> dict:
-    prose = "".join(word + random.choice(["", " ", "\n", "\t "]) + " " for word in random.choices(WORDS, k=9))
+    prose = "".join(_skewed(random, WORDS) + random.choice([" ", "  ", "\n ", "\t  "]) for _ in range(9))
     written = int(START.timestamp()) + random.choice([-86400 * random.randint(0, 120), 600 * random.randint(0, 20)])
     return {
         "id": number,
-        "asin": _skewed(random, [*ASINS, "UNLISTED"]),
+        "asin": _skewed(random, [*ASINS, "UNLISTED", "b02 ", "b01 "]),
         "helpful": random.choice(VOTES),
         "overall": random.choice([None, 0, 9, 1, 2, 3, 4, 4, 5, 5, 5, 5]),
         "review_text": random.choice(ODD_TEXTS) if random.random() < 0.25 else prose[: random.randint(1, 70)],
