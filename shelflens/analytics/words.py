@@ -77,7 +77,8 @@ def book_keywords(scores: DataFrame, k: int = 10) -> DataFrame:
 def genre_keywords(books: DataFrame, reviews: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` words that most set each genre's reviews apart, with the genre as the document."""
     texts = lookup(reviews.select("asin", "review_text"), genres_by_asin(books), "asin")
-    scores = tfidf.score_terms(tfidf.term_counts(texts, "genre"), "genre")
+    counts = materialize(tfidf.term_counts(texts, "genre"))
+    scores = tfidf.score_terms(tfidf.with_lengths(counts, tfidf.document_lengths(counts, "genre"), "genre"), "genre")
     return _keywords(scores, "genre", k).select("genre", "place", "word", "word_count", "tfidf")
 
 

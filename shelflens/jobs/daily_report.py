@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.analytics.traffic import ACTIVITY_COUNTS, daily_activity
-from shelflens.sources.store import Store, TableSpec, newest_per
+from shelflens.sources.store import Store, TableSpec
 
 DAILY_ACTIVITY = TableSpec(
     "daily_activity",
     ", ".join(["activity_day date", *[f"{name} bigint" for name in ACTIVITY_COUNTS]]),
-    newest_per("activity_day"),
+    key=("activity_day",),
     partition_by=("activity_day",),
 )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflens import schemas
-from shelflens.sources.store import Store, TableSpec, newest_per
+from shelflens.sources.store import Store, TableSpec
 
 # The name of the batch that first fills a table.
 INITIAL = "initial"
@@ -18,9 +18,9 @@ BOOK_DETAILS = TableSpec("book_details", schemas.BOOK_DETAILS)
 REQUEST_LOGS = TableSpec("request_logs", schemas.REQUEST_LOGS)
 
 # One row per book, kept up to date by upserts.
-CURRENT_BOOKS = TableSpec("current_books", schemas.BOOKS, newest_per("asin"))
+CURRENT_BOOKS = TableSpec("current_books", schemas.BOOKS, key=("asin",))
 CURRENT_DETAILS = TableSpec(
-    "current_details", "asin string, book_title string, author_names string", newest_per("asin")
+    "current_details", "asin string, book_title string, author_names string", key=("asin",)
 )
 
 SERVED_CATALOG = TableSpec(

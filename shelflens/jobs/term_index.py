@@ -14,7 +14,8 @@ from shelflens.workspace import materialize
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id", "asin", "word").agg(F.sum("word_count").alias("word_count"))
+    counts = rows.groupBy("id", "asin", "word").agg(F.sum("word_count").alias("word_count"))
+    return tfidf.with_lengths(counts, tfidf.document_lengths(rows))
 
 
 class TermIndex:
@@ -25,7 +26,8 @@ class TermIndex:
     """
 
     def __init__(self, store: Store, name: str = "term_index") -> None:
-        self.table = store.table(TableSpec(name, "id bigint, asin string, word string, word_count bigint", _add_up))
+        schema = "id bigint, asin string, word string, word_count bigint, document_count bigint"
+        self.table = store.table(TableSpec(name, schema, key=("id", "asin"), merge=_add_up))
 
     def build(self, reviews: DataFrame) -> None:
         """Fill the empty index from the review table."""

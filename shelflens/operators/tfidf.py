@@ -53,6 +53,11 @@ def document_lengths(counts: DataFrame, document: str = "asin") -> DataFrame:
     return counts.groupBy(document).agg(F.sum("word_count").alias("document_count"))
 
 
+def with_lengths(counts: DataFrame, lengths: DataFrame, document: str = "asin") -> DataFrame:
+    """Add each document's ``document_count`` to its term counts."""
+    return _by_document(counts, lengths, document, "inner")
+
+
 def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> DataFrame:
     """Term counts with ``document_count`` for documents that are one row each, as runs in their sorted words."""
     ordered, starts = F.col("ordered"), F.col("starts")
@@ -63,6 +68,7 @@ def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> Data
         rows.select(document, F.sort_array(all_words).alias("ordered"))
         .withColumns({"starts": F.array_remove(marks, -1), "document_count": F.size(ordered).cast("bigint")})
         .select(document, "document_count", F.inline(runs).alias("word", "start", "end"))
+        # A document without words has an end but no run.
         .where(F.col("word").isNotNull())
         .select(document, "word", (F.col("end") - F.col("start")).cast("bigint").alias("word_count"), "document_count")
     )
@@ -86,7 +92,7 @@ def sized_counts(
     if not n_large:
         return counts
     rest = materialize(term_counts(_by_document(texts, large, document, "left_semi"), document, text, split))
-    return counts.unionByName(_by_document(rest, document_lengths(rest, document), document, "inner"))
+    return counts.unionByName(with_lengths(rest, document_lengths(rest, document), document))
 
 
 def text_lengths(rows: DataFrame, document: str = "asin", text: str = "review_text") -> DataFrame:
@@ -117,12 +123,10 @@ def with_idf(frequencies: DataFrame, size: DataFrame) -> DataFrame:
 
 
 def score_terms(counts: DataFrame, document: str = "asin") -> DataFrame:
-    """Score term counts, sized or not, keeping every intermediate figure as a column."""
+    """Score term counts that have ``document_count``, keeping every intermediate figure as a column."""
     stored, n_rows = materialize_and_measure(counts, F.count("*"))
     # The frequencies add up to n_rows, so at most BROADCAST_WORDS of them can reach this.
     is_common = (F.col("doc_freq") >= n_rows / BROADCAST_WORDS) & (F.octet_length("word") <= BROADCAST_WORD_BYTES)
     scored = lookup_hot_and_cold(stored.dropna(subset=document), document_frequencies(stored), "word", is_common)
-    if "document_count" not in counts.columns:
-        scored = lookup(scored, materialize(document_lengths(stored, document)), document)
     scored = with_idf(with_term_frequency(scored), corpus_size(stored, document))
     return scored.withColumn("tfidf", F.col("term_frequency") * F.col("idf"))

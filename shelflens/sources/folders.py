@@ -28,6 +28,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The size in bytes of all files under a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
     """The names in a folder that match a glob pattern, from last to first; none if the folder is missing.
 

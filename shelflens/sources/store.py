@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelflens.operators.joins import not_matching, stored_keys
+from shelflens.operators.joins import matching, not_matching, stored_keys
 from shelflens.operators.ranking import first_per_key
 from shelflens.sources import folders
 from shelflens.workspace import scratch_path
 
-Merge = Callable[[DataFrame], DataFrame]
+# Up to this size, shuffling a whole commit is cheaper than scanning it twice to pick out keys.
+SMALL_COMMIT_BYTES = 64 * 1024 * 1024
 
 _COMMIT = "commit"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -32,19 +33,19 @@ _WHOLE_TABLE = ""
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. ``merge`` reconciles the rows of several commits; without it they are simply all kept."""
+    """A stored table. Without a ``key`` it keeps all rows of all commits.
+
+    With a key, appending is an upsert: the rows that several commits hold for a key are combined by ``merge``, or
+    else the one from the latest commit wins.
+    """
 
     name: str
     schema: StructType | str
-    merge: Merge | None = None
+    key: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
 
 
-def newest_per(*keys: str) -> Merge:
-    """The merge rule that makes appending an upsert: a key's row from the latest commit wins."""
-    return lambda rows: first_per_key(rows, keys, [F.desc(_COMMIT)])
-
-
 class _Commit(NamedTuple):
     number: int
     batch: str
@@ -62,29 +63,29 @@ class StoredTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as it was before a batch, which lets a retried batch reach the same decisions."""
-        return self._scan(self._live(before))
+        return self._columns(self._merged(self._live(before)))
 
     def read_unmerged(self) -> DataFrame:
         """All rows of all commits, for questions that the merge rule has no bearing on."""
-        return self._scan(self._live(), merge=False)
+        return self._columns(self._scan(self._live()))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         commit = self._commit_of(batch)
-        return self._scan([commit] if commit else [])
+        return self._columns(self._scan([commit] if commit else []))
 
     def has(self, batch: str) -> bool:
         """Whether a batch has been written completely."""
         return self._commit_of(batch) is not None
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Write the table's columns of ``rows``, which are merged among themselves, unless the batch is in."""
+        """Write the table's columns of ``rows`` unless the batch is in. The rows must not need merging."""
         if not self.has(batch):
             self._write(rows, batch)
 
     def append_new(self, rows: DataFrame, key: str, batch: str) -> DataFrame:
         """Append one row for each key that the table lacks, and return those rows."""
-        unique = rows.select(*self.schema.fieldNames()).dropDuplicates([key])
+        unique = self._columns(rows).dropDuplicates([key])
         self.append(not_matching(unique, stored_keys(rows, self.read(), key), key), batch)
         return self.read_batch(batch)
 
@@ -96,7 +97,7 @@ class StoredTable:
         """Rewrite the table as one commit if reading it takes more than ``max_commits``."""
         live = self._live()
         if len(live) > max_commits:
-            self.replace(self._scan(live))
+            self.replace(self._merged(live))
 
     def _attempts(self, batch_pattern: str = "*") -> Iterator[_Commit]:
         """Finished and unfinished commits, newest first."""
@@ -120,21 +121,33 @@ class StoredTable:
                     break
         return live
 
-    def _scan(self, commits: list[_Commit], merge: bool = True) -> DataFrame:
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_COMMIT, StringType())])
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(StructType([*self.schema, StructField(_COMMIT, StringType())]))
-        rows = reader.option("basePath", self.path).parquet(*[commit.path for commit in commits])
-        if merge and self.spec.merge and len(commits) > 1:
-            rows = self.spec.merge(rows)
-        return rows.select(*self.schema.fieldNames())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[commit.path for commit in commits])
+
+    def _merged(self, commits: list[_Commit]) -> DataFrame:
+        """Where the oldest commit is large, only those of its keys that later commits touch are shuffled."""
+        key = self.spec.key
+        if not key or len(commits) < 2:
+            return self._scan(commits)
+        merge = self.spec.merge or (lambda rows: first_per_key(rows, key, [F.desc(_COMMIT)]))
+        if folders.folder_size(self.spark, commits[-1].path) <= SMALL_COMMIT_BYTES:
+            return merge(self._scan(commits))
+        later, bulk = (self._scan(part).withColumn("_key", F.xxhash64(*key)) for part in (commits[:-1], commits[-1:]))
+        touched = matching(bulk, later, "_key").unionByName(later)
+        return self._columns(not_matching(bulk, later, "_key")).union(self._columns(merge(touched)))
+
+    def _columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _write(self, rows: DataFrame, batch: str) -> None:
         number = next((attempt.number for attempt in self._attempts()), 0) + 1
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         path = f"{self.path}/{_COMMIT}={number:010d}_{uuid.uuid4().hex[:8]}_{batch}"
-        folders.new_folder_writer(typed).parquet(path, partitionBy=list(self.spec.partition_by) or None)
+        folders.new_folder_writer(self._columns(rows)).parquet(path, partitionBy=list(self.spec.partition_by) or None)
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.analytics import correlation
 from shelflens.functions.aggregates import latest, total
-from shelflens.sources.store import Store, TableSpec, newest_per
+from shelflens.sources.store import Store, TableSpec
 from shelflens.streaming import runner
 
 BOOK_RATINGS = TableSpec(
-    "book_ratings", "asin string, n_reviews bigint, mean_rating double, latest_id bigint", newest_per("asin")
+    "book_ratings", "asin string, n_reviews bigint, mean_rating double, latest_id bigint", key=("asin",)
 )
-REVIEW_LENGTHS = TableSpec("review_lengths", "asin string, n_reviews bigint, avg_length double", newest_per("asin"))
+REVIEW_LENGTHS = TableSpec("review_lengths", "asin string, n_reviews bigint, avg_length double", key=("asin",))
 COEFFICIENT = TableSpec("price_length_correlation", "n_reviews bigint, n_points bigint, r double")
 
 

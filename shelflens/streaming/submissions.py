@@ -23,18 +23,19 @@ from shelflens.operators.as_of import events_between
 from shelflens.operators.joins import lookup
 from shelflens.operators.ranking import first_per_key
 from shelflens.operators.sessions import merge_spans
-from shelflens.sources.store import Store, TableSpec, newest_per
+from shelflens.sources.store import Store, TableSpec
 from shelflens.streaming import runner
 
 NEW_REVIEWS = TableSpec(
     "new_reviews",
     StructType([schemas.REVIEW_SUBMISSIONS["submission_id"], *schemas.REVIEWS]),
-    lambda rows: first_per_key(rows, "id", ["submission_id"]),
+    key=("id",),
+    merge=lambda rows: first_per_key(rows, "id", ["submission_id"]),
 )
 EARLY_REVIEWS = TableSpec(
     "early_reviews/matches",
     "submission_id bigint, asin string, n_reviews bigint, first_review_at timestamp",
-    newest_per("submission_id"),
+    key=("submission_id",),
 )
 _ARRIVAL = "submission_id bigint, asin string, received_at timestamp"
 
@@ -99,10 +100,10 @@ class ReviewerSessions(runner.StreamJob):
         super().__init__(store)
         self.gap_seconds = gap_seconds
         seen = "submission_id bigint, reviewer_id string, received_at timestamp, overall int"
-        spans = "reviewer_id string, started_at timestamp, ended_at timestamp"
         sums = ", ".join(f"{name} bigint" for name in self._SUMS)
+        spans = f"reviewer_id string, started_at timestamp, ended_at timestamp, {sums}"
         self.seen = store.table(TableSpec("reviewer_sessions/seen", seen))
-        self.sessions = store.table(TableSpec("reviewer_sessions/sessions", f"{spans}, {sums}", self._merge))
+        self.sessions = store.table(TableSpec("reviewer_sessions/sessions", spans, ("reviewer_id",), self._merge))
 
     def start(self, submissions: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
         """Store each batch's new submissions as sessions, which merge with those of other batches."""

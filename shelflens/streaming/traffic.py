@@ -10,13 +10,13 @@ from shelflens.analytics.traffic import book_views, with_time
 from shelflens.functions.requests import is_server_error
 from shelflens.jobs.tables import quarantine
 from shelflens.operators.ranking import top_k_per_group
-from shelflens.sources.store import Store, TableSpec, newest_per
+from shelflens.sources.store import Store, TableSpec
 from shelflens.streaming import runner
 
 REQUEST_HEALTH = TableSpec(
     "request_health",
     "window_start timestamp, n_requests bigint, n_not_found bigint, n_server_errors bigint, error_share double",
-    newest_per("window_start"),
+    key=("window_start",),
 )
 
 
@@ -71,7 +71,7 @@ class TrendingBooks(runner.StreamJob):
         self.window = window
         self.slide = slide
         schema = "window_start timestamp, place int, asin string, n_views bigint"
-        self.leaders = store.table(TableSpec("trending_books", schema, self._merge))
+        self.leaders = store.table(TableSpec("trending_books", schema, ("window_start",), self._merge))
 
     def start(self, logs: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
         """Store the leaders of the windows that each batch changes."""

@@ -11,7 +11,7 @@ from shelflens.analytics.catalog import backfill
 from shelflens.jobs import appending, catalog_upkeep, daily_report, tables
 from shelflens.jobs.term_index import TermIndex
 from shelflens.plans.words_sql import TFIDF_REFRESH_SQL
-from shelflens.sources.store import TableSpec, newest_per
+from shelflens.sources.store import TableSpec
 from shelflens.sources.tables import read_table, read_tables, read_uploads
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import Stopped, stop_at_write
@@ -46,7 +46,7 @@ def test_table_is_empty_until_written(store):
 
 
 def test_upserts_history_and_compaction(spark, store):
-    table = store.table(TableSpec("pairs", PAIRS, newest_per("key")))
+    table = store.table(TableSpec("pairs", PAIRS, key=("key",)))
     table.append(frame(spark, PAIRS, [(1, "a"), (2, "b"), (None, "c")]), "one")
     table.append(frame(spark, PAIRS, [(2, "B"), (None, "C")]), "two")
     table.compact()

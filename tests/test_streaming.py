@@ -52,12 +52,16 @@ def deliver(tmp_path, awkward_dir):
     ],
 )
 def test_resumed_stream_equals_the_batch_result(store, deliver, awkward_dir, monkeypatch, kind, stopped_write, sql):
-    monkeypatch.setattr(runner, "MAX_COMMITS", 2)
     runner.follow(kind, store, deliver(kind, 0))
     with stop_at_write(stopped_write), pytest.raises(StreamingQueryException):
         runner.follow(kind, store, deliver(kind, 1))
+    with monkeypatch.context() as compacting:
+        compacting.setattr(runner, "MAX_COMMITS", 1)
+        runner.follow(kind, store, deliver(kind, 1))
     job = runner.follow(kind, store, deliver(kind, 2), files_per_batch=1)
     assert_matches_sql(job.current(), sql, awkward_dir)
+    monkeypatch.setattr("shelflens.sources.store.SMALL_COMMIT_BYTES", 0)
+    assert_matches_sql(job.current(), sql, awkward_dir)
 
 
 def test_coefficient_is_published_after_each_batch(store, deliver):
