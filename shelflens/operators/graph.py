@@ -7,15 +7,22 @@ task. Every round is written to shared storage, which keeps plans short and surv
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.aggregates import total
-from shelflens.operators.joins import lookup
+from shelflens.operators.joins import lookup, not_matching
 from shelflens.operators.resident import Join, resident_join
 from shelflens.workspace import IterationState, materialize, materialize_and_measure
 
+# The number of waves that spread over the whole graph before its finished part is set aside.
+FIRST_WAVES = 10
+
+# Turns what a wave sends to nodes into ``(node, rank, value)`` offers.
+Offers = Callable[[DataFrame], DataFrame]
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, in both directions."""
@@ -95,14 +102,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
-def _spread(edges: DataFrame, seeds: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Grow ``(node, value)`` seeds wave by wave. A node keeps the lowest ``(rank, value)`` of its first offers."""
-    reached = materialize(seeds.select("node", F.lit(0).alias("wave"), F.lit(0).cast("bigint").alias("rank"), "value"))
-    state, wave, n_new = IterationState(), 0, 1
-    with resident_join(materialize(edges), "source") as along_edges:
-        while n_new:
-            arrivals = send(along_edges, reached.where(F.col("wave") == wave).select("node", "value"))
-            wave += 1
+def _run_waves(edges: DataFrame, reached: DataFrame, offers: Offers, waves: range) -> tuple[DataFrame, bool]:
+    """The nodes reached after some more waves, and whether the spreading came to an end within them."""
+    state = IterationState()
+    with resident_join(edges, "source") as along_edges:
+        for wave in waves:
+            arrivals = send(along_edges, reached.where(F.col("wave") == wave - 1).select("node", "value"))
             settled = (
                 reached.unionByName(offers(arrivals).withColumn("wave", F.lit(wave)))
                 .groupBy("node")
@@ -110,7 +115,26 @@ def _spread(edges: DataFrame, seeds: DataFrame, offers: Callable[[DataFrame], Da
                 .select("node", "best.*")
             )
             reached, n_new = state.advance(settled, F.count_if(F.col("wave") == wave))
-    return reached.drop("rank")
+            if not n_new:
+                return reached, True
+    return reached, False
+
+
+def _spread(edges: DataFrame, seeds: DataFrame, offers: Offers) -> DataFrame:
+    """Grow ``(node, value)`` seeds wave by wave. A node keeps the lowest ``(rank, value)`` of its first offers.
+
+    The first waves reach most of a graph. From time to time, finished nodes and the edges into them are set
+    aside, so that the many late waves along thin chains work on small tables.
+    """
+    edges, waves, finished = materialize(edges), range(1, FIRST_WAVES + 1), []
+    reached = materialize(seeds.select("node", F.lit(0).alias("wave"), F.lit(0).cast("bigint").alias("rank"), "value"))
+    while True:
+        reached, ended = _run_waves(edges, reached, offers, waves)
+        if ended:
+            return reduce(DataFrame.union, finished, reached).drop("rank")
+        edges = materialize(not_matching(edges, reached.withColumnRenamed("node", "target"), "target"))
+        finished.append(reached.where(F.col("wave") < waves[-1]))
+        reached, waves = reached.where(F.col("wave") == waves[-1]), range(waves.stop, 2 * waves.stop)
 
 
 def routes_to(edges: DataFrame, goals: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import count
+from unittest import mock
 
 import pytest
 
@@ -60,13 +61,13 @@ def test_bought_together_groups(spark, data_dir):
 
 
 def test_long_chain_is_joined_in_few_rounds(spark, monkeypatch):
-    rounds, measure = count(), graph.materialize_and_measure
-    monkeypatch.setattr(graph, "materialize_and_measure", lambda *args: (next(rounds), measure(*args))[1])
+    one_per_round = mock.Mock(wraps=graph.materialize)
+    monkeypatch.setattr(graph, "materialize", one_per_round)
     nodes = spark.range(3000).toDF("node")
     chain = spark.range(2999).selectExpr("id AS source", "id + 1 AS target")
     groups = graph.name_groups(graph.connected_components(nodes, chain))
     assert set(tuples_of(groups, "smallest", "size")) == {(0, 3000)}
-    assert next(rounds) < 20
+    assert 5 < one_per_round.call_count < 20
 
 
 def test_hops_to_the_most_reviewed_book(spark, data_dir):
@@ -83,6 +84,15 @@ def test_hops_to_the_most_reviewed_book(spark, data_dir):
     assert_same_rows(related.related_hops(spark, data_dir), expected)
 
 
+def test_routes_and_labels_run_the_whole_length_of_a_chain(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FIRST_WAVES", 2)
+    chain = graph.both_ways(spark.range(13).selectExpr("id AS source", "id + 1 AS target"))
+    routes = graph.routes_to(chain, spark.range(1).toDF("node"))
+    assert sorted(tuples_of(routes)) == [(0, 0, None)] + [(node, node, node - 1) for node in range(1, 14)]
+    labels = graph.spread_labels(chain, frame(spark, "node bigint, label string", [(0, "z"), (12, "a")]))
+    assert sorted(tuples_of(labels)) == [(n, min(n, abs(12 - n)), "z" if n < 6 else "a") for n in range(14)]
+
+
 def test_goal_outside_the_catalog_is_unreachable(spark, awkward_dir):
     assert set(tuples_of(related.related_hops(spark, awkward_dir, goal="GONE"), "hops")) == {(None,)}
 
