@@ -7,11 +7,35 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.joins import lookup, matching, shuffle_tasks
 
+SEGMENT_POSITIONS = 256
+
 
 def _power_of_two_within(length: Column) -> Column:
     return F.pow(F.lit(2), F.length(F.bin(length)) - 1).cast("int")
 
 
+def _positions(texts: DataFrame, kept: list[str], widths: Column) -> DataFrame:
+    """For each width and position in a text, the ``anchor`` there and the text ``ahead`` that its terms can span.
+
+    Finding a character takes a scan from the start of its string, so texts are first cut into overlapping
+    segments. These are dealt out evenly, as each turns into many rows.
+    """
+    width, offset, start = F.col("width"), F.col("offset"), F.col("start")
+    n_positions, longest = F.length("text") - width + 1, 2 * width - 1
+    segments = (
+        texts.withColumn("widths", widths)
+        .withColumn("width", F.explode("widths"))
+        .where(n_positions > 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), n_positions, F.lit(SEGMENT_POSITIONS))))
+        .select(*kept, "width", F.substr("text", offset, SEGMENT_POSITIONS - 1 + longest).alias("text"))
+    )
+    return (
+        segments.repartition(shuffle_tasks(texts), *segments.columns)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.least(n_positions, F.lit(SEGMENT_POSITIONS)))))
+        .select(*kept, F.substr("text", start, width).alias("anchor"), F.substr("text", start, longest).alias("ahead"))
+    )
+
+
 def contained_terms(texts: DataFrame, terms: DataFrame, scope: str) -> DataFrame:
     """The other columns of ``texts`` with each non-empty ``term`` of the same scope that their ``text`` contains.
 
@@ -22,24 +46,11 @@ def contained_terms(texts: DataFrame, terms: DataFrame, scope: str) -> DataFrame
     """
     kept = [name for name in texts.columns if name != "text"]
     sized = terms.where(F.col("term") != "").withColumn("width", _power_of_two_within(F.length("term")))
-    # An anchor of width w has fewer than w + 1 term lengths, and there are at most 31 widths.
+    # An anchor of width w has at most w term lengths, and there are at most 31 widths.
     anchors = sized.groupBy(scope, F.left("term", F.col("width")).alias("anchor")).agg(
         F.collect_set(F.length("term")).alias("lengths")
     )
-    width, start = F.col("width"), F.col("start")
-    # A text turns into a hundred rows or so, so its tasks must not be merged on account of their small input.
-    positions = (
-        texts.repartition(shuffle_tasks(texts), *texts.columns)
-        .withColumn("widths", sized.agg(F.collect_set("width")).scalar())
-        .withColumn("width", F.explode("widths"))
-        .where(width <= F.length("text"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") - width + 1)))
-        .select(
-            *kept,
-            F.substr("text", start, width).alias("anchor"),
-            F.substr("text", start, 2 * width - 1).alias("ahead"),
-        )
-    )
+    positions = _positions(texts, kept, sized.agg(F.collect_set("width")).scalar())
     pieces = (
         lookup(positions, anchors, [scope, "anchor"])
         .withColumn("length", F.explode("lengths"))

@@ -71,7 +71,9 @@ def test_medians_of_odd_even_and_tied_groups(spark, random):
     assert dict(tuples_of(medians)) == {key: median(values) for key, values in groups.items()}
 
 
-def test_terms_of_every_length_are_found_in_texts(spark, random):
+@pytest.mark.parametrize("segment_positions", [5, 256])
+def test_terms_of_every_length_are_found_in_texts(spark, random, monkeypatch, segment_positions):
+    monkeypatch.setattr("shelflens.operators.substring_join.SEGMENT_POSITIONS", segment_positions)
     texts = [(n % 2, n, "".join(random.choices("aaab\U0001f4da", k=n))) for n in range(70)]
     terms = {(random.randint(0, 1), text[random.randint(0, 3) :][:n]) for _, _, text in texts for n in range(0, 70, 3)}
     terms |= {(scope, text) for scope, _, text in texts}
