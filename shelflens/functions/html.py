@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.text import WHITE_SPACE, non_empty, replace_each
 
-TITLE_ELEMENT = r'(?s)<span id="book-title">(.*?)</span>'
-AUTHOR_ELEMENT = r'(?s)<a class="author"[^>]*+>(.*?)</a>'
+# An unclosed element captures nothing and consumes the rest of the page, so the page is searched only once.
+TITLE_ELEMENT = r'(?s)<span id="book-title">(?:(.*?)</span>|.*+)'
+AUTHOR_ELEMENT = r'(?s)<a class="author"(?:[^>]*+>(.*?)</a>|.*+)'
 
 # The ampersand comes last, so that "&amp;lt;" is decoded once, to "&lt;".
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}

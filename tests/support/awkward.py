@@ -42,6 +42,7 @@ PAGES = [
     "<p>Are you a robot?</p>",
     '<span id="book-title">\n A &amp;lt; B&#39;s\xa0\t&quot;C&quot; </span><span id="book-title">Second</span>',
     '<span id="book-title">Cut off',
+    '<span id="book-title"><a class="author" href="/0">never closed ' * 2000,
     '<span id="book-title"> </span><a class="author" href="/1"> </a><a class="author">Ann\nVel</a>',
     '<a class="author-picks">No</a><a class="author" href="/2">Bo Ek</a><a class="author" href="/3">Cy &gt; D</a>',
     '<span id="book-title">Night</span><a class="author" href="/4">Ann Vel</a><a class="author" href="/5">Cut',
