@@ -25,20 +25,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table ahead of heavy work per row, such as splitting texts into words.
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """Prepare the table at ``path`` for heavy work per row, such as splitting texts into words.
 
     Parquet splits only between row groups, so a lone file too small to hold one per core would leave cores
     idle. Only such a file is shuffled; larger tables are read as they lie.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = folders.file_size(spark, _path(data_dir, name))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = folders.file_size(table.sparkSession, path)
     if size is not None and _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES:
         return table.repartition(cores, table.columns[0])
     return table
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table and :func:`spread` it."""
+    return spread(read_table(spark, data_dir, name), _path(data_dir, name))
+
+
 def read_uploads(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The uploaded JSON files of one kind: ``request_logs`` or ``book_details``."""
     files = read_spread(spark, data_dir, "json_files")

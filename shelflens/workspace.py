@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from shelflens.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that this process made, by application and shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
@@ -70,9 +71,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         _remove_own(spark, own_path)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    spark = rows.sparkSession
+    # Nothing reads the shuffle files behind a written table again, so they needn't wait for a garbage collection.
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.options(**(options or {})).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _write_and_measure(rows: DataFrame, measure: Column, path: str) -> tuple[DataFrame, Any]:
@@ -80,12 +88,19 @@ def _write_and_measure(rows: DataFrame, measure: Column, path: str) -> tuple[Dat
     return _write_and_read(rows.observe(observation, measure.alias("measure")), path), observation.get["measure"]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table and continue from there.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table, written with ``options``, and continue from there.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer true sizes to plan with.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"), options)
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build`` and give back all the scratch space that it took on the way."""
+    path = scratch_path(spark, "rows")
+    with temporary_scratch(spark):
+        return _write_and_read(build(), path)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
