@@ -94,16 +94,18 @@ def default_rules() -> dict[str, Column]:
     repeats, top_word = share("n_repeat_words", "n_words"), share("top_word_count", "n_words")
     symbols, word_length = share("n_symbols", "n_words"), share("word_chars", "n_words")
     is_long = F.col("n_words") >= 25
+    # The marks of prose are easy to fake, so they speak only for a text that is written plainly.
+    is_plain = (symbols <= 0.1) & (capitals <= 0.4) & (repeats <= 0.2)
     return {
         "symbols": vote(bad=symbols > 0.1),
-        "punctuation": vote(good=(punctuation < 0.08) & (capitals < 0.15) & (repeats < 0.2), bad=punctuation > 0.12),
+        "punctuation": vote(good=is_plain & (punctuation < 0.08), bad=punctuation > 0.12),
         "shouting": vote(bad=capitals > 0.4),
         "digits": vote(bad=share("n_digits", "word_chars") > 0.3),
         "repeated_lines": vote(bad=share("n_dup_lines", "n_lines") > 0.3),
         "repeated_phrases": vote(bad=repeats > 0.2),
-        "vocabulary": vote(good=(top_word < 0.15) & (repeats < 0.05) & (symbols < 0.1), bad=is_long & (top_word > 0.25)),
+        "vocabulary": vote(good=is_plain & (top_word < 0.15), bad=is_long & (top_word > 0.25)),
         "word_length": vote(bad=~word_length.between(3, 10)),
-        "sentences": vote(good=share("n_words", "n_stops").between(3, 60) & (symbols < 0.02) & (repeats < 0.2)),
+        "sentences": vote(good=is_plain & share("n_words", "n_stops").between(3, 60)),
         "length": vote(bad=~is_long),
     }
 
