@@ -1,7 +1,7 @@
 """Toxicity as the density of a weighted lexicon's hits.
 
-The lexicon starts from a short list of insults and learns further words and word stems, in any language, from
-labelled texts. Scoring is one pass over the texts without a shuffle.
+The lexicon starts from a short list of insults and learns further words, in any language, from labelled texts.
+Scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.hashing import bucket
 from shelflens.llm.batches import WIDE_ROWS, measure_texts, text_slices
-from shelflens.llm.lexicon import STEM_MARK, Matcher, folded_words
+from shelflens.llm.lexicon import Matcher, folded_words
 from shelflens.llm.tables import utf8
 from shelflens.operators.joins import shuffle_tasks
 from shelflens.workspace import materialize, temporary_scratch
@@ -51,8 +51,6 @@ EXCEPTIONS = (
     "trash can",
 )
 
-STEM_LENGTHS = (5, 7)
-
 _CALIBRATION_FOLDS = 5
 _STANDARD_ERRORS = 2.5
 _LABEL_NOISE = 0.02
@@ -89,13 +87,11 @@ def _densities(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each kind every word and stem occurs."""
+    """In how many texts of each kind every word occurs."""
     for batch in text_slices(batches):
         counts: dict[tuple[bool, bool], Counter] = {}
         for text, *kind in zip(*(batch[name].to_pylist() for name in ("text", "toxic", "calibrates"))):
-            words = b" ".join(set(folded_words(text))).decode().split()
-            stems = {word[:size] + STEM_MARK for size in STEM_LENGTHS for word in words if len(word) >= size}
-            counts.setdefault(tuple(kind), Counter()).update([*words, *stems])
+            counts.setdefault(tuple(kind), Counter()).update(set(folded_words(text)))
         for (toxic, calibrates), terms in counts.items():
             columns = [pa.array(list(terms), pa.string()), pa.array(list(terms.values()), pa.int64())]
             kinds = [pa.repeat(toxic, len(terms)), pa.repeat(calibrates, len(terms))]
@@ -133,8 +129,8 @@ def fit_toxicity(
     """Extend the lexicon of ``start`` from the texts that ``labels(doc_id, toxic)`` marks with 0 or 1.
 
     It learns from a sample of up to ``max_examples`` labelled ids, drawn by hash, in which copies of a text count
-    once. Up to ``max_terms`` words and stems of at least ``min_weight`` join the lexicon. The half density is fitted
-    on a fifth of the texts, with a lexicon learned from the others.
+    once. Up to ``max_terms`` words of at least ``min_weight`` join the lexicon. The half density is fitted on a
+    fifth of the texts, with a lexicon learned from the others.
 
     Null ids and labels teach nothing, and of conflicting labels the toxic one counts. Unless both labels occur,
     the result is ``start``. Other columns are ignored.
@@ -156,7 +152,8 @@ def fit_toxicity(
 
         def extended(*columns: str) -> ToxicityModel:
             chosen = counts.select("term", *columns).toDF("term", "n_toxic", "n_texts")
-            return replace(start, weights={**start.weights, **_heaviest_terms(chosen, base_rate, min_weight, max_terms)})
+            learned = _heaviest_terms(chosen, base_rate, min_weight, max_terms)
+            return replace(start, weights={**start.weights, **learned})
 
         half_density = _calibrate(examples.where(~fits), extended("fit_toxic", "fit_texts"))
         return replace(extended("n_toxic", "n_texts"), half_density=half_density)

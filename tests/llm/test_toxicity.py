@@ -51,7 +51,7 @@ def test_odd_rows_are_scored_and_odd_labels_do_no_harm(spark):
     texts = [(n, prose(n, 60) + (" grobnik" if n % 5 == 0 else "")) for n in range(100, 300)]
     labels = [(n, int(n % 5 == 0)) for n, _ in texts] + [(None, 1), (1, 1), (2, None), (7, 0), (7, 0), (100, 0), (9, 5)]
     model = toxicity.fit_toxicity(documents(spark, texts + odd_texts()), frame(spark, "doc_id long, toxic int", labels))
-    scores = toxicity.score_toxicity(documents(spark, [*odd_texts(), (0, prose(0, 50) + " GR0BNIKS")]), model)
+    scores = toxicity.score_toxicity(documents(spark, [*odd_texts(), (0, prose(0, 50) + " GR0BNIK")]), model)
     assert scores.count() == len(odd_texts()) + 1
     assert tuples_of(scores.where("score > 0"), "doc_id") == tuples_of(scores.where("score > 0.5"), "doc_id") == [(0,)]
 
