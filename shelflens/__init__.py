@@ -1,3 +1,10 @@
 """Analytics for a book-review site on Apache Spark: loading, catalogue upkeep, text scoring and reports."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions travel with their helpers, so executors need this package's dependencies but not the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

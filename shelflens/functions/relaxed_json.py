@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 RELAXED = {
     "allowSingleQuotes": "true",
@@ -19,13 +19,27 @@ def text_fields(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def parse_whole(text: Column, data_type: DataType) -> Column:
-    """The value if the text is exactly one complete value of ``data_type``, otherwise null.
+def parse_whole(text: Column, data_type: StructType | ArrayType) -> Column:
+    """The value if the text is exactly one complete object, or array of objects, of ``data_type``; otherwise null.
 
-    On its own, ``from_json`` ignores whatever follows the first value and salvages parts of a broken one. The
-    text is therefore parsed inside an envelope, which has to arrive intact and hold a single value.
+    On its own, ``from_json`` ignores whatever follows the first value and salvages parts of a broken one. The text
+    is therefore parsed in a list between two seals, which must both arrive with one value between them. A seal is
+    the text's own hash, so no text can end the list early and supply one.
     """
-    envelope = StructType().add("values", ArrayType(data_type)).add("end", BooleanType()).add("_corrupt", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')), envelope, RELAXED)
-    intact = F.filter(F.array(parsed), lambda it: it["_corrupt"].isNull() & it["end"] & (F.size(it["values"]) == 1))
-    return F.get(F.get(intact, 0)["values"], 0)
+    is_array = isinstance(data_type, ArrayType)
+    sealed = StructType([*(data_type.elementType if is_array else data_type), StructField("_seal", StringType())])
+    values = StructField("values", ArrayType(ArrayType(sealed) if is_array else sealed))
+    envelope = StructType([values, StructField("_corrupt", StringType())])
+    before, after = ('[{"_seal":"', '"}]') if is_array else ('{"_seal":"', '"}')
+
+    def between_seals(seal: Column) -> Column:
+        def is_intact(parsed: Column) -> Column:
+            found = [F.get(parsed["values"], position)["_seal"] for position in (0, 2)]
+            first, last = (mark == (F.array(seal) if is_array else seal) for mark in found)
+            return parsed["_corrupt"].isNull() & (F.size(parsed["values"]) == 3) & first & last
+
+        parts = [f'{{"values":[{before}', seal, f"{after},", text, f",{before}", seal, f"{after}]}}"]
+        parsed = F.from_json(F.concat(*map(F.lit, parts)), envelope, RELAXED)
+        return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["values"], 1)
+
+    return F.get(F.transform(F.array(F.md5(text)), between_seals), 0)

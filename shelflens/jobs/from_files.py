@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelflens import schemas
 from shelflens.jobs import appending, catalog_upkeep, loading, tables
 from shelflens.jobs.term_index import TermIndex
-from shelflens.sources.raw_files import read_numbered_lines, read_whole_files
+from shelflens.sources.json_arrays import read_array_files
+from shelflens.sources.raw_files import read_numbered_lines
 from shelflens.sources.review_csv import read_records
 from shelflens.sources.store import Store
 from shelflens.sources.tsv_repair import repair_records
@@ -39,12 +40,12 @@ def load_books(store: Store, path: str, batch: str) -> DataFrame:
 
 def load_request_logs(store: Store, path: str, batch: str) -> DataFrame:
     """Bulk-load files that each hold a JSON array of log records."""
-    return loading.load_request_logs(store, read_whole_files(store.spark, path), batch)
+    return loading.load_request_logs(store, read_array_files(store.spark, path), batch)
 
 
 def load_book_details(store: Store, path: str, batch: str) -> DataFrame:
     """Bulk-load files that each hold a JSON array of book details."""
-    return loading.load_book_details(store, read_whole_files(store.spark, path), batch)
+    return loading.load_book_details(store, read_array_files(store.spark, path), batch)
 
 
 def add_books(store: Store, path: str, batch: str) -> DataFrame:
@@ -60,7 +61,7 @@ def add_reviews(store: Store, path: str, batch: str) -> DataFrame:
 
 def add_request_logs(store: Store, path: str, batch: str) -> DataFrame:
     """Append the complete, new records among JSON arrays of log records."""
-    logs = appending.append_request_logs(store, read_whole_files(store.spark, path), batch)
+    logs = appending.append_request_logs(store, read_array_files(store.spark, path), batch)
     return logs.where("is_new").withColumn("status", F.lit(appending.ADDED))
 
 
@@ -91,6 +92,23 @@ def index_reviews(store: Store, path: str, batch: str) -> DataFrame:
     return added.withColumn("status", F.lit(appending.ADDED))
 
 
+def seed_collections(store: Store, logs_path: str, details_path: str, batch: str) -> DataFrame:
+    """Load the log and the book details from their dumps, each a JSON array of any size.
+
+    Returns the stored elements of both, with their ``collection_name`` and their ``element_no`` in the array.
+    """
+    logs, details = (
+        load(store, path, batch)
+        .where(F.col("status") == loading.LOADED)
+        .select(F.lit(spec.name).alias("collection_name"), "element_no", *spec.schema.fieldNames())
+        for spec, load, path in (
+            (tables.REQUEST_LOGS, load_request_logs, logs_path),
+            (tables.BOOK_DETAILS, load_book_details, details_path),
+        )
+    )
+    return logs.unionByName(details, allowMissingColumns=True)
+
+
 JOBS = (
     load_reviews,
     load_review_export,

@@ -31,7 +31,7 @@ SERVED_CATALOG = TableSpec(
 
 def quarantine_of(source: str) -> TableSpec:
     """The table of refused input for a table or stream: where each record came from, why, and what it held."""
-    return TableSpec(f"quarantine/{source}", "source_id bigint, element_no int, reason string, raw_text string")
+    return TableSpec(f"quarantine/{source}", "source_id bigint, element_no bigint, reason string, raw_text string")
 
 
 def quarantine(store: Store, source: str, refused: DataFrame, source_id: str, batch: str) -> None:

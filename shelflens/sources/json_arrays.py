@@ -1,35 +1,81 @@
-"""Uploaded files that each hold one array of objects in relaxed JSON.
+"""Files that each hold one array of objects in relaxed JSON.
 
-The parsers take ``(file_id, raw_text)`` and give one row per element, numbered from 1 in ``element_no``. A file
-that isn't a complete array of objects gives a single row with ``element_no`` 0, ``is_corrupt`` and its
-``raw_text``, which is null on all other rows.
+The parsers take whole uploads as ``(file_id, raw_text)``, or files of any size from :func:`read_array_files`. They
+give one row per element, numbered from 1 in ``element_no``. A file that isn't a complete array of objects gives no
+element. It comes back as rows that are marked ``is_corrupt`` and numbered from 0, whose ``raw_text`` adds up to the
+file: one row for an upload. On all other rows ``raw_text`` is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelflens.functions.relaxed_json import RELAXED, parse_whole, text_fields
+from shelflens.functions.text import matches
+from shelflens.operators.joins import lookup
 from shelflens.sources.book_json import object_id_text
+from shelflens.sources.splitting import Scan, Syntax, split_files
+from shelflens.workspace import materialize
+
+# Everything up to the next brace outside quotes, or up to a quote that is never closed.
+_NEXT_MARK = re.compile(rb"""(?:[^"'{}]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+(.?)""", re.DOTALL)
+_SPACE = r"[ \t\n\r]*+"
+
+
+def _object_ends(text: bytes) -> Scan:
+    closings, position, depth = [], 0, 0
+    while (mark := _NEXT_MARK.match(text, position))[1] in (b"{", b"}"):
+        position, depth = mark.end(), depth + (1 if mark[1] == b"{" else -1)
+        if mark[1] == b"}":
+            closings.append((position, depth))
+    return closings, mark[1], depth
+
+
+def read_array_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files cut after each top-level object, in parallel splits and whatever their layout.
+
+    Each part has its ``raw_text``, the number ``n_before`` of the file's earlier parts, and ``array_text``: its
+    object, if any, as an array of its own, or null if the wrong thing stands between the objects.
+    """
+    parts, text = split_files(spark, path, Syntax("}", "\"'", _object_ends)), F.col("raw_text")
+    lead = F.regexp_extract(text, rf"\A{_SPACE}[\[,]", 0)
+    is_first, rest = F.col("n_before") == 0, F.substr(text, F.length(lead) + 1)
+    closes = F.when(is_first, lead.endswith("[")).otherwise(lead == "") & matches(rest, rf"{_SPACE}\]{_SPACE}")
+    continues = lead.endswith(F.when(is_first, "[").otherwise(",")) & rest.rlike(rf"\A{_SPACE}\{{")
+    array = F.when(F.col("is_last"), F.when(closes, "[]")).when(continues, F.concat(F.lit("["), rest, F.lit("]")))
+    return parts.select("file_id", "n_before", "raw_text", array.alias("array_text"))
 
 
 def _objects(*field_names: str) -> Column:
-    elements = parse_whole(F.col("raw_text"), ArrayType(text_fields(*field_names)))
+    elements = parse_whole(F.col("array_text"), ArrayType(text_fields(*field_names)))
     return F.get(F.filter(F.array(elements), lambda array: F.forall(array, lambda it: it.isNotNull())), 0)
 
 
+def _parsed_parts(files: DataFrame, elements: Column) -> DataFrame:
+    """Each part with its ``elements``, which are null throughout a file of which any part is broken."""
+    if "array_text" not in files.columns:
+        whole = files.withColumns({"n_before": F.lit(0), "array_text": F.col("raw_text")})
+        return whole.withColumn("elements", elements)
+    parsed = materialize(files.withColumn("elements", elements).drop("array_text"))
+    broken = parsed.where(F.col("elements").isNull()).select("file_id", F.lit(True).alias("is_broken")).distinct()
+    marked = lookup(parsed, materialize(broken), "file_id", "left")
+    return marked.withColumn("elements", F.when(F.col("is_broken").isNull(), F.col("elements")))
+
+
 def _explode(files: DataFrame, elements: Column, *columns: Column | str) -> DataFrame:
     is_corrupt = F.col("elements").isNull()
     placeholder = F.array(F.get("elements", 0))
     return (
-        files.select("file_id", "raw_text", elements.alias("elements"))
+        _parsed_parts(files, elements)
         .withColumns({"is_corrupt": is_corrupt, "raw_text": F.when(is_corrupt, F.col("raw_text"))})
         .select("*", F.posexplode(F.coalesce("elements", placeholder)).alias("position", "element"))
         .select(
             "file_id",
-            F.when(F.col("is_corrupt"), 0).otherwise(F.col("position") + 1).alias("element_no"),
+            (F.col("n_before") + F.when(F.col("is_corrupt"), 0).otherwise(F.col("position") + 1)).alias("element_no"),
             "is_corrupt",
             "raw_text",
             *columns,
@@ -40,7 +86,7 @@ def _explode(files: DataFrame, elements: Column, *columns: Column | str) -> Data
 def parse_log_files(files: DataFrame) -> DataFrame:
     """Elements with the request-log columns. The id must be a JSON integer; a numeric response becomes text."""
     texts = _objects("timestamp", "request", "response")
-    ids = F.coalesce(F.from_json("raw_text", "array<struct<id: bigint>>", RELAXED)["id"], F.array())
+    ids = F.coalesce(F.from_json("array_text", "array<struct<id: bigint>>", RELAXED)["id"], F.array())
     return _explode(
         files,
         F.zip_with(texts, ids, lambda record, number: record.withField("id", number)),

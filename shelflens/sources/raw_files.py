@@ -1,33 +1,48 @@
-"""Text files as tables of raw lines or whole files, which is the form that the loaders take.
+"""Text files as tables of raw lines, which is the form that the loaders take.
 
-A path may be a file, a folder of any number of files, or a pattern. Spark skips marker and checksum files,
-whose names start with ``_`` or ``.``.
+A path may be a file, a folder of any number of files, or a pattern. Spark skips empty files, and marker and
+checksum files, whose names start with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.ranking import number_rows
+from shelflens.operators.joins import lookup
+from shelflens.workspace import materialize
 
 
-def _in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by position in the file."""
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(scan.withColumn("_position", position), ["_position"], name).select(name, *scan.columns)
+def sums_before(sizes: DataFrame, order: Sequence[str], **sums: str) -> DataFrame:
+    """Add sums over the earlier rows to a table with one row per file or split of a scan.
 
+    Spark keeps the list of these in one place anyway, so their sizes can be added up there.
+    """
+    table = sizes.toArrow().sort_by([(name, "ascending") for name in order])
+    for name, source in sums.items():
+        table = table.append_column(name, pc.subtract(pc.cumulative_sum(table[source]), table[source]))
+    return sizes.sparkSession.createDataFrame(table)
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``(file_name, raw_text)`` for every line. By default a line ends at a line feed, a carriage return or both."""
-    return spark.read.text(path, lineSep=line_end).select("_metadata.file_name", F.col("value").alias("raw_text"))
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, raw_text)`` for every line. A line ends at a line feed, a carriage return or both."""
+    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("raw_text"))
 
-def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``(line_id, file_name, raw_text)`` for every line."""
-    return _in_file_order(read_lines(spark, path, line_end), "line_id")
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, file_name, raw_text)`` for every line, numbered from 1 through all files in the order of their paths.
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, raw_text)`` for every file. Each file becomes one value, so this suits many small files."""
-    return _in_file_order(spark.read.text(path, wholetext=True), "file_id").withColumnRenamed("value", "raw_text")
+    The name is the whole path. The numbers come from the line counts of the splits, without sorting any text.
+    """
+    lines = materialize(
+        spark.read.text(path)
+        .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+        .toDF("file_name", "split", "serial", "raw_text")
+    )
+    split = ["file_name", "split"]
+    sizes = lines.groupBy(*split).agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
+    line_id = (F.col("n_before") + F.col("serial") - F.col("first") + 1).alias("line_id")
+    return lookup(lines, sums_before(sizes, split, n_before="n_lines"), split).select(line_id, "file_name", "raw_text")

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.delimited import CSV_FIELD, csv_fields
-from shelflens.functions.text import matches
-from shelflens.operators.joins import lookup
-from shelflens.operators.ranking import running_totals
-from shelflens.operators.stitching import stitch_lines
+from shelflens.functions.delimited import csv_fields
 from shelflens.schemas import REVIEWS
-from shelflens.sources.raw_files import read_numbered_lines
-from shelflens.workspace import materialize
+from shelflens.sources.splitting import Scan, Syntax, split_files
+
+# Only a quote at the start of a field opens a text. Stray text after the closing quote spoils just its own record.
+_FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\n]*+'
+_RECORD = re.compile(rb"%b(?:,%b)*+(\n|\Z)" % (_FIELD, _FIELD))
+
 
-# A line that is unmistakably a whole review: ten fields with numbers for the id, the rating and the time.
-_WHOLE_REVIEW = rf'("?)\d+\1,(?:{CSV_FIELD},){{2}}\1\d+\1,(?:{CSV_FIELD},){{5}}\1\d+\1\r?'
+def _record_ends(text: bytes) -> Scan:
+    ends = [0]
+    while (record := _RECORD.match(text, ends[-1])) and record[1]:
+        ends.append(record.end())
+    return [(end, 0) for end in ends[1:]], b"" if record else b'"', 0
 
 
 def split_records(records: DataFrame) -> DataFrame:
@@ -25,30 +30,12 @@ def split_records(records: DataFrame) -> DataFrame:
     return split.withColumn("fields", F.when(F.size(fields) == len(REVIEWS), fields))
 
 
-def _other_records(lines: DataFrame) -> DataFrame:
-    """The records between whole-review lines. A line starts one if an even number of quotes precede it there."""
-    text, whole = F.col("raw_text"), F.col("whole")
-    marks = (
-        lines.withColumn("whole", matches(text, _WHOLE_REVIEW).cast("int"))
-        .withColumn("raw_text", F.when(whole == 0, text))
-        .withColumn("quotes", F.zeroifnull(F.regexp_count(text, F.lit('"'))))
-    )
-    counted = running_totals(marks, "file_name", "line_id", {"stretch": "whole", "quotes_so_far": "quotes"})
-    others = materialize(counted.where(whole == 0).withColumn("before", F.col("quotes_so_far") - F.col("quotes")))
-    stretch = ["file_name", "stretch"]
-    opens = ((F.col("before") - F.col("base")) % 2 == 0).cast("int")
-    opened = lookup(others, others.groupBy(*stretch).agg(F.min("before").alias("base")), stretch)
-    return stitch_lines(running_totals(opened.withColumn("opens", opens), "file_name", "line_id", {"record": "opens"}))
-
-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read dump files of any size in parallel; a record's id is the number of its first line.
 
-    Spark's own reader needs one task per file when fields hold line breaks. Here quotes are counted across splits
-    instead. Counting starts afresh at each line that is a whole review, so an unclosed quote spoils nothing
-    beyond it. The price is that a text which quotes such a line verbatim is cut there.
+    Spark's own reader needs one task per file when fields hold line breaks. The records here are those that reading
+    each file from its start would give, so an unclosed quote makes one malformed record of all up to the next quote.
     """
-    lines = read_numbered_lines(spark, path, line_end="\n")
-    records = lines.where(matches(F.col("raw_text"), _WHOLE_REVIEW)).unionByName(_other_records(lines))
-    without_line_end = F.regexp_replace("raw_text", r"\r\z", "").alias("raw_text")
+    records = split_files(spark, path, Syntax("\n", '"', _record_ends)).where(F.col("raw_text") != "")
+    without_line_end = F.regexp_replace("raw_text", r"\r?\n?\z", "").alias("raw_text")
     return split_records(records.select(F.col("line_id").alias("record_id"), without_line_end))
