@@ -31,12 +31,12 @@ class TermIndex:
 
     def build(self, reviews: DataFrame) -> None:
         """Fill the empty index from the review table."""
-        self._store(reviews, INITIAL)
+        self.add_unseen(reviews, INITIAL)
 
     def add(self, reviews: DataFrame, batch: str) -> DataFrame:
         """Count in those of the reviews, one per id, that aren't included yet, and return their ids."""
         offered = materialize(reviews.select("id", "asin", "review_text"))
-        self._store(not_matching(offered, stored_keys(offered, self.table.read_unmerged(), "id"), "id"), batch)
+        self.add_unseen(not_matching(offered, stored_keys(offered, self.table.read_unmerged(), "id"), "id"), batch)
         return self.table.read_batch(batch).select("id").dropna()
 
     def add_submissions(self, submissions: DataFrame, books: DataFrame, batch: str) -> DataFrame:
@@ -49,7 +49,8 @@ class TermIndex:
         counts = self.table.read().where(F.col("word").isNotNull()).drop("id")
         return tfidf.score_terms(counts).select("asin", "word", "word_count", "tfidf")
 
-    def _store(self, reviews: DataFrame, batch: str) -> None:
+    def add_unseen(self, reviews: DataFrame, batch: str) -> None:
+        """Count in reviews that are known not to be included yet, without reading the index."""
         if not self.table.has(batch):
             counts = tfidf.sized_counts(reviews)
             self.table.append(counts.unionByName(reviews.select("id"), allowMissingColumns=True), batch)

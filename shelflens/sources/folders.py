@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -34,15 +34,34 @@ def folder_size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
-    """The names in a folder that match a glob pattern, from last to first; none if the folder is missing.
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, and not a file or a pattern."""
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
 
-    Names are fetched from the JVM only as they are asked for, so looking at the last few of many is cheap.
+class Listing(Sequence):
+    """The sorted names in a folder that match a glob pattern; none if the folder is missing.
+
+    Names are fetched from the JVM only as they are asked for, so looking at a few of many is cheap.
     """
-    system, location = locate(spark, f"{folder}/{pattern}")
-    entries = system.globStatus(location) or []
-    for position in reversed(range(len(entries))):
-        yield entries[position].getPath().getName()
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*") -> None:
+        system, location = locate(spark, f"{folder}/{pattern}")
+        self._entries = system.globStatus(location) or []
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def __getitem__(self, position: int) -> str:
+        return self._entries[position].getPath().getName()
+
+
+def start_marked_folder(spark: SparkSession, folder: str, marker: str) -> None:
+    """Make a new folder that holds just an empty marker file."""
+    require_absent(spark, folder)
+    system, location = locate(spark, f"{folder}/{marker}")
+    system.create(location, False).close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -72,7 +91,7 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
 
     An attempt that stopped half way stays where it is and is never used.
     """
-    for name in children(spark, folder):
+    for name in Listing(spark, folder):
         if is_complete(spark, f"{folder}/{name}"):
             return f"{folder}/{name}"
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"

@@ -6,8 +6,10 @@ Nothing is renamed, overwritten or deleted, so this holds on object stores too.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelflens.operators.joins import matching, not_matching, stored_keys
+from shelflens.operators.joins import matching, not_matching
 from shelflens.operators.ranking import first_per_key
 from shelflens.sources import folders
 from shelflens.workspace import scratch_path
@@ -29,6 +31,8 @@ _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _FOLDER_NAME = re.compile(rf"{_COMMIT}=(\d+)_[0-9a-f]+_(.*)")
 # A commit without a batch name holds the whole table, so that readers need none of the earlier ones.
 _WHOLE_TABLE = ""
+# A commit named by this and a number stands for all commits from that number up to itself.
+_SINCE = ".since"
 
 
 @dataclass(frozen=True)
@@ -83,27 +87,37 @@ class StoredTable:
         if not self.has(batch):
             self._write(rows, batch)
 
-    def append_new(self, rows: DataFrame, key: str, batch: str) -> DataFrame:
-        """Append one row for each key that the table lacks, and return those rows."""
-        unique = self._columns(rows).dropDuplicates([key])
-        self.append(not_matching(unique, stored_keys(rows, self.read(), key), key), batch)
-        return self.read_batch(batch)
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new ones are complete."""
         self._write(rows, _WHOLE_TABLE)
 
     def compact(self, max_commits: int = 1) -> None:
-        """Rewrite the table as one commit if reading it takes more than ``max_commits``."""
-        live = self._live()
-        if len(live) > max_commits:
-            self.replace(self._merged(live))
+        """Merge the newest commits into one if reading the table takes more than ``max_commits``.
 
-    def _attempts(self, batch_pattern: str = "*") -> Iterator[_Commit]:
-        """Finished and unfinished commits, newest first."""
-        for name in folders.children(self.spark, self.path, f"{_COMMIT}=*_{batch_pattern}"):
-            if parts := _FOLDER_NAME.fullmatch(name):
-                yield _Commit(int(parts[1]), parts[2], f"{self.path}/{name}")
+        An older commit joins in only if it is no larger than twice the newer ones together. A large base is thus
+        left alone, and a row is rewritten only a logarithmic number of times.
+        """
+        live = self._live()
+        if len(live) <= max_commits:
+            return
+        sizes = [folders.folder_size(self.spark, commit.path) for commit in live]
+        n_merged = len(live) - max_commits // 2
+        while n_merged < len(live) and sizes[n_merged] <= 2 * sum(sizes[:n_merged]):
+            n_merged += 1
+        name = f"{_SINCE}{live[n_merged].number + 1}" if n_merged < len(live) else _WHOLE_TABLE
+        self._write(self._merged(live[:n_merged]), name)
+
+    def _attempts(self, batch_pattern: str = "*", below: Callable[[], float] = lambda: math.inf) -> Iterator[_Commit]:
+        """Finished and unfinished commits, newest first. Those not numbered ``below()`` by then are jumped over."""
+        names = folders.Listing(self.spark, self.path, f"{_COMMIT}=*_{batch_pattern}")
+        position = len(names)
+        while position:
+            position -= 1
+            parts = _FOLDER_NAME.fullmatch(names[position])
+            if parts and int(parts[1]) >= below():
+                position = bisect_left(names, f"{_COMMIT}={below():010d}", hi=position)
+            elif parts:
+                yield _Commit(int(parts[1]), parts[2], f"{self.path}/{parts[0]}")
 
     def _commit_of(self, batch: str) -> _Commit | None:
         if not _BATCH_NAME.fullmatch(batch):
@@ -113,12 +127,14 @@ class StoredTable:
 
     def _live(self, before: str | None = None) -> list[_Commit]:
         end = self._commit_of(before) if before else None
-        live = []
-        for attempt in self._attempts():
-            if (end is None or attempt.number < end.number) and folders.is_complete(self.spark, attempt.path):
+        live, below = [], end.number if end else math.inf
+        for attempt in self._attempts(below=lambda: below):
+            if folders.is_complete(self.spark, attempt.path):
                 live.append(attempt)
                 if attempt.batch == _WHOLE_TABLE:
                     break
+                if attempt.batch.startswith(_SINCE):
+                    below = int(attempt.batch.removeprefix(_SINCE))
         return live
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.analytics import correlation
 from shelflens.functions.aggregates import latest, total
+from shelflens.operators.joins import matching
 from shelflens.sources.store import Store, TableSpec
 from shelflens.streaming import runner
 
@@ -16,6 +19,12 @@ BOOK_RATINGS = TableSpec(
 )
 REVIEW_LENGTHS = TableSpec("review_lengths", "asin string, n_reviews bigint, avg_length double", key=("asin",))
 COEFFICIENT = TableSpec("price_length_correlation", "n_reviews bigint, n_points bigint, r double")
+# The sums over all points. ``turnover`` adds up every squared length that was ever added or taken back.
+_SUMS = ("n_reviews", "n_points", "x", "y", "xy", "xx", "yy", "turnover")
+MOMENTS = TableSpec("price_length_moments", ", ".join(f"{name} double" for name in _SUMS))
+
+# Below this share of the sum of squares, a spread has lost too many digits to be taken from the running sums.
+_MIN_SPREAD = 1e-5
 
 
 class BookRatings(runner.StreamJob):
@@ -42,7 +51,11 @@ class BookRatings(runner.StreamJob):
 
 
 class PriceLengthCorrelation(runner.StreamJob):
-    """The correlation of price and average review length, against a static catalogue."""
+    """The correlation of price and average review length, against a static catalogue.
+
+    A batch takes the old points of the books that it changes out of running sums, and puts their new points in. The
+    whole catalogue is joined only when prices or lengths hardly vary, where such sums can't be trusted.
+    """
 
     streams = ("reviews",)
     static = ("books",)
@@ -51,6 +64,7 @@ class PriceLengthCorrelation(runner.StreamJob):
         super().__init__(store)
         self.books = books
         self.lengths = store.table(REVIEW_LENGTHS)
+        self.moments = store.table(MOMENTS)
         self.published = store.table(COEFFICIENT)
 
     def start(self, reviews: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
@@ -64,7 +78,27 @@ class PriceLengthCorrelation(runner.StreamJob):
 
     def _take(self, changed: DataFrame, batch: str) -> None:
         runner.upsert(self.lengths, changed, batch)
-        self.published.replace(self._coefficient())
+        new = self.lengths.read_batch(batch).withColumn("key", F.struct("asin"))
+        old = matching(self.lengths.read(before=batch).withColumn("key", F.struct("asin")), new, "key")
+        signed = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+        self.moments.append(self._change_in_sums(signed), batch)
+        self.moments.compact(runner.MAX_COMMITS)
+        self.published.replace(self._from_sums() or self._coefficient())
+
+    def _change_in_sums(self, lengths: DataFrame) -> DataFrame:
+        sign, x, y = F.col("sign"), F.col("price"), F.col("avg_length")
+        points = correlation.join_lengths(matching(self.books, lengths, "asin"), lengths)
+        signed = [total(sign * term) for term in (1, x, y, x * y, x * x, y * y)]
+        sums = points.agg(*signed, total(y * y)).toDF(*_SUMS[1:])
+        return sums.withColumn("n_reviews", lengths.agg(total(sign * F.col("n_reviews"))).scalar())
+
+    def _from_sums(self) -> DataFrame | None:
+        n_reviews, n, x, y, xy, xx, yy, turnover = self.moments.read().agg(*map(total, _SUMS)).first()
+        spread_x, spread_y = n * xx - x * x, n * yy - y * y
+        if not (spread_x > _MIN_SPREAD * n * xx and spread_y > _MIN_SPREAD * n * turnover):
+            return None
+        r = max(-1.0, min(1.0, (n * xy - x * y) / math.sqrt(spread_x * spread_y)))
+        return self.store.spark.range(1).select(*map(F.lit, (n_reviews, n, r))).toDF("n_reviews", "n_points", "r")
 
     def _coefficient(self) -> DataFrame:
         lengths = self.lengths.read()

@@ -1,7 +1,8 @@
 """Jobs on the streams of submitted reviews and books.
 
 Submissions can be delivered again at any time. These jobs recognise copies against their stored tables and not
-with a streaming ``dropDuplicates``, which would send every copy of a flood to the same task.
+with a streaming ``dropDuplicates``, which would send every copy of a flood to the same task. Copies have the same
+``received_at``, so a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from shelflens.jobs.tables import quarantine
 from shelflens.jobs.term_index import TermIndex
 from shelflens.operators.admission import DUPLICATE
 from shelflens.operators.as_of import events_between
-from shelflens.operators.joins import lookup
+from shelflens.operators.joins import lookup, matching
 from shelflens.operators.ranking import first_per_key
 from shelflens.operators.sessions import merge_spans
 from shelflens.sources.store import Store, TableSpec
 from shelflens.streaming import runner
+from shelflens.streaming.daily_tables import Arrivals, days_around
+from shelflens.workspace import materialize
 
 NEW_REVIEWS = TableSpec(
     "new_reviews",
@@ -37,7 +40,12 @@ EARLY_REVIEWS = TableSpec(
     "submission_id bigint, asin string, n_reviews bigint, first_review_at timestamp",
     key=("submission_id",),
 )
-_ARRIVAL = "submission_id bigint, asin string, received_at timestamp"
+
+
+def _first_deliveries(submissions: DataFrame, seen: Arrivals, batch: str) -> DataFrame:
+    """One row for each submission that no earlier batch held."""
+    offered = materialize(submissions)
+    return matching(offered, seen.admit(offered, batch), "submission_id").dropDuplicates(["submission_id"])
 
 
 class NewReviews(runner.StreamJob):
@@ -50,6 +58,7 @@ class NewReviews(runner.StreamJob):
         super().__init__(store)
         self.reviews = reviews
         self.books = books
+        self.seen = Arrivals(store, "new_reviews_seen")
         self.accepted = store.table(NEW_REVIEWS)
 
     def start(self, submissions: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
@@ -61,7 +70,8 @@ class NewReviews(runner.StreamJob):
         return self.accepted.read()
 
     def _take(self, submissions: DataFrame, batch: str) -> None:
-        judged, status = judge_reviews(submissions, self.reviews, self.books), F.col("status")
+        new = _first_deliveries(submissions, self.seen, batch)
+        judged, status = judge_reviews(new, self.reviews, self.books), F.col("status")
         quarantine(self.store, NEW_REVIEWS.name, judged.where(~status.isin(ADDED, DUPLICATE)), "submission_id", batch)
         self.accepted.append(judged.where(status == ADDED), batch)
         self.accepted.compact(runner.MAX_COMMITS)
@@ -74,11 +84,12 @@ class LiveScores(runner.StreamJob):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
+        self.seen = Arrivals(store, "live_scores_seen")
         self.index = TermIndex(store, "live_scores")
 
     def start(self, submissions: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
         """Count the words of each submission once."""
-        texts = submissions.select(F.col("submission_id").alias("id"), "asin", "review_text")
+        texts = submissions.select("submission_id", "received_at", "asin", "review_text")
         return [runner.start(texts, self.store, "live_scores", self._take, interval)]
 
     def current(self) -> DataFrame:
@@ -86,7 +97,8 @@ class LiveScores(runner.StreamJob):
         return self.index.scores()
 
     def _take(self, texts: DataFrame, batch: str) -> None:
-        self.index.add(texts.dropDuplicates(["id"]), batch)
+        new = materialize(_first_deliveries(texts, self.seen, batch))
+        self.index.add_unseen(new.withColumnRenamed("submission_id", "id"), batch)
         self.index.table.compact(runner.MAX_COMMITS)
 
 
@@ -99,15 +111,14 @@ class ReviewerSessions(runner.StreamJob):
     def __init__(self, store: Store, gap_seconds: int = 30 * MINUTE) -> None:
         super().__init__(store)
         self.gap_seconds = gap_seconds
-        seen = "submission_id bigint, reviewer_id string, received_at timestamp, overall int"
         sums = ", ".join(f"{name} bigint" for name in self._SUMS)
         spans = f"reviewer_id string, started_at timestamp, ended_at timestamp, {sums}"
-        self.seen = store.table(TableSpec("reviewer_sessions/seen", seen))
+        self.seen = Arrivals(store, "reviewer_sessions/seen", "reviewer_id string", "overall int")
         self.sessions = store.table(TableSpec("reviewer_sessions/sessions", spans, ("reviewer_id",), self._merge))
 
     def start(self, submissions: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
         """Store each batch's new submissions as sessions, which merge with those of other batches."""
-        signed = submissions.select(*self.seen.schema.fieldNames()).dropna(subset="reviewer_id")
+        signed = submissions.select(*self.seen.columns).dropna(subset="reviewer_id")
         return [runner.start(signed, self.store, "reviewer_sessions", self._take, interval)]
 
     def current(self) -> DataFrame:
@@ -116,7 +127,7 @@ class ReviewerSessions(runner.StreamJob):
         return sessions.drop("rating_sum", "n_ratings")
 
     def _take(self, submissions: DataFrame, batch: str) -> None:
-        moments = self.seen.append_new(submissions, "submission_id", batch).select(
+        moments = self.seen.admit(submissions, batch).select(
             "reviewer_id",
             F.col("received_at").alias("started_at"),
             F.col("received_at").alias("ended_at"),
@@ -125,8 +136,7 @@ class ReviewerSessions(runner.StreamJob):
             F.col("overall").alias("rating_sum"),
         )
         self.sessions.append(self._merge(moments), batch)
-        for table in (self.seen, self.sessions):
-            table.compact(runner.MAX_COMMITS)
+        self.sessions.compact(runner.MAX_COMMITS)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         return merge_spans(spans, "reviewer_id", self.gap_seconds, self._SUMS)
@@ -144,13 +154,13 @@ class EarlyReviews(runner.StreamJob):
     def __init__(self, store: Store, period: timedelta = timedelta(hours=24)) -> None:
         super().__init__(store)
         self.period = period
-        self.books = store.table(TableSpec("early_reviews/books", _ARRIVAL))
-        self.reviews = store.table(TableSpec("early_reviews/reviews", _ARRIVAL))
+        self.books = Arrivals(store, "early_reviews/books", "asin string")
+        self.reviews = Arrivals(store, "early_reviews/reviews", "asin string")
         self.matches = store.table(EARLY_REVIEWS)
 
     def start(self, books: DataFrame, reviews: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
         """Follow the streams of book submissions and review submissions."""
-        columns = self.books.schema.fieldNames()
+        columns = self.books.columns
         both = books.select(*columns, F.lit(True).alias("is_book")).union(reviews.select(*columns, F.lit(False)))
         return [runner.start(both, self.store, "early_reviews", self._take, interval)]
 
@@ -159,18 +169,17 @@ class EarlyReviews(runner.StreamJob):
         return self.matches.read()
 
     def _take(self, arrivals: DataFrame, batch: str) -> None:
-        new_books = self.books.append_new(arrivals.where("is_book"), "submission_id", batch)
-        new_reviews = self.reviews.append_new(arrivals.where("NOT is_book"), "submission_id", batch)
+        new_books = self.books.admit(arrivals.where("is_book"), batch)
+        new = new_books.union(self.reviews.admit(arrivals.where("NOT is_book"), batch))
 
         at, period = F.unix_micros("received_at"), self.period // timedelta(microseconds=1)
-        touched = new_books.union(new_reviews).groupBy("asin").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-        reaches_back = at >= F.col("first") - period
-        old_books = lookup(self.books.read(before=batch), touched, "asin").where(reaches_back & (at <= F.col("last")))
-        reviews = lookup(self.reviews.read(), touched, "asin").where(reaches_back & (at <= F.col("last") + period))
+        touched = new.groupBy("asin").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        days, reaches_back = days_around(new, "received_at", self.period), at >= F.col("first") - period
+        books = lookup(self.books.read(days), touched, "asin").where(reaches_back & (at <= F.col("last")))
+        reviews = lookup(self.reviews.read(days), touched, "asin").where(reaches_back & (at <= F.col("last") + period))
 
-        books, received_at = new_books.union(old_books.select(*new_books.columns)), F.col("received_at")
+        books, received_at = books.select(*new.columns).union(new_books.where("asin IS NULL")), F.col("received_at")
         counted = events_between(books, received_at, F.timestamp_micros(at + period), reviews, received_at, "asin")
         renamed = counted.withColumnsRenamed({"n_events": "n_reviews", "first_event_at": "first_review_at"})
         self.matches.append(renamed, batch)
-        for table in (self.books, self.reviews, self.matches):
-            table.compact(runner.MAX_COMMITS)
+        self.matches.compact(runner.MAX_COMMITS)

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflens.analytics.traffic import book_views, with_time
 from shelflens.functions.requests import is_server_error
 from shelflens.jobs.tables import quarantine
+from shelflens.operators.joins import matching
 from shelflens.operators.ranking import top_k_per_group
 from shelflens.sources.store import Store, TableSpec
 from shelflens.streaming import runner
+from shelflens.streaming.daily_tables import by_day, day_of, days_around
 
 REQUEST_HEALTH = TableSpec(
     "request_health",
@@ -60,7 +62,8 @@ class TrendingBooks(runner.StreamJob):
     """The most viewed books of each sliding window.
 
     View counts only ever rise, so a window's leaders are always among its earlier leaders and the leaders of the
-    counts that just changed. Spark's state holds all counts, and the table only those leaders.
+    counts that just changed. The counts are stored by day and not in Spark's state, which would have to keep every
+    window for ever to admit late rows.
     """
 
     streams = ("request_logs",)
@@ -70,21 +73,27 @@ class TrendingBooks(runner.StreamJob):
         self.k = k
         self.window = window
         self.slide = slide
+        self.views = store.table(by_day("trending_views", "window_start timestamp", "asin string", "n_views bigint"))
         schema = "window_start timestamp, place int, asin string, n_views bigint"
         self.leaders = store.table(TableSpec("trending_books", schema, ("window_start",), self._merge))
 
     def start(self, logs: DataFrame, *, interval: str | None = None) -> list[StreamingQuery]:
         """Store the leaders of the windows that each batch changes."""
-        window_start = F.window("viewed_at", self.window, self.slide)["start"].alias("window_start")
-        counts = book_views(logs).groupBy(window_start, "asin").agg(F.count("*").alias("n_views"))
-        return [runner.start(counts, self.store, self.leaders.spec.name, self._take, interval)]
+        return [runner.start(book_views(logs), self.store, self.leaders.spec.name, self._take, interval)]
 
     def current(self) -> DataFrame:
         """Up to ``k`` rows per window with a view."""
         return self.leaders.read()
 
-    def _take(self, changed: DataFrame, batch: str) -> None:
-        runner.upsert(self.leaders, self._rank(changed), batch)
+    def _take(self, views: DataFrame, batch: str) -> None:
+        window_start, key = F.window("viewed_at", self.window, self.slide)["start"], ["window_start", "asin"]
+        counts = views.groupBy(window_start.alias("window_start"), "asin").agg(F.count("*").alias("n_views"))
+        self.views.append(counts.select("*", day_of("window_start")), batch)
+        added = self.views.read_batch(batch)
+        changed = matching(self.views.read().where(days_around(added, "window_start")), added, key)
+        self.leaders.append(self._rank(changed.groupBy(*key).agg(F.sum("n_views").alias("n_views"))), batch)
+        for table in (self.views, self.leaders):
+            table.compact(runner.MAX_COMMITS)
 
     def _rank(self, counts: DataFrame) -> DataFrame:
         return top_k_per_group(counts, "window_start", [F.desc("n_views"), "asin"], self.k)

@@ -58,6 +58,19 @@ def test_upserts_history_and_compaction(spark, store):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_compaction_leaves_a_large_base_alone(spark, store):
+    table = store.table(TableSpec("pairs", PAIRS, key=("key",)))
+    table.append(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"), "base")
+    base = set(table.read().inputFiles())
+    for n in range(7):
+        table.append(frame(spark, PAIRS, [(0, f"v{n}"), (-1 - n, "new")]), f"small{n}")
+        table.compact(max_commits=3)
+    files = set(table.read().inputFiles())
+    assert base < files and len({Path(file).parent for file in files}) <= 3
+    assert tuples_of(table.read().where("key <= 0"), "value") == 7 * [("new",)] + [("v6",)]
+    assert tuples_of(table.read(before="small4").where("key = 0"), "value") == [("v3",)]
+
+
 @pytest.mark.parametrize("batch", ["", "../up", "a b", "a=b"])
 def test_batch_name_must_be_safe_in_a_path(spark, store, batch):
     with pytest.raises(ValueError, match="batch name"):

@@ -1,6 +1,8 @@
 """Streaming results don't depend on arrival order, on the division into batches, or on stops."""
 
 import time
+from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -83,6 +85,42 @@ def test_unacceptable_submissions_are_set_aside(store, awkward_dir):
     assert set(reasons) == {("no_id",), ("unknown_book",), ("known_id",)}
 
 
+def test_redelivered_submission_is_set_aside_once(store, tmp_path):
+    copy = {"submission_id": 1, "received_at": datetime(2024, 3, 1, 23, 59, 59)}
+    for name in NewReviews.static:
+        write_rows(tmp_path / f"{name}.parquet", name, [])
+    for part in range(2):
+        write_rows(tmp_path / "review_submissions.parquet" / f"{part}.parquet", "review_submissions", [copy])
+    runner.follow(NewReviews, store, str(tmp_path), files_per_batch=1)
+    assert tuples_of(store.table(quarantine_of("new_reviews")).read_unmerged(), "source_id") == [(1,)]
+
+
+@pytest.mark.parametrize("kind", [LiveScores, ReviewerSessions, EarlyReviews, TrendingBooks])
+def test_batch_does_not_read_the_days_it_does_not_touch(store, tmp_path, kind):
+    for day in (1, 20):
+        at = datetime(2024, 3, day, 12)
+        row = {"submission_id": day, "received_at": at, "logged_at": str(at), "request": "GET /book/B1"}
+        row |= {"asin": "B1", "reviewer_id": "R1", "review_text": f"day{day}"}
+        for name in kind.streams:
+            write_rows(tmp_path / "arrivals" / f"{name}.parquet" / f"{day}.parquet", name, [row])
+        # Made-up damage: reading any earlier day would now fail the job.
+        earlier = list(Path(store.root).rglob("epoch_day=*/*.parquet"))
+        for file in earlier:
+            file.write_text("not Parquet")
+        job = runner.follow(kind, store, str(tmp_path / "arrivals"))
+    assert earlier and job.current().count() == (8 if kind is TrendingBooks else 2)
+    assert not list(Path(store.root).glob("checkpoints/*/state"))
+
+
+def test_coefficient_turns_null_when_lengths_become_equal(store, tmp_path):
+    write_rows(tmp_path / "books.parquet", "books", [{"asin": "A", "price": 1.1}, {"asin": "B", "price": 2.3}])
+    batches = [[("A", "x"), ("B", "x"), ("B", "x x"), ("B", "x")], [("A", "x"), ("A", "x x")]]
+    for part, (texts, r) in enumerate(zip(batches, [pytest.approx(1), None])):
+        rows = [{"asin": asin, "review_text": text} for asin, text in texts]
+        write_rows(tmp_path / "reviews.parquet" / f"{part}.parquet", "reviews", rows)
+        assert tuples_of(runner.follow(PriceLengthCorrelation, store, str(tmp_path)).current(), "r") == [(r,)]
+
+
 def test_job_with_an_interval_keeps_taking_new_files(spark, store, deliver, awkward_dir):
     job = BookRatings(store)
     (query,) = job.start(stream_table(spark, deliver(BookRatings, 0), "reviews"), interval="100 milliseconds")

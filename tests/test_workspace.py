@@ -29,6 +29,17 @@ def test_temporary_scratch_removes_only_what_the_block_made(spark, shared):
     assert [path.exists() for path in (shared / "not-ours", before, within)] == [True, True, False]
 
 
+def test_distilling_keeps_only_the_result(spark):
+    steps = []
+
+    def build():
+        steps.append(workspace.materialize(spark.range(4)))
+        return steps[0].where("id > 1")
+
+    assert workspace.distill(spark, build).count() == 2
+    assert not _file_of(steps[0]).exists()
+
+
 def test_iteration_keeps_only_its_latest_state(spark):
     state = workspace.IterationState()
     first, _ = state.advance(spark.range(4), F.count("*"))
