@@ -38,10 +38,10 @@ def priced_books(books: DataFrame) -> DataFrame:
     return books.withColumn("price", _point_price()).dropna(subset=["asin", "price"])
 
 
-def average_lengths(reviews: DataFrame) -> DataFrame:
-    """``(asin, n_reviews, avg_length)``."""
+def average_lengths(reviews: DataFrame, *more: Column) -> DataFrame:
+    """``(asin, n_reviews, avg_length)``, and any ``more`` aggregates of each book's reviews."""
     return reviews.groupBy("asin").agg(
-        F.count("*").alias("n_reviews"), F.avg(review_length("review_text")).alias("avg_length")
+        F.count("*").alias("n_reviews"), F.avg(review_length("review_text")).alias("avg_length"), *more
     )
 
 

@@ -28,9 +28,14 @@ def word_counts(reviews: DataFrame) -> DataFrame:
     return tfidf.tokens(reviews).groupBy("word").agg(F.count("*").alias("word_count"))
 
 
-def book_scores(reviews: DataFrame) -> DataFrame:
-    """The TF-IDF of every word for every book, with all reviews of a book pooled into one document."""
-    return tfidf.score_terms(tfidf.sized_counts(reviews)).select(*SCORES.fieldNames())
+def book_scores(reviews: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The TF-IDF of every word for every book, with all reviews of a book pooled into one document.
+
+    ``sizes`` is a stored table of each asin's :func:`tfidf.text_bytes`, if the caller has one.
+    """
+    sizes = materialize(reviews.groupBy("asin").agg(tfidf.text_bytes())) if sizes is None else sizes
+    scores = tfidf.score_terms(tfidf.sized_counts(reviews, sizes=sizes), size=sizes.agg(F.count("bytes")))
+    return scores.select(*SCORES.fieldNames())
 
 
 def review_scores(reviews: DataFrame) -> DataFrame:
@@ -83,10 +88,7 @@ def genre_keywords(books: DataFrame, reviews: DataFrame, k: int = 25) -> DataFra
 
 
 def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
-    """The pairs of books whose TF-IDF vectors have at least the given cosine.
-
-    All pairs are found unless the corpus is too large for an exact search; then a few may be missed.
-    """
+    """The pairs of books whose TF-IDF vectors have at least the given cosine. None is missed."""
     scores = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "tfidf", "doc_freq")
     vectors = scores.toDF("item", "feature", "weight", "doc_freq")
     return similar_pairs(vectors, min_cosine).toDF("asin_a", "asin_b", "cosine")

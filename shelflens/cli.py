@@ -46,6 +46,7 @@ _OPTIONS = {
     "reviews": {"required": True, "help": "file or folder of reviews"},
     "books": {"required": True, "help": "file or folder of books"},
     "reviews-format": {"choices": inputs.REVIEW_FORMATS, "default": "tsv"},
+    "quarantine": {"help": "new folder for the records of a plain export that can't be mended"},
     "books-format": {"choices": inputs.BOOK_FORMATS, "default": "json"},
     "compression": {"default": "none", "help": "a codec such as gzip"},
     "set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
@@ -87,7 +88,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _tfidf(spark: SparkSession, args: Arguments) -> None:
     """Write the TF-IDF of every word for every book as comma-separated files."""
-    texts = inputs.read_reviews(spark, args.reviews, args.reviews_format)
+    texts = inputs.read_reviews(spark, args.reviews, args.reviews_format, args.quarantine)
     analysis.deliver_scores(texts, args.output, args.compression)
 
 
@@ -95,14 +96,14 @@ def _correlation(spark: SparkSession, args: Arguments) -> None:
     """Report the correlation of price and average review length."""
     points = correlation.points(
         inputs.read_books(spark, args.books, args.books_format),
-        inputs.read_reviews(spark, args.reviews, args.reviews_format),
+        inputs.read_reviews(spark, args.reviews, args.reviews_format, args.quarantine),
     )
     correlation.summarize(points).show(truncate=False, vertical=True)
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> None:
     """Deliver compressed scores from a file snapshot, then report the correlation."""
-    report = analysis.run_analytics(spark, args.reviews, args.books, args.output, args.reviews_format)
+    report = analysis.run_analytics(spark, args.reviews, args.books, args.output, args.reviews_format, args.quarantine)
     report.show(truncate=False, vertical=True)
 
 
@@ -173,9 +174,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="List the named queries.")
     command("query", _query, "data", "set", "save").add_argument("name", choices=named_queries(), metavar="NAME")
-    command("tfidf", _tfidf, "reviews", "reviews-format", "output", "compression")
-    command("correlation", _correlation, "reviews", "reviews-format", "books", "books-format")
-    command("analyze", _analyze, "reviews", "reviews-format", "books", "output")
+    command("tfidf", _tfidf, "reviews", "reviews-format", "quarantine", "output", "compression")
+    command("correlation", _correlation, "reviews", "reviews-format", "quarantine", "books", "books-format")
+    command("analyze", _analyze, "reviews", "reviews-format", "quarantine", "books", "output")
     command("load-export-analyze", _load_export_analyze, "reviews", "books", "store", "batch")
     for job in from_files.JOBS:
         name = job.__name__.replace("_", "-")

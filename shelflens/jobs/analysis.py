@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from shelflens import schemas
 from shelflens.analytics import correlation, words
 from shelflens.jobs import loading, tables
+from shelflens.operators import tfidf
 from shelflens.sources import book_json, folders, score_files, tsv
 from shelflens.sources.inputs import read_books, read_reviews
 from shelflens.sources.store import Store
-from shelflens.workspace import materialize_and_measure
+from shelflens.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -29,32 +30,47 @@ def export_tables(relational: Mapping[str, DataFrame], root: str) -> dict[str, s
     return exported
 
 
-def deliver_scores(reviews: DataFrame, output: str, compression: str = "none") -> DataFrame:
+def deliver_scores(
+    reviews: DataFrame, output: str, compression: str = "none", sizes: DataFrame | None = None
+) -> DataFrame:
     """Write the TF-IDF scores of all books to a new folder, and return them as read back from it."""
     spark = reviews.sparkSession
     folders.require_absent(spark, output)
-    score_files.write_scores(words.book_scores(reviews), output, compression)
+    score_files.write_scores(words.book_scores(reviews, sizes), output, compression)
     return score_files.read_scores(spark, output)
 
 
-def _report(delivered: DataFrame, books: DataFrame, reviews: DataFrame) -> DataFrame:
+def _per_book(reviews: DataFrame) -> DataFrame:
+    """What both analyses need to know of each book, from one scan."""
+    return materialize(correlation.average_lengths(reviews, tfidf.text_bytes()))
+
+
+def _report(delivered: DataFrame, books: DataFrame, lengths: DataFrame) -> DataFrame:
     receipt = delivered.agg(F.struct(F.count("*").alias("score_rows"), F.sum("tfidf").alias("tfidf_sum")))
-    summary = correlation.summarize(correlation.points(books, reviews)).withColumn("receipt", receipt.scalar())
+    summary = correlation.summarize(correlation.join_lengths(books, lengths)).withColumn("receipt", receipt.scalar())
     report, r = materialize_and_measure(summary.select("receipt.*", "n_points", "r"), F.max("r"))
     log.info("Correlation of price and average review length: %s", r)
     return report
 
 
 def run_analytics(
-    spark: SparkSession, reviews_path: str, books_path: str, output: str, reviews_format: str = "tsv"
+    spark: SparkSession,
+    reviews_path: str,
+    books_path: str,
+    output: str,
+    reviews_format: str = "tsv",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Run both analyses on a snapshot of tab-separated reviews and books as JSON lines.
 
     Delivers compressed scores to ``output``, which must not exist, and then reports one row: the number and sum
     of the delivered scores, and the correlation's ``n_points`` and ``r``.
     """
-    reviews, books = read_reviews(spark, reviews_path, reviews_format), read_books(spark, books_path, "json")
-    return _report(deliver_scores(reviews, output, DELIVERY_COMPRESSION), books, reviews)
+    folders.require_absent(spark, output)
+    books = read_books(spark, books_path, "json")
+    reviews = read_reviews(spark, reviews_path, reviews_format, quarantine)
+    per_book = _per_book(reviews)
+    return _report(deliver_scores(reviews, output, DELIVERY_COMPRESSION, per_book), books, per_book)
 
 
 def load_export_analyze(store: Store, review_records: DataFrame, book_lines: DataFrame, run: str) -> DataFrame:
@@ -83,8 +99,9 @@ def load_export_analyze(store: Store, review_records: DataFrame, book_lines: Dat
         spark, f"{folder}/books", lambda path: book_json.write_books(store.table(tables.BOOKS).read(), path)
     )
     reviews, books = tsv.read_tsv(spark, reviews_path, schemas.REVIEWS), book_json.read_books(spark, books_path)
+    per_book = _per_book(reviews)
     scores_path = folders.write_once(
-        spark, f"{folder}/scores", lambda path: deliver_scores(reviews, path, DELIVERY_COMPRESSION)
+        spark, f"{folder}/scores", lambda path: deliver_scores(reviews, path, DELIVERY_COMPRESSION, per_book)
     )
     log.info("Scores delivered to %s", scores_path)
-    return _report(score_files.read_scores(spark, scores_path), books, reviews).select(*tallies, "*")
+    return _report(score_files.read_scores(spark, scores_path), books, per_book).select(*tallies, "*")

@@ -74,17 +74,27 @@ def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> Data
     )
 
 
+def text_bytes(text: str = "review_text") -> Column:
+    """The aggregate ``bytes``: what pooling a document's texts would take; null if it has none."""
+    return F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES).alias("bytes")
+
+
 def sized_counts(
-    rows: DataFrame, document: str = "asin", text: str = "review_text", split: Tokenizer = words
+    rows: DataFrame,
+    document: str = "asin",
+    text: str = "review_text",
+    split: Tokenizer = words,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``(document, word, word_count, document_count)``, pooling all rows of a document.
 
     A document of up to :data:`POOLED_BYTES` is gathered into one row and counted there, so only its raw text is
     shuffled. Larger documents, such as a bestseller's reviews, are never gathered and go through aggregation.
+    A caller that has each document's :func:`text_bytes` already saves a scan by passing them as ``sizes``.
     """
     texts = rows.select(document, text).where(F.col(text).isNotNull())
-    sizes = texts.groupBy(document).agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES).alias("bytes"))
-    large, n_large = materialize_and_measure(sizes.where(F.col("bytes") > POOLED_BYTES), F.count("*"))
+    sizes = texts.groupBy(document).agg(text_bytes(text)) if sizes is None else sizes
+    large, n_large = materialize_and_measure(sizes.where(F.col("bytes") > POOLED_BYTES).select(document), F.count("*"))
 
     small = _by_document(texts, large, document, "left_anti") if n_large else texts
     pooled = small.repartition(document).groupBy(document).agg(F.collect_list(text).alias("texts"))
@@ -122,11 +132,14 @@ def with_idf(frequencies: DataFrame, size: DataFrame) -> DataFrame:
     return sized.withColumn("idf", F.ln(F.col("n_documents") / F.col("doc_freq")))
 
 
-def score_terms(counts: DataFrame, document: str = "asin") -> DataFrame:
-    """Score term counts that have ``document_count``, keeping every intermediate figure as a column."""
+def score_terms(counts: DataFrame, document: str = "asin", size: DataFrame | None = None) -> DataFrame:
+    """Score term counts that have ``document_count``, keeping every intermediate figure as a column.
+
+    ``size``, one row with the number of documents, saves finding that from the counts.
+    """
     stored, n_rows = materialize_and_measure(counts, F.count("*"))
     # The frequencies add up to n_rows, so at most BROADCAST_WORDS of them can reach this.
     is_common = (F.col("doc_freq") >= n_rows / BROADCAST_WORDS) & (F.octet_length("word") <= BROADCAST_WORD_BYTES)
     scored = lookup_hot_and_cold(stored.dropna(subset=document), document_frequencies(stored), "word", is_common)
-    scored = with_idf(with_term_frequency(scored), corpus_size(stored, document))
+    scored = with_idf(with_term_frequency(scored), corpus_size(stored, document) if size is None else size)
     return scored.withColumn("tfidf", F.col("term_frequency") * F.col("idf"))

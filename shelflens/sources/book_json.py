@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, MapType, StringType, StructField, StructType
 
 from shelflens.functions.names import quoted
 from shelflens.functions.relaxed_json import RELAXED, parse_whole, text_fields
@@ -15,8 +15,8 @@ from shelflens.sources import folders
 # Columns that a document names differently.
 FIELD_NAMES = {"oid": "_id", "im_url": "imUrl", "sales_rank": "salesRank"}
 _OBJECT_ID = text_fields("$oid")
-# The price is read as text, so that a quoted or unreadable one doesn't spoil its document.
-_FIELD_TYPES = {"oid": _OBJECT_ID, "price": StringType()}
+# Prices and ranks are read as text, so that a quoted or unreadable one spoils nothing else.
+_FIELD_TYPES = {"oid": _OBJECT_ID, "price": StringType(), "sales_rank": MapType(StringType(), StringType())}
 _DOCUMENT = StructType(
     [StructField(FIELD_NAMES.get(f.name, f.name), _FIELD_TYPES.get(f.name, f.dataType)) for f in BOOKS]
 )
@@ -34,7 +34,8 @@ def _from_text(text: Column, data_type: DataType) -> Column:
 
 
 def _book_columns(fields: dict[str, Column]) -> list[Column]:
-    values = {**fields, "_id": fields["_id"]["$oid"], "price": fields["price"].try_cast("double")}
+    ranks = F.transform_values(fields["salesRank"], lambda _, rank: rank.try_cast("bigint"))
+    values = {**fields, "_id": fields["_id"]["$oid"], "price": fields["price"].try_cast("double"), "salesRank": ranks}
     return [values[field.name].alias(column.name) for field, column in zip(_DOCUMENT, BOOKS)]
 
 
@@ -47,9 +48,15 @@ def write_books(books: DataFrame, folder: str) -> None:
 def read_books(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Read JSON lines as a book table, in which an unreadable price is null.
 
-    With ``infer_schema`` the files are scanned once more to find their fields, and fields outside the declared
-    schema are kept as further columns.
+    A folder must have been marked complete by its writer; name other files directly or by a pattern. A line that
+    isn't a JSON object is an error. With ``infer_schema`` the files are scanned once more to find their fields, and
+    fields outside the declared schema are kept as further columns.
     """
+    if folders.is_folder(spark, path):
+        folders.require_complete(spark, path)
+    lines = spark.read.text(path)
+    if broken := lines.where(F.col("value").rlike(r"\S") & F.json_object_keys("value").isNull()).first():
+        raise ValueError(f"{path} has a line that isn't a complete JSON object: {broken['value'][:200]}")
     if not infer_schema:
         documents = spark.read.schema(_DOCUMENT).json(path)
         return documents.select(*_book_columns({name: documents[name] for name in _DOCUMENT.fieldNames()}))

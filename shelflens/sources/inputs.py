@@ -2,33 +2,51 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.schemas import BOOKS, REVIEWS
-from shelflens.sources import book_json, tsv
+from shelflens.sources import book_json, folders, tsv
 from shelflens.sources.raw_files import read_numbered_lines
-from shelflens.sources.tsv_repair import repair_reviews
+from shelflens.sources.tsv_repair import LOST, repair_reviews
+from shelflens.workspace import materialize_and_measure
+
+log = logging.getLogger(__name__)
 
-REVIEW_FORMATS = ("parquet", "tsv", "plain-tsv", "torn-tsv")
+REVIEW_FORMATS = ("parquet", "tsv", "plain-tsv")
 BOOK_FORMATS = ("parquet", "json")
 
 
-def read_reviews(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def read_plain_export(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of all files of an unquoted export, with a ``status`` of intact, repaired or lost."""
+    return repair_reviews(read_numbered_lines(spark, path))
+
+
+def _mended_reviews(spark: SparkSession, path: str, quarantine: str | None) -> DataFrame:
+    is_lost = F.col("status") == LOST
+    records, n_lost = materialize_and_measure(read_plain_export(spark, path), F.count_if(is_lost))
+    if n_lost and not quarantine:
+        raise ValueError(f"{n_lost} records of {path} can't be mended; name a quarantine folder to go on without them")
+    if n_lost:
+        folders.new_folder_writer(records.where(is_lost).select("file_name", "line_id", "raw_text")).json(quarantine)
+        log.warning("%d records of %s can't be mended and were set aside in %s", n_lost, path, quarantine)
+    return records.where(~is_lost).select(*REVIEWS.fieldNames())
+
+
+def read_reviews(spark: SparkSession, path: str, file_format: str, quarantine: str | None = None) -> DataFrame:
     """The ten review columns.
 
-    ``tsv`` is this library's own export. An unquoted export is read either as ``plain-tsv``, in a single pass that
-    leaves out broken lines, or as ``torn-tsv``, which puts broken records together again.
+    ``tsv`` is this library's own export. ``plain-tsv`` is an unquoted export, whose torn records are put together
+    again. Those that can't be are written to the new folder ``quarantine``, and are an error without one.
     """
     if file_format == "parquet":
         return spark.read.schema(REVIEWS).parquet(path)
     if file_format == "tsv":
         return tsv.read_tsv(spark, path, REVIEWS)
     if file_format == "plain-tsv":
-        return tsv.read_plain_tsv(spark, path, REVIEWS).where(~F.col("is_corrupt")).select(*REVIEWS.fieldNames())
-    if file_format == "torn-tsv":
-        repaired = repair_reviews(read_numbered_lines(spark, path))
-        return repaired.where(F.col("status") != "lost").select(*REVIEWS.fieldNames())
+        return _mended_reviews(spark, path, quarantine)
     raise ValueError(f"Reviews come as one of {REVIEW_FORMATS}, not {file_format!r}")
 
 

@@ -2,7 +2,8 @@ r"""Headerless tab-separated files, in two dialects.
 
 The *escaped* dialect is what this library writes. Backslash, tab, line feed, carriage return and the byte order
 mark become ``\\``, ``\t``, ``\n``, ``\r`` and ``\z``, and null is ``\N``. Nothing is lost, and since a record is
-always one line, Spark can split a file of any size between tasks, which quoting would prevent.
+always one line, Spark can split a file of any size between tasks, which quoting would prevent. A marker
+file says that a folder is in this dialect, so that the backslashes of other exports are never taken for escapes.
 
 The *plain* dialect is what bulk export tools write by default: no quotes, no escapes and the text ``null``.
 A tab or line break inside a value breaks its record, so reading it flags such lines.
@@ -19,6 +20,7 @@ from shelflens.functions.text import replace_each
 from shelflens.sources import folders
 from shelflens.sources.raw_files import read_lines
 
+DIALECT_MARKER = "_ESCAPED_TSV"
 ESCAPED_NULL = r"\N"
 PLAIN_NULL = "null"
 
@@ -48,11 +50,14 @@ def _decode(text: Column, field: StructField) -> Column:
 def write_tsv(rows: DataFrame, folder: str) -> None:
     """Write a flat table in the escaped dialect to a new folder."""
     line = F.concat_ws("\t", *[_encode(rows[position], field) for position, field in enumerate(rows.schema)])
-    folders.new_folder_writer(rows.select(line)).text(folder)
+    folders.start_marked_folder(rows.sparkSession, folder, DIALECT_MARKER)
+    folders.new_folder_writer(rows.select(line)).mode("append").text(folder)
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a finished folder in the escaped dialect. A line of the wrong width is an error."""
+    if folders.exists(spark, folder) and not folders.exists(spark, f"{folder}/{DIALECT_MARKER}"):
+        raise ValueError(f"{folder} has no {DIALECT_MARKER} marker; read another tool's export as plain-tsv")
     folders.require_complete(spark, folder)
     pieces = F.col("pieces")
     complaint = F.raise_error(f"{folder} has a line that doesn't hold {len(schema)} tab-separated fields")

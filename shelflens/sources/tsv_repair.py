@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.delimited import typed_fields
 from shelflens.operators.ranking import running_totals
-from shelflens.operators.stitching import stitch_lines
 from shelflens.schemas import REVIEWS
 from shelflens.sources.tsv import PLAIN_NULL
 
+LOST = "lost"
+
 _FIELD = r"([^\t\n]*)"
 _NUMBER = rf"(-?\d+|{PLAIN_NULL})"
 # The two formats of review_time: MM d, yyyy and yyyy-MM-dd.
@@ -30,7 +31,17 @@ def _rejoin_broken(lines: DataFrame) -> DataFrame:
     marks = lines.withColumn("intact", _is_intact(text)).select(
         "file_name", "line_id", text.rlike(_START).cast("int").alias("opens"), F.when(~intact, text).alias("raw_text")
     )
-    return stitch_lines(running_totals(marks, "file_name", "line_id", {"record": "opens"}).dropna(subset="raw_text"))
+    # Empty lines around a record aren't part of it.
+    first_line = F.min(F.when(text != "", F.col("line_id")))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "raw_text")))["raw_text"], "\n")
+    return (
+        running_totals(marks, "file_name", "line_id", {"record": "opens"})
+        .dropna(subset="raw_text")
+        .groupBy("file_name", "record")
+        .agg(first_line.alias("line_id"), F.btrim(joined, F.lit("\n")).alias("raw_text"))
+        .dropna(subset="line_id")
+        .drop("record")
+    )
 
 
 def repair_records(lines: DataFrame) -> DataFrame:
@@ -43,12 +54,14 @@ def repair_records(lines: DataFrame) -> DataFrame:
     around_date = F.array(*[F.regexp_extract(text, _AROUND_DATE, group + 1) for group in range(len(REVIEWS))])
     fields = F.when(_is_intact(text), F.split(text, "\t")).when(text.rlike(_AROUND_DATE), around_date)
     rejoined = _rejoin_broken(lines).withColumn("fields", fields)
-    rejoined = rejoined.withColumn("status", F.when(F.col("fields").isNull(), "lost").otherwise("repaired"))
+    rejoined = rejoined.withColumn("status", F.when(F.col("fields").isNull(), LOST).otherwise("repaired"))
     intact = lines.where(_is_intact(text)).withColumns({"fields": F.split(text, "\t"), "status": F.lit("intact")})
     without_markers = F.transform("fields", lambda field: F.when(field != PLAIN_NULL, field))
     return intact.unionByName(rejoined).withColumn("fields", without_markers)
 
 
 def repair_reviews(lines: DataFrame) -> DataFrame:
-    """The records of :func:`repair_records` with the typed review columns."""
-    return repair_records(lines).select("file_name", "line_id", "status", *typed_fields(F.col("fields"), REVIEWS, [""]))
+    """The records of :func:`repair_records` with the typed review columns, and the ``raw_text`` of lost ones."""
+    lost_text = F.when(F.col("status") == LOST, F.col("raw_text")).alias("raw_text")
+    typed = typed_fields(F.col("fields"), REVIEWS, [""])
+    return repair_records(lines).select("file_name", "line_id", "status", *typed, lost_text)

@@ -3,6 +3,9 @@
 import csv
 import gzip
 import json
+from itertools import groupby
+from operator import itemgetter
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -11,9 +14,8 @@ from hypothesis import strategies as st
 from shelflens import schemas
 from shelflens.analytics import correlation
 from shelflens.functions.delimited import csv_fields
-from shelflens.jobs import analysis
-from shelflens.operators import stitching
-from shelflens.sources import book_json, inputs, jdbc, raw_files, review_csv, score_files, tsv, tsv_repair
+from shelflens.jobs import analysis, from_files, tables
+from shelflens.sources import book_json, inputs, jdbc, json_arrays, raw_files, review_csv, score_files, tsv, tsv_repair
 from shelflens.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Stopped, stop_at_write
@@ -22,6 +24,13 @@ from tests.support.tables import frame, load_rows, rows_of, table_of, tuples_of
 TROUBLE = st.text(st.sampled_from("\\\\nNtrs\t\n\r\",# \0\ufeff\U0001f4da") | st.characters(codec="utf-8"), max_size=8)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
+# Every scan is cut into some forty splits, which a few tasks read.
+TINY_SPLITS = {
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.files.minPartitionNum": "40",
+    "spark.sql.files.maxPartitionNum": "3",
+}
+
 
 def _plain_line(number, asin, text):
     return "\t".join([str(number), asin, "[0, 0]", "5", text, "null", "R1", "name", "summary", "17"]) + "\n"
@@ -100,13 +109,34 @@ def test_plain_export_is_read_whole_without_marker_files(spark, tmp_path):
     (tmp_path / "_SUCCESS").write_text(_plain_line(99, "B1", "marker"))
 
     reviews = inputs.read_reviews(spark, str(tmp_path), "plain-tsv")
-    expected = {(n, '"unclosed quote', None) for n in range(13)}
+    expected = {(n, '"unclosed quote', None) for n in range(13)} | {(13, "line\nbreak", None)}
     assert set(tuples_of(reviews, "id", "review_text", "review_time")) == expected
     corrupt = tsv.read_plain_tsv(spark, str(tmp_path), schemas.REVIEWS).where("is_corrupt")
     halves = _plain_line(13, "B1", "line\nbreak").splitlines()
     assert tuples_of(corrupt, "file_name", "raw_text") == [("part-m-00013", half) for half in halves]
 
 
+def test_plain_export_is_never_unescaped_and_loses_nothing_silently(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "part-m-00000").write_text(_plain_line(1, "B1", r"C:\new\stuff") + "2\tB1\th\t5\tcut\n")
+    (tmp_path / "export" / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="plain-tsv"):
+        inputs.read_reviews(spark, f"{tmp_path}/export", "tsv")
+    with pytest.raises(ValueError, match="1 records"):
+        inputs.read_reviews(spark, f"{tmp_path}/export", "plain-tsv")
+    reviews = inputs.read_reviews(spark, f"{tmp_path}/export", "plain-tsv", f"{tmp_path}/lost")
+    assert tuples_of(reviews, "review_text") == [(r"C:\new\stuff",)]
+    assert tuples_of(spark.read.json(f"{tmp_path}/lost"), "line_id", "raw_text") == [(2, "2\tB1\th\t5\tcut")]
+
+
+def test_half_written_books_are_refused(spark, tmp_path):
+    (tmp_path / "part-00000.json").write_text('{"asin": "A", "price": 1}\n\n{"asin": "B", "pri')
+    with pytest.raises(FileNotFoundError, match="partly written"):
+        book_json.read_books(spark, str(tmp_path))
+    with pytest.raises(ValueError, match='"B", "pri'):
+        book_json.read_books(spark, f"{tmp_path}/*.json")
+
+
 def _export_lines(spark, content):
     lines = [{"line_id": 3 * n, "file_name": "part", "raw_text": line} for n, line in enumerate(content.split("\n"))]
     return table_of(spark, "review_tsv", *lines)
@@ -121,12 +151,12 @@ def test_repair_undoes_a_plain_export(spark, reviews):
     assert tuples_of(repaired, "id", "review_text", "summary", "unix_review_time") == sorted(expected, key=repr)
 
 
-def test_repair_reports_what_it_cannot_mend(spark, monkeypatch):
-    monkeypatch.setattr(stitching, "MAX_RECORD_BYTES", 100)
+def test_repair_reports_what_it_cannot_mend(spark):
     parts = ["orphan\n", _plain_line(1, "B1", "x"), "orphan\n", _plain_line(2, "B1", "a\nb"), "3\tB1\th\t5\tcut\n"]
-    repaired = tsv_repair.repair_reviews(_export_lines(spark, "".join(parts) + _plain_line(4, "B1", "huge\n" * 30)))
+    huge = _plain_line(4, "B1", 17 * (2**20 * "x" + "\n"))
+    repaired = tsv_repair.repair_reviews(_export_lines(spark, "".join(parts) + huge))
     outcomes = [(status, number) for _, status, number in sorted(tuples_of(repaired, "line_id", "status", "id"))]
-    assert outcomes == [("lost", None), ("intact", 1), ("lost", None), ("repaired", 2)] + (1 + 31) * [("lost", None)]
+    assert outcomes == [("lost", None), ("intact", 1), ("lost", None), ("repaired", 2), ("lost", None), ("repaired", 4)]
 
 
 def test_exported_books_are_strict_json_with_document_names(spark, tmp_path, awkward_dir):
@@ -154,12 +184,72 @@ def test_unexpected_fields_and_unreadable_prices_do_no_harm(spark, tmp_path, inf
 
 def test_dump_files_become_numbered_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text('1,B1,"[0, 0]",5,"two\nlines, ""quoted""",t,R1, n ,s,17\n2,too few\n')
-    (tmp_path / "b.csv").write_text('3,"unclosed\n4,B2,h,4,x,t,R1,n,,18\n5,B2,h,4,"a\nb",t,R1,n,s,18\n' + "6," * 10)
+    (tmp_path / "b.csv").write_text('3,"unclosed\nto the end')
+    (tmp_path / "c.csv").write_text('4,B2,h,4,a 6" screen,t,R1,n,,18\n5,B2,h,4,"a\nb",t,R1,n,s,18\n"a"b"\n' + "6," * 9)
     records = {row["record_id"]: row for row in rows_of(review_csv.read_records(spark, str(tmp_path)))}
     assert records[1]["fields"] == ["1", "B1", "[0, 0]", "5", 'two\nlines, "quoted"', "t", "R1", " n ", "s", "17"]
     assert records[3]["raw_text"] == "2,too few"
     ids = {number: row["fields"] and row["fields"][0] for number, row in records.items()}
-    assert ids == {1: "1", 3: None, 4: None, 5: "4", 6: "5", 8: None}
+    assert ids == {1: "1", 3: None, 4: None, 6: "4", 7: "5", 9: None, 10: "6"}
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_texts_survive_same_named_dumps_in_tiny_splits(spark, tmp_path, spark_settings, quoting):
+    random, written = Random(quoting), []
+    pieces = ['"', '""', ",", "\n", "\r\n", "é", "\n7,B9,h,1,fake,t,R9,n,s,18\n", '",\n"']
+    for folder in ("monday", "tuesday"):
+        records = [["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(10)] for _ in range(25)]
+        (tmp_path / folder).mkdir()
+        with open(tmp_path / folder / "dump.csv", "w", newline="", encoding="utf-8") as dump:
+            csv.writer(dump, quoting=quoting).writerows(records)
+        written += records
+    spark_settings(TINY_SPLITS)
+    records = sorted(tuples_of(review_csv.read_records(spark, f"{tmp_path}/*/dump.csv"), "record_id", "fields"))
+    assert [fields for _, fields in records] == written
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+def test_one_json_array_is_read_in_many_splits(store, tmp_path, spark_settings, indent):
+    random, pieces = Random(0), ["}", "{", '"', "'", "\\", "é", "\n", '},{"id":1}]', " "]
+    requests = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(60)]
+    logs = [{"id": n, "more": [{"a": {}}], "request": request} for n, request in enumerate(requests, 1)]
+    (tmp_path / "logs.json").write_text(json.dumps(logs, indent=indent, ensure_ascii=False))
+    (tmp_path / "details.json").write_text("[{_id: {$oid: 'a'},\n book_title: 'it\\'s \"}\"'}, {asin: '\"'}]\n")
+    spark_settings({**TINY_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    seeded = from_files.seed_collections(store, f"{tmp_path}/logs.json", f"{tmp_path}/details.json", "dump")
+    expected = [(n, n, request, None) for n, request in enumerate(requests, 1)]
+    expected += [(1, None, None, 'it\'s "}"'), (2, None, None, None)]
+    assert tuples_of(seeded, "element_no", "id", "request", "book_title") == sorted(expected, key=repr)
+    assert store.table(tables.REQUEST_LOGS).read().count() == len(logs)
+
+
+BROKEN_ARRAYS = [
+    *('[{"id":1}' + end for end in ["", ",", ",]", "]]", "]}", "] x", ',{"id":2', ',{"id":"2}]', '{"id":2}]', ",5]"]),
+    *['{"id":1}', '[,{"id":1}]', '[5,{"id":1}]', '[[{"id":1}]]', '[{"id":1},{"id":}]', '[{"id":1}]],"x":[', " ", "]"],
+]
+
+
+def test_broken_array_files_are_quarantined_whole(store, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate([*BROKEN_ARRAYS, " [ ] ", '\ufeff[{"id":7}]']):
+        (tmp_path / "in" / f"{number:02d}.json").write_text(text)
+    from_files.load_request_logs(store, f"{tmp_path}/in", "dump")
+    assert tuples_of(store.table(tables.REQUEST_LOGS).read(), "id") == [(7,)]
+    parts = sorted(tuples_of(store.table(tables.quarantine_of("request_logs")).read()))
+    assert ["".join(part[-1] for part in file) for _, file in groupby(parts, itemgetter(0))] == BROKEN_ARRAYS
+
+
+def test_no_text_can_pass_for_one_whole_json_value(spark):
+    files = frame(spark, "file_id bigint, raw_text string", list(enumerate(BROKEN_ARRAYS)))
+    assert tuples_of(json_arrays.parse_log_files(files), "is_corrupt") == len(BROKEN_ARRAYS) * [(True,)]
+    texts = ['{"asin":"B"}],"x":[1', '{"asin":"A"}],"end":true} junk', '{}],"values":[{},{}', "{},{}]}", "{},{}"]
+    lines = frame(spark, "raw_text string", [(text,) for text in texts])
+    assert tuples_of(book_json.parse_book_lines(lines), "is_corrupt") == len(texts) * [(True,)]
+
+
+def test_unreadable_rank_spoils_only_itself(spark):
+    lines = frame(spark, "raw_text string", [('{"salesRank": {"a": 5, "b": "n/a"}}',)])
+    assert tuples_of(book_json.parse_book_lines(lines), "sales_rank") == [([("a", 5), ("b", None)],)]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -178,7 +268,8 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, spark_s
     (tmp_path / "b.json").write_text("".join(f"{n}\n" for n in range(20, 300)))
     spark_settings({"spark.sql.files.maxPartitionBytes": "100"})
     lines = raw_files.read_numbered_lines(spark, str(tmp_path))
-    assert set(tuples_of(lines)) == {(n, "a.json" if n < 20 else "b.json", str(n)) for n in range(1, 300)}
+    found = {(line_id, path.rpartition("/")[2], text) for line_id, path, text in tuples_of(lines)}
+    assert found == {(n, "a.json" if n < 20 else "b.json", str(n)) for n in range(1, 300)}
 
 
 def test_every_table_of_a_database_is_exported(spark, tmp_path):
