@@ -6,29 +6,22 @@ every reviewer with every book.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.aggregates import total
-from shelflens.functions.hashing import bucket
 from shelflens.operators.joins import lookup
-from shelflens.operators.ranking import number_rows, top_k_per_group
+from shelflens.operators.ranking import nearby_pairs, number_rows, top_k_per_group
 from shelflens.workspace import materialize, materialize_and_measure
 
-# A longer reading history is dealt into strands of about this many books, so that no task has to sort all of it.
-STRAND_BOOKS = 10_000
 # Popularity counts like this many books of a reviewer's history.
 _POPULARITY_WEIGHT = 0.5
 
 
 def _nearby_counts(history: DataFrame, reach: int) -> DataFrame:
     """``(asin, companion, count)``: how often two books lie at most ``reach`` apart in someone's history."""
-    strand = bucket(F.ceil(F.col("n_read") / STRAND_BOOKS), "asin")
-    in_order = Window.partitionBy("reviewer_id", strand).orderBy("read_at", "asin")
-    following = F.array(*[F.lead("asin", step + 1).over(in_order) for step in range(reach)])
     return (
-        history.select(F.col("asin").alias("first"), following.alias("following"))
-        .select("first", F.explode(F.array_compact("following")).alias("second"))
+        nearby_pairs(history, "reviewer_id", ["read_at", "asin"], "asin", reach)
         .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("asin", "companion"))
         .groupBy("asin", "companion")
         .count()

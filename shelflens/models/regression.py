@@ -1,19 +1,15 @@
-"""Linear regression on sets of terms, in a fixed number of passes however large the data."""
+"""Ridge regression on sets of terms, which are hashed so that all count and no vocabulary is kept."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A term must shift the mean label by this many standard errors to be used.
-_MIN_Z_SCORE = 3.0
-_MIN_ROWS_PER_TERM = 5
-
 
 def tagged(tag: str, values: Column) -> Column:
     """An array of values as terms that can't be confused with those of another source."""
@@ -27,36 +23,20 @@ def magnitude(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class TermRegression:
-    """A fitted model of ``label`` from ``terms``. Without a useful term it answers the mean, without rows null."""
+    """A fitted model of ``label`` from ``terms``. It answers a constant label as it is, and null without rows."""
 
     mean: float | None
     pipeline: PipelineModel | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_terms: int = 500, ridge: float = 10.0) -> TermRegression:
-        """Pick the ``max_terms`` terms that shift the label most, then solve the ridge problem in a single pass.
-
-        Only those terms and their Gram matrix are collected. ``ridge`` acts like that many neutral rows per term.
-        """
+    def fit(cls, examples: DataFrame, n_features: int = 2**16, ridge: float = 30.0) -> TermRegression:
+        """Fit one weight for each of ``n_features`` hash values. ``ridge`` acts like so many neutral rows each."""
         n_rows, mean, variance = examples.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
         if not variance:
             return cls(mean)
-        n_with = F.col("n_with")
-        strength = n_with * F.pow(F.col("mean") - mean, 2) / (variance * (1 - n_with / n_rows))
-        strongest = (
-            examples.select(F.explode(F.array_distinct("terms")).alias("term"), "label")
-            .groupBy("term")
-            .agg(F.count("*").alias("n_with"), F.avg("label").alias("mean"))
-            .withColumn("strength", F.when(n_with.between(_MIN_ROWS_PER_TERM, n_rows - 1), F.round(strength, 6)))
-            .where(F.col("strength") >= _MIN_Z_SCORE**2)
-            .orderBy(F.desc("strength"), "term")
-            .limit(max_terms)
-        )
-        vocabulary = [row["term"] for row in strongest.collect()]
-        if not vocabulary:
-            return cls(mean)
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-        regression = LinearRegression(solver="normal", regParam=ridge * variance**0.5 / n_rows, standardization=False)
+        vectorizer = HashingTF(numFeatures=n_features, binary=True, inputCol="terms", outputCol="features")
+        penalty = ridge * variance**0.5 / n_rows
+        regression = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=10_000)
         return cls(mean, PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))]))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +45,19 @@ def _move(along_edges: Join, members: DataFrame, volume: int, sweep: int) -> Dat
     return options.where(stays | may_move).groupBy("node", "degree").agg(best.alias("label"), fit.alias("fit"))
 
 
-def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.02, max_sweeps: int = 30) -> DataFrame:
+def find_communities(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.02, max_sweeps: int = 200) -> DataFrame:
     """``(node, label)`` from stored edges that run both ways. A node without edges stands alone.
 
-    Sweeps go on until one raises the modularity by less than the fraction ``tolerance``.
+    Sweeps go on until one raises the modularity by less than the fraction ``tolerance``. Getting to
+    ``max_sweeps`` first is an error.
     """
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
     members, volume = materialize_and_measure(degrees.withColumn("label", F.col("node")), total("degree"))
     best, best_modularity = members, -1.0
     with resident_join(edges, "source") as along_edges:
-        for sweep in range(max_sweeps if volume else 0):
+        for sweep in count() if volume else ():
+            if sweep == max_sweeps:
+                raise RuntimeError(f"The communities still change after {max_sweeps} sweeps")
             moved, modularity = materialize_and_measure(_move(along_edges, members, volume, sweep), F.sum("fit"))
             progress = modularity - best_modularity
             if progress > 0:

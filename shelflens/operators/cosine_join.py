@@ -3,10 +3,8 @@
 Features are put in *bands* from rare to common. An item's *tail* is its commonest bands, as many as stay below
 the threshold in norm: two items that share only tail features can't reach the threshold, so tails, which hold
 the features that nearly everyone has, never bring items together. The rest of the product of two items that do
-meet is bounded by their remaining norms, and only computed for the few pairs that the bound lets through.
-
-This finds every pair, but on a very large corpus even rare features are shared by many items. The number of
-meetings is therefore measured first, and beyond a budget the candidates come from MinHash instead.
+meet is bounded by their remaining norms, and only computed for the few pairs that the bound lets through. No pair
+is missed.
 """
 
 from __future__ import annotations
@@ -14,15 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflens.functions.aggregates import total
 from shelflens.operators.candidates import meetings, shared_signatures
 from shelflens.operators.joins import lookup
-from shelflens.operators.minhash import likely_pairs
-from shelflens.workspace import materialize, materialize_and_measure
-
-# The budget of the exact search: this many meetings per entry of the vectors, and never fewer than the minimum.
-MEETINGS_PER_ENTRY = 8
-MIN_MEETINGS = 10_000_000
+from shelflens.workspace import materialize
 
 _BANDS_PER_DOUBLING = 4
 # Keeps rounding noise from pruning a pair that lies exactly on the threshold.
@@ -106,9 +98,7 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     ``vectors`` has one row per ``(item, feature)`` with its ``weight`` and the feature's ``doc_freq``.
     """
     band = F.floor(F.log2("doc_freq") * _BANDS_PER_DOUBLING).alias("band")
-    entries, n_entries = materialize_and_measure(
-        vectors.where(F.col("weight") != 0).select("item", "feature", "weight", band), F.count("*")
-    )
+    entries = materialize(vectors.where(F.col("weight") != 0).select("item", "feature", "weight", band))
     profiles = materialize(_band_profiles(entries, threshold))
     signed = lookup(entries.where(F.col("band") > 0), profiles, ["item", "band"]).select(
         F.col("feature").alias("signature"),
@@ -118,11 +108,6 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         "last_band",
         "tail",
     )
-    shared = shared_signatures(materialize(signed))
-    shared, n_meetings = materialize_and_measure(shared, total((F.col("n_items") - 1) / 2))
-    if n_meetings <= max(MEETINGS_PER_ENTRY * n_entries, MIN_MEETINGS):
-        pairs = _bounded_pairs(shared, threshold)
-    else:
-        pairs = likely_pairs(entries, threshold).withColumns({"seen": F.lit(0.0), "last_band": F.lit(-1)})
+    pairs = _bounded_pairs(materialize(shared_signatures(materialize(signed))), threshold)
     cosines = _finish(materialize(_worth_finishing(pairs, profiles, threshold)), entries)
     return cosines.where(F.col("cosine") >= threshold)

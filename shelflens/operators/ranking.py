@@ -63,6 +63,24 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame
     return sliced.withColumn(name, F.col(_SERIAL) + shift).drop(_SLICE, _SERIAL)
 
 
+def nearby_pairs(rows: DataFrame, key: str, order: Order, value: str, reach: int) -> DataFrame:
+    """``(first, second)``: the ``value`` of each row with that of each of its key's next ``reach`` rows by ``order``.
+
+    Rows find each other by their numbers, so a key of any size gives the same pairs as a window over it would.
+    """
+    placed = number_rows(rows, [key, *order], _PLACE)
+    ahead = F.explode(F.sequence(F.col(_PLACE) + 1, F.col(_PLACE) + reach)).alias(_PLACE)
+    firsts = placed.select(key, ahead, F.col(value).alias("first"))
+    return firsts.join(placed.select(key, _PLACE, F.col(value).alias("second")), [key, _PLACE]).drop(key, _PLACE)
+
+
+def rank_within(rows: DataFrame, key: str, order: Order, name: str = "rank") -> DataFrame:
+    """Number the rows of each non-null key from 1 by an ``order`` without ties, however many rows a key has."""
+    placed = number_rows(rows, [key, *order], name)
+    starts = placed.groupBy(key).agg((F.min(name) - 1).alias(_PLACE))
+    return lookup(placed, starts, key).withColumn(name, F.col(name) - F.col(_PLACE)).drop(_PLACE)
+
+
 def running_totals(rows: DataFrame, key: str, order: str, totals: Mapping[str, str]) -> DataFrame:
     """Add sums over the rows of the same non-null key up to and including each row.
 

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelflens.models import predictions, recommendations, themes, thesaurus
+from shelflens.models import predictions, themes, thesaurus
+from shelflens.models.book_vectors import BookVectors
 from shelflens.models.holdout import held_out_book, held_out_review
 from shelflens.plans import models
 from shelflens.sources.tables import read_table, read_tables
@@ -139,10 +140,37 @@ def test_books_with_identical_texts_share_a_cluster(spark):
     assert all(cluster[asin] == cluster[asin.removeprefix("twin ")] for asin in cluster)
 
 
+def test_themes_are_learned_when_no_word_repeats_within_a_book(spark):
+    random, genre = Random(0), {f"B{n}": n % 3 for n in range(600)}
+    books = [{"oid": f"{n:024x}", "asin": asin, "categories": [[f"G{genre[asin]}"]]} for n, asin in enumerate(genre)]
+    texts = {asin: " ".join(f"g{genre[asin]}w{n}" for n in random.sample(range(40), 8)) for asin in genre}
+    reviews = table_of(spark, "reviews", *[{"asin": asin, "review_text": text} for asin, text in texts.items()])
+    predicted = themes.predict_genres(table_of(spark, "books", *books), reviews)
+    assert dict(tuples_of(predicted, "asin", "predicted_genre")) == {asin: f"G{genre[asin]}" for asin in genre}
+    clustered = {(cluster, genre[asin]) for asin, _, cluster in tuples_of(themes.cluster_books(reviews))}
+    assert len(clustered) == len(dict(clustered))
+
+
+def test_huge_book_keeps_its_rare_words(spark):
+    text = 200_000 * "common " + " ".join(f"rare{n}" for n in range(300))
+    vectors = BookVectors.from_reviews(table_of(spark, "reviews", {"asin": "B1", "review_text": text}))
+    assert vectors.weights.where("weight > 0").count() == vectors.hashed(2**24).first()["features"].numNonzeros() == 301
+
+
+def test_rare_synonyms_are_found_and_every_word_has_neighbours(spark):
+    random, common = Random(0), [f"w{n}" for n in range(2500)]
+    texts = [" ".join(random.sample(common, len(common))) for _ in range(6)]
+    texts += [f"w{n} w{n + 50} {word} w{n + 100}" for word in ("sofa", "couch") for n in range(4)] + ["w900 sofa"]
+    related = thesaurus.related_words(table_of(spark, "reviews", *[{"review_text": text} for text in texts]))
+    nearest = dict(tuples_of(related.where("place = 1"), "word", "related_word"))
+    assert (nearest["sofa"], nearest["couch"], len(nearest)) == ("couch", "sofa", 2502)
+
+
 def test_topics_recover_planted_themes(spark):
     mixes = defaultdict(list)
     for row in rows_of(themes.review_topics(_themed_reviews(spark), k=6, n_leading=4)):
         mixes[row["asin"]].append((row["share"], row["leading_words"]))
+    assert [share for share, _ in mixes.pop("blank")] == 6 * [pytest.approx(1 / 6)]
     assert len(mixes) == 60
     for asin, mix in mixes.items():
         assert sum(share for share, _ in mix) == pytest.approx(1)
@@ -151,7 +179,8 @@ def test_topics_recover_planted_themes(spark):
 
 def test_related_words_recover_planted_themes(spark):
     neighbours = defaultdict(set)
-    for word, related_word in tuples_of(thesaurus.related_words(_themed_reviews(spark)), "word", "related_word"):
+    related = thesaurus.related_words(_themed_reviews(spark), k=5, width=5).where("word != 'the'")
+    for word, related_word in tuples_of(related, "word", "related_word"):
         neighbours[word].add(related_word)
     assert neighbours == {word: set(theme) - {word} for theme in THEMES for word in theme}
 
@@ -162,8 +191,7 @@ def test_topics_and_related_words_cope_with_odd_texts(spark, data_dir):
     assert all(0 < cosine <= 1 for (cosine,) in tuples_of(models.related_words(spark, data_dir), "cosine"))
 
 
-def test_recommendations_are_full_unread_and_beat_popularity(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_BOOKS", 20)
+def test_recommendations_are_full_unread_and_beat_popularity(spark, data_dir):
     read, held_out = defaultdict(set), set()
     for review in load_rows(data_dir, "reviews"):
         if None not in (pair := (review["reviewer_id"], review["asin"])):

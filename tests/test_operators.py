@@ -10,15 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.analytics import search
-from shelflens.operators import candidates, cosine_join, minhash, ranking, resident, tfidf
+from shelflens.operators import candidates, ranking, resident, tfidf
 from shelflens.operators.cosine_join import similar_pairs
 from shelflens.operators.overlap_join import overlapping_pairs
 from shelflens.operators.substring_join import contained_terms
 from shelflens.plans import (
     catalog,
     catalog_sql,
-    models,
-    models_sql,
     streams,
     streams_sql,
     traffic,
@@ -26,7 +24,7 @@ from shelflens.plans import (
     words,
     words_sql,
 )
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import losing_shuffle_output
 from tests.support.tables import frame, tuples_of
 
@@ -128,26 +126,21 @@ def test_no_similar_pair_is_missed(spark, random, threshold):
     assert_same_rows(similar_pairs(entries, threshold), [pair for pair in pairs if pair["cosine"] >= threshold])
 
 
-@pytest.mark.parametrize("crowded_items", [minhash.CROWDED_ITEMS, 8])
-def test_sampled_search_finds_nearly_all_similar_books(spark, sample_dir, monkeypatch, crowded_items):
-    monkeypatch.setattr(cosine_join, "MEETINGS_PER_ENTRY", 0)
-    monkeypatch.setattr(cosine_join, "MIN_MEETINGS", 0)
-    monkeypatch.setattr(minhash, "CROWDED_ITEMS", crowded_items)
-    found = {(a, b): cosine for a, b, cosine in tuples_of(models.approx_similar_books(spark, sample_dir))}
-    rows = run_sql(models_sql.APPROX_SIMILAR_BOOKS_SQL, sample_dir).to_pylist()
-    true = {(row["asin_a"], row["asin_b"]): row["cosine"] for row in rows}
-    assert found == pytest.approx({pair: true[pair] for pair in found})
-    assert len(found) >= 0.95 * len(true)
+def test_pairs_with_unlike_weights_are_all_found(spark):
+    item, side = F.col("id"), F.col("side")
+    entries = spark.range(1200).withColumn("side", F.explode(F.lit([0, 1])))
+    entries = entries.select(item, item - item % 2 + side, F.when(item % 2 == side, 7.0).otherwise(2.0), F.lit(2))
+    pairs = similar_pairs(entries.toDF("item", "feature", "weight", "doc_freq"), 0.5)
+    assert set(tuples_of(pairs, "item_a", "item_b")) == {(n, n + 1) for n in range(0, 1200, 2)}
 
 
-def test_sampled_search_splits_a_common_feature_but_keeps_copies_together(spark):
-    # All items share one feature. The first 200 are copies of each other, and the others come in twos.
-    family = F.when(F.col("id") >= 200, F.floor(F.col("id") / 2)).otherwise(0)
-    feature = F.when(F.col("n") > 0, family * 100 + F.col("n")).otherwise(-1)
-    vectors = spark.range(3000).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(29))))
-    vectors = vectors.select(F.col("id").alias("item"), feature.alias("feature"), F.lit(1.0).alias("weight"))
-    pairs = set(tuples_of(minhash.likely_pairs(vectors, 0.8)))
-    assert pairs == {*combinations(range(200), 2), *[(n, n + 1) for n in range(200, 3000, 2)]}
+def test_neighbours_and_ranks_do_not_depend_on_how_a_hot_key_is_cut(spark, random):
+    groups = {key: sorted(random.sample(range(10_000), n)) for key, n in [("a", 1), ("hot", 400), ("z", 4)]}
+    rows = frame(spark, "key string, value int", [(key, value) for key in groups for value in groups[key]])
+    near = [(a, b) for values in groups.values() for at, a in enumerate(values) for b in values[at + 1 : at + 4]]
+    assert tuples_of(ranking.nearby_pairs(rows, "key", ["value"], "value", 3)) == sorted(near, key=repr)
+    ranks = {(key, value, rank) for key in groups for rank, value in enumerate(groups[key], 1)}
+    assert set(tuples_of(ranking.rank_within(rows, "key", ["value"]))) == ranks
 
 
 def test_resident_join_spreads_a_hot_key_and_shuffles_one_side(spark, monkeypatch):
@@ -186,6 +179,7 @@ def test_large_documents_and_rare_words_score_the_same(spark, awkward_dir, monke
 )
 def test_results_hold_when_a_hot_key_is_cut_up(spark, awkward_dir, monkeypatch, query, sql):
     monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 3)
+    monkeypatch.setattr(search, "DEEPENING", 2)
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
