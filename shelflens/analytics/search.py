@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import backfill
 from shelflens.functions.aggregates import latest
-from shelflens.functions.hashing import bucket
 from shelflens.functions.requests import SEARCH, search_text
 from shelflens.functions.text import contains_ignoring_case
 from shelflens.operators import tfidf
+from shelflens.operators.edit_join import within_edits
 from shelflens.operators.joins import lookup, matching
-from shelflens.operators.ranking import comparable, top_k_per_group
+from shelflens.operators.ranking import comparable, first_per_key, rank_within, top_k_per_group
 from shelflens.operators.substring_join import contained_terms
-from shelflens.workspace import materialize
+from shelflens.workspace import materialize, materialize_and_measure
 
 SEARCH_FIELDS = ("title", "author")
 POSTINGS_PER_SHARD = 1000
+# Each step of a ranked search looks this many times as deep into the books of each word.
+DEEPENING = 8
 
 
 def search_by_title(books: DataFrame, details: DataFrame, text: str) -> DataFrame:
@@ -44,66 +48,112 @@ def _searchable(books: DataFrame, details: DataFrame) -> DataFrame:
     return titles.union(authors.select(F.lit("author"), "asin", "n_books", "text"))
 
 
-def replay_searches(logs: DataFrame, books: DataFrame, details: DataFrame) -> DataFrame:
-    """Every logged title and author search term, with how often it was asked and how many books it finds."""
+def _logged_searches(logs: DataFrame) -> DataFrame:
+    """``(search_field, term)`` for every title or author search."""
     request = F.col("request")
     readings = [
-        F.struct(F.lit(field).alias("search_field"), F.lower(F.trim(search_text(request, field))).alias("term"))
+        F.struct(F.lit(field).alias("search_field"), search_text(request, field).alias("term"))
         for field in SEARCH_FIELDS
     ]
+    return logs.where(request.startswith(SEARCH)).select(F.inline(F.array(*readings))).dropna()
+
+
+def replay_searches(logs: DataFrame, books: DataFrame, details: DataFrame) -> DataFrame:
+    """Every logged title and author search term, with how often it was asked and how many books it finds."""
     terms = materialize(
-        logs.where(request.startswith(SEARCH))
-        .select(F.inline(F.array(*readings)))
-        .where(F.col("term") != "")
-        .groupBy("search_field", "term")
+        _logged_searches(logs)
+        .groupBy("search_field", F.lower(F.trim("term")).alias("term"))
         .agg(F.count("*").alias("n_searches"))
+        .where(F.col("term") != "")
     )
     hits = contained_terms(_searchable(books, details), terms, "search_field")
     found = hits.groupBy("search_field", "term").agg(F.sum("n_books").alias("n_matches"))
     return terms.join(found, ["search_field", "term"], "left").fillna(0, "n_matches")
 
 
+def _spellings(text: str) -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
+
+
+def suggest_corrections(logs: DataFrame, books: DataFrame, details: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each searched word that no catalogued title, or author, has, with the nearest word that one does have.
+
+    A ``suggestion`` is at most ``max_edits`` away and changes less than half of the word; it is null without one. Of
+    equally near words, that of the most books wins, and then the first. ``n_searches`` counts each search once.
+    """
+    described = matching(details, books, "asin")
+    texts = (
+        books.dropna(subset="asin")
+        .select(F.lit("title").alias("search_field"), "asin", F.col("title").alias("text"))
+        .union(described.select(F.lit("title"), "asin", "book_title"))
+        .union(described.select(F.lit("author"), "asin", "author_names"))
+    )
+    uses = texts.select("search_field", "asin", _spellings("text").alias("word"))
+    known = materialize(uses.groupBy("search_field", "word").agg(F.count_distinct("asin").alias("n_books")))
+    searched = _logged_searches(logs).select("search_field", _spellings("term").alias("word"))
+    key = ["search_field", "word"]
+    unknown = materialize(searched.groupBy(*key).agg(F.count("*").alias("n_searches")).join(known, key, "left_anti"))
+
+    near = within_edits(unknown.select(*key), known.withColumnRenamed("word", "known_word"), "search_field", max_edits)
+    order = ["distance", F.desc("n_books"), "known_word"]
+    best = first_per_key(near.where(2 * F.col("distance") < F.length("word")), key, order)
+    return unknown.join(best.select(*key, F.col("known_word").alias("suggestion"), "distance"), key, "left")
+
+
 def logged_title_queries(logs: DataFrame) -> DataFrame:
     """The distinct texts of all title searches, as ``query_text``."""
     searches = logs.where(F.col("request").startswith(SEARCH))
     return searches.select(search_text(F.col("request"), "title").alias("query_text")).dropna().distinct()
 
 
-def _query_words() -> Column:
-    return F.array_distinct(F.array_remove(F.split("query_text", " "), ""))
+def _ranked_postings(words: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``(word, asin, tfidf, rank)`` for the given words, each word's books ranked from the best."""
+    counts = materialize(matching(tfidf.term_counts(reviews), words, "word"))
+    lengths = materialize(tfidf.text_lengths(reviews))
+    idf = tfidf.with_idf(tfidf.document_frequencies(counts), lengths.agg(F.count("*")))
+    scored = lookup(tfidf.with_term_frequency(lookup(counts, lengths, "asin")), idf, "word")
+    postings = materialize(scored.select("word", "asin", (F.col("term_frequency") * F.col("idf")).alias("tfidf")))
+    return materialize(rank_within(postings, "word", [F.desc("tfidf"), "asin"]))
+
+
+def _best_within(asked: DataFrame, postings: DataFrame, depth: int, k: int) -> DataFrame:
+    """For each set of ``words``, the ``k`` best matches among the first ``depth`` books of any of its words."""
+    shard = F.floor((F.col("rank") - 1) / POSTINGS_PER_SHARD).alias("shard")
+    shards = F.explode(F.sequence(F.lit(0), F.lit((depth - 1) // POSTINGS_PER_SHARD).cast("bigint")))
+    leading = postings.where(F.col("rank") <= depth).select("word", shard, "asin")
+    met = lookup(asked.withColumn("shard", shards), leading, ["word", "shard"])
+    candidates = met.select("words", "asin").distinct()
+    matches = (
+        lookup(candidates.withColumn("word", F.explode("words")), postings, ["asin", "word"])
+        .groupBy("words", "asin")
+        .agg(F.count("*").alias("n_found"), F.sum("tfidf").alias("score"))
+        .where(F.col("n_found") == F.size("words"))
+    )
+    return top_k_per_group(matches, "words", [comparable("score", 9).desc(), "asin"], k)
 
 
 def rank_books(queries: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
     """For each distinct ``query_text``, the ``k`` books whose reviews have all its words, by summed TF-IDF.
 
-    A query draws its candidates from its rarest word only and checks the others by lookup, so a common word
-    never multiplies its books by its queries. Long lists of books are cut into shards that join separately.
+    This is the threshold algorithm (Fagin et al., 2001), run once for each set of words. Only the best books of each
+    word are scored. The next book of each word bounds all others, and only the sets whose ``k``-th match doesn't
+    beat that bound look deeper. A common word is thus not multiplied by its queries, and the result is exact.
     """
-    asked = materialize(
-        queries.select("query_text", F.size(_query_words()).alias("n_words"), F.explode(_query_words()).alias("word"))
-    )
-    counts = materialize(matching(tfidf.term_counts(reviews), asked, "word"))
-    lengths = materialize(tfidf.text_lengths(reviews))
-    idf = tfidf.with_idf(tfidf.document_frequencies(counts), lengths.agg(F.count("*")))
-    frequencies = tfidf.with_term_frequency(lookup(counts, lengths, "asin"))
-    postings = lookup(frequencies, idf, "word").withColumn("tfidf", F.col("term_frequency") * F.col("idf"))
-
-    n_shards = F.ceil(F.col("doc_freq") / POSTINGS_PER_SHARD)
-    rarest = (
-        lookup(asked, idf, "word")
-        .groupBy("query_text", "n_words")
-        .agg(F.count("*").alias("n_known"), F.min(F.struct("doc_freq", "word")).alias("rarest"))
-        .where(F.col("n_known") == F.col("n_words"))
-        .select("query_text", "n_words", "rarest.*")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    )
-    sharded = postings.select("word", bucket(n_shards, "asin").alias("shard"), "asin")
-    checks = lookup(sharded, rarest, ["word", "shard"]).withColumn("word", F.explode(_query_words()))
-    matches = (
-        lookup(checks, postings.select("asin", "word", "tfidf"), ["asin", "word"])
-        .groupBy("query_text", "n_words", "asin")
-        .agg(F.count("*").alias("n_found"), F.sum("tfidf").alias("score"))
-        .where(F.col("n_found") == F.col("n_words"))
-    )
-    best = top_k_per_group(matches, "query_text", [comparable("score", 9).desc(), "asin"], k)
-    return best.select("query_text", "place", "asin", "score")
+    words = F.sort_array(F.array_distinct(F.array_remove(F.split("query_text", " "), ""))).alias("words")
+    texts = materialize(queries.select("query_text", words))
+    unsettled, depth, answers = texts.select("words").distinct(), k, []
+    postings = _ranked_postings(unsettled.select(F.explode("words").alias("word")), reviews)
+    while True:
+        asked, depth = unsettled.withColumn("word", F.explode("words")), depth * DEEPENING
+        best = materialize(_best_within(asked, postings, depth, k))
+        frontier = lookup(asked, postings.where(F.col("rank") == depth + 1), "word").groupBy("words")
+        bounds = frontier.agg(F.count("*").alias("n_going_on"), F.sum("tfidf").alias("bound"))
+        # With a bound of zero, every book has all the words and scores zero, and the first asins have been seen.
+        may_improve = (F.col("n_going_on") == F.size("words")) & (F.col("bound") > 0)
+        is_beaten = (comparable("score", 9) > comparable("bound", 9) + 1).eqNullSafe(True)
+        doubtful = bounds.where(may_improve).join(best.where(F.col("place") == k), "words", "left").where(~is_beaten)
+        unsettled, n_unsettled = materialize_and_measure(doubtful.select("words"), F.count("*"))
+        answers.append(best.join(unsettled, "words", "left_anti"))
+        if not n_unsettled:
+            break
+    return lookup(texts, reduce(DataFrame.union, answers), "words").select("query_text", "place", "asin", "score")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -88,6 +90,12 @@ def daily_activity(
     logs: DataFrame, review_submissions: DataFrame, book_submissions: DataFrame, days: Collection[date] | None = None
 ) -> DataFrame:
     """Traffic and submissions per UTC day, for all days or only the given ones."""
+    if days:
+        # Plain ranges on the stored columns reach the scans, which a condition on the computed day doesn't.
+        logs = logs.where(reduce(or_, [F.col("logged_at").between(f"{day} 00", f"{day} 24") for day in days]))
+        starts = [datetime(day.year, day.month, day.day, tzinfo=timezone.utc) for day in days]
+        in_days = reduce(or_, [F.col("received_at").between(start, start + timedelta(days=1)) for start in starts])
+        review_submissions, book_submissions = review_submissions.where(in_days), book_submissions.where(in_days)
 
     def per_day(rows: DataFrame, time: str) -> GroupedData:
         day = utc_date(time)

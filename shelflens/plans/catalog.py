@@ -25,6 +25,11 @@ def search_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.replay_searches(*read_tables(spark, data_dir, "request_logs", "books", "book_details"))
 
 
+def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest catalogue spelling of every unknown word in the logged searches."""
+    return search.suggest_corrections(*read_tables(spark, data_dir, "request_logs", "books", "book_details"))
+
+
 def ranked_review_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Every logged title search answered from the review texts."""
     queries = search.logged_title_queries(read_table(spark, data_dir, "request_logs"))
