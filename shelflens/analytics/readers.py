@@ -9,9 +9,9 @@ from shelflens.analytics.ratings import mean_rating, rating_totals
 from shelflens.functions.aggregates import latest, total
 from shelflens.functions.reviews import votes
 from shelflens.functions.text import review_length
-from shelflens.operators.graph import bipartite_core
+from shelflens.operators.graph import bipartite_core, both_ways, connected_components
 from shelflens.operators.joins import lookup, mark_matching
-from shelflens.operators.overlap_join import overlapping_pairs
+from shelflens.operators.overlap_join import mostly_overlapping_pairs, overlapping_pairs
 from shelflens.workspace import materialize
 
 
@@ -92,6 +92,39 @@ def co_reviewed_books(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     )
 
 
+def review_rings(reviews: DataFrame, min_shared: int = 5, min_share: float = 0.5, min_size: int = 3) -> DataFrame:
+    """The members of each group of at least ``min_size`` reviewers who review largely the same books.
+
+    Two reviewers are linked if their common books are at least ``min_shared``, and ``min_share`` of each one's. A
+    ring is named by its smallest member. ``n_ring_books`` counts a member's books that another member has too.
+
+    Reviewers with just the same books, such as one person's many accounts, are searched as one *shelf*, which is
+    known by a 128-bit digest. Their links to each other are counted and never listed.
+    """
+    read = materialize(readings(reviews))
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "asin")).alias(half) for half in ("low", "high")])
+    owners = read.groupBy("reviewer_id").agg(F.count("*").alias("n_books"), digest.alias("digest"))
+    owners = materialize(owners.where(F.col("n_books") >= min_shared))
+    same = ["digest", "n_books"]
+    shelves = materialize(owners.groupBy(*same).agg(F.min("reviewer_id").alias("node"), F.count("*").alias("n_owners")))
+
+    memberships = lookup(read.toDF("item", "member"), shelves.select("node", "n_books").toDF("item", "size"), "item")
+    links = mostly_overlapping_pairs(materialize(memberships), min_shared, min_share).toDF("source", "target")
+    links = materialize(both_ways(links))
+    linked = lookup(links.toDF("own", "node"), shelves, "node").groupBy("own").agg(F.sum("n_owners"))
+    labelled = shelves.join(connected_components(shelves, links), "node")
+    rings = labelled.groupBy("label").agg(F.min("node").alias("ring_id"), F.sum("n_owners").alias("ring_size"))
+    in_rings = lookup(labelled, rings.where(F.col("ring_size") >= min_size), "label")
+    n_links = (F.col("n_owners") - 1 + F.zeroifnull("n_linked")).alias("n_links")
+    members = lookup(owners, in_rings.join(linked.toDF("node", "n_linked"), "node", "left"), same)
+    members = materialize(members.select("reviewer_id", "ring_id", "ring_size", n_links, "n_books"))
+
+    ring_readings = lookup(read, members.select("reviewer_id", "ring_id"), "reviewer_id")
+    counted = lookup(ring_readings, ring_readings.groupBy("ring_id", "asin").count(), ["ring_id", "asin"])
+    shared = counted.groupBy("reviewer_id").agg(F.count_if(F.col("count") > 1).alias("n_ring_books"))
+    return members.join(shared, "reviewer_id")
+
+
 def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The readings that remain when every reviewer must have ``k`` books and every book ``k`` reviewers."""
     core = bipartite_core(readings(reviews), k)

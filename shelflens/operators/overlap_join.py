@@ -1,4 +1,4 @@
-"""An exact self-join of sets on the size of their overlap, by prefix filtering (Chaudhuri et al., 2006)."""
+"""Exact self-joins of sets on the size of their overlap, by prefix filtering (Chaudhuri et al., 2006)."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.operators.candidates import meetings, shared_signatures
-from shelflens.operators.joins import lookup
-from shelflens.operators.ranking import top_k_per_group
+from shelflens.operators.joins import lookup, matching
+from shelflens.operators.ranking import rank_within, top_k_per_group
 from shelflens.workspace import materialize
 
 
@@ -52,3 +52,24 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
             .drop("found")
         )
     return probes.select("item_a", "item_b", "n_shared")
+
+
+def mostly_overlapping_pairs(memberships: DataFrame, min_shared: int, min_share: float) -> DataFrame:
+    """``(item_a, item_b)`` for items whose common members are at least ``min_shared``, and ``min_share`` of each.
+
+    ``memberships`` holds distinct, non-null ``(item, member)`` rows with the item's ``size``. Members are ranked from
+    rare to widespread. The rarest common member of a qualifying pair must leave enough members after it in both
+    items, so only such members bring items together. The overlaps of those that meet are then counted in full.
+    """
+    spread = memberships.groupBy("member").agg(F.count("*").alias("spread"))
+    ranked = materialize(rank_within(materialize(lookup(memberships, spread, "member")), "item", ["spread", "member"]))
+    left = (F.col("size") - F.col("rank") + 1).alias("left")
+    leading = ranked.where(left >= F.greatest(F.lit(min_shared), min_share * F.col("size")))
+    signed = leading.select(F.col("member").alias("signature"), "item", "size", left)
+    met = meetings(materialize(shared_signatures(signed)))
+    needed = F.greatest(F.lit(min_shared), min_share * F.greatest("size_a", "size_b"))
+    pairs = met.where(F.least("left_a", "left_b") >= needed).select("item_a", "item_b", needed.alias("needed"))
+    probes = lookup(ranked.select(F.col("item").alias("item_a"), "member"), pairs.distinct(), "item_a")
+    common = matching(probes, ranked.withColumnRenamed("item", "item_b"), ["item_b", "member"])
+    counted = common.groupBy("item_a", "item_b", "needed").count()
+    return counted.where(F.col("count") >= F.col("needed")).select("item_a", "item_b")

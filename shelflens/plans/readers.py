@@ -48,6 +48,11 @@ def co_reviewed_books(spark: SparkSession, data_dir: str, min_shared: int = 3) -
     return readers.co_reviewed_books(read_table(spark, data_dir, "reviews"), min_shared)
 
 
+def review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of reviewers who review largely the same books, as in review swaps or with several accounts."""
+    return readers.review_rings(read_table(spark, data_dir, "reviews"))
+
+
 def review_five_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings among books with five reviewers and reviewers with five books."""
     return readers.dense_core(read_table(spark, data_dir, "reviews"), 5)
