@@ -2,69 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+import os
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelflens.llm.batches import ranges, text_slices, to_blobs
-from shelflens.llm.tables import utf8
+from shelflens.llm.batches import from_blobs, ranges, text_slices, to_blobs
 
 ID_TYPE = np.dtype("<u4")
 
-# What a task remembers of the words it has encoded, before it starts afresh.
-CACHE_BYTES = 96 * 1024 * 1024
+# A task needs about six times a slice's text in memory, and remembers the words it encoded first up to a limit.
+SLICE_BYTES = 8 * 1024 * 1024
+KNOWN_BYTES = 32 * 1024 * 1024
 
-_ENTRY_BYTES = 150
-_SLICE_BYTES = 512 * 1024
 _WORDS_AT_ONCE = 256
-_SEPARATOR = "~"
-_PROBE = " It's  one\ttwo,\n\nthree \r\n 45 "
+_MARKS = ".,;:!?#$%&*"
+_PROBE = f" It's  One\tTWO,\n\nthree{_MARKS} Été. \r\n 45 "
+
+
+def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode the distinct words of some texts, and put each text's ids together from theirs."""
+    words = pc.ascii_split_whitespace(texts)
+    offsets, words = words.offsets, words.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, encode_words(words.dictionary).take(words.indices)), b"")
 
 
 class Encoder:
-    """Encodes texts exactly as a tokenizer does, but each word only once if the tokenizer drops white space."""
+    """Encodes texts exactly as a tokenizer does.
+
+    A tokenizer that marks word ends, ignores case and white space, and parts words from punctuation, gets to see
+    each distinct word only once. Any other gets the whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode(_PROBE).tolist() == [i for word in _PROBE.split() for i in self._encode(word)]
-        self.separator = self._encode(_SEPARATOR)
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
-
-    def _encode(self, text: str) -> np.ndarray:
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.known = pa.table({"run": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        probe = pa.array([_PROBE])
+        self.by_word = bool(suffix) and _word_by_word(probe, self._encode_words).equals(self._encode_each(probe))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as little-endian unsigned 32-bit numbers in one binary value."""
+        return _word_by_word(texts, self._encode_words) if self.by_word else self._encode_each(texts)
+
+    def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """One call for many words is much cheaper than one for each, unless a word yields the separator's id."""
-        texts = [word.decode(errors="replace") for word in words]
-        ids = self._encode(f" {_SEPARATOR} ".join(texts))
-        cuts = np.flatnonzero(np.isin(ids, self.separator)).tolist()
-        if len(cuts) != len(words) - 1 or len(self.separator) != 1:
-            return [self._encode(text).tobytes() for text in texts]
-        data, size = ids.tobytes(), ID_TYPE.itemsize
-        return [data[size * (before + 1) : size * after] for before, after in pairwise([-1, *cuts, len(ids)])]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
-        if not self.by_word:
-            return [self._encode(text.decode(errors="replace")).tobytes() for text in texts]
-        if self.known_bytes > CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        documents = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(documents)).difference(self.known))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            words = new[start : start + _WORDS_AT_ONCE]
-            encoded = self._encode_words(words)
-            self.known.update(zip(words, encoded))
-            self.known_bytes += sum(map(len, words + encoded)) + _ENTRY_BYTES * len(words)
-        return [b"".join(map(self.known.__getitem__, words)) for words in documents]
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that differ only in case or in the punctuation after them share the work for their letters."""
+        is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS))
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), f"[{_MARKS}]+", r" \0")
+        return _word_by_word(pc.if_else(is_plain, parted, words), self._encode_parts)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        seen = self.known.filter(pc.is_in(self.known["run"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, seen["run"])))
+        letters, others = new.filter(pc.utf8_is_alpha(new)), new.filter(pc.invert(pc.utf8_is_alpha(new)))
+        ids = pa.concat_arrays([*self._encode_letters(letters), self._encode_each(others)])
+        learned = pa.table({"run": pa.concat_arrays([letters, others]).cast(pa.string()), "ids": ids})
+        if self.known.nbytes < KNOWN_BYTES:
+            self.known = pa.concat_tables([self.known, learned]).combine_chunks()
+        needed = pa.concat_tables([seen, learned])
+        return needed["ids"].combine_chunks().take(pc.index_in(parts, needed["run"]))
+
+    def _encode_letters(self, runs: pa.Array) -> Iterator[pa.Array]:
+        """Runs of letters are encoded many at a time, and told apart by the word end that each has exactly one of."""
+        for some in (runs.slice(start, _WORDS_AT_ONCE) for start in range(0, len(runs), _WORDS_AT_ONCE)):
+            ids = self._ids(" ".join(some.to_numpy(zero_copy_only=False)))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            yield to_blobs(ids, np.append(0, ends)) if len(ends) == len(some) else self._encode_each(some)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
@@ -77,24 +96,26 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
     columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], ID_TYPE).tobytes()
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            encoded = encoder.encode(batch["text"].to_pylist())
-            sizes = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
+        # A Python worker keeps a broadcast value from task to task, and so the words that its encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        for batch in text_slices(batches, SLICE_BYTES):
+            ended = pc.binary_join_element_wise(encoder.encode(batch["text"]), ID_TYPE.type(end_id).tobytes(), b"")
+            ids, bounds = from_blobs(ended, ID_TYPE)
+            sizes = np.diff(bounds)
             n_pieces = -(-sizes // window)
             owners = np.repeat(np.arange(len(sizes)), n_pieces)
             starts = ranges(np.zeros_like(sizes), n_pieces) * window
             lengths = np.minimum(sizes[owners] - starts, window)
-            ids = to_blobs(np.frombuffer(end.join([*encoded, b""]), ID_TYPE), np.append(0, np.cumsum(lengths)))
+            pieces = to_blobs(ids, np.append(0, np.cumsum(lengths)))
             yield pa.record_batch(
-                [batch["doc_id"].take(owners), starts, lengths, sizes[owners], ids],
+                [batch["doc_id"].take(owners), starts, lengths, sizes[owners], pieces],
                 ["doc_id", "start", "length", "doc_tokens", "ids"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8())
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")

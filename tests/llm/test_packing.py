@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,8 @@ from shelflens.llm import packing, packing_plan, queries, tokenization
 from tests.llm.corpus import documents, odd_texts
 from tests.support.tables import load_rows, rows_of
 
+TROUBLE = st.sampled_from([*" \n\x0b\x1c\xa0~.,'sSİΣ\u0301a1", "<|endoftext|>"])
+COUNTS = st.integers(1, 5) | st.integers(1, 10**11)
 quickly = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -41,10 +44,10 @@ def encoder(request):
 
 
 @quickly
-@given(parts=st.lists(st.sampled_from([*" \n\x0b\x1c\xa0~'sΣ\u0301a1", "<|endoftext|>"]) | st.characters(codec="utf-8")))
+@given(parts=st.lists(TROUBLE | st.characters(codec="utf-8")))
 def test_encoding_equals_the_tokenizers(encoder, parts):
     text = "".join(parts)
-    assert encoder.encode([text.encode()]) == [_ids(encoder.tokenizer, text)[:-1].tobytes()]
+    assert encoder.encode(pa.array([text])).to_pylist() == [_ids(encoder.tokenizer, text)[:-1].tobytes()]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -62,7 +65,7 @@ def test_solver_finds_the_perfect_packing_that_best_fit_misses():
 
 
 @quickly
-@given(histogram=st.dictionaries(st.integers(1, 30), st.integers(1, 5) | st.integers(1, 10**11)), depth=st.integers(1, 3))
+@given(histogram=st.dictionaries(st.integers(1, 30), COUNTS), depth=st.integers(1, 3))
 def test_plan_holds_exactly_the_histogram(histogram, depth):
     planned = Counter()
     for layout, n_sequences in packing_plan.plan_sequences(histogram, 30, depth):
