@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.hashing import bucket
+from shelflens.functions.hashing import bucket, uniform
 from shelflens.llm.batches import WIDE_ROWS, measure_texts, text_slices
 from shelflens.llm.lexicon import Matcher, folded_words
 from shelflens.llm.tables import utf8
 from shelflens.operators.joins import shuffle_tasks
-from shelflens.workspace import materialize, temporary_scratch
+from shelflens.workspace import materialize, materialize_and_measure, temporary_scratch
 
 # Common English abuse, weighted from 0 to 1 by how rarely it is meant harmlessly.
 INSULTS = {
@@ -51,6 +51,9 @@ EXCEPTIONS = (
     "trash can",
 )
 
+# Every task gets the lexicon, so fitting fails if it grows beyond this, instead of leaving words out.
+MAX_LEXICON_BYTES = 16 * 1024 * 1024
+
 _CALIBRATION_FOLDS = 5
 _STANDARD_ERRORS = 2.5
 _LABEL_NOISE = 0.02
@@ -98,13 +101,16 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns + kinds, ["term", "n_texts", "toxic", "calibrates"])
 
 
-def _heaviest_terms(counts: DataFrame, base_rate: float, min_weight: float, max_terms: int) -> dict[str, float]:
+def _weighed_terms(counts: DataFrame, base_rate: float, min_weight: float) -> dict[str, float]:
     """Weigh each term by how far the toxic share of its texts is surely above the base rate, by Wilson's bound."""
     toxic, texts, z = F.col("n_toxic"), F.col("n_texts"), _STANDARD_ERRORS
     spread = z * F.sqrt(toxic * F.try_divide(texts - toxic, texts) + z**2 / 4)
     weight = ((toxic + z**2 / 2 - spread) / (texts + z**2) - base_rate) / (1 - base_rate)
     weighed = counts.select("term", weight.alias("weight")).where(F.col("weight") >= min_weight)
-    return dict(weighed.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
+    weighed, n_bytes = materialize_and_measure(weighed, F.sum(F.octet_length("term")))
+    if (n_bytes or 0) > MAX_LEXICON_BYTES:
+        raise ValueError(f"The learned words take {n_bytes} bytes; raise min_weight")
+    return dict(sorted(weighed.collect()))
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> float:
@@ -123,20 +129,21 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_examples: int = 200_000,
-    max_terms: int = 20_000,
     min_weight: float = 0.25,
 ) -> ToxicityModel:
     """Extend the lexicon of ``start`` from the texts that ``labels(doc_id, toxic)`` marks with 0 or 1.
 
     It learns from a sample of up to ``max_examples`` labelled ids, drawn by hash, in which copies of a text count
-    once. Up to ``max_terms`` words of at least ``min_weight`` join the lexicon. The half density is fitted on a
-    fifth of the texts, with a lexicon learned from the others.
+    once. Every word of at least ``min_weight`` joins the lexicon. The half density is fitted on a fifth of the
+    texts, with a lexicon learned from the others.
 
     Null ids and labels teach nothing, and of conflicting labels the toxic one counts. Unless both labels occur,
     the result is ``start``. Other columns are ignored.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    # Thinning first keeps the one task that takes the exact number from seeing all labels.
+    thinned = known.where(uniform("doc_id") * known.count() < 2 * max_examples)
+    sample = thinned.orderBy(uniform("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", utf8()).join(F.broadcast(sample), "doc_id")
     distinct = labelled.repartition(shuffle_tasks(docs), "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
     with temporary_scratch(docs.sparkSession):
@@ -152,8 +159,7 @@ def fit_toxicity(
 
         def extended(*columns: str) -> ToxicityModel:
             chosen = counts.select("term", *columns).toDF("term", "n_toxic", "n_texts")
-            learned = _heaviest_terms(chosen, base_rate, min_weight, max_terms)
-            return replace(start, weights={**start.weights, **learned})
+            return replace(start, weights={**start.weights, **_weighed_terms(chosen, base_rate, min_weight)})
 
         half_density = _calibrate(examples.where(~fits), extended("fit_toxic", "fit_texts"))
         return replace(extended("n_toxic", "n_texts"), half_density=half_density)
