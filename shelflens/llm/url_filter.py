@@ -13,12 +13,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.joins import lookup, not_matching, shuffle_tasks
+from shelflens.operators.joins import lookup, matching, not_matching, shuffle_tasks
 from shelflens.operators.ranking import first_per_key
 from shelflens.workspace import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 
+# FP-growth lists every subset of a frequent basket, so it is given none with more tokens than this.
+BASKET_TOKENS = 12
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULE_COLUMNS = ["rule", "anchor", "support", "confidence"]
@@ -85,23 +88,40 @@ def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("rule", "tokens")) == 0)
 
 
+def _small_baskets(baskets: DataFrame, max_rule_tokens: int) -> DataFrame:
+    """Each basket of ``tokens`` as ``items``; one that is too long as every choice of some of its slices.
+
+    Any combination short enough for a rule lies within one of these choices, so no frequent one is missed.
+    """
+    width, last = max(BASKET_TOKENS // max_rule_tokens, 1), F.col("last")
+    n_slices = F.greatest(F.ceil(F.size("tokens") / width).cast("int"), F.lit(max_rule_tokens))
+    choices = baskets.withColumns({"last": F.lit(-1), "items": F.slice("tokens", 1, 0)})
+    for n_to_go in range(max_rule_tokens, 0, -1):
+        choices = choices.withColumn("last", F.explode(F.sequence(last + 1, n_slices - n_to_go)))
+        choices = choices.withColumn("items", F.concat("items", F.slice("tokens", last * width + 1, width)))
+    return choices.select("items")
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules of which no part is a rule."""
+    masks = F.sequence(F.lit(0), F.pow(2, F.size("rule")).cast("int") - 2)
+    part = F.filter("rule", lambda _, at: F.getbit("mask", at) == 1)
+    parts = rules.withColumn("mask", F.explode(masks)).select(F.col("rule").alias("whole"), part.alias("rule"))
+    return not_matching(rules, matching(parts, rules, "rule").select(F.col("whole").alias("rule")), "rule")
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.01,
     min_confidence: float = 0.95,
     min_urls: int = 5,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 12,
 ) -> DataFrame:
     """Mine ``(rule, anchor, support, confidence)`` from the distinct ``(url, verdict)`` rows without a null.
 
     A rule is a sorted set of up to ``max_rule_tokens`` tokens. At least ``min_urls`` and a share ``min_support``
     of the blocked URLs have it, at least ``min_confidence`` of the URLs that have it are blocked, and no part of
     it is a rule already. Without enough blocked URLs there are no rules.
-
-    FP-growth lists every subset of a frequent basket, so a URL with more than ``basket_tokens`` frequent tokens
-    proposes combinations only of those most typical of blocked URLs. Support and confidence are then counted on
-    all tokens of all URLs.
     """
     blocked = F.col("verdict") == BLOCK
     urls = labelled.select("url", "verdict").dropna().distinct()
@@ -115,26 +135,25 @@ def mine_rules(
     postings = examples.select("example", "verdict", F.explode("tokens").alias("token"))
     frequent = materialize(postings.groupBy("token").agg(*counts).where(F.col("n_blocked") >= needed))
 
-    ranked = F.sort_array(F.collect_list(F.struct(-confidence, "token")))["token"]
-    baskets = lookup(postings.where(blocked), frequent, "token").groupBy("example")
-    baskets, n_baskets = materialize_and_measure(
-        baskets.agg(F.slice(ranked, 1, basket_tokens).alias("items")).select("items"), F.count("*")
-    )
+    in_order = F.sort_array(F.collect_list("token")).alias("tokens")
+    reduced = materialize(lookup(postings, frequent, "token").groupBy("example", "verdict").agg(in_order))
+    baskets, n_baskets = materialize_and_measure(_small_baskets(reduced.where(blocked), max_rule_tokens), F.count("*"))
     growth = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed), numPartitions=shuffle_tasks(labelled))
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
     members = itemsets.select(F.sort_array("items").alias("rule"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("anchor")
     candidates = materialize(lookup(members, frequent, "token").groupBy("rule").agg(rarest))
 
-    counted = _containing(examples, candidates).groupBy("rule", "anchor").agg(*counts)
+    # URLs with the same frequent tokens are counted together against the candidates.
+    alike = reduced.groupBy("tokens").agg(F.min("example").alias("example"), *counts)
+    sums = [F.sum(name).alias(name) for name in ("n_blocked", "n_urls")]
+    counted = _containing(alike, candidates).groupBy("rule", "anchor").agg(*sums)
     reliable = materialize(
         counted.where((F.col("n_blocked") >= needed) & (confidence >= min_confidence))
         .withColumns({"support": F.col("n_blocked") / max(n_blocked, 1), "confidence": confidence})
         .select(*_RULE_COLUMNS)
     )
-    parts = _containing(reliable.select(F.col("rule").alias("whole"), F.col("rule").alias("tokens")), reliable)
-    redundant = parts.where(F.size("rule") < F.size("whole")).select(F.col("whole").alias("rule"))
-    return materialize(not_matching(reliable, redundant, "rule"))
+    return materialize(_without_redundant(reliable))
 
 
 def match_mined(urls: DataFrame, rules: DataFrame) -> DataFrame:

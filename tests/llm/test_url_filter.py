@@ -1,10 +1,12 @@
-"""Listed rules follow their definition, and mined rules equal those of trying all combinations. The URLs are made up."""
+"""Listed rules follow their definition, and mined rules equal those of a full search. The URLs are made up."""
 
 import re
 from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from shelflens.llm import queries, queries_sql, url_filter
 from tests.llm.corpus import assert_part_matches_sql, with_clashes
 from tests.support.tables import frame, tuples_of
@@ -27,11 +29,13 @@ def _labelled(spark, rows):
     return frame(spark, "url string, verdict string", rows)
 
 
-def test_mined_rules_are_the_smallest_frequent_and_reliable_combinations(spark):
+@pytest.mark.parametrize("basket_tokens", [url_filter.BASKET_TOKENS, 3])
+def test_mined_rules_are_the_smallest_frequent_and_reliable_combinations(spark, monkeypatch, basket_tokens):
+    monkeypatch.setattr(url_filter, "BASKET_TOKENS", basket_tokens)
     blocked, seen = Counter(), Counter()
     for url, verdict in _labelled_urls():
         host, path = url.removeprefix("http://").split("/", 1)
-        tokens = sorted([f"host:{word}" for word in re.split(r"\W", host)] + [f"path:{word}" for word in path.split("/")])
+        tokens = sorted([*map("host:{}".format, re.split(r"\W", host)), *map("path:{}".format, path.split("/"))])
         subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
         seen.update(subsets)
         blocked.update(subsets if verdict == "block" else [])
@@ -44,7 +48,8 @@ def test_mined_rules_are_the_smallest_frequent_and_reliable_combinations(spark):
 
 def test_listed_rules_come_first_and_odd_rows_get_a_verdict(spark):
     long_url = "http://" + "a." * 20_000 + "pills.test/" + "/".join(map(str, range(20_000)))
-    urls = ["http://FREE.bets.x/", "http://bets.x/free", "http://pills.ok/", "http://a.tie/", None, "", "pills", long_url]
+    urls = ["http://FREE.bets.x/", "http://bets.x/free", "http://pills.ok/", "http://a.tie/", None, "", "pills"]
+    urls.append(long_url)
     rules = [("allow", "OK", "/"), ("allow", "tie", "/"), ("block", "tie", "/"), ("block", None, "/")]
     pages = _pages(spark, [*enumerate(urls), (0, urls[0]), (None, urls[1])])
     judged = url_filter.judge_urls(pages, url_filter.rule_list(spark, rules), _labelled(spark, _labelled_urls()))
