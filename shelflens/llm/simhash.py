@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.llm.batches import measure_texts
+from shelflens.llm.components import label_components
 from shelflens.llm.tables import KEY, keyed
-from shelflens.operators.graph import connected_components
 from shelflens.operators.joins import lookup
 from shelflens.workspace import materialize
 
@@ -86,9 +86,7 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         return [[fingerprint(text, shingle_words) for text in batch]]
 
     prints = materialize(measure_texts(texts.select(*KEY, "doc_id", "text"), lambda: measure, "fingerprint bigint"))
-    links = materialize(near_pairs(prints, max_distance))
-    linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    labels = connected_components(linked, links).toDF("fingerprint", "label")
+    labels = label_components(near_pairs(prints, max_distance)).toDF("fingerprint", "label")
     members = materialize(
         lookup(prints, labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     )

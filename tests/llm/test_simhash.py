@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shelflens.llm import queries, simhash
+from shelflens.llm import components, queries, simhash
 from tests.llm.corpus import documents, odd_texts, prose, words_of
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, load_rows, tuples_of
@@ -32,6 +32,16 @@ def test_ring_filter_loses_no_link(spark, max_distance):
     assert tuples_of(links) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("task_links", [50, components.TASK_LINKS])
+def test_chains_of_links_are_followed_across_tasks(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
+    nodes = Random(0).sample(range(-1000, 1000), 300)
+    links = frame(spark, "source long, target long", list(zip(nodes, nodes[3:])))
+    labels = dict(tuples_of(components.label_components(links)))
+    assert [labels[node] for node in nodes] == 100 * [labels[node] for node in nodes[:3]]
+    assert len(set(labels.values())) == 3
+
+
 def test_query_gives_the_components_of_all_pairs(spark, corpus_dir):
     prints = {doc["doc_id"]: _fingerprint(doc["text"]) for doc in load_rows(corpus_dir, "documents")}
     groups = {doc_id: {doc_id} for doc_id in prints}
