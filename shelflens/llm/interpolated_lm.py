@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.llm.ngram_counts import Block, Counted, CountedCorpus, count_ngrams
-from shelflens.workspace import distill
+from shelflens.llm.ngram_counts import Block, Counted, CountedCorpus, count_ngrams, distinct
+from shelflens.workspace import distill, materialize
 
 MAX_ORDER = 5
 MAGNITUDES = 64
@@ -23,6 +23,11 @@ _PSEUDO_COUNT = 0.5  # keeps every weight, and so every probability, above zero
 _TOLERANCE = 1e-6
 
 
+def _magnitude(values: np.ndarray) -> np.ndarray:
+    """One more than the whole part of the binary logarithm of positive values, read from their exponent bits."""
+    return (np.ascontiguousarray(values, np.float64).view(np.int64) >> 52) - 1022
+
+
 def _estimates(
     block: Block, counts: list[np.ndarray], n_documents: int, n_tokens: int | np.ndarray, n_types: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -32,9 +37,8 @@ def _estimates(
     estimates = np.zeros((len(counts) + 1, len(block.tokens)))
     estimates[0] = 1 / (n_types + 1)
     for order, (count, context) in enumerate(zip(counts, contexts), 1):
-        seen = context > 0
-        np.divide(count, context, out=estimates[order], where=seen)
-        np.copyto(buckets, order * MAGNITUDES + np.frexp(context)[1], where=seen)
+        np.divide(count, np.maximum(context, 1), out=estimates[order])
+        np.maximum(buckets, (order * MAGNITUDES + _magnitude(context)) * (context > 0), out=buckets)
     return buckets, estimates
 
 
@@ -59,18 +63,21 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     sums = [f"sum_{order}" for order in range(corpus.order + 1)]
 
     def held_out_cells(block: Block, counted: list[Counted]) -> pa.Table:
-        document, others = block.per_token(np.arange(len(block.lengths))), []
+        document, trains = block.per_token(np.arange(len(block.lengths))), block.per_token(block.trains)
+        others = []
         for index, total in counted:
-            _, within, own = np.unique(document * len(index) + index, return_inverse=True, return_counts=True)
-            others.append(total - own[within])
+            # Only an n-gram that occurs more than once can be left over when its document is deleted.
+            shared = np.flatnonzero(trains & (total > 1))
+            within = distinct(document[shared] * len(index) + index[shared])[1]
+            others.append(np.zeros_like(total))
+            others[-1][shared] = total[shared] - np.bincount(within)[within]
         other_tokens = n_tokens - block.per_token(block.lengths)
-        buckets, estimates = _estimates(block, others, n_documents - 1, other_tokens, n_types)
-        trains = block.per_token(block.trains)
-        cells, estimates = buckets[trains], estimates[:, trains]
+        cells, estimates = _estimates(block, others, n_documents - 1, other_tokens, n_types)
         for estimate in estimates:
-            cells = cells * MAGNITUDES + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0)
-        cells, index, sizes = np.unique(cells, return_inverse=True, return_counts=True)
-        totals = {name: np.bincount(index, estimate).astype(float) for name, estimate in zip(sums, estimates)}
+            cells = cells * MAGNITUDES + (2 - _magnitude(estimate)) * (estimate > 0)
+        cells, index = distinct(cells[trains])
+        sizes = np.bincount(index)
+        totals = {name: np.bincount(index, row[trains]).astype(float) for name, row in zip(sums, estimates)}
         return pa.table({"bucket": cells // MAGNITUDES ** len(sums), "cell": cells, "size": sizes, **totals})
 
     def fit_bucket(cells: pa.Table) -> pa.Table:
@@ -81,7 +88,8 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     schema = ", ".join(["bucket bigint, cell bigint, size bigint", *(f"{name} double" for name in sums)])
     cells = corpus.map_blocks(held_out_cells, schema).groupBy("bucket", "cell")
     pooled = cells.agg(*[F.sum(name).alias(name) for name in ["size", *sums]])
-    learned = dict(pooled.groupBy("bucket").applyInArrow(fit_bucket, "bucket bigint, weights array<double>").collect())
+    fitted = pooled.groupBy("bucket").applyInArrow(fit_bucket, "bucket bigint, weights array<double>")
+    learned = dict(materialize(fitted).collect())
 
     weights = np.zeros((len(sums) * MAGNITUDES, len(sums)))
     for bucket in range(len(weights)):

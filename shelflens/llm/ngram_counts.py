@@ -1,8 +1,8 @@
 """The training count of the n-gram that ends at every token of a corpus, without a shuffled row for each token.
 
 Documents are tokenised once into blocks. Each block sends its distinct n-grams, with their counts in the block,
-to shards that own ranges of the 64-bit n-gram hashes. A shard adds the counts up and answers in the order asked,
-so no key travels back. However common an n-gram is, it is sent once per block. Nothing is pruned or broadcast.
+to shards that are chosen by the n-grams' 64-bit hashes. A shard adds the counts up and answers in the order
+asked, so no key travels back. However common an n-gram is, it is sent once per block. Nothing is pruned or broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,36 @@ from shelflens.workspace import materialize
 BLOCK_BYTES = 4 * 1024 * 1024
 SHARD_TOKENS = 1_000_000
 
-_END = b""  # no word is empty
 _BEFORE_TEXT = np.uint64(1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK = "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, words binary, tokens binary"
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit values in a fixed order, and each value's index among them.
+
+    Sorting plain numbers that hold a hash and a position is faster than the indirect sort of ``np.unique``.
+    """
+    hashes = values.view(np.uint64) * _ODD_MULTIPLIER
+    low_bits = np.uint64(2 ** len(values).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(values), dtype=np.uint64)) & low_bits).view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        order, hashes = order[np.argsort(hashes, kind="stable")], np.sort(hashes, kind="stable")
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = hashes[1:] != hashes[:-1]
+    index = np.empty(len(values), np.int64)
+    index[order] = np.cumsum(is_first) - 1
+    return values[order.compress(is_first)], index
+
+
+def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's shard, and the order in which the keys are asked for and answered."""
+    shards = (keys % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    return shards, np.argsort(shards, kind="stable")
+
+
 class Block:
     """The tokens of some documents, as word hashes, one document after the other."""
 
@@ -40,8 +64,10 @@ class Block:
         self.trains = row["trains"][0].values.to_numpy(zero_copy_only=False)
         self.lengths = row["lengths"][0].values.to_numpy()
         self.starts = np.cumsum(self.lengths) - self.lengths
-        ranks = from_blobs(row["tokens"], np.uint8)[0].reshape(4, -1).T.copy().view(np.uint32).ravel()
-        self.tokens = from_blobs(row["words"], np.uint64)[0][ranks]
+        planes = from_blobs(row["tokens"], np.uint8)[0].reshape(4, -1)
+        self.ranks = np.stack(list(planes), axis=1).view(np.uint32).ravel().astype(np.intp)
+        self.words = from_blobs(row["words"], np.uint64)[0]
+        self.tokens = self.words[self.ranks]
 
     def per_token(self, per_document: np.ndarray) -> np.ndarray:
         """Each document's value, repeated for its tokens."""
@@ -54,12 +80,14 @@ class Block:
         return shifted
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the distinct n-grams, and for each token the index of the one that ends there."""
+        """The hashes of the distinct n-grams, and for each token the index of the one that ends there."""
+        if order == 1:
+            return self.words, self.ranks
         keys = self.tokens
         for _ in range(order - 1):
             context = self.previous(keys, _BEFORE_TEXT) * _ODD_MULTIPLIER
             keys = (context ^ (context >> np.uint64(29))) * _ODD_MULTIPLIER + self.tokens
-        return np.unique(keys, return_inverse=True)
+        return distinct(keys)
 
 
 # For one order: the index of each token's n-gram in its block, and that n-gram's count in all training texts.
@@ -73,21 +101,24 @@ class CountedCorpus:
     blocks: DataFrame
     answers: DataFrame
     order: int
+    n_shards: int
     n_documents: int
     n_tokens: int
     n_types: int
 
     def map_blocks(self, compute: Callable[[Block, list[Counted]], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each block and its counts, from unigrams up."""
-        orders = range(1, self.order + 1)
+        orders, n_shards, count_type = range(1, self.order + 1), self.n_shards, np.min_scalar_type(self.n_tokens)
 
         def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
             block, counted = Block(row), []
             answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
-            totals = from_blobs(answers["totals"], np.int64)[0]
+            totals = from_blobs(answers["totals"], count_type)[0]
             for order in orders:
                 keys, index = block.ngrams(order)
-                counted.append((index, totals[index]))
+                own = np.empty(len(keys), np.int64)
+                own[_by_shard(keys, n_shards)[1]] = totals[: len(keys)]
+                counted.append((index, own[index]))
                 totals = totals[len(keys) :]
             return compute(block, counted)
 
@@ -96,38 +127,41 @@ class CountedCorpus:
 
 def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, BLOCK_BYTES):
-        tokens = ([*text.lower().split(), _END] for text in batch["text"].to_pylist())
-        hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in tokens]
-        words, index, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        # A space after the last word splits off an empty one, which is the end token. So is an empty text.
+        texts = pc.ascii_trim_whitespace(pc.ascii_lower(batch["text"].cast(pa.string(), safe=False)))
+        tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts, "", " ")))
+        coded = tokens.flatten().cast(pa.binary()).dictionary_encode()
+        index, spellings = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         # Frequency ranks, stored one byte plane after the other, compress to about a quarter of the text.
-        by_frequency = np.argsort(-counts, kind="stable")
+        by_frequency = np.argsort(-np.bincount(index), kind="stable")
         ranks = np.argsort(by_frequency).astype(np.uint32)[index]
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "trains": pa.ListArray.from_arrays([0, len(batch)], batch["trains"]),
-                "lengths": [[len(document) for document in hashes]],
+                "lengths": [np.diff(tokens.offsets).astype(np.int64)],
                 "words": [words[by_frequency].tobytes()],
                 "tokens": [ranks.view(np.uint8).reshape(-1, 4).T.tobytes()],
             }
         )
 
 
-def _add_up(questions: pa.Table) -> pa.Table:
-    keys, bounds = from_blobs(questions["keys"], np.uint64)
-    index = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(index, from_blobs(questions["counts"], np.uint32)[0]).astype(np.int64)
-    answers = questions.select(["block", "shard"]).append_column("totals", to_blobs(totals[index], bounds))
-    return answers.append_column("n_types", pa.array(np.full(len(answers), np.count_nonzero(totals))))
-
+def _exchange(blocks: DataFrame, order: int, n_shards: int, count_type: np.dtype) -> DataFrame:
+    def add_up(questions: pa.Table) -> pa.Table:
+        keys, bounds = from_blobs(questions["keys"], np.uint64)
+        index = distinct(keys)[1]
+        totals = np.bincount(index, from_blobs(questions["counts"], np.uint32)[0]).astype(count_type)
+        answers = questions.select(["block", "shard"]).append_column("totals", to_blobs(totals[index], bounds))
+        return answers.append_column("n_types", pa.array(np.full(len(answers), np.count_nonzero(totals))))
 
-def _exchange(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
             block = Block(row)
             keys, index = block.ngrams(order)
             counts = np.bincount(index[block.per_token(block.trains)], minlength=len(keys)).astype(np.uint32)
-            owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
+            shards, asked = _by_shard(keys, n_shards)
+            keys, counts, owners = keys[asked], counts[asked], shards[asked].astype(np.int64)
             firsts = np.flatnonzero(np.diff(owners, prepend=-1))
             bounds = np.append(firsts, len(keys))
             yield pa.record_batch(
@@ -140,7 +174,7 @@ def _exchange(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
             )
 
     questions = blocks.mapInArrow(ask, "block bigint, shard bigint, keys binary, counts binary").groupBy("shard")
-    answers = questions.applyInArrow(_add_up, "block bigint, shard bigint, totals binary, n_types bigint")
+    answers = questions.applyInArrow(add_up, "block bigint, shard bigint, totals binary, n_types bigint")
     return materialize(answers.withColumn("order", F.lit(order)), WIDE_ROWS)
 
 
@@ -157,6 +191,6 @@ def count_ngrams(docs: DataFrame, trains: Column, order: int) -> CountedCorpus:
     n_documents, n_tokens, n_all_tokens = (value or 0 for value in sizes.agg(*sums).first())
 
     n_shards = max(math.ceil(n_all_tokens / SHARD_TOKENS), docs.sparkSession.sparkContext.defaultParallelism)
-    answers = [_exchange(blocks, n, n_shards) for n in range(1, order + 1)]
+    answers = [_exchange(blocks, n, n_shards, np.min_scalar_type(n_tokens)) for n in range(1, order + 1)]
     n_types = answers[0].select("shard", "n_types").distinct().agg(F.sum("n_types")).first()[0] or 0
-    return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, n_documents, n_tokens, n_types)
+    return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, n_shards, n_documents, n_tokens, n_types)
