@@ -1,8 +1 @@
 """Operators that turn a crawl into training data for language models. Nothing else in the library imports them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their helpers, so executors need this package's dependencies but not the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

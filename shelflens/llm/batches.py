@@ -16,15 +16,6 @@ from shelflens.llm.tables import utf8
 
 SLICE_BYTES = 4 * 1024 * 1024
 
-# Parquet options for rows of up to megabytes, which keep a reader's or writer's buffers small.
-WIDE_ROWS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.block.size": str(16 * 1024 * 1024),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
-
 # Turns some texts into columns that hold one value for each text.
 Measure = Callable[[list[bytes]], Iterable[Sequence]]
 

@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.llm.batches import WIDE_ROWS, from_blobs, text_slices, to_blobs
+from shelflens.llm.batches import from_blobs, text_slices, to_blobs
 from shelflens.llm.tables import utf8
-from shelflens.workspace import materialize
+from shelflens.workspace import WIDE_ROWS, materialize
 
 BLOCK_BYTES = 4 * 1024 * 1024
 SHARD_TOKENS = 1_000_000

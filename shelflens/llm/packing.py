@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.llm.batches import WIDE_ROWS
 from shelflens.llm.packing_plan import plan_sequences
 from shelflens.llm.tokenization import ID_TYPE
 from shelflens.operators.ranking import number_rows
-from shelflens.workspace import materialize
+from shelflens.workspace import WIDE_ROWS, materialize
 
 _SLOT_COLUMNS = ["length", "first_place", "n_places", "first_sequence", "per_sequence", "first_offset"]
 
@@ -49,6 +48,7 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     stored = materialize(whole.withColumn("serial", F.monotonically_increasing_id()), WIDE_ROWS)
     slim = stored.select("serial", "piece.length", F.xxhash64("piece.doc_id", "piece.start").alias("draw"))
     histogram = dict(slim.groupBy("length").count().collect())
+    # The window, and not the number of pieces, bounds the histogram and the slots.
     slots = pieces.sparkSession.createDataFrame(_slots(histogram, window, depth))
 
     rank, per_sequence = F.col("place") - F.col("first_place"), F.col("per_sequence")

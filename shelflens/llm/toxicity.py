@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.hashing import bucket, uniform
-from shelflens.llm.batches import WIDE_ROWS, measure_texts, text_slices
+from shelflens.llm.batches import measure_texts, text_slices
 from shelflens.llm.lexicon import Matcher, folded_words
 from shelflens.llm.tables import utf8
 from shelflens.operators.joins import shuffle_tasks
-from shelflens.workspace import materialize, materialize_and_measure, temporary_scratch
+from shelflens.workspace import WIDE_ROWS, materialize, materialize_and_measure, temporary_scratch
 
 # Common English abuse, weighted from 0 to 1 by how rarely it is meant harmlessly.
 INSULTS = {

@@ -44,7 +44,8 @@ def test_index_tiles_standard_archives(spark, archive):
     assert len(files) > 2
     for file in files:
         data, position = file.read_bytes(), 0
-        for offset, length in sorted((row["offset"], row["length"]) for row in index if row["file"].endswith(file.name)):
+        entries = [(row["offset"], row["length"]) for row in index if row["file"].endswith(file.name)]
+        for offset, length in sorted(entries):
             record = gzip.decompress(data[offset : offset + length])
             assert offset == position and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
             assert b"\r\nWARC-Date: 2024-02-29T00:00:00Z\r\n" in record
