@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from shelflens.llm.batches import measure_texts
 from shelflens.llm.suffix_automaton import Parser, build_parser, count_phrases
-from shelflens.operators.ranking import top_k_per_group
-from shelflens.workspace import materialize_and_measure
+from shelflens.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -52,24 +51,25 @@ def fit_languages(labelled: DataFrame, sample_size: int = 512, reference_bytes:
     """Build an automaton for each ``lang`` from a bounded sample of its ``text``.
 
     The sample holds up to ``sample_size`` passages from anywhere in as many distinct texts, and ends at
-    ``reference_bytes``. It is drawn by hashes of the text alone, so ids, copies and the order of rows don't
-    matter. Rows with a null ``lang`` or without a letter teach nothing; without other rows, the model is empty.
+    ``reference_bytes``. Each of its slots goes to the lowest hash of a text, so ids, copies and the order of rows
+    don't matter.
+
+    Rows with a null ``lang`` or without a letter teach nothing; without other rows, the model is empty.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = top_k_per_group(texts.select("lang", "draw").distinct(), "lang", ["draw"], sample_size)
-    drawn, n_languages = materialize_and_measure(draws, F.count_if(F.col("place") == 1))
+    slot = F.pmod("draw", F.lit(sample_size)).alias("slot")
+    drawn = materialize(texts.groupBy("lang", slot).agg(F.min("draw").alias("draw")))
+    n_languages = drawn.select("lang").distinct().count()
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {n_languages} values, but a model holds at most {MAX_LANGUAGES} languages")
     passages = (
         texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
         .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
-        .select("lang", F.col("passage").cast("binary"))
-        .distinct()
+        .select("lang", F.col("passage").cast("binary"), F.xxhash64("passage").alias("draw"))
     )
     sample = defaultdict(list)
-    chosen = top_k_per_group(passages, "lang", [F.xxhash64("passage")], sample_size)
-    for language, _, passage in sorted(chosen.select("lang", "place", "passage").collect()):
+    for language, _, passage in sorted(passages.groupBy("lang", slot).agg(F.min_by("passage", "draw")).collect()):
         sample[language].append(passage)
 
     model = LanguageModel(list(sample), [], [])
