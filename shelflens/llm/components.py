@@ -33,12 +33,13 @@ def _label_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def label_components(links: DataFrame) -> DataFrame:
     """``(node, label)`` for the ends of ``(source, target)`` links between 64-bit numbers of bounded degree.
 
-    Each task first merges what its own range of about :data:`TASK_LINKS` links connects. Only the nodes that several
-    tasks saw still link these parts, and that much smaller graph goes through the rounds of the general algorithm.
+    Each task first merges what its own links connect, about :data:`TASK_LINKS` of them. They aren't shuffled
+    for this, since the search finds the links of a group side by side. Only the nodes that several tasks saw still
+    link these parts, and that much smaller graph goes through the rounds of the general algorithm.
     """
     stored, n_links = materialize_and_measure(links, F.count("*"))
-    in_ranges = stored.repartitionByRange(max(math.ceil(n_links / TASK_LINKS), 1), "source")
-    parts = in_ranges.mapInArrow(_label_locally, "node bigint, label bigint").groupBy("node")
+    shares = stored.coalesce(max(math.ceil(n_links / TASK_LINKS), 1))
+    parts = shares.mapInArrow(_label_locally, "node bigint, label bigint").groupBy("node")
     members, n_bridges = materialize_and_measure(
         parts.agg(F.min("label").alias("label"), F.collect_list("label").alias("labels")),
         F.count_if(F.size("labels") > 1),

@@ -49,7 +49,8 @@ def _masks(values: list[int]) -> Column:
 def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """The pairs ``(source, target)`` of distinct ``fingerprint`` values that differ in at most ``max_distance`` bits.
 
-    Copies meet as one fingerprint, and a fingerprint has only so many neighbours, however large its group is.
+    A pair comes in either order, once or twice for each chain that finds it. Copies meet as one fingerprint, and a
+    fingerprint has only so many neighbours, however large its group is.
     """
     n_segments = 2 * max_distance + 1
     if not 0 < n_segments <= BITS:
@@ -77,8 +78,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     candidates = lookup(probes, index, ["start", "head"]).where(difference != 0)
     for chain, budget in zip(chains[head + 1 : -1], budgets[head + 1 : -1]):
         candidates = candidates.where(F.bit_count(difference.bitwiseAND(chain)) <= budget)
-    links = candidates.where(F.bit_count(difference) <= max_distance)
-    return links.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target").distinct()
+    return candidates.where(F.bit_count(difference) <= max_distance).select("source", "target")
 
 
 def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

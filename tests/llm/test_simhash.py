@@ -29,14 +29,14 @@ def test_ring_filter_loses_no_link(spark, max_distance):
     signed = sorted(value - 2**64 * (value >> 63) for value in values)
     expected = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance}
     links = simhash.near_pairs(frame(spark, "fingerprint bigint", [(value,) for value in 2 * signed]), max_distance)
-    assert tuples_of(links) == sorted(expected, key=repr)
+    assert {tuple(sorted(link)) for link in tuples_of(links)} == expected
 
 
 @pytest.mark.parametrize("task_links", [50, components.TASK_LINKS])
 def test_chains_of_links_are_followed_across_tasks(spark, monkeypatch, task_links):
     monkeypatch.setattr(components, "TASK_LINKS", task_links)
     nodes = Random(0).sample(range(-1000, 1000), 300)
-    links = frame(spark, "source long, target long", list(zip(nodes, nodes[3:])))
+    links = frame(spark, "source long, target long", list(zip(nodes, nodes[3:]))).repartition(6)
     labels = dict(tuples_of(components.label_components(links)))
     assert [labels[node] for node in nodes] == 100 * [labels[node] for node in nodes[:3]]
     assert len(set(labels.values())) == 3
