@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.joins import lookup, matching, not_matching, shuffle_tasks
+from shelflens.operators.joins import lookup, matching, not_matching
 from shelflens.operators.ranking import first_per_key
 from shelflens.workspace import materialize, materialize_and_measure
 
@@ -77,12 +77,17 @@ def match_listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("url", "rule", "verdict")
 
 
+def _stored_model(rows: DataFrame) -> DataFrame:
+    """Store frequent tokens or their combinations as one file. The support, not the number of URLs, bounds them."""
+    return materialize(rows.repartition(1))
+
+
 def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules that lie within their ``tokens``, through the inverted index on the rules' anchors."""
     # Only tokens that some rule has are carried along, which keeps a very long URL from costing its length squared.
     others = [name for name in rows.columns if name != "tokens"]
     vocabulary = rules.select(F.explode("rule").alias("token")).distinct()
-    known = lookup(rows.select(*others, F.explode("tokens").alias("token")), materialize(vocabulary), "token")
+    known = lookup(rows.select(*others, F.explode("tokens").alias("token")), _stored_model(vocabulary), "token")
     postings = known.groupBy(*others).agg(F.collect_list("token").alias("tokens"))
     candidates = lookup(postings.withColumn("anchor", F.explode("tokens")), rules, "anchor")
     return candidates.where(F.size(F.array_except("rule", "tokens")) == 0)
@@ -133,27 +138,27 @@ def mine_rules(
     counts = [F.count_if(blocked).alias("n_blocked"), F.count("*").alias("n_urls")]
     confidence = F.col("n_blocked") / F.col("n_urls")
     postings = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    frequent = materialize(postings.groupBy("token").agg(*counts).where(F.col("n_blocked") >= needed))
+    frequent = _stored_model(postings.groupBy("token").agg(*counts).where(F.col("n_blocked") >= needed))
 
     in_order = F.sort_array(F.collect_list("token")).alias("tokens")
     reduced = materialize(lookup(postings, frequent, "token").groupBy("example", "verdict").agg(in_order))
     baskets, n_baskets = materialize_and_measure(_small_baskets(reduced.where(blocked), max_rule_tokens), F.count("*"))
-    growth = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed), numPartitions=shuffle_tasks(labelled))
+    growth = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed))
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
     members = itemsets.select(F.sort_array("items").alias("rule"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("anchor")
-    candidates = materialize(lookup(members, frequent, "token").groupBy("rule").agg(rarest))
+    candidates = _stored_model(lookup(members, frequent, "token").groupBy("rule").agg(rarest))
 
     # URLs with the same frequent tokens are counted together against the candidates.
     alike = reduced.groupBy("tokens").agg(F.min("example").alias("example"), *counts)
     sums = [F.sum(name).alias(name) for name in ("n_blocked", "n_urls")]
     counted = _containing(alike, candidates).groupBy("rule", "anchor").agg(*sums)
-    reliable = materialize(
+    reliable = _stored_model(
         counted.where((F.col("n_blocked") >= needed) & (confidence >= min_confidence))
         .withColumns({"support": F.col("n_blocked") / max(n_blocked, 1), "confidence": confidence})
         .select(*_RULE_COLUMNS)
     )
-    return materialize(_without_redundant(reliable))
+    return _stored_model(_without_redundant(reliable))
 
 
 def match_mined(urls: DataFrame, rules: DataFrame) -> DataFrame:
