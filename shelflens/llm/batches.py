@@ -27,25 +27,31 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
         cuts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+            # A worker outlives its task, and Arrow would hold on to the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
-def measure_texts(rows: DataFrame, make_measure: Callable[[], Measure], columns: str) -> DataFrame:
+def measure_texts(
+    rows: DataFrame, make_measure: Callable[[], Measure], columns: str, keep_text: bool = False
+) -> DataFrame:
     """Replace the ``text`` of each row by the ``columns`` that a measure finds for its bytes, none if it is null.
 
-    ``make_measure`` runs once in each task, to set up whatever the measure needs.
+    ``make_measure`` runs once in each task, to set up whatever the measure needs. With ``keep_text`` the text stays,
+    as bytes.
     """
-    carried, measured = rows.drop("text").schema, StructType.fromDDL(columns)
+    rows, dropped = rows.withColumn("text", utf8()), [] if keep_text else ["text"]
+    carried, measured = rows.drop(*dropped).schema, StructType.fromDDL(columns)
     fields = list(to_arrow_schema(measured))
 
     def measure_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = make_measure()
         for batch in text_slices(batches):
-            result = batch.drop_columns("text")
+            result = batch.drop_columns(dropped)
             for field, values in zip(fields, measure(batch["text"].to_pylist()), strict=True):
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    return rows.withColumn("text", utf8()).mapInArrow(measure_slices, StructType([*carried, *measured]))
+    return rows.mapInArrow(measure_slices, StructType([*carried, *measured]))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -101,11 +101,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
         plain = [plain_letters(text) for text in texts]
         phrases = count_phrases(plain, parsers.value)
         bits = phrases * phrase_bits
-        best, has_text = bits.argmin(axis=1), np.array([bool(text) for text in texts])
+        best = bits.argmin(axis=1)
         probability = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         match_length = np.array([len(text) for text in plain]) / phrases[np.arange(len(texts)), best]
-        return np.where(has_text, languages[best], UNDETERMINED), probability * has_text, match_length * has_text
-
-    rows = docs.select(F.struct(*keep).alias("kept"), F.when(_has_letter(), F.col("text")).alias("text"))
-    predicted = measure_texts(rows, lambda: predict, "lang_pred string, score double, match_length double")
-    return predicted.select("kept.*", "lang_pred", "score", "match_length")
+        return languages[best], probability, match_length
+
+    # A text that is kept makes the trip through Python only once.
+    others = F.struct(F.col("text").isNotNull().alias("text"), *[name for name in keep if name != "text"])
+    rows = docs.select(others.alias("others"), _has_letter().alias("has_letter"), "text")
+    columns = "lang_pred string, score double, match_length double"
+    text = F.when(F.col("others.text"), F.col("text").cast("string"))
+    letterless = {"lang_pred": UNDETERMINED, "score": 0.0, "match_length": 0.0}
+    return measure_texts(rows, lambda: predict, columns, keep_text="text" in keep).select(
+        *[(text if name == "text" else F.col("others")[name]).alias(name) for name in keep],
+        *[F.when(F.col("has_letter"), F.col(name)).otherwise(none).alias(name) for name, none in letterless.items()],
+    )

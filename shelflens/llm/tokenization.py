@@ -16,8 +16,7 @@ from shelflens.llm.batches import from_blobs, ranges, text_slices, to_blobs
 
 ID_TYPE = np.dtype("<u4")
 
-# A task needs about six times a slice's text in memory, and remembers the words it encoded first up to a limit.
-SLICE_BYTES = 8 * 1024 * 1024
+# An encoder remembers the words that it met first, and so the common ones, up to this size.
 KNOWN_BYTES = 32 * 1024 * 1024
 
 _WORDS_AT_ONCE = 256
@@ -74,7 +73,7 @@ class Encoder:
         ids = pa.concat_arrays([*self._encode_letters(letters), self._encode_each(others)])
         learned = pa.table({"run": pa.concat_arrays([letters, others]).cast(pa.string()), "ids": ids})
         if self.known.nbytes < KNOWN_BYTES:
-            self.known = pa.concat_tables([self.known, learned]).combine_chunks()
+            self.known = pa.concat_tables([self.known, learned])
         needed = pa.concat_tables([seen, learned])
         return needed["ids"].combine_chunks().take(pc.index_in(parts, needed["run"]))
 
@@ -103,7 +102,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for batch in text_slices(batches, SLICE_BYTES):
+        for batch in text_slices(batches):
             ended = pc.binary_join_element_wise(encoder.encode(batch["text"]), ID_TYPE.type(end_id).tobytes(), b"")
             ids, bounds = from_blobs(ended, ID_TYPE)
             sizes = np.diff(bounds)
