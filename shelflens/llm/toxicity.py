@@ -18,7 +18,6 @@ from shelflens.functions.hashing import bucket, uniform
 from shelflens.llm.batches import measure_texts, text_slices
 from shelflens.llm.lexicon import Matcher, folded_words
 from shelflens.llm.tables import utf8
-from shelflens.operators.joins import shuffle_tasks
 from shelflens.workspace import WIDE_ROWS, materialize, materialize_and_measure, temporary_scratch
 
 # Common English abuse, weighted from 0 to 1 by how rarely it is meant harmlessly.
@@ -145,7 +144,7 @@ def fit_toxicity(
     thinned = known.where(uniform("doc_id") * known.count() < 2 * max_examples)
     sample = thinned.orderBy(uniform("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", utf8()).join(F.broadcast(sample), "doc_id")
-    distinct = labelled.repartition(shuffle_tasks(docs), "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with temporary_scratch(docs.sparkSession):
         examples = materialize(distinct.withColumn("calibrates", bucket(_CALIBRATION_FOLDS, "text") == 0), WIDE_ROWS)
         base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
