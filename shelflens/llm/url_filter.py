@@ -141,7 +141,9 @@ def mine_rules(
     frequent = _stored_model(postings.groupBy("token").agg(*counts).where(F.col("n_blocked") >= needed))
 
     in_order = F.sort_array(F.collect_list("token")).alias("tokens")
-    reduced = materialize(lookup(postings, frequent, "token").groupBy("example", "verdict").agg(in_order))
+    # A token that is a rule by itself makes all its combinations redundant, so it gets a basket of its own.
+    basket = F.struct("example", F.when(confidence >= min_confidence, F.col("token")).alias("alone")).alias("basket")
+    reduced = materialize(lookup(postings, frequent, "token").groupBy(basket, "verdict").agg(in_order))
     baskets, n_baskets = materialize_and_measure(_small_baskets(reduced.where(blocked), max_rule_tokens), F.count("*"))
     growth = FPGrowth(minSupport=(needed - 0.5) / max(n_baskets, needed))
     itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
@@ -149,8 +151,8 @@ def mine_rules(
     rarest = F.min(F.struct("n_urls", "token"))["token"].alias("anchor")
     candidates = _stored_model(lookup(members, frequent, "token").groupBy("rule").agg(rarest))
 
-    # URLs with the same frequent tokens are counted together against the candidates.
-    alike = reduced.groupBy("tokens").agg(F.min("example").alias("example"), *counts)
+    # Equal baskets are counted together against the candidates.
+    alike = reduced.groupBy("tokens").agg(F.min("basket").alias("basket"), *counts)
     sums = [F.sum(name).alias(name) for name in ("n_blocked", "n_urls")]
     counted = _containing(alike, candidates).groupBy("rule", "anchor").agg(*sums)
     reliable = _stored_model(

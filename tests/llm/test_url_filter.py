@@ -70,6 +70,14 @@ def test_long_common_template_does_not_explode(spark):
     assert (["host:spam"],) in tuples_of(url_filter.mine_rules(_labelled(spark, labelled)), "rule")
 
 
+def test_tokens_that_are_rules_by_themselves_are_not_combined(spark):
+    template = "http://spam.test/" + "/".join(map(str, range(2000)))
+    labelled = [(f"{template}?{n}", "block") for n in range(10)] + [("http://fine.test/0", "allow")]
+    mined = url_filter.mine_rules(_labelled(spark, labelled))
+    expected = {("host:spam",), *((f"path:{n}",) for n in range(1, 2000))}
+    assert {tuple(rule) for (rule,) in tuples_of(mined, "rule")} == expected
+
+
 def test_query_applies_the_listed_rules(spark, corpus_dir):
     verdicts = queries.url_verdicts(spark, corpus_dir)
     assert_part_matches_sql(verdicts, queries_sql.LISTED_URL_RULES_SQL, corpus_dir)
