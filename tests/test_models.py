@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -166,6 +167,32 @@ def test_rare_synonyms_are_found_and_every_word_has_neighbours(spark):
     assert (nearest["sofa"], nearest["couch"], len(nearest)) == ("couch", "sofa", 2502)
 
 
+def test_related_words_are_nine_tenths_of_the_truly_nearest(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.register("profiles", thesaurus.word_profiles(read_table(spark, sample_dir, "reviews")).toArrow())
+        database.register("found", models.related_words(spark, sample_dir).toArrow())
+        ((recall, error),) = database.sql(
+            """
+            WITH truth AS (
+                SELECT a.word, b.word AS related_word, sum(a.weight * b.weight) AS cosine
+                FROM profiles a JOIN profiles b USING (context)
+                WHERE a.word <> b.word AND hash(a.word) % 10 = 0
+                GROUP BY 1, 2
+                QUALIFY row_number() OVER (PARTITION BY a.word ORDER BY cosine DESC, related_word) <= 10
+            )
+            SELECT count(found.cosine) / count(*), max(abs(found.cosine - truth.cosine))
+            FROM truth LEFT JOIN found USING (word, related_word)
+            """
+        ).fetchall()
+    assert recall >= 0.9 and error < 1e-9
+
+
+def test_words_with_one_common_profile_all_get_full_lists(spark):
+    reviews = table_of(spark, "reviews", *[{"review_text": f"by author{n}"} for n in range(1500)])
+    related = thesaurus.related_words(reviews, k=3).where("word != related_word AND cosine > 0.999")
+    assert Counter(tuples_of(related, "word")) == {(f"author{n}",): 3 for n in range(1500)}
+
+
 def test_topics_recover_planted_themes(spark):
     mixes = defaultdict(list)
     for row in rows_of(themes.review_topics(_themed_reviews(spark), k=6, n_leading=4)):
@@ -179,7 +206,7 @@ def test_topics_recover_planted_themes(spark):
 
 def test_related_words_recover_planted_themes(spark):
     neighbours = defaultdict(set)
-    related = thesaurus.related_words(_themed_reviews(spark), k=5, width=5).where("word != 'the'")
+    related = thesaurus.related_words(_themed_reviews(spark), k=5).where("word != 'the'")
     for word, related_word in tuples_of(related, "word", "related_word"):
         neighbours[word].add(related_word)
     assert neighbours == {word: set(theme) - {word} for theme in THEMES for word in theme}
