@@ -141,6 +141,14 @@ def test_books_with_identical_texts_share_a_cluster(spark):
     assert all(cluster[asin] == cluster[asin.removeprefix("twin ")] for asin in cluster)
 
 
+@pytest.mark.parametrize("n_copies", [1, 30])
+def test_one_distinct_text_and_a_wordless_book_are_clustered(spark, n_copies):
+    rows = [{"asin": f"B{n}", "review_text": "a fine book"} for n in range(n_copies)]
+    reviews = table_of(spark, "reviews", *rows, {"asin": "blank", "review_text": ""})
+    cluster = dict(tuples_of(themes.cluster_books(reviews), "asin", "cluster_id"))
+    assert (cluster.pop("blank"), len(cluster), len(set(cluster.values()))) == (0, n_copies, 1)
+
+
 def test_themes_are_learned_when_no_word_repeats_within_a_book(spark):
     random, genre = Random(0), {f"B{n}": n % 3 for n in range(600)}
     books = [{"oid": f"{n:024x}", "asin": asin, "categories": [[f"G{genre[asin]}"]]} for n, asin in enumerate(genre)]
