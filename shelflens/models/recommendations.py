@@ -1,39 +1,45 @@
-"""Recommending books from what other people reviewed around the same books.
+"""Recommending books from what else the readers of the same books reviewed.
 
-The model is a table of each book's strongest companions, so that scoring is a join and never a comparison of
-every reviewer with every book.
+The model is a table of all companions of each book. A reviewer's best books are found in it exactly, in three phases
+(Cao and Wang, 2004): the strongest companions give a score that the list is sure to reach; the companions are then
+read as deep as could matter for that score; and the books that can still reach it are scored against the whole table.
+A bestseller thus needn't pair its readers with all books.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.aggregates import total
+from shelflens.operators.candidates import meetings
 from shelflens.operators.joins import lookup
-from shelflens.operators.ranking import nearby_pairs, number_rows, top_k_per_group
+from shelflens.operators.ranking import number_rows, top_k_per_group
 from shelflens.workspace import materialize, materialize_and_measure
 
 # Popularity counts like this many books of a reviewer's history.
 _POPULARITY_WEIGHT = 0.5
+# Keeps rounding noise from pruning a book that ties for the last place.
+_SLACK = 1e-11
 
 
-def _nearby_counts(history: DataFrame, reach: int) -> DataFrame:
-    """``(asin, companion, count)``: how often two books lie at most ``reach`` apart in someone's history."""
-    return (
-        nearby_pairs(history, "reviewer_id", ["read_at", "asin"], "asin", reach)
-        .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("asin", "companion"))
-        .groupBy("asin", "companion")
-        .count()
-    )
+def _band(chance: Column) -> Column:
+    """How often 1 can be halved without falling below ``chance``; null unless that is positive."""
+    return F.floor(-F.log2(chance))
 
 
-def _strongest_companions(nearby: DataFrame, popular: DataFrame, n_companions: int, shrinkage: float) -> DataFrame:
-    """Each book's commonest companions, with ``chance``: their shrunken share of all books found near it."""
-    ranked = lookup(nearby, popular.withColumnRenamed("asin", "companion"), "companion")
-    strongest = top_k_per_group(ranked, "asin", [F.desc("count"), "place"], n_companions, place="strength")
-    shares = lookup(strongest, nearby.groupBy("asin").agg(F.sum("count").alias("all")), "asin")
-    return shares.withColumn("chance", F.col("count") / (F.col("all") + shrinkage))
+def _companions(history: DataFrame, shrinkage: float) -> DataFrame:
+    """Every two books with a reader in common, with ``chance``: the companion's shrunken share of the co-readings."""
+    shared = history.where(F.col("n_read") > 1).select("reviewer_id", "asin", "n_read")
+    together = (
+        meetings(shared.toDF("signature", "item", "n_items"))
+        .groupBy("item_a", "item_b")
+        .count()
+        .select(F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("asin", "companion"), "count")
+    )
+    shares = lookup(together, shared.groupBy("asin").agg(F.sum(F.col("n_read") - 1).alias("all")), "asin")
+    chance = F.col("count") / (F.col("all") + shrinkage)
+    return shares.select("asin", "companion", chance.alias("chance"), _band(chance).alias("band"))
 
 
 def _popular_places(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:
@@ -47,33 +53,73 @@ def _popular_places(history: DataFrame, popular: DataFrame, k: int) -> DataFrame
     return starts.select("reviewer_id", ahead.alias("place"))
 
 
-def recommend(
-    reviews: DataFrame, k: int = 10, reach: int = 5, n_companions: int = 20, shrinkage: float = 50.0
-) -> DataFrame:
-    """``(reviewer_id, place, asin, score)``: ``k`` books for each reviewer that they haven't reviewed.
+def _candidates(suggested: DataFrame, history: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """Each reviewer's suggested and most popular unread books, with popularity plus summed ``chance`` as ``score``."""
+    fallback = lookup(_popular_places(history, popular, k), popular, "place").select("reviewer_id", "asin")
+    unread = (
+        suggested.select("reviewer_id", F.col("companion").alias("asin"), "chance")
+        .unionByName(fallback, allowMissingColumns=True)
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("reviewer_id", "asin")
+        .agg(total("chance").alias("chance"), (F.count("n_read") == 0).alias("unread"))
+        .where("unread")
+    )
+    score = (F.col("chance") + F.col("popularity")).alias("score")
+    return lookup(unread, popular, "asin").select("reviewer_id", "asin", "popularity", score)
+
 
-    Two books are companions when someone reviewed them at most ``reach`` books apart. Popular books fill the
-    list where companions run out.
+def _bars(seeds: DataFrame, k: int) -> DataFrame:
+    """Per reviewer, a ``bar`` that ``k`` books reach, and the ``leeway``: how much chance may stay unseen in all.
+
+    A book that isn't among the ``k`` most popular unread ones needs chances of twice the leeway to reach the bar.
     """
-    read = reviews.dropna(subset=["reviewer_id", "asin"]).groupBy("reviewer_id", "asin")
-    read = read.agg(F.min("unix_review_time").alias("read_at"))
+
+    def last(measure: str) -> DataFrame:
+        best = top_k_per_group(seeds, "reviewer_id", [F.desc(measure)], k)
+        return best.groupBy("reviewer_id").agg(F.min(measure).alias(measure))
+
+    bar = F.col("score") - _SLACK
+    leeway = F.greatest((bar - F.col("popularity")) / 2, F.lit(0.0))
+    both = last("score").join(last("popularity"), "reviewer_id")
+    return both.select("reviewer_id", bar.alias("bar"), leeway.alias("leeway"))
+
+
+def _beyond_leeway(history: DataFrame, companions: DataFrame, bars: DataFrame, last_band: int) -> DataFrame:
+    """The companions of a reviewer's books that exceed a book's part of the leeway, with the excess as ``chance``."""
+    part = F.col("leeway") / F.col("n_read")
+    bands = F.explode(F.sequence(F.lit(0), F.least(_band(F.least(part, F.lit(1.0))), F.lit(last_band))))
+    wanted = lookup(history, bars, "reviewer_id").select("reviewer_id", "asin", part.alias("part"), bands.alias("band"))
+    seen = lookup(wanted, companions, ["asin", "band"])
+    return seen.withColumn("chance", F.col("chance") - F.col("part")).where(F.col("chance") > 0)
+
+
+def _scores(contenders: DataFrame, history: DataFrame, companions: DataFrame) -> DataFrame:
+    """The full ``score`` of each contender, by looking it up among the companions of each of the reviewer's books."""
+    probes = lookup(contenders.withColumnRenamed("asin", "companion"), history, "reviewer_id")
+    score = F.rint((total("chance") + F.max("popularity")) * 1e12) / 1e12
+    found = lookup(probes, companions, ["asin", "companion"], "left")
+    return found.groupBy("reviewer_id", F.col("companion").alias("asin")).agg(score.alias("score"))
+
+
+def recommend(reviews: DataFrame, k: int = 10, n_seeds: int = 20, shrinkage: float = 50.0) -> DataFrame:
+    """``(reviewer_id, place, asin, score)``: the ``k`` best books for each reviewer that they haven't reviewed.
+
+    Two books are companions when someone reviewed both. A book's score is its popularity plus its chances as a
+    companion of each book in the history. The search starts from ``n_seeds`` companions a book, which affects
+    its speed but not its result.
+    """
+    read = reviews.select("reviewer_id", "asin").dropna().distinct()
     history, n_readings = materialize_and_measure(
         lookup(read, read.groupBy("reviewer_id").agg(F.count("*").alias("n_read")), "reviewer_id"), F.count("*")
     )
     popularity = (F.count("*") * _POPULARITY_WEIGHT / max(n_readings, 1)).alias("popularity")
     popular = number_rows(history.groupBy("asin").agg(popularity), [F.desc("popularity"), "asin"])
-    companions = _strongest_companions(materialize(_nearby_counts(history, reach)), popular, n_companions, shrinkage)
-
-    suggested = lookup(history, companions, "asin").select("reviewer_id", "companion", "chance", "popularity")
-    fallback = lookup(_popular_places(history, popular, k), popular, "place")
-    score = F.rint((total("chance") + F.max("popularity")) * 1e12) / 1e12
-    candidates = (
-        suggested.withColumnRenamed("companion", "asin")
-        .unionByName(fallback, allowMissingColumns=True)
-        .unionByName(history, allowMissingColumns=True)
-        .groupBy("reviewer_id", "asin")
-        .agg(score.alias("score"), (F.count("n_read") == 0).alias("unread"))
-        .where("unread")
-    )
-    best = top_k_per_group(candidates, "reviewer_id", [F.desc("score"), "asin"], k)
+    companions, last_band = materialize_and_measure(_companions(history, shrinkage), F.zeroifnull(F.max("band")))
+
+    strongest = top_k_per_group(companions, "asin", [F.desc("chance"), "companion"], n_seeds)
+    bars = materialize(_bars(materialize(_candidates(lookup(history, strongest, "asin"), history, popular, k)), k))
+    bounded = _candidates(_beyond_leeway(history, companions, bars, last_band), history, popular, k)
+    contenders = lookup(bounded, bars, "reviewer_id").where(F.col("score") + F.col("leeway") >= F.col("bar"))
+    scored = _scores(contenders.select("reviewer_id", "asin", "popularity"), history, companions)
+    best = top_k_per_group(scored, "reviewer_id", [F.desc("score"), "asin"], k)
     return best.select("reviewer_id", "place", "asin", "score")
