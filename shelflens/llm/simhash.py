@@ -75,7 +75,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .select("start", own.bitwiseXOR(flip).bitwiseAND(chains[head]).alias("head"), own.alias("source"))
     )
     difference = F.col("source").bitwiseXOR(F.col("target"))
-    candidates = lookup(probes, index, ["start", "head"]).where(difference != 0)
+    # Spark estimates both sides by their size before they were exploded, and would broadcast one of them.
+    candidates = lookup(probes, index.hint("merge"), ["start", "head"]).where(difference != 0)
     for chain, budget in zip(chains[head + 1 : -1], budgets[head + 1 : -1]):
         candidates = candidates.where(F.bit_count(difference.bitwiseAND(chain)) <= budget)
     return candidates.where(F.bit_count(difference) <= max_distance).select("source", "target")

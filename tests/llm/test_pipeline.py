@@ -72,3 +72,10 @@ def test_dataframe_only_operators_run_no_python_and_pair_no_rows(spark, odd_corp
         stages.append(query(spark, odd_corpus))
     for stage in stages:
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(stage))
+
+
+def test_near_copies_are_searched_without_a_broadcast(spark, planted_dir):
+    with written_frames() as stages:
+        corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{planted_dir}/documents.parquet"), planted_dir)
+    (search,) = (stage for stage in stages if stage.columns == ["source", "target"])
+    assert "BroadcastExchange" not in plan_of(search)
