@@ -87,12 +87,13 @@ def _grouped(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         return [[fingerprint(text, shingle_words) for text in batch]]
 
     prints = materialize(measure_texts(texts.select(*KEY, "doc_id", "text"), lambda: measure, "fingerprint bigint"))
-    labels = label_components(near_pairs(prints, max_distance)).toDF("fingerprint", "label")
+    # Labels and groups grow with the corpus, and take many times their stored size in the table of a broadcast.
+    labels = label_components(near_pairs(prints, max_distance)).toDF("fingerprint", "label").hint("merge")
     members = materialize(
         lookup(prints, labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     )
     groups = members.groupBy("label").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("size"))
-    return lookup(members, groups, "label").select(
+    return lookup(members, groups.hint("merge"), "label").select(
         *KEY,
         "doc_id",
         "fingerprint",

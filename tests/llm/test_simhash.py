@@ -10,6 +10,7 @@ import xxhash
 from shelflens.llm import components, queries, simhash
 from tests.llm.corpus import documents, odd_texts, prose, words_of
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of, written_frames
 from tests.support.tables import frame, load_rows, tuples_of
 
 
@@ -59,3 +60,10 @@ def test_one_row_of_each_group_of_odd_rows_stays(spark):
     assert tuples_of(kept, "doc_id") == sorted([(n,) for n in (1, 4, 5, 6, 7, 9, 9, None, -10, 2**63 - 1)], key=repr)
     groups = tuples_of(simhash.near_duplicate_groups(docs), "doc_id", "component_id", "component_size")
     assert {(3, 1, 3), (8, 7, 3), (None, 7, 3), (None, None, 1), (11, 6, 2)} < set(groups)
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark):
+    docs = documents(spark, [(n, prose(n % 10, 2000) + n * "!") for n in range(30)])
+    with written_frames() as stages:
+        stages.append(simhash.near_duplicate_groups(docs))
+    assert [stage.columns for stage in stages if "BroadcastExchange" in plan_of(stage)] == []
