@@ -27,3 +27,19 @@ def written_frames():
 
     with mock.patch.object(ClassicDataFrame, "write", property(write)):
         yield frames
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows that all shuffles on the way write."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

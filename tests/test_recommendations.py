@@ -6,7 +6,9 @@ from random import Random
 
 import pytest
 
+from shelflens.models import recommendations
 from shelflens.models.recommendations import recommend
+from tests.support.plans import shuffled_rows, written_frames
 from tests.support.tables import table_of, tuples_of
 
 
@@ -48,3 +50,23 @@ def test_lists_are_the_best_of_all_books_whatever_the_seeds(spark, settings):
     histories = {f"R{n}": sorted(set(random.choices(books, appeal, k=1 + n % 25))) for n in range(150)}
     histories |= {"all": books, "nearly_all": books[3:]}
     _assert_best_of_all_books(recommend(_reviews(spark, histories), **settings), histories, 10)
+
+
+def test_lists_do_not_depend_on_packing_or_tiles(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PACKED_COMPANIONS", 7)
+    monkeypatch.setattr(recommendations, "TILE_BOOKS", 4)
+    monkeypatch.setattr(recommendations, "PASS_READINGS", 500)
+    random, books = Random(1), [f"B{n:02}" for n in range(80)]
+    appeal = [1 / rank for rank in range(1, 81)]
+    histories = {f"R{n}": sorted(set(random.choices(books, appeal, k=1 + n % 12))) for n in range(200)}
+    histories |= {"even": books[::2], "late": books[30:]}
+    _assert_best_of_all_books(recommend(_reviews(spark, histories)), histories, 10)
+
+
+def test_long_history_is_not_expanded_into_pairs(spark):
+    books = [f"B{n:03}" for n in range(600)]
+    histories = {"long": books} | {f"R{n}": [books[n], f"C{n % 3}"] for n in range(12)}
+    with written_frames() as stages:
+        found = recommend(_reviews(spark, histories))
+    _assert_best_of_all_books(found, histories, 10)
+    assert sum(map(shuffled_rows, [*stages, found])) < len(books) ** 2 / 10
