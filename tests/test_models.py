@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from shelflens.models import predictions, themes, thesaurus
 from shelflens.models.book_vectors import BookVectors
 from shelflens.models.holdout import held_out_book, held_out_review
+from shelflens.operators import joins, tfidf
 from shelflens.plans import models
 from shelflens.sources.tables import read_table, read_tables
+from tests.support.plans import shuffled_rows, written_frames
 from tests.support.site import main_genres
 from tests.support.tables import load_rows, rows_of, table_of, tuples_of
 
@@ -160,6 +162,25 @@ def test_themes_are_learned_when_no_word_repeats_within_a_book(spark):
     assert len(clustered) == len(dict(clustered))
 
 
+def test_genres_shuffle_the_words_of_the_books_only_once(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random, n_books, n_words = Random(0), 400, 150
+    books = [{"oid": f"{n:024x}", "asin": f"B{n}", "categories": [[f"G{n % 5}"]]} for n in range(n_books)]
+    texts = [" ".join(f"w{word + n % 5 * 20}" for word in random.sample(range(200), n_words)) for n in range(n_books)]
+    reviews = table_of(spark, "reviews", *[{"asin": f"B{n}", "review_text": text} for n, text in enumerate(texts)])
+    with written_frames() as stages:
+        predicted = themes.predict_genres(table_of(spark, "books", *books), reviews)
+    assert tuples_of(predicted, "asin", "predicted_genre") == tuples_of(predicted, "asin", "known_genre")
+    assert sum(map(shuffled_rows, [*stages, predicted])) < 2 * n_books * n_words
+
+
+def test_genres_do_not_depend_on_which_words_are_broadcast(spark, sample_dir, monkeypatch):
+    expected = tuples_of(models.predict_genre(spark, sample_dir))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500_000)
+    monkeypatch.setattr(tfidf, "BROADCAST_WORDS", 2000)
+    assert tuples_of(models.predict_genre(spark, sample_dir)) == expected
+
+
 def test_huge_book_keeps_its_rare_words(spark):
     text = 200_000 * "common " + " ".join(f"rare{n}" for n in range(300))
     vectors = BookVectors.from_reviews(table_of(spark, "reviews", {"asin": "B1", "review_text": text}))
