@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import backfill
 from shelflens.functions.aggregates import latest
+from shelflens.functions.hashing import bucket
 from shelflens.functions.requests import SEARCH, search_text
 from shelflens.functions.text import contains_ignoring_case
 from shelflens.operators import tfidf
 from shelflens.operators.edit_join import within_edits
-from shelflens.operators.joins import lookup, matching
+from shelflens.operators.joins import deal, lookup, matching
 from shelflens.operators.ranking import comparable, first_per_key, rank_within, top_k_per_group
 from shelflens.operators.substring_join import contained_terms
 from shelflens.workspace import materialize, materialize_and_measure
 
 SEARCH_FIELDS = ("title", "author")
-POSTINGS_PER_SHARD = 1000
+# About the most postings that one task of a ranked search holds.
+POSTINGS_PER_SHARD = 500_000
 # Each step of a ranked search looks this many times as deep into the books of each word.
 DEEPENING = 8
 
@@ -116,18 +119,41 @@ def _ranked_postings(words: DataFrame, reviews: DataFrame) -> DataFrame:
     return materialize(rank_within(postings, "word", [F.desc("tfidf"), "asin"]))
 
 
-def _best_within(asked: DataFrame, postings: DataFrame, depth: int, k: int) -> DataFrame:
+def _answerable(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The sets whose ``words`` all occur, with their two ``rarest`` words and the ``fewest`` books that any has."""
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_books", "word")))["word"]
+    return (
+        lookup(sets.withColumn("word", F.explode("words")), sizes, "word")
+        .groupBy("words")
+        .agg(F.count("*").alias("n_known"), F.slice(by_rarity, 1, 2).alias("rarest"), F.min("n_books").alias("fewest"))
+        .where(F.col("n_known") == F.size("words"))
+        .drop("n_known")
+    )
+
+
+def _best_within(asked: DataFrame, postings: DataFrame, depth: int, k: int, n_blocks: int) -> DataFrame:
     """For each set of ``words``, the ``k`` best matches among the first ``depth`` books of any of its words."""
-    shard = F.floor((F.col("rank") - 1) / POSTINGS_PER_SHARD).alias("shard")
-    shards = F.explode(F.sequence(F.lit(0), F.lit((depth - 1) // POSTINGS_PER_SHARD).cast("bigint")))
-    leading = postings.where(F.col("rank") <= depth).select("word", shard, "asin")
-    met = lookup(asked.withColumn("shard", shards), leading, ["word", "shard"])
-    candidates = met.select("words", "asin").distinct()
+    word, rarest = F.col("word"), F.col("rarest")[0]
+    partner = F.when(word == rarest, F.element_at("rarest", -1)).otherwise(rarest).alias("partner")
+    # Once all books of the rarest word are read, the other words can't add a match.
+    leads = asked.where((word == rarest) | (F.col("fewest") > depth)).select("words", "word", partner)
+    block, is_leading = bucket(n_blocks, "asin").alias("block"), F.col("rank") <= depth
+    sent = lookup(leads, postings.where(is_leading).select("word", block).distinct(), "word")
+    local = deal(postings, block, n_blocks).hint("shuffle_hash")
+    # The sets travel to the blocks of books, so their candidates are found, sifted and scored without a shuffle.
     matches = (
-        lookup(candidates.withColumn("word", F.explode("words")), postings, ["asin", "word"])
-        .groupBy("words", "asin")
+        deal(sent, F.col("block"), n_blocks)
+        .join(local.where(is_leading), ["block", "word"])
+        .select("block", "words", "asin", F.col("partner").alias("word"))
+        .join(local, ["block", "asin", "word"], "left_semi")
+        .select("block", "words", "asin")
+        .distinct()
+        .withColumn("word", F.explode("words"))
+        .join(local, ["block", "asin", "word"])
+        .groupBy("block", "words", "asin")
         .agg(F.count("*").alias("n_found"), F.sum("tfidf").alias("score"))
         .where(F.col("n_found") == F.size("words"))
+        .select("words", "asin", "score")
     )
     return top_k_per_group(matches, "words", [comparable("score", 9).desc(), "asin"], k)
 
@@ -141,18 +167,22 @@ def rank_books(queries: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame
     """
     words = F.sort_array(F.array_distinct(F.array_remove(F.split("query_text", " "), ""))).alias("words")
     texts = materialize(queries.select("query_text", words))
-    unsettled, depth, answers = texts.select("words").distinct(), k, []
-    postings = _ranked_postings(unsettled.select(F.explode("words").alias("word")), reviews)
+    sets = texts.select("words").distinct()
+    postings = _ranked_postings(sets.select(F.explode("words").alias("word")), reviews)
+    sizes = postings.groupBy("word").agg(F.count("*").alias("n_books"))
+    sizes, n_postings = materialize_and_measure(sizes, F.zeroifnull(F.sum("n_books")))
+    n_blocks = max(reviews.sparkSession.sparkContext.defaultParallelism, math.ceil(n_postings / POSTINGS_PER_SHARD))
+    unsettled, depth, answers = materialize(_answerable(sets, sizes)), k, []
     while True:
         asked, depth = unsettled.withColumn("word", F.explode("words")), depth * DEEPENING
-        best = materialize(_best_within(asked, postings, depth, k))
-        frontier = lookup(asked, postings.where(F.col("rank") == depth + 1), "word").groupBy("words")
+        best = materialize(_best_within(asked, postings, depth, k, n_blocks))
+        frontier = lookup(asked, postings.where(F.col("rank") == depth + 1), "word").groupBy(*unsettled.columns)
         bounds = frontier.agg(F.count("*").alias("n_going_on"), F.sum("tfidf").alias("bound"))
         # With a bound of zero, every book has all the words and scores zero, and the first asins have been seen.
         may_improve = (F.col("n_going_on") == F.size("words")) & (F.col("bound") > 0)
         is_beaten = (comparable("score", 9) > comparable("bound", 9) + 1).eqNullSafe(True)
         doubtful = bounds.where(may_improve).join(best.where(F.col("place") == k), "words", "left").where(~is_beaten)
-        unsettled, n_unsettled = materialize_and_measure(doubtful.select("words"), F.count("*"))
+        unsettled, n_unsettled = materialize_and_measure(doubtful.select(*unsettled.columns), F.count("*"))
         answers.append(best.join(unsettled, "words", "left_anti"))
         if not n_unsettled:
             break

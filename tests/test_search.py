@@ -11,6 +11,7 @@ from shelflens.analytics import search
 from shelflens.operators import edit_join
 from shelflens.plans import catalog, catalog_sql
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import shuffled_rows, written_frames
 from tests.support.tables import frame, load_rows, table_of, tuples_of, write_tables
 
 
@@ -85,3 +86,19 @@ def test_common_words_are_answered_from_their_best_books(spark, tmp_path, monkey
     monkeypatch.setattr(search, "_best_within", lambda *given: depths.append(given[2]) or best_within(*given))
     assert_matches_sql(catalog.ranked_review_search(spark, folder), catalog_sql.RANKED_REVIEW_SEARCH_SQL, folder)
     assert max(depths) < len(texts) / 3
+
+
+def test_books_that_lack_a_word_of_a_query_are_not_shuffled_for_it(spark, tmp_path, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    words, n_books = [f"w{n}" for n in range(60)], 70
+    queries = [f"{a} {b}" for a, b in combinations(words, 2)]
+    texts = n_books * words + queries[::100]
+    folder = write_tables(
+        tmp_path,
+        reviews=[{"id": n, "asin": f"B{n}", "review_text": text} for n, text in enumerate(texts)],
+        request_logs=[{"request": f"GET /search?title={query}"} for query in queries],
+    )
+    with written_frames() as stages:
+        found = catalog.ranked_review_search(spark, folder)
+    assert_matches_sql(found, catalog_sql.RANKED_REVIEW_SEARCH_SQL, folder)
+    assert sum(map(shuffled_rows, [*stages, found])) < len(queries) * n_books
