@@ -89,9 +89,11 @@ def genre_keywords(books: DataFrame, reviews: DataFrame, k: int = 25) -> DataFra
 
 def similar_books(reviews: DataFrame, min_cosine: float = 0.5) -> DataFrame:
     """The pairs of books whose TF-IDF vectors have at least the given cosine. None is missed."""
-    scores = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "tfidf", "doc_freq")
-    vectors = scores.toDF("item", "feature", "weight", "doc_freq")
-    return similar_pairs(vectors, min_cosine).toDF("asin_a", "asin_b", "cosine")
+    (n_documents,) = tfidf.corpus_size(reviews.dropna(subset="review_text")).first()
+    # Dividing a book's counts by its length wouldn't change its cosines.
+    counts = tfidf.score_terms(tfidf.sized_counts(reviews)).select("asin", "word", "word_count", "doc_freq")
+    vectors, idf = counts.toDF("item", "feature", "weight", "doc_freq"), F.ln(n_documents / F.col("doc_freq"))
+    return similar_pairs(vectors, min_cosine, idf).toDF("asin_a", "asin_b", "cosine")
 
 
 def rating_word_contrast(reviews: DataFrame, min_reviews: int = 20) -> DataFrame:

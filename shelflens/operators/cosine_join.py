@@ -9,13 +9,18 @@ is missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflens.functions.hashing import bucket
 from shelflens.operators.candidates import meetings, shared_signatures
-from shelflens.operators.joins import lookup
-from shelflens.workspace import materialize
+from shelflens.operators.joins import deal, last_cold_band, lookup, shuffle_tasks
+from shelflens.workspace import materialize, materialize_and_measure
 
+_BLOCK_ENTRIES = 500_000
+_HOME_PAIRS = 2000
 _BANDS_PER_DOUBLING = 4
 # Keeps rounding noise from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -79,11 +84,40 @@ def _worth_finishing(pairs: DataFrame, profiles: DataFrame, threshold: float) ->
     )
 
 
-def _finish(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The true cosines, by looking up the probe's unseen features in the other item."""
+def _prefixes(entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The entries outside the tails. The commonest bands have most entries but few profiles, which are broadcast."""
+    key, is_hot = ["item", "band"], F.col("band") > last_cold_band(profiles)
+    hot = entries.where(is_hot).join(F.broadcast(profiles.where(is_hot)), key)
+    return hot.unionByName(lookup(entries.where(~is_hot), profiles.where(~is_hot), key))
+
+
+def _homes(pairs: DataFrame) -> DataFrame:
+    """Give each pair a ``home``, by the smallest item that its probe is paired with or is.
+
+    Items that resemble each other mostly share a home, and so travel once for all their pairs. A crowded home is split.
+    """
+    ends = pairs.select(F.explode(F.array("probe", "item")).alias("end"), F.least("probe", "item").alias("first"))
+    pairs = lookup(pairs, ends.groupBy("end").agg(F.min("first")).toDF("probe", "first"), "probe")
+    n_homes = F.ceil(F.count("*") / _HOME_PAIRS).alias("n_homes")
+    home = F.xxhash64("first", bucket(F.col("n_homes"), "probe", "item"))
+    return lookup(pairs, pairs.groupBy("first").agg(n_homes), "first").withColumn("home", home).drop("first", "n_homes")
+
+
+def _finish(pairs: DataFrame, stored: DataFrame, derived: dict[str, Column], profiles: DataFrame) -> DataFrame:
+    """The true cosines, by looking up the probe's unseen features in the other item at the pair's home."""
+    visits = pairs.select("home", F.explode(F.array("probe", "item")).alias("item")).distinct()
+    sized = lookup(visits, profiles.select("item", "size").distinct(), "item")
+    visits, n_entries = materialize_and_measure(sized, F.zeroifnull(F.sum("size")))
+    n_blocks = max(shuffle_tasks(stored), math.ceil(n_entries / _BLOCK_ENTRIES))
+    block = bucket(n_blocks, "home").alias("block")
+    sent = lookup(stored, visits.select("item", block).distinct().hint("shuffle_hash"), "item")
+    entries = deal(sent.where(F.col("doc_freq") > 1), F.col("block"), n_blocks).withColumns(derived).drop("doc_freq")
     probes = entries.withColumnsRenamed({"item": "probe", "weight": "probe_weight"})
-    pending = lookup(probes, pairs, "probe").where(F.col("band") > F.col("last_band"))
-    rest = lookup(pending, entries.drop("band"), ["item", "feature"])
+    rest = (
+        probes.join(deal(pairs, block, n_blocks).hint("shuffle_hash"), ["block", "probe"])
+        .where(F.col("band") > F.col("last_band"))
+        .join(entries.hint("shuffle_hash"), ["block", "item", "feature", "band"])
+    )
     return (
         rest.select("probe", "item", (F.col("probe_weight") * F.col("weight") / F.col("norms")).alias("part"))
         .union(pairs.select("probe", "item", "seen"))
@@ -92,15 +126,20 @@ def _finish(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(vectors: DataFrame, threshold: float, scale: Column | float = 1.0) -> DataFrame:
     """``(item_a, item_b, cosine)`` for the pairs whose true cosine is at least ``threshold``, which is above zero.
 
-    ``vectors`` has one row per ``(item, feature)`` with its ``weight`` and the feature's ``doc_freq``.
+    ``vectors`` has one row per ``(item, feature)`` with its ``weight`` and the feature's ``doc_freq``. Weights are
+    multiplied by ``scale``, an expression of ``doc_freq``, only where they are used: plain counts take much less
+    space to store and shuffle.
     """
-    band = F.floor(F.log2("doc_freq") * _BANDS_PER_DOUBLING).alias("band")
-    entries = materialize(vectors.where(F.col("weight") != 0).select("item", "feature", "weight", band))
+    # A band that could be null would put a filter on one side of a self-join, whose sides then can't share a shuffle.
+    band = F.coalesce(F.floor(F.log2("doc_freq") * _BANDS_PER_DOUBLING), F.lit(0))
+    derived = {"weight": F.col("weight") * scale, "band": band}
+    stored = materialize(vectors.where(derived["weight"] != 0).select("item", "feature", "weight", "doc_freq"))
+    entries = stored.withColumns(derived)
     profiles = materialize(_band_profiles(entries, threshold))
-    signed = lookup(entries.where(F.col("band") > 0), profiles, ["item", "band"]).select(
+    signed = _prefixes(entries.where(F.col("band") > 0), profiles).select(
         F.col("feature").alias("signature"),
         "item",
         (F.col("weight") / F.col("norm")).alias("weight"),
@@ -109,5 +148,5 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         "tail",
     )
     pairs = _bounded_pairs(materialize(shared_signatures(materialize(signed))), threshold)
-    cosines = _finish(materialize(_worth_finishing(pairs, profiles, threshold)), entries)
-    return cosines.where(F.col("cosine") >= threshold)
+    pairs = materialize(_homes(materialize(_worth_finishing(pairs, profiles, threshold))))
+    return _finish(pairs, stored, derived, profiles).where(F.col("cosine") >= threshold)
