@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.schemas import SCORES
 from shelflens.sources import folders
 
+# A file whose fields may hold line breaks, or that is compressed, is read by one task, so files are kept short.
+ROWS_PER_FILE = 500_000
+
 # Standard quoting, with quotes doubled and white space left alone. Every field is quoted, because readers drop
 # a bare U+FEFF at the start of a file as a byte order mark.
 _DIALECT = {
@@ -21,7 +24,7 @@ _DIALECT = {
 def write_scores(scores: DataFrame, folder: str, compression: str = "none") -> None:
     """Write the six score columns to a new folder; fails if the folder exists."""
     writer = folders.new_folder_writer(scores.select(*SCORES.fieldNames()))
-    writer.options(**_DIALECT).csv(folder, compression=compression)
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, compression=compression)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:

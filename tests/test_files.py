@@ -71,6 +71,14 @@ def test_text_that_starts_like_a_byte_order_mark_survives(spark, tmp_path):
     assert tuples_of(tsv.read_tsv(spark, f"{tmp_path}/tsv", schemas.SCORES)) == tuples_of(scores)
 
 
+def test_scores_of_one_large_task_are_read_back_by_several(spark, tmp_path):
+    scores = spark.range(1_200_000, numPartitions=1).selectExpr("'B1'", "string(id)", "id", "0.5d", "2d", "1d")
+    score_files.write_scores(scores.toDF(*schemas.SCORES.fieldNames()), f"{tmp_path}/csv")
+    tasks = score_files.read_scores(spark, f"{tmp_path}/csv").selectExpr("spark_partition_id() AS task")
+    sizes = [size for (size,) in tuples_of(tasks.groupBy("task").count(), "count")]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 700_000
+
+
 def test_delivered_scores_are_standard_gzip_csv(spark, tmp_path):
     reviews = table_of(spark, "reviews", {"asin": "B1", "review_text": 'say,"hi" '})
     analysis.deliver_scores(reviews, f"{tmp_path}/out", "gzip")
