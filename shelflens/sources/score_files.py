@@ -22,7 +22,7 @@ _DIALECT = {
 
 
 def write_scores(scores: DataFrame, folder: str, compression: str = "none") -> None:
-    """Write the six score columns to a new folder; fails if the folder exists."""
+    """Write the six score columns to a new folder, at most :data:`ROWS_PER_FILE` to a file; fails if the folder exists."""
     writer = folders.new_folder_writer(scores.select(*SCORES.fieldNames()))
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, compression=compression)
 

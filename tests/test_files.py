@@ -79,6 +79,20 @@ def test_scores_of_one_large_task_are_read_back_by_several(spark, tmp_path):
     assert sum(sizes) == 1_200_000 and max(sizes) <= 700_000
 
 
+@pytest.mark.parametrize(("compression", "open_file"), [("none", open), ("gzip", gzip.open)])
+def test_delivery_in_short_files_keeps_every_score_whole(spark, tmp_path, monkeypatch, compression, open_file):
+    monkeypatch.setattr(score_files, "ROWS_PER_FILE", 4)
+    words = [f'w,"{n}"' for n in range(10)]
+    reviews = table_of(spark, "reviews", {"asin": "B\n1", "review_text": " ".join(words)})
+    delivered = analysis.deliver_scores(reviews, f"{tmp_path}/out", compression)
+    assert tuples_of(delivered) == [("B\n1", word, 10, 0.1, 0.0, 0.0) for word in words]
+    lengths = []
+    for part in tmp_path.glob("out/part-*"):
+        with open_file(part, "rt", newline="") as file:
+            lengths.append(len(list(csv.reader(file))))
+    assert sorted(lengths) == [2, 4, 4]
+
+
 def test_delivered_scores_are_standard_gzip_csv(spark, tmp_path):
     reviews = table_of(spark, "reviews", {"asin": "B1", "review_text": 'say,"hi" '})
     analysis.deliver_scores(reviews, f"{tmp_path}/out", "gzip")
