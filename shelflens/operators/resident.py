@@ -26,10 +26,11 @@ def resident_join(stored: DataFrame, key: str) -> Iterator[Join]:
     The rows are cached in even partitions, so each call shuffles only the other table. A key with more than half
     a partition's rows is salted into shards, and its partner row is copied to each. There are at most two such
     keys per partition, which bounds their broadcast. A lost executor's partitions are rebuilt from ``stored``.
+    Neither table is broadcast, which would take it through the driver again in every call.
     """
     n_rows, tasks = stored.count(), shuffle_tasks(stored)
     if n_rows <= MIN_RESIDENT_ROWS:
-        yield lambda values: lookup(stored, values, key)
+        yield lambda values: lookup(stored, values.hint("merge"), key)
         return
 
     n_shards = F.ceil(F.count("*") / math.ceil(n_rows / (2 * tasks))).alias("_n_shards")
@@ -46,7 +47,7 @@ def resident_join(stored: DataFrame, key: str) -> Iterator[Join]:
     def join(values: DataFrame) -> DataFrame:
         each_shard = F.explode(F.sequence(F.lit(0), shards_of_key - 1)).alias("_shard")
         copies = values.join(hot_keys, key, "left").select(*values.columns, each_shard)
-        return cached.join(copies, [key, "_shard"]).drop("_shard")
+        return cached.join(copies.hint("merge"), [key, "_shard"]).drop("_shard")
 
     try:
         yield join
