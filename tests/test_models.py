@@ -181,6 +181,12 @@ def test_genres_do_not_depend_on_which_words_are_broadcast(spark, sample_dir, mo
     assert tuples_of(models.predict_genre(spark, sample_dir)) == expected
 
 
+def test_vectors_for_training_are_spread_over_all_tasks(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hashed = BookVectors.from_reviews(_themed_reviews(spark)).hashed(64)
+    assert len(hashed.inputFiles()) == joins.shuffle_tasks(hashed)
+
+
 def test_huge_book_keeps_its_rare_words(spark):
     text = 200_000 * "common " + " ".join(f"rare{n}" for n in range(300))
     vectors = BookVectors.from_reviews(table_of(spark, "reviews", {"asin": "B1", "review_text": text}))
