tfidf_refresh: merge the stored counts in one shuffle

Symptom: Scoring a refreshed index shuffled all word counts twice, and read them once more only to count the books.
Evidence: On 400,000 reviews it read 65,327,212 rows and shuffled 576 MB, 395 MB of that in the merge, whose partial sums removed no row and took 352 MB in a task.
Fix: Find the book lengths once and take the number of books from them. Shuffle the counts once, by book, with long books cut into slices of their vocabulary, and sum words and lengths on one sort.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1167 -> 908 s, shuffle 4.55 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.21 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 554 -> 503 MB; at 6 GB of input CPU 6361 -> 4767 s, shuffle 47.73 -> 18.87 GB, spill 1.76 -> 0.00 GB, read 26.85 -> 27.98 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1045 -> 436 MB; with hot keys, at 1 GB of input CPU 1217 -> 1054 s, shuffle 4.19 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.82 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 520 -> 503 MB.

@@ -2,20 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.jobs.tables import INITIAL
 from shelflens.operators import tfidf
-from shelflens.operators.joins import matching, not_matching, stored_keys
+from shelflens.operators.joins import matching, not_matching, shuffle_tasks, stored_keys
 from shelflens.operators.ranking import first_per_key
 from shelflens.sources.store import Store, TableSpec
-from shelflens.workspace import materialize
+from shelflens.workspace import materialize, materialize_and_measure
+
+# A book is merged in slices, of which at least this many go into one task's share of all words.
+_SLICES_PER_TASK = 4
+
+
+def _word_rows(rows: DataFrame) -> DataFrame:
+    # Spark can apply the condition on the id, which is part of the key, before a merge.
+    return rows.where(F.col("id").isNull() & F.col("word").isNotNull()).drop("id")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("id", "asin", "word").agg(F.sum("word_count").alias("word_count"))
-    return tfidf.with_lengths(counts, tfidf.document_lengths(rows))
+def _lengths(rows: DataFrame) -> DataFrame:
+    """``(asin, document_count, n_slices)``. The number of tasks bounds that of the books with several slices."""
+    lengths, n_words = materialize_and_measure(tfidf.document_lengths(_word_rows(rows)), F.sum("document_count"))
+    slice_words = (n_words or 1) / (_SLICES_PER_TASK * shuffle_tasks(rows))
+    return lengths.withColumn("n_slices", F.ceil(F.col("document_count") / slice_words))
+
+
+def _add_up(rows: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """Sum each word's counts and each book's words after a single shuffle, given or finding the :func:`_lengths`.
+
+    A long book is spread over the tasks in slices of its vocabulary, so its total is looked up beforehand.
+    """
+    lengths = _lengths(rows) if lengths is None else lengths
+    long_books = F.broadcast(lengths.where(F.col("n_slices") > 1))
+    book_slice = ["asin", "slice", "id"]
+    book_total = F.sum("word_count").over(Window.partitionBy(*book_slice))
+    same_word = Window.partitionBy(*book_slice, "word").orderBy("word_count")
+    word_total = F.sum("word_count").over(same_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        tfidf.with_lengths(rows.drop("document_count"), long_books, how="left")
+        .withColumn("slice", F.pmod(F.xxhash64("word"), "n_slices"))
+        .repartition(*book_slice)
+        .withColumns({"word_count": word_total, "place": F.row_number().over(same_word)})
+        .where(F.col("place") == 1)
+        .select("id", "asin", "word", "word_count", F.coalesce("document_count", book_total).alias("document_count"))
+    )
 
 
 class TermIndex:
@@ -27,6 +61,7 @@ class TermIndex:
 
     def __init__(self, store: Store, name: str = "term_index") -> None:
         schema = "id bigint, asin string, word string, word_count bigint, document_count bigint"
+        self.store = store
         self.table = store.table(TableSpec(name, schema, key=("id", "asin"), merge=_add_up))
 
     def build(self, reviews: DataFrame) -> None:
@@ -46,8 +81,10 @@ class TermIndex:
 
     def scores(self) -> DataFrame:
         """``(asin, word, word_count, tfidf)``, equal to scoring all included reviews afresh."""
-        counts = self.table.read().where(F.col("word").isNotNull()).drop("id")
-        return tfidf.score_terms(counts).select("asin", "word", "word_count", "tfidf")
+        lengths = _lengths(self.table.read_unmerged())
+        merged = self.store.table(replace(self.table.spec, merge=partial(_add_up, lengths=lengths))).read()
+        scores = tfidf.score_terms(_word_rows(merged), size=tfidf.corpus_size(lengths))
+        return scores.select("asin", "word", "word_count", "tfidf")
 
     def add_unseen(self, reviews: DataFrame, batch: str) -> None:
         """Count in reviews that are known not to be included yet, without reading the index."""

@@ -53,9 +53,9 @@ def document_lengths(counts: DataFrame, document: str = "asin") -> DataFrame:
     return counts.groupBy(document).agg(F.sum("word_count").alias("document_count"))
 
 
-def with_lengths(counts: DataFrame, lengths: DataFrame, document: str = "asin") -> DataFrame:
-    """Add each document's ``document_count`` to its term counts."""
-    return _by_document(counts, lengths, document, "inner")
+def with_lengths(counts: DataFrame, lengths: DataFrame, document: str = "asin", how: str = "inner") -> DataFrame:
+    """Add each document's ``document_count`` to its term counts; ``how="left"`` keeps those without a length."""
+    return _by_document(counts, lengths, document, how)
 
 
 def count_within_rows(rows: DataFrame, document: str, all_words: Column) -> DataFrame:
