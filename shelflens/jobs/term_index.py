tfidf_refresh: search the stored review ids once for a batch

Symptom: Every read of a batch's new reviews joined them to all stored ids again, two to three times a batch.
Evidence: On 400,000 reviews the stored ids were scanned and shuffled twice. The run had 48 stages and 35 exchanges, read 54,966,773 rows and shuffled 343 MB.
Fix: Write the unseen reviews to scratch space once and count from there. A batch that is already in skips this work.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1167 -> 908 s, shuffle 4.55 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.21 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 554 -> 503 MB; at 6 GB of input CPU 6361 -> 4767 s, shuffle 47.73 -> 18.87 GB, spill 1.76 -> 0.00 GB, read 26.85 -> 27.98 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1045 -> 436 MB; with hot keys, at 1 GB of input CPU 1217 -> 1054 s, shuffle 4.19 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.82 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 520 -> 503 MB.

@@ -70,8 +70,11 @@ class TermIndex:
 
     def add(self, reviews: DataFrame, batch: str) -> DataFrame:
         """Count in those of the reviews, one per id, that aren't included yet, and return their ids."""
-        offered = materialize(reviews.select("id", "asin", "review_text"))
-        self.add_unseen(not_matching(offered, stored_keys(offered, self.table.read_unmerged(), "id"), "id"), batch)
+        if not self.table.has(batch):
+            offered = materialize(reviews.select("id", "asin", "review_text"))
+            unseen = not_matching(offered, stored_keys(offered, self.table.read_unmerged(), "id"), "id")
+            # Counting reads the reviews several times, and each read would search the stored ids again.
+            self.add_unseen(materialize(unseen), batch)
         return self.table.read_batch(batch).select("id").dropna()
 
     def add_submissions(self, submissions: DataFrame, books: DataFrame, batch: str) -> DataFrame:

@@ -81,3 +81,17 @@ def test_books_are_counted_without_another_pass_over_the_counts(store, tmp_path,
     scores = _refreshed(store, _site(tmp_path, REVIEWS, SUBMITTED)).scores()
     scanned = re.findall(r"Location: .*", plan_of(scores))
     assert len(scanned) == len(set(scanned)) == 3
+
+
+def test_stored_ids_are_searched_once_for_a_batch_and_not_for_its_retry(spark, store, tmp_path, spark_settings):
+    spark_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    site = _site(tmp_path, REVIEWS, SUBMITTED)
+    with written_frames() as stages:
+        index = _refreshed(store, site)
+    scanned = [location for stage in stages for location in re.findall(r"Location: .*", plan_of(stage))]
+    assert sum(index.table.path in location for location in scanned) == 1
+
+    with written_frames() as stages:
+        added = index.add_submissions(*read_tables(spark, site, "review_submissions", "books"), "new")
+    assert tuples_of(added) == [(10,), (11,), (12,), (8,), (9,)]
+    assert not stages
