@@ -43,3 +43,18 @@ def shuffled_rows(rows: DataFrame) -> int:
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def executed_nodes(rows: DataFrame) -> list[str]:
+    """Compute ``rows``, and list the kinds of all operators that ran. Those of a reused exchange appear once."""
+
+    def below(node) -> list[str]:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return [kind, *(inner for index in range(children.size()) for inner in below(children.apply(index)))]
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
