@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelflens.analytics.catalog import genres_by_asin
@@ -34,8 +34,10 @@ def book_scores(reviews: DataFrame, sizes: DataFrame | None = None) -> DataFrame
     ``sizes`` is a stored table of each asin's :func:`tfidf.text_bytes`, if the caller has one.
     """
     sizes = materialize(reviews.groupBy("asin").agg(tfidf.text_bytes())) if sizes is None else sizes
-    scores = tfidf.score_terms(tfidf.sized_counts(reviews, sizes=sizes), size=sizes.agg(F.count("bytes")))
-    return scores.select(*SCORES.fieldNames())
+    # The books are counted in the pass that picks out the large ones.
+    corpus = Observation()
+    counts = tfidf.sized_counts(reviews, sizes=sizes.observe(corpus, F.count("bytes").alias("n_books")))
+    return tfidf.score_terms(counts, size=corpus.get["n_books"]).select(*SCORES.fieldNames())
 
 
 def review_scores(reviews: DataFrame) -> DataFrame:

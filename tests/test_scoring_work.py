@@ -1,12 +1,15 @@
 """Scoring repeats no work that it can share, and treats odd reviews as the definition does."""
 
+import re
+
 import pytest
 
 from shelflens.operators import tfidf
-from shelflens.plans import words
+from shelflens.plans import ingest, words
+from shelflens.plans.ingest_sql import RUN_ANALYTICS_SQL
 from shelflens.plans.words_sql import TFIDF_SCORES_SQL
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import executed_nodes
+from tests.support.plans import executed_nodes, plan_of, written_frames
 from tests.support.tables import write_tables
 
 # Made up for the tests: a large book, an overlong word, null and empty asins and texts, and a repeated row.
@@ -43,3 +46,10 @@ def test_common_words_are_read_and_broadcast_once(spark, site, spark_settings):
     nodes = executed_nodes(words.book_scores(spark, site))
     assert nodes.count("BroadcastHashJoinExec") == 2
     assert nodes.count("BroadcastExchangeExec") == 1
+
+
+def test_analytics_run_reads_the_sizes_of_the_books_once(spark, site):
+    with written_frames() as stages:
+        report = ingest.run_analytics(spark, site)
+    assert_matches_sql(report, RUN_ANALYTICS_SQL, site)
+    assert sum(len(re.findall(r"ReadSchema: .*\bbytes:", plan_of(stage))) for stage in stages) == 1
