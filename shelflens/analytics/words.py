@@ -31,12 +31,12 @@ def word_counts(reviews: DataFrame) -> DataFrame:
 def book_scores(reviews: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The TF-IDF of every word for every book, with all reviews of a book pooled into one document.
 
-    ``sizes`` is a stored table of each asin's :func:`tfidf.text_bytes`, if the caller has one.
+    ``sizes`` is a stored table of each asin's :func:`tfidf.text_bytes` and :func:`tfidf.has_text`, if there is one.
     """
-    sizes = materialize(reviews.groupBy("asin").agg(tfidf.text_bytes())) if sizes is None else sizes
+    sizes = materialize(reviews.groupBy("asin").agg(tfidf.text_bytes(), tfidf.has_text())) if sizes is None else sizes
     # The books are counted in the pass that picks out the large ones.
     corpus = Observation()
-    counts = tfidf.sized_counts(reviews, sizes=sizes.observe(corpus, F.count("bytes").alias("n_books")))
+    counts = tfidf.sized_counts(reviews, sizes=sizes.observe(corpus, F.count_if("has_text").alias("n_books")))
     return tfidf.score_terms(counts, size=corpus.get["n_books"]).select(*SCORES.fieldNames())
 
 

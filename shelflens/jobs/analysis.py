@@ -42,7 +42,7 @@ def deliver_scores(
 
 def _per_book(reviews: DataFrame) -> DataFrame:
     """What both analyses need to know of each book, from one scan."""
-    return materialize(correlation.average_lengths(reviews, tfidf.text_bytes()))
+    return materialize(correlation.average_lengths(reviews, tfidf.text_bytes(), tfidf.has_text()))
 
 
 def _report(delivered: DataFrame, books: DataFrame, lengths: DataFrame) -> DataFrame:

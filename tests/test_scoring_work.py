@@ -9,8 +9,8 @@ from shelflens.plans import ingest, words
 from shelflens.plans.ingest_sql import RUN_ANALYTICS_SQL
 from shelflens.plans.words_sql import TFIDF_SCORES_SQL
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import executed_nodes, plan_of, written_frames
-from tests.support.tables import write_tables
+from tests.support.plans import executed_nodes, plan_of, shuffled_rows, written_frames
+from tests.support.tables import table_of, tuples_of, write_tables
 
 # Made up for the tests: a large book, an overlong word, null and empty asins and texts, and a repeated row.
 REVIEWS = [
@@ -53,3 +53,18 @@ def test_analytics_run_reads_the_sizes_of_the_books_once(spark, site):
         report = ingest.run_analytics(spark, site)
     assert_matches_sql(report, RUN_ANALYTICS_SQL, site)
     assert sum(len(re.findall(r"ReadSchema: .*\bbytes:", plan_of(stage))) for stage in stages) == 1
+
+
+def test_analytics_run_splits_a_review_line_once_for_each_scan(spark, site):
+    with written_frames() as stages:
+        ingest.run_analytics(spark, site)
+    plans = "".join(map(plan_of, stages))
+    assert plans.count("split(value#") == plans.count(") Scan text") == 3
+
+
+def test_many_reviews_without_text_are_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "POOLED_BYTES", 400)
+    reviews = table_of(spark, "reviews", {"asin": "B1", "review_text": "a"}, *100 * [{"asin": "B2"}, {"asin": None}])
+    counts = tfidf.sized_counts(reviews)
+    assert shuffled_rows(counts) == 1
+    assert tuples_of(counts) == [("B1", "a", 1, 1)]
