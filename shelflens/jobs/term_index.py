tfidf_refresh: read a large index once when many books changed

Symptom: Above 64 MB, the index was scanned and shuffled twice just to pick out the changed books, whenever their keys were too many to broadcast.
Evidence: On 1,200,000 reviews, 19% of them on one book, Spark's event log showed 177,672,493 rows read, 1,526 MB shuffled, 51 stages and 185 MB in a task.
Fix: In that case the word index sends all counts through its single merge shuffle. Small batches still leave untouched books alone, and other tables are read as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1167 -> 908 s, shuffle 4.55 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.21 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 554 -> 503 MB; at 6 GB of input CPU 6361 -> 4767 s, shuffle 47.73 -> 18.87 GB, spill 1.76 -> 0.00 GB, read 26.85 -> 27.98 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1045 -> 436 MB; with hot keys, at 1 GB of input CPU 1217 -> 1054 s, shuffle 4.19 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.82 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 520 -> 503 MB.

@@ -62,7 +62,7 @@ class TermIndex:
     def __init__(self, store: Store, name: str = "term_index") -> None:
         schema = "id bigint, asin string, word string, word_count bigint, document_count bigint"
         self.store = store
-        self.table = store.table(TableSpec(name, schema, key=("id", "asin"), merge=_add_up))
+        self.table = store.table(TableSpec(name, schema, key=("id", "asin"), merge=_add_up, bulk_merge=True))
 
     def build(self, reviews: DataFrame) -> None:
         """Fill the empty index from the review table."""

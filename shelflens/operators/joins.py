@@ -26,6 +26,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` small enough to join it without shuffling the other side."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def deal(rows: DataFrame, block: Column, n_blocks: int) -> DataFrame:
     """Add the column ``block``, a number below ``n_blocks``, and give each block a task of its own.
 

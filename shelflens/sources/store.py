@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelflens.operators.joins import matching, not_matching
+from shelflens.operators.joins import is_broadcastable, matching, not_matching
 from shelflens.operators.ranking import first_per_key
 from shelflens.sources import folders
 from shelflens.workspace import scratch_path
@@ -40,7 +40,8 @@ class TableSpec:
     """A stored table. Without a ``key`` it keeps all rows of all commits.
 
     With a key, appending is an upsert: the rows that several commits hold for a key are combined by ``merge``, or
-    else the one from the latest commit wins.
+    else the one from the latest commit wins. With ``bulk_merge``, all rows go through the merge if the touched keys
+    are too many to broadcast, since picking those out would then shuffle the whole table as well.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
+    bulk_merge: bool = False
 
 
 class _Commit(NamedTuple):
@@ -154,6 +156,8 @@ class StoredTable:
         if folders.folder_size(self.spark, commits[-1].path) <= SMALL_COMMIT_BYTES:
             return merge(self._scan(commits))
         later, bulk = (self._scan(part).withColumn("_key", F.xxhash64(*key)) for part in (commits[:-1], commits[-1:]))
+        if self.spec.bulk_merge and not is_broadcastable(later.select("_key")):
+            return merge(self._scan(commits))
         touched = matching(bulk, later, "_key").unionByName(later)
         return self._columns(not_matching(bulk, later, "_key")).union(self._columns(merge(touched)))
 

@@ -95,3 +95,19 @@ def test_stored_ids_are_searched_once_for_a_batch_and_not_for_its_retry(spark, s
         added = index.add_submissions(*read_tables(spark, site, "review_submissions", "books"), "new")
     assert tuples_of(added) == [(10,), (11,), (12,), (8,), (9,)]
     assert not stages
+
+
+def test_large_index_picks_out_touched_books_only_by_a_broadcast(store, tmp_path, monkeypatch, spark_settings):
+    monkeypatch.setattr("shelflens.sources.store.SMALL_COMMIT_BYTES", 0)
+    text = " ".join(f"w{n}" for n in range(1000))
+    index = _refreshed(store, _site(tmp_path, [(1, "untouched", text), (2, "touched", "a")], [(3, "touched", "a")]))
+
+    def shuffled(broadcast_limit):
+        spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+        with written_frames() as stages:
+            index.scores()
+        (merged,) = [stage for stage in stages if "word_count" in stage.columns]
+        return shuffled_rows(merged)
+
+    assert shuffled("10m") < 10
+    assert shuffled("1b") == 1002
